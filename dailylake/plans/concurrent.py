@@ -1,0 +1,34 @@
+"""Publishing that is safe when runs overlap or die, and that never disturbs a reader.
+
+It writes versions instead of replacing folders, so its table has a layout of its own and is
+read through :func:`versioned_totals`.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dailylake.plans import daily
+from dailylake.schemas import TOTALS
+from dailylake.sources.lake import Lake
+from dailylake.sources.versioned import VersionedTable
+
+
+def versioned_totals(lake: Lake) -> VersionedTable:
+    """The curated table that :func:`publish_version` writes."""
+    return lake.versioned(f"curated/{lake.totals}_versions", TOTALS, "run_date")
+
+
+def publish_version(
+    lake: Lake, totals: DataFrame, dates: list[str], max_null_rate: float = 0.0
+) -> list[daily.Outcome]:
+    """Stage ``dates`` of ``totals`` privately, validate them and publish all that pass at once.
+
+    Staging is private so that no other run can change the rows between gate and publish.
+    """
+    private = Lake.temporary(lake.spark)
+    rows = totals.where(F.col("run_date").isin(dates))
+    private.staging.replace(rows.hint("rebalance", "run_date"), balance=False)
+    outcomes = daily.validate(private, dates, max_null_rate)
+    if passed := daily.passing_dates(outcomes):
+        versioned_totals(lake).replace(private.staging.read(passed), balance=False)
+    return daily.as_published(outcomes)
