@@ -82,7 +82,8 @@ def salted_join(
 
     split = salted(facts, salt_of(facts, salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return split.join(copied, [*keys, "_salt"], how).drop("_salt")
+    # Spark's estimate of the lookup's size does not count the copies, so it gets no choice.
+    return split.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _value_bytes(field: T.StructField) -> Column:

@@ -79,6 +79,14 @@ def stage(lake: Lake, events: DataFrame, dates: list[str], salt: int = 1) -> Non
     lake.staging.replace(daily_totals(events.where(on_dates(dates)), salt), dates)
 
 
+def stage_raw(lake: Lake, dates: list[str], salt: int = 1) -> list[Outcome]:
+    """Stage the dates whose raw CSV files pass :func:`check_input`."""
+    outcomes = check_input(lake, dates)
+    if ready := passing_dates(outcomes):
+        stage(lake, read_raw_events(lake, ready), ready, salt)
+    return outcomes
+
+
 def validate(lake: Lake, dates: list[str], max_null_rate: float = 0.0) -> list[Outcome]:
     """Hold the staged rows of each date against the quality gate."""
     verdicts = quality.gate(lake.staging.read(dates), date_frame(lake.spark, dates), max_null_rate)
@@ -118,11 +126,9 @@ def run_events(
 
 def run(lake: Lake, dates: list[str], salt: int = 1, max_null_rate: float = 0.0) -> list[Outcome]:
     """Take the given dates from their raw CSV files all the way to curated."""
-    checked = check_input(lake, dates)
-    outcomes = [outcome for outcome in checked if not outcome.ok]
-    if ready := passing_dates(checked):
-        outcomes += run_events(lake, read_raw_events(lake, ready), ready, salt, max_null_rate)
-    return sorted(outcomes)
+    staged = stage_raw(lake, dates, salt)
+    stopped = [outcome for outcome in staged if not outcome.ok]
+    return sorted(stopped + publish(lake, passing_dates(staged), max_null_rate))
 
 
 def unfinished(lake: Lake, dates: list[str]) -> list[str]:

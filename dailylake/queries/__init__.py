@@ -4,3 +4,21 @@ Every query is a function of ``(spark, data_dir)``. Those that write do so in a
 own in the shared scratch folder and leave ``data_dir`` alone. Where SQL can state the result,
 a DuckDB statement stands beside the function and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package by its name."""
+    found = {}
+    for listed in pkgutil.iter_modules(__path__, f"{__name__}."):
+        for name, function in inspect.getmembers(importlib.import_module(listed.name)):
+            is_own = inspect.isfunction(function) and function.__module__ == listed.name
+            if is_own and name[0] != "_" and function.__annotations__["return"] is DataFrame:
+                found[name] = function
+    return found

@@ -81,6 +81,29 @@ FROM log_events GROUP BY log_name
 """
 
 
+def executor_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each executor of each run did, to see what preemptible machines cost in lost work."""
+    return applications.executor_activity(load(spark, data_dir, "event_log_lines"))
+
+
+EXECUTOR_REPORT_SQL = f"""
+WITH {sql.LOG_EVENTS_AND_TASKS}
+SELECT log_name, coalesce(executor_id, named_executor_id) AS executor_id,
+    count(*) FILTER (kind = 'TaskEnd') AS n_tasks,
+    count(*) FILTER (kind = 'TaskEnd' AND reason <> 'Success') AS n_failed_tasks,
+    coalesce(sum(duration_ms) FILTER (kind = 'TaskEnd' AND reason <> 'Success'), 0)::BIGINT
+        AS wasted_ms,
+    coalesce(sum(duration_ms) FILTER (kind = 'TaskEnd'), 0)::BIGINT AS busy_ms,
+    bool_or(kind = 'ExecutorRemoved') AS removed,
+    max(happened_at) FILTER (kind = 'ExecutorRemoved')
+        - min(happened_at) FILTER (kind = 'ExecutorAdded') AS lifetime_ms
+FROM log_events
+WHERE kind IN ('TaskEnd', 'ExecutorAdded', 'ExecutorRemoved')
+    AND coalesce(executor_id, named_executor_id) IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
 def salt_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wall-clock time and worst task imbalance of each salted run beside its unsalted one."""
     return applications.salt_experiments(load(spark, data_dir, "event_log_lines"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dailylake.queries import sql_parts as sql
+from dailylake.queries.batch import lake_with_curated
 from dailylake.reports import listing
 from dailylake.sources.tables import load
 
@@ -58,6 +59,20 @@ FROM files WHERE layer = 'curated' AND (is_data OR is_marker) GROUP BY dataset,
 """
 
 
+def live_marker_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marker audit of a restored curated table, from a listing that Spark makes itself."""
+    findings = listing.marker_findings(listing.list_lake(lake_with_curated(spark, data_dir)))
+    return findings.select("dataset", "run_date", "finding")
+
+
+LIVE_MARKER_AUDIT_SQL = """
+SELECT 'agg_by_category' AS dataset, run_date,
+    CASE WHEN count(marked_at) = 0 THEN 'unmarked' WHEN count(cnt) = 0 THEN 'marked but empty'
+        ELSE 'sound' END AS finding
+FROM curated_agg FULL JOIN publish_markers USING (run_date) GROUP BY run_date
+"""
+
+
 def staging_cleanup_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged copies and leftovers of aborted writes that can be removed safely."""
     return listing.removable_objects(load(spark, data_dir, "lake_objects"))

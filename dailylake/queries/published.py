@@ -79,8 +79,8 @@ FROM old FULL JOIN new
     ON old.run_date = new.run_date AND old.category IS NOT DISTINCT FROM new.category
 WHERE old.n IS DISTINCT FROM new.n OR old.cnt <> new.cnt
     OR (old.total IS NULL) <> (new.total IS NULL)
-    OR (old.total <> new.total AND NOT isfinite(old.total - new.total))
-    OR abs(old.total - new.total) > 1e-9 * greatest(1, abs(old.total), abs(new.total))
+    OR (old.total <> new.total AND (NOT isfinite(old.total - new.total)
+        OR abs(old.total - new.total) > 1e-9 * greatest(1, abs(old.total), abs(new.total))))
 """
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailylake.operators import rollups, skew
-from dailylake.operators.aggregate import daily_totals
-from dailylake.operators.joins import lookup_join
+from dailylake.operators.aggregate import count_and_sum, daily_totals
+from dailylake.operators.joins import lookup_join, salted_join
 from dailylake.plans import skew_trials
 from dailylake.queries import sql_parts as sql
 from dailylake.schemas import DATED_EVENT
@@ -85,6 +85,20 @@ FROM raw_events LEFT JOIN categories ON categories.category = raw_events.categor
 """
 
 
+def salted_join_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows and amounts per dept_id, by a join that splits hot keys instead of broadcasting."""
+    events = load(spark, data_dir, "raw_events").select("category", "amount")
+    categories = load(spark, data_dir, "categories").select("category", "dept_id")
+    joined = salted_join(events, categories, ["category"], "left")
+    return count_and_sum(joined, ["dept_id"], "amount")
+
+
+SALTED_JOIN_TOTALS_SQL = """
+SELECT dept_id, count(*) AS cnt, sum(amount) AS total
+FROM raw_events LEFT JOIN categories USING (category) GROUP BY dept_id
+"""
+
+
 def join_size_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each category would give in a join of events with curated history."""
     events, history = (load(spark, data_dir, name) for name in ("raw_events", "curated_agg"))

@@ -10,12 +10,13 @@ from dailylake.scratch import materialize
 from dailylake.sources import event_logs as logs
 
 _EXPERIMENT_NAME = r"(?s)\A(.+)-agg-salt([0-9]+)-([0-9]{4})([0-9]{2})([0-9]{2})\z"
+_TASK_TIMES = ["launched_at", "finished_at"]
 _EXPERIMENT = ["dataset", "run_date"]
 
 
 def application_outcomes(lines: DataFrame) -> DataFrame:
     """Per log: outcome, duration, failed tasks, lost executors and lines that could not be read."""
-    fields = ["timestamp", "app_name", "job_result", "reason", "launched_at", "finished_at"]
+    fields = ["timestamp", "app_name", "job_result", "reason", *_TASK_TIMES]
     outcome = (
         F.when(_has_failed_job(), "failed")
         .when(F.count_if(_is(logs.APPLICATION_END)) == 0, "unfinished")
@@ -35,6 +36,29 @@ def application_outcomes(lines: DataFrame) -> DataFrame:
     )
 
 
+def executor_activity(lines: DataFrame) -> DataFrame:
+    """Per log and executor: its tasks, the time they took and wasted, and whether it was lost.
+
+    ``lifetime_ms`` is known only for an executor that was both added and removed.
+    """
+    fields = ["timestamp", "named_executor_id", "executor_id", "reason", *_TASK_TIMES]
+    kinds = [logs.EXECUTOR_ADDED, logs.EXECUTOR_REMOVED, logs.TASK_END]
+    executor = F.coalesce("executor_id", "named_executor_id")
+    added_at = F.min(F.when(_is(logs.EXECUTOR_ADDED), F.col("timestamp")))
+    removed_at = F.max(F.when(_is(logs.EXECUTOR_REMOVED), F.col("timestamp")))
+    return (
+        logs.parse_lines(lines, fields, kinds)
+        .where(executor.isNotNull())
+        .groupBy("log_name", executor.alias("executor_id"))
+        .agg(
+            *_task_measures(),
+            _task_ms(_is(logs.TASK_END)).alias("busy_ms"),
+            F.bool_or(_is(logs.EXECUTOR_REMOVED)).alias("removed"),
+            (removed_at - added_at).alias("lifetime_ms"),
+        )
+    )
+
+
 def salt_experiments(lines: DataFrame) -> DataFrame:
     """The latest finished run per dataset, date and salt, beside the unsalted one.
 
@@ -109,11 +133,14 @@ def _has_failed_job() -> Column:
     return F.count_if(_is(logs.JOB_END) & (F.col("job_result") == "JobFailed")) > 0
 
 
+def _task_ms(chosen: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(chosen, F.col("finished_at") - F.col("launched_at"))))
+
+
 def _task_measures() -> list[Column]:
     has_failed = _is(logs.TASK_END) & (F.col("reason") != "Success")
-    duration = F.col("finished_at") - F.col("launched_at")
     return [
         F.count_if(_is(logs.TASK_END)).alias("n_tasks"),
         F.count_if(has_failed).alias("n_failed_tasks"),
-        F.zeroifnull(F.sum(F.when(has_failed, duration))).alias("wasted_ms"),
+        _task_ms(has_failed).alias("wasted_ms"),
     ]

@@ -111,7 +111,7 @@ def removable_objects(objects: DataFrame, grace_hours: int = 24) -> DataFrame:
     is_published = F.bool_or(_is_data("curated")) & (_newest(_is_marker()) >= _newest(is_staged))
     published = files.groupBy(*_PARTITION).agg(is_published.alias("is_published"))
     published = materialize(published.where("is_published").select(*_PARTITION))
-    copies = lookup_join(files.where(is_staged), published, _PARTITION)
+    copies = lookup_join(files.where(is_staged & ~is_hidden("dataset")), published, _PARTITION)
     leftovers = objects.where(F.col("object_path").rlike(_IN_HIDDEN_FOLDER))
     candidates = leftovers.withColumn("reason", F.lit("leftover")).union(
         copies.select(*objects.columns, F.lit("published"))

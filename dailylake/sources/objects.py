@@ -7,9 +7,11 @@ hidden and empty files, and read a file to its end. The tasks reach the store th
 
 import hashlib
 import io
+import shutil
 import sys
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
@@ -43,7 +45,8 @@ def write_objects(files: DataFrame, root: str) -> DataFrame:
         for batch in batches:
             sizes, digests = [], []
             for name, content in zip(batch["object_path"].to_pylist(), batch["content"]):
-                _put(store, f"{base}/{name}", content.as_buffer())
+                with _writing(store, f"{base}/{name}") as sink:
+                    sink.write(content.as_buffer())
                 with store.open_input_file(f"{base}/{name}") as source:
                     stored = source.read_buffer()
                 sizes.append(stored.size)
@@ -58,6 +61,27 @@ def write_objects(files: DataFrame, root: str) -> DataFrame:
     return _spread(files).mapInArrow(write, receipt)
 
 
+def copy_objects(spark: SparkSession, paths: list[str], folder: str) -> DataFrame:
+    """Copy files of any size into ``folder``, each by a task, when the result is computed."""
+    uri = _arrow_uri(spark, folder)
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for source_uri in batch["object_path"].to_pylist():
+                source_store, path = fs.FileSystem.from_uri(source_uri)
+                with (
+                    source_store.open_input_stream(path, compression=None) as source,
+                    _writing(store, f"{base}/{path.rpartition('/')[2]}") as sink,
+                ):
+                    shutil.copyfileobj(source, sink)
+            yield batch
+
+    uris = [(_arrow_uri(spark, path),) for path in paths]
+    sources = small_frame(spark, uris, record(object_path=STRING))
+    return _spread(sources).mapInArrow(copy, sources.schema)
+
+
 def list_objects(spark: SparkSession, root: str, folders: list[str], depth: int = 1) -> DataFrame:
     """The files in ``folders``, hidden and empty ones too, with paths relative to ``root``.
 
@@ -108,7 +132,8 @@ def _spread(files: DataFrame) -> DataFrame:
     return files.repartition(shuffle_partitions(files.sparkSession), "object_path")
 
 
-def _put(store: fs.FileSystem, path: str, content: pa.Buffer) -> None:
+@contextmanager
+def _writing(store: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     """Write a file. Object stores show it only when complete; a mounted folder needs a rename."""
     folder = path.rpartition("/")[0]
     draft = path
@@ -116,7 +141,7 @@ def _put(store: fs.FileSystem, path: str, content: pa.Buffer) -> None:
         store.create_dir(folder)
         draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     with store.open_output_stream(draft, compression=None) as sink:
-        sink.write(content)
+        yield sink
     if draft != path:
         store.move(draft, path)
 

@@ -9,7 +9,7 @@ from dailylake.functions.text import is_hidden
 from dailylake.operators.running import running_by_slice
 from dailylake.schemas import DATE, DATED_EVENT, EVENT, STRING, record
 from dailylake.sources.lake import Lake
-from dailylake.sources.objects import list_objects, with_first_line
+from dailylake.sources.objects import copy_objects, list_objects, with_first_line
 from dailylake.sources.partitioned import write_balanced
 from dailylake.sources.text import placed_lines
 from dailylake.sources.uploads import CsvFeed
@@ -24,6 +24,12 @@ _DIALECT = {
 _CELLS = record(**dict.fromkeys(EVENT.names, STRING), dt=DATE)
 
 
+def land_files(lake: Lake, run_date: str, paths: list[str]) -> None:
+    """Copy files into a date's raw folder; each replaces a file of the same name."""
+    copies = copy_objects(lake.spark, paths, lake.raw_folder(run_date))
+    copies.write.format("noop").mode("overwrite").save()
+
+
 def raw_dates(lake: Lake) -> list[str]:
     """The logical dates that have a raw folder, sorted."""
     return lake.table(f"raw/{lake.dataset}", DATED_EVENT).partitions()
@@ -59,8 +65,11 @@ def raw_feed(lake: Lake, dates: list[str]) -> CsvFeed:
     line = F.col("line")
     place = F.struct("block", "position")
     first_filled = F.when(~is_blank(line), F.struct(place.alias("place"), line))
-    lines = placed_lines(_scan(lake, dates, record(value=STRING, dt=DATE), format="text")).select(
-        "dt",
+    text = _scan(lake, dates, record(value=STRING), format="text")
+    # Without any file, Spark finds no folder to take the date column from.
+    day = F.col("dt") if "dt" in text.columns else F.lit(None)
+    lines = placed_lines(text).select(
+        day.cast("date").alias("dt"),
         F.substring_index("file_path", "/", -1).alias("file_name"),
         "block",
         "position",
