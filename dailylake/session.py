@@ -15,6 +15,17 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.session.timeZone": "UTC",
 }
+# On one machine most jobs are short, so what each of them costs to start matters most.
+_LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -26,6 +37,14 @@ def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return spark
 
 
+def local_session(
+    app_name: str, cores: int, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session on this machine, with one shuffle partition per core."""
+    sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return start_session(app_name, {**_LOCAL_SETTINGS, **sizing, **(settings or {})})
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings to the actions inside the block, then put the old values back."""

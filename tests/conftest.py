@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from dailylake.session import start_session
+from dailylake.session import local_session
 from dailylake.sources.lake import Lake
 from tests import rough_tables
 
@@ -12,16 +12,12 @@ from tests import rough_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
         # A zone with summer time, to catch anything that depends on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
     }
-    session = start_session("dailylake-tests", settings)
+    session = local_session("dailylake-tests", 8, settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
