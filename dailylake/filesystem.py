@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import SparkSession
 
 HIDDEN_PREFIXES = ("_", ".")
+VISIBLE_NAMES = "[!_.]*"
 MIB = 1024 * 1024
 
 # Each call waits for the store to answer, so several are kept in flight.
@@ -39,7 +40,7 @@ class Folder:
 
     def any_data_file(self, subfolder: str) -> str | None:
         """The relative name of one file in ``subfolder`` that is not hidden, if there is one."""
-        for entry in self._matches(f"{subfolder}/[^_.]*"):
+        for entry in self._matches(f"{subfolder}/{VISIBLE_NAMES}"):
             return f"{subfolder}/{entry.getPath().getName()}"
         return None
 

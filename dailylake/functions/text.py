@@ -30,7 +30,10 @@ def empty_as_null(text: Column) -> Column:
 
 def stripped(column: str) -> Column:
     """The text without leading and trailing Unicode white space, null if nothing is left."""
-    return empty_as_null(F.btrim(column, F.lit(WHITE_SPACE)))
+    spaces = F.lit(WHITE_SPACE)
+    # Trimming by a list of characters is slow, and few values need it.
+    first, last = (spaces.contains(F.substring(column, place, 1)) for place in (1, -1))
+    return F.when(first | last, empty_as_null(F.btrim(column, spaces))).otherwise(F.col(column))
 
 
 def is_hidden(name: Column | str) -> Column:

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dailylake.functions.evaluation import with_computed
 from dailylake.functions.text import stripped
 
 
 def cleansed(events: DataFrame) -> DataFrame:
     """The usable rows, with id and category stripped of white space and the category lowered."""
     keys = {"event_id": stripped("event_id"), "category": F.lower(stripped("category"))}
-    return events.withColumns(keys).dropna(subset=list(keys))
+    return with_computed(events, **keys).dropna(subset=list(keys))
 
 
 def rejected(events: DataFrame) -> DataFrame:

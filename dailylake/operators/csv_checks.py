@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 
 from dailylake.functions.csv_cells import as_number, cell_at, is_expected_header, split_cells
 from dailylake.functions.dates import as_run_date
+from dailylake.functions.evaluation import with_computed
 from dailylake.schemas import EVENT
 
 
-def input_summary(files: DataFrame, lines: DataFrame, days: DataFrame) -> DataFrame:
-    """Files, bytes and data lines for each ``dt`` of ``days``. An empty file counts as input."""
-    parts = (
-        days.select("dt")
-        .unionByName(files.select("dt", "size_bytes"), allowMissingColumns=True)
-        .unionByName(lines.select("dt", F.lit(True).alias("is_line")), allowMissingColumns=True)
-    )
-    return parts.groupBy(as_run_date()).agg(
-        (F.count("size_bytes") > 0).alias("has_input"),
-        F.count("size_bytes").alias("n_files"),
+def input_summary(sizes: DataFrame, days: DataFrame) -> DataFrame:
+    """Add up the size_bytes and n_data_lines of files for each ``dt`` of ``days``.
+
+    An empty file counts as input.
+    """
+    both = days.select("dt").unionByName(sizes, allowMissingColumns=True)
+    return both.groupBy(as_run_date()).agg(
+        (F.count("file_name") > 0).alias("has_input"),
+        F.count("file_name").alias("n_files"),
         F.zeroifnull(F.sum("size_bytes")).alias("n_bytes"),
-        F.count("is_line").alias("n_data_lines"),
+        F.zeroifnull(F.sum("n_data_lines")).alias("n_data_lines"),
     )
 
 
@@ -57,41 +57,40 @@ def unreadable_files(files: DataFrame) -> DataFrame:
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:
-    """The lines of files with the expected header, typed, with a ``reason`` if they are bad."""
-    cells = F.col("cells")
-    event_id, category, amount = (cell_at(cells, place) for place in range(len(EVENT)))
+    """The lines of files with the expected header, typed.
+
+    Bad lines also have a ``reason`` and their ``raw_line``.
+    """
+    usable = lines.where(is_expected_header(F.col("names")))
+    n_cells = F.array_size("cells")
     reason = (
-        F.when(F.array_size(cells) < len(EVENT), "too few cells")
-        .when(F.array_size(cells) > len(EVENT), "too many cells")
-        .when(event_id.isNull(), "missing id")
-        .when(amount.isNotNull() & as_number(amount).isNull(), "bad amount")
+        F.when(n_cells < len(EVENT), "too few cells")
+        .when(n_cells > len(EVENT), "too many cells")
+        .when(F.isnull("event_id"), "missing id")
+        .when(F.isnotnull("amount_cell") & F.isnull("amount"), "bad amount")
     )
-    usable = lines.where(is_expected_header(F.col("names")))
-    return usable.withColumn("cells", split_cells(F.col("line"))).select(
+    return _typed(usable, *range(len(EVENT))).select(
         "dt",
         "file_name",
         "line_no",
-        event_id.alias("event_id"),
-        category.alias("category"),
-        as_number(amount).alias("amount"),
+        *EVENT.names,
         reason.alias("reason"),
-        F.col("line").alias("raw_line"),
+        F.when(reason.isNotNull(), F.col("line")).alias("raw_line"),
     )
 
 
 def events_by_name(lines: DataFrame) -> DataFrame:
     """Typed rows with the cells taken by column name, so reordered and extended files are read."""
+    places = ((F.array_position("names", name) - 1).cast("int") for name in EVENT.names)
+    return _typed(lines.where(_names_each_column_once()), *places).select("dt", *EVENT.names)
 
-    def named(column: str) -> Column:
-        return cell_at(F.col("cells"), (F.array_position("names", column) - 1).cast("int"))
 
-    usable = lines.where(_names_each_column_once())
-    return usable.withColumn("cells", split_cells(F.col("line"))).select(
-        "dt",
-        named("event_id").alias("event_id"),
-        named("category").alias("category"),
-        as_number(named("amount")).alias("amount"),
-    )
+def _typed(lines: DataFrame, *places: Column | int) -> DataFrame:
+    """Split each line into ``cells``, and take id, category and amount from these places."""
+    event_id, category, amount = (cell_at(F.col("cells"), place) for place in places)
+    split = with_computed(lines, cells=split_cells(F.col("line")))
+    picked = with_computed(split, event_id=event_id, category=category, amount_cell=amount)
+    return picked.withColumn("amount", as_number(F.col("amount_cell")))
 
 
 def _names_each_column_once() -> Column:

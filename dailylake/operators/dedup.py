@@ -24,12 +24,12 @@ def keep_least(
 
     Null is a key value like any other. ``measures`` are aggregates over all rows of the key.
     """
-    compared = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
+    kept = [name for name in rows.columns if name not in measures]
+    compared = [*order, *(name for name in kept if name not in (*keys, *order))]
     grouped = rows.groupBy(*keys).agg(
         F.min(nulls_last(*compared)).alias("_least"),
         *(measure.alias(name) for name, measure in measures.items()),
     )
-    kept = [name for name in rows.columns if name not in measures]
     return grouped.select(*(name if name in keys else f"_least.{name}" for name in kept), *measures)
 
 

@@ -30,11 +30,11 @@ def require_columns(totals: DataFrame) -> DataFrame:
     return totals
 
 
-def gate(totals: DataFrame, days: DataFrame, max_null_rate: float = 0.0) -> DataFrame:
-    """n_rows, null_rate and the verdict for each ``run_date`` of ``days``, with or without rows.
+def gate(totals: DataFrame, max_null_rate: float = 0.0) -> DataFrame:
+    """n_rows, null_rate and the verdict for each ``run_date`` that has rows.
 
-    ``has_null_column`` tells that a column has no value at all on a date with rows, which is
-    how a column that is absent from the files looks through a fixed schema.
+    ``has_null_column`` tells that a column has no value at all on that date, which is how a
+    column that is absent from the files looks through a fixed schema.
     """
     filled = F.least(*(F.count(name) for name in TOTALS.names))
     measured = (
@@ -42,9 +42,7 @@ def gate(totals: DataFrame, days: DataFrame, max_null_rate: float = 0.0) -> Data
         .groupBy("run_date")
         .agg(*_gate_measures(), (filled == 0).alias("has_null_column"))
     )
-    every_day = days.join(measured, "run_date", "left")
-    every_day = every_day.fillna({"n_rows": 0, "has_null_column": False})
-    return every_day.withColumn("verdict", _verdict(max_null_rate))
+    return measured.withColumn("verdict", _verdict(max_null_rate))
 
 
 def enforce_gate(totals: DataFrame, max_null_rate: float = 0.0) -> dict[str, float]:

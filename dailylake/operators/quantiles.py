@@ -5,7 +5,7 @@ used only after the groups were counted and found small. Otherwise the values ar
 running count that spreads a large group over many tasks.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,45 +20,48 @@ def exact_quantiles(
     quantiles: Mapping[str, Mapping[str, float]],
     measures: Sequence[Column] = (),
     max_group_rows: int = MAX_GROUP_ROWS,
+    frequency: str | None = None,
 ) -> DataFrame:
     """One row per key with ordinary aggregates (``measures``) and interpolated quantiles.
 
     ``quantiles`` names the results per column, as in ``{"amount": {"median_amount": 0.5}}``.
+    If equal values are counted already, ``frequency`` names the column with the counts.
     Null values are skipped; a null key is a group. ``rows`` is read more than once, so
     materialize it first if it is expensive.
     """
     if not has_large_group(rows, keys, max_group_rows):
-        return _gathered_quantiles(rows, keys, quantiles, measures)
+        return rows.groupBy(*keys).agg(*measures, *_percentiles(quantiles, frequency))
     result = rows.groupBy(F.struct(*keys).alias("_key")).agg(F.lit(0).alias("_any"), *measures)
     for column, fractions in quantiles.items():
-        ranked = _ranked_quantiles(rows, keys, column, fractions, max_group_rows)
+        counts = _value_counts(rows, keys, column, frequency)
+        ranked = _ranked_quantiles(counts, keys, fractions, max_group_rows)
         result = result.join(ranked, "_key", "left")
     return result.select("_key.*", *result.drop("_key", "_any").columns)
 
 
-def _gathered_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    quantiles: Mapping[str, Mapping[str, float]],
-    measures: Sequence[Column],
-) -> DataFrame:
-    picked = []
+def _percentiles(
+    quantiles: Mapping[str, Mapping[str, float]], frequency: str | None
+) -> Iterator[Column]:
     for column, fractions in quantiles.items():
-        values = F.percentile(column, list(fractions.values()))
-        picked += [values[place].alias(name) for place, name in enumerate(fractions)]
-    return rows.groupBy(*keys).agg(*measures, *picked)
+        times = F.col(frequency) if frequency else 1
+        values = F.percentile(column, list(fractions.values()), times)
+        yield from (values[place].alias(name) for place, name in enumerate(fractions))
+
+
+def _value_counts(
+    rows: DataFrame, keys: Sequence[str], column: str, frequency: str | None
+) -> DataFrame:
+    """How often (``_seen``) each key has each ``_value``."""
+    known = rows.where(F.isnotnull(column))
+    value = F.col(column).cast("double").alias("_value")
+    if frequency:
+        return known.select(*keys, value, F.col(frequency).alias("_seen"))
+    return materialize(known.groupBy(*keys, value).agg(F.count("*").alias("_seen")))
 
 
 def _ranked_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    column: str,
-    fractions: Mapping[str, float],
-    max_group_rows: int,
+    counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], max_group_rows: int
 ) -> DataFrame:
-    values = rows.select(*keys, F.col(column).cast("double").alias("_value"))
-    values = values.where(F.col("_value").isNotNull())
-    counts = materialize(values.groupBy(*keys, "_value").agg(F.count("*").alias("_seen")))
     # A row without a value sorts first and hands the group's size to all rows after it.
     sizes = counts.groupBy(*keys).agg(F.sum("_seen").alias("_size"))
     ranked = running(

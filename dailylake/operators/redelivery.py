@@ -41,15 +41,17 @@ def _links(rows: DataFrame, placeholder_above: int) -> DataFrame:
     task before the shuffle, so a placeholder's many files never meet in one task.
     """
     holders = rows.where(F.col("event_id").isNotNull()).distinct()
-    rank = F.row_number().over(Window.partitionBy("event_id").orderBy("node"))
-    shared = (
-        holders.withColumn("rank", rank)
-        .where(F.col("rank") <= placeholder_above + 1)
-        .groupBy("event_id")
-        .agg(F.collect_list("node").alias("nodes"))
-        .where(F.size("nodes").between(2, placeholder_above))
+    same_id = Window.partitionBy("event_id")
+    so_far = same_id.orderBy("node").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = holders.withColumns(
+        {"rank": F.row_number().over(so_far), "least": F.first("node").over(so_far)}
+    )
+    return (
+        ranked.where(F.col("rank").between(2, placeholder_above + 1))
+        .withColumn("n_holders", F.max("rank").over(same_id))
+        .where(F.col("n_holders") <= placeholder_above)
+        .select("node", "least")
     )
-    return shared.select(F.explode("nodes").alias("node"), F.array_min("nodes").alias("least"))
 
 
 def _date_of(node: str) -> Column:

@@ -60,11 +60,15 @@ def totals_by_department(
 
 def category_statistics(events: DataFrame) -> DataFrame:
     """Per category over all dates: events, exact distinct ids, exact median and 99th percentile."""
-    kept = materialize(unique_events(events).drop("dt"))
-    ids = kept.groupBy(F.col("category").alias("counted")).agg(
-        F.count("*").alias("cnt"), F.count_distinct("event_id").alias("n_ids")
+    kept = unique_events(events)
+    amounts = kept.groupBy("category", "amount").count()
+    ids = kept.groupBy("category").agg(F.count_distinct("event_id").alias("n_ids"))
+    # In one job the two aggregates share the shuffle that deduplicates the events.
+    tallies = materialize(amounts.unionByName(ids, allowMissingColumns=True))
+    return exact_quantiles(
+        tallies,
+        ["category"],
+        {"amount": {"median_amount": 0.5, "p99_amount": 0.99}},
+        [F.sum("count").alias("cnt"), F.sum("n_ids").alias("n_ids")],
+        frequency="count",
     )
-    fractions = {"median_amount": 0.5, "p99_amount": 0.99}
-    amounts = exact_quantiles(kept, ["category"], {"amount": fractions})
-    both = ids.join(amounts, F.col("counted").eqNullSafe(F.col("category")))
-    return both.select("category", "cnt", "n_ids", *fractions)

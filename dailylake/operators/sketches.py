@@ -115,7 +115,8 @@ def possibly_seen_before(events: DataFrame, fingerprints: DataFrame, bits: int)
         .groupBy("dt", "event_id")
         .agg(F.count("*").alias("n_rows"))
     )
-    known = ids.select("*", _fingerprint(bits)).join(first_seen, "fingerprint")
+    # Going by their packed size on disk, Spark would broadcast far too many fingerprints.
+    known = ids.select("*", _fingerprint(bits)).join(first_seen.hint("merge"), "fingerprint")
     return known.where(F.col("first_dt") < F.col("dt")).select(*ids.columns)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dailylake.functions.numbers import divide_up
@@ -52,33 +52,53 @@ def join_sizes(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 def choose_salts(events: DataFrame, tasks: int = 200, least_limit: int = 10) -> DataFrame:
     """For each hot category of a date, the least salt that keeps its sub-groups within a limit.
 
-    The limit is a fair share of the date's events among ``tasks``. Sub-groups are counted once,
-    under the greatest salt; as each salt divides the next, those counts give all the others.
+    The limit is a fair share of the date's events among ``tasks``. Salts are first tried up to
+    four times the one that an even split would need. Only categories whose ids spread too
+    unevenly for those are counted again under the greater salts.
     """
     n_events, row_limit = F.col("n_events"), F.col("row_limit")
-    triples = events.where(F.col("event_id").isNotNull()).select("event_id", "dt", "category")
-    finest = F.crc32(F.col("event_id").cast("binary")) % SALT_CHOICES[-1]
-    parts = triples.distinct().groupBy("dt", "category", finest.alias("part")).count()
-    limits = parts.groupBy("dt").agg(
-        F.greatest(divide_up(F.sum("count"), tasks), F.lit(least_limit)).alias("row_limit")
+    # The join on dt would add its null filter to some readers only, and split their one shuffle.
+    known = events.where(F.isnotnull("event_id") & F.isnotnull("dt"))
+    triples = known.select("event_id", "dt", "category").distinct()
+    sizes = triples.groupBy("dt", "category").agg(F.count("*").alias("n_events"))
+    limits = sizes.groupBy("dt").agg(
+        F.greatest(divide_up(F.sum(n_events), tasks), F.lit(least_limit)).alias("row_limit")
     )
-    # A category has at most 1,024 parts per date, and there is one limit per calendar day.
-    hot = (
-        parts.withColumn("n_events", F.sum("count").over(Window.partitionBy("dt", "category")))
-        .join(F.broadcast(limits), "dt")
-        .where(n_events > row_limit)
+    # There is one limit per calendar day.
+    hot = sizes.join(F.broadcast(limits), "dt").where(n_events > row_limit)
+    greatest = F.lit(SALT_CHOICES[-1])
+    likely_enough = F.least(4 * F.pow(2, F.ceil(F.log2(n_events / row_limit))), greatest)
+    first = _least_salts(triples, hot, likely_enough.cast("int"))
+    is_settled = (F.col("largest_group") <= row_limit) | (F.col("salt") == greatest)
+    unsettled = first.where(~is_settled).select(*hot.columns)
+    return first.where(is_settled).union(_least_salts(triples, unsettled, greatest))
+
+
+def _least_salts(triples: DataFrame, hot: DataFrame, last_salt: Column) -> DataFrame:
+    """Add to ``hot`` the first salt that is enough, or else ``last_salt``, and its largest group.
+
+    Sub-groups are counted under the last salt only; as each salt divides the next, those
+    counts give all the others.
+    """
+    salt, part, same_group = F.col("salt"), F.col("part"), F.struct("dt", "category").alias("group")
+    # Fewer categories than there are tasks can exceed a date's fair share.
+    members = triples.select("event_id", same_group).join(
+        F.broadcast(hot.select("*", same_group)), "group"
     )
-    key = ["dt", "category", "n_events", "row_limit"]
+    finest = F.crc32(F.col("event_id").cast("binary")) % last_salt
     trials = (
-        hot.withColumn("salt", F.explode(F.lit(SALT_CHOICES)))
-        .groupBy(*key, "salt", F.col("part") % F.col("salt"))
+        members.groupBy(*hot.columns, finest.alias("part"))
+        .count()
+        .withColumn("salt", F.explode(F.lit(SALT_CHOICES)))
+        .where(salt <= last_salt)
+        .groupBy(*hot.columns, salt, part % salt)
         .agg(F.sum("count").alias("size"))
-        .groupBy(*key, "salt")
+        .groupBy(*hot.columns, salt)
         .agg(F.max("size").alias("largest_group"))
     )
-    enough = (F.col("largest_group") <= row_limit) | (F.col("salt") == SALT_CHOICES[-1])
-    choice = F.min(F.struct("salt", "largest_group")).alias("choice")
-    return trials.where(enough).groupBy(*key).agg(choice).select(*key, "choice.*")
+    candidates = trials.where((F.col("largest_group") <= F.col("row_limit")) | (salt == last_salt))
+    choice = F.min(F.struct(salt, "largest_group")).alias("choice")
+    return candidates.groupBy(*hot.columns).agg(choice).select(*hot.columns, "choice.*")
 
 
 def sampled_key_counts(scan: DataFrame, key: str, one_in: int = 10) -> DataFrame:

@@ -10,6 +10,7 @@ from dailylake.functions.dates import distinct_dates
 from dailylake.operators import csv_checks
 from dailylake.plans import daily
 from dailylake.schemas import BAD_LINE, FILE_EVENT, FILE_HEADER
+from dailylake.scratch import cached
 from dailylake.sources.lake import Lake
 from dailylake.sources.partitioned import PartitionedTable
 from dailylake.sources.uploads import CsvFeed
@@ -40,9 +41,9 @@ def compact(lake: Lake, feed: CsvFeed) -> None:
 def separate(lake: Lake, feed: CsvFeed) -> None:
     """Store the good lines as typed rows; quarantine the bad lines and the drifted files."""
     dates = distinct_dates(feed.files)
-    lines = csv_checks.checked_lines(feed.lines)
-    typed_rows(lake).replace(lines.where(F.col("reason").isNull()), dates)
-    quarantined_lines(lake).replace(lines.where(F.col("reason").isNotNull()), dates)
+    with cached(csv_checks.checked_lines(feed.lines)) as lines:
+        typed_rows(lake).replace(lines.where(F.col("reason").isNull()), dates)
+        quarantined_lines(lake).replace(lines.where(F.col("reason").isNotNull()), dates)
     quarantined_files(lake).replace(csv_checks.drifted_files(feed.files), dates)
 
 

@@ -10,7 +10,7 @@ Runs on the same dates must not overlap in time; ``plans.concurrent`` lifts that
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailylake.functions.csv_cells import is_expected_header
@@ -19,7 +19,7 @@ from dailylake.operators import quality
 from dailylake.operators.aggregate import daily_totals
 from dailylake.operators.compare import date_summaries
 from dailylake.schemas import BIGINT, DOUBLE, STRING, record
-from dailylake.session import small_frame
+from dailylake.session import scoped_settings
 from dailylake.sources.lake import Lake
 from dailylake.sources.raw import raw_files, read_raw_events
 
@@ -29,6 +29,9 @@ PUBLISHED = "published"
 
 OUTCOME = record(run_date=STRING, status=STRING, detail=STRING, n_rows=BIGINT, null_rate=DOUBLE)
 
+# By default a task takes no more than 32 files, however small they are.
+_MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "512k"}
+
 log = logging.getLogger(__name__)
 
 
@@ -83,23 +86,27 @@ def stage_raw(lake: Lake, dates: list[str], salt: int = 1) -> list[Outcome]:
     """Stage the dates whose raw CSV files pass :func:`check_input`."""
     outcomes = check_input(lake, dates)
     if ready := passing_dates(outcomes):
-        stage(lake, read_raw_events(lake, ready), ready, salt)
+        with scoped_settings(lake.spark, _MANY_SMALL_FILES):
+            stage(lake, read_raw_events(lake, ready), ready, salt)
     return outcomes
 
 
 def validate(lake: Lake, dates: list[str], max_null_rate: float = 0.0) -> list[Outcome]:
     """Hold the staged rows of each date against the quality gate."""
-    verdicts = quality.gate(lake.staging.read(dates), date_frame(lake.spark, dates), max_null_rate)
+    verdicts = quality.gate(lake.staging.read(dates), max_null_rate)
+    by_date = {found.run_date: found for found in verdicts.collect()}
 
-    def outcome(found: Row) -> Outcome:
+    def outcome(day: str) -> Outcome:
+        if (found := by_date.get(day)) is None:
+            return Outcome(day, quality.ZERO_ROWS, f"none in {lake.staging.folder(day)}", 0)
         status, detail = found.verdict, f"n_rows={found.n_rows}, null_rate={found.null_rate}"
         if found.has_null_column:
-            stored = lake.spark.read.parquet(lake.staging.folder(found.run_date))
+            stored = lake.spark.read.parquet(lake.staging.folder(day))
             if absent := quality.missing_columns([*stored.columns, "run_date"]):
                 status, detail = quality.MISSING_COLUMNS, ", ".join(absent)
-        return Outcome(found.run_date, status, detail, found.n_rows, found.null_rate)
+        return Outcome(day, status, detail, found.n_rows, found.null_rate)
 
-    return _reported(sorted(outcome(found) for found in verdicts.collect()))
+    return _reported([outcome(day) for day in sorted(set(dates))])
 
 
 def publish(lake: Lake, dates: list[str], max_null_rate: float = 0.0) -> list[Outcome]:
@@ -146,11 +153,6 @@ def as_published(outcomes: list[Outcome]) -> list[Outcome]:
     return [outcome._replace(status=PUBLISHED) if outcome.ok else outcome for outcome in outcomes]
 
 
-def date_frame(spark: SparkSession, dates: list[str]) -> DataFrame:
-    """The dates as a DataFrame with the column ``run_date``."""
-    return small_frame(spark, [(day,) for day in sorted(set(dates))], record(run_date=STRING))
-
-
 def status_report(lake: Lake, statuses: DataFrame) -> DataFrame:
     """Each run_date and status, with the curated figures of the dates that it calls published."""
     figures = date_summaries(lake.published()).withColumn("status", F.lit(PUBLISHED))

@@ -4,6 +4,7 @@ import logging
 import statistics
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -62,13 +63,17 @@ def compare_salts(
     return runs
 
 
-class _Remedy(NamedTuple):
-    """``work`` is what gets timed; ``load`` gives the ``rows`` its heaviest stage takes in."""
+class _Trial(NamedTuple):
+    """What a run took, and the rows that each task of its heaviest stage took in."""
+
+    seconds: float
+    loads: list[int]
+
 
+class _Remedy(NamedTuple):
     name: str
     settings: Mapping[str, str]
-    work: Callable[[], DataFrame]
-    load: Callable[[], DataFrame]
+    run: Callable[[], _Trial]
 
 
 def benchmark_remedies(
@@ -85,73 +90,75 @@ def benchmark_remedies(
     largest task, else 'none'. The baseline join is left skewed on purpose. A broadcast is
     tried only if the dimension is measured to fit.
     """
+    spark = events.sparkSession
     workloads = {
         "aggregate": list(_aggregate_remedies(events, key, measure, salt)),
-        "join": list(_join_remedies(events, dimension, key)),
+        "join": list(_join_remedies(events.select(key, measure), dimension, key)),
     }
     rows = []
     for workload, remedies in workloads.items():
-        trials = {remedy.name: _try(events, workload, remedy) for remedy in remedies}
-        base_seconds, base_loads = trials["none"]
-        helpful = (
-            name
-            for name, (seconds, loads) in trials.items()
-            if seconds * least_speedup <= base_seconds and max(loads) < max(base_loads)
-        )
+        trials = {}
+        # The baseline runs last, so that warm caches can never flatter a remedy.
+        for name, settings, run in reversed(remedies):
+            label = f"{workload}: {name}"
+            with scoped_settings(spark, {**_UNAIDED, **settings}), job_label(spark, label):
+                trials[name] = run()
+        baseline = trials["none"]
+        helpful = (name for name, *_ in remedies if _helps(trials[name], baseline, least_speedup))
         best = next(helpful, "none")
-        for name, (seconds, loads) in trials.items():
-            median = float(statistics.median(loads))
-            balance = len(loads), max(loads), median, max(loads) / median if median else None
-            rows.append((workload, name, seconds, base_seconds / seconds, *balance, name == best))
-    return small_frame(events.sparkSession, rows, _TRIAL)
+        for name, *_ in remedies:
+            rows.append((workload, name, *_figures(trials[name], baseline), name == best))
+    return small_frame(spark, rows, _TRIAL)
 
 
-def _try(events: DataFrame, workload: str, remedy: _Remedy) -> tuple[float, list[int]]:
-    """The seconds a remedy takes and the rows per task. Counting first also warms the caches."""
-    spark = events.sparkSession
-    with scoped_settings(spark, {**_UNAIDED, **remedy.settings}):
-        tasks = remedy.load().select(F.spark_partition_id().alias("task"), "rows")
-        loads = [rows for _, rows in tasks.groupBy("task").sum("rows").collect()]
-        with job_label(spark, f"{workload}: {remedy.name}"):
-            started = time.perf_counter()
-            remedy.work().write.format("noop").mode("overwrite").save()
-            return time.perf_counter() - started, loads or [0]
-
-
-def _by_settings(
-    events: DataFrame, work: Callable[[], DataFrame], load: Callable[[], DataFrame]
-) -> Iterator[_Remedy]:
+def _helps(trial: _Trial, baseline: _Trial, least_speedup: float) -> bool:
+    is_faster = trial.seconds * least_speedup <= baseline.seconds
+    return is_faster and max(trial.loads) < max(baseline.loads)
+
+
+def _figures(trial: _Trial, baseline: _Trial) -> tuple:
+    largest, median = max(trial.loads), float(statistics.median(trial.loads))
+    ratio = largest / median if median else None
+    return trial.seconds, baseline.seconds / trial.seconds, len(trial.loads), largest, median, ratio
+
+
+def _by_settings(events: DataFrame, run: Callable[[], _Trial]) -> Iterator[_Remedy]:
     more = {"spark.sql.shuffle.partitions": str(4 * shuffle_partitions(events.sparkSession))}
-    yield _Remedy("none", {}, work, load)
-    yield _Remedy("adaptive execution", _ADAPTIVE, work, load)
-    yield _Remedy("more partitions", more, work, load)
+    yield _Remedy("none", {}, run)
+    yield _Remedy("adaptive execution", _ADAPTIVE, run)
+    yield _Remedy("more partitions", more, run)
 
 
 def _aggregate_remedies(events: DataFrame, key: str, measure: str, salt: int) -> Iterator[_Remedy]:
-    def subtotals_received(salts: int) -> DataFrame:
+    def run(salts: int) -> _Trial:
         # Each scan task sends one subtotal per group, so a group costs what it has senders.
-        senders = events.select(
-            key, salt_of(events, salts).alias("subgroup"), F.spark_partition_id().alias("sender")
-        )
-        return senders.groupBy(key, "subgroup").agg(F.approx_count_distinct("sender").alias("rows"))
-
-    yield from _by_settings(
-        events, lambda: count_and_sum(events, [key], measure), lambda: subtotals_received(1)
-    )
-    yield _Remedy(
-        "salting",
-        {},
-        lambda: count_and_sum(events, [key], measure, salt),
-        lambda: subtotals_received(salt),
-    )
+        subgroup = [salt_of(events, salts).alias("subgroup")] if salts > 1 else []
+        senders = events.select(key, *subgroup, F.spark_partition_id().alias("sender"))
+        groups = senders.groupBy(*senders.columns[:-1])
+        loads = _task_loads(groups.agg(F.approx_count_distinct("sender", 0.1).alias("rows")))
+        started = time.perf_counter()
+        count_and_sum(events, [key], measure, salts).write.format("noop").mode("overwrite").save()
+        return _Trial(time.perf_counter() - started, loads)
+
+    yield from _by_settings(events, lambda: run(1))
+    yield _Remedy("salting", {}, lambda: run(salt))
 
 
 def _join_remedies(events: DataFrame, dimension: DataFrame, key: str) -> Iterator[_Remedy]:
-    def with_load(join: Callable[[], DataFrame]):
-        return join, lambda: join().withColumn("rows", F.lit(1))
+    def run(lookup: DataFrame, salted: bool = False) -> _Trial:
+        started = time.perf_counter()
+        join = partial(salted_join, events) if salted else events.join
+        loads = _task_loads(join(lookup, [key], "left").withColumn("rows", F.lit(1)))
+        return _Trial(time.perf_counter() - started, loads)
 
-    yield from _by_settings(events, *with_load(lambda: events.join(dimension, key, "left")))
-    yield _Remedy("salting", {}, *with_load(lambda: salted_join(events, dimension, [key], "left")))
+    yield from _by_settings(events, lambda: run(dimension))
+    yield _Remedy("salting", {}, lambda: run(dimension, salted=True))
     if fits_broadcast(dimension):
-        broadcast = with_load(lambda: events.join(F.broadcast(dimension), key, "left"))
-        yield _Remedy("broadcast", {}, *broadcast)
+        yield _Remedy("broadcast", {}, lambda: run(F.broadcast(dimension)))
+
+
+def _task_loads(result: DataFrame) -> list[int]:
+    """Add up ``rows`` per task. The checksum keeps Spark from skipping the other columns."""
+    checksum = F.hash(*result.columns).alias("checksum")
+    tasks = result.select(F.spark_partition_id().alias("task"), "rows", checksum).groupBy("task")
+    return [rows for _, rows, _ in tasks.agg(F.sum("rows"), F.max("checksum")).collect()] or [0]

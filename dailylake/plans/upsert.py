@@ -11,6 +11,8 @@ from dailylake.sources.versioned import VersionedTable
 
 CURRENT_EVENT = record(EVENT, dt=DATE, landed_at=TIMESTAMP, first_landed_at=TIMESTAMP)
 
+_MOST_BROADCAST_IDS = 1_000_000
+
 
 def current_events(lake: Lake) -> VersionedTable:
     """The table that :func:`merge_delivery` maintains."""
@@ -30,20 +32,35 @@ def merge_delivery(lake: Lake, delivery: DataFrame) -> None:
         .withColumn("first_landed_at", F.col("landed_at"))
         .select(*CURRENT_EVENT.names)
     )
-    known = table.read().join(incoming.select("event_id").distinct(), "event_id", "left_semi")
-    if dates := distinct_dates(known.select("dt").union(incoming.select("dt"))):
+    if dates := _affected_dates(table, incoming):
         table.replace(_latest_rows(table.read(dates).union(incoming)), dates)
 
 
+def _affected_dates(table: VersionedTable, incoming: DataFrame) -> list[str]:
+    """The dates of a delivery, and the other dates on which the table holds one of its ids.
+
+    Ids are compared by their hashes; a collision only has one more date rewritten unchanged.
+    """
+    n_rows = {str(day): count for day, count in incoming.groupBy("dt").count().collect()}
+    others = set(table.partitions()).difference(n_rows)
+    if not n_rows or not others:
+        return sorted(n_rows)
+    id_hash = F.xxhash64("event_id").alias("id_hash")
+    strategy = "broadcast" if sum(n_rows.values()) <= _MOST_BROADCAST_IDS else "merge"
+    wanted = incoming.select(id_hash).distinct().hint(strategy)
+    known = table.read(others).select("dt", id_hash).join(wanted, "id_hash", "left_semi")
+    return sorted([*n_rows, *distinct_dates(known)])
+
+
 def _latest_rows(rows: DataFrame) -> DataFrame:
-    ages = {
-        "landing_age": F.expr("timestamp_ntz'1970-01-01' - landed_at"),
-        "date_age": -F.unix_date("dt"),
-    }
+    """The latest row is the one of least age, so times go through the aggregate as ages."""
+    epoch = F.expr("timestamp_ntz'1970-01-01'")
+    as_ages = {"landed_at": epoch - F.col("landed_at"), "dt": -F.unix_date("dt")}
+    as_times = {"landed_at": epoch - F.col("landed_at"), "dt": F.date_from_unix_date(-F.col("dt"))}
     latest = keep_least(
-        rows.withColumns(ages),
+        rows.withColumns(as_ages),
         ["event_id"],
-        [*ages, *PAYLOAD],
+        [*as_ages, *PAYLOAD],
         first_landed_at=F.min("first_landed_at"),
     )
-    return latest.drop(*ages)
+    return latest.withColumns(as_times)

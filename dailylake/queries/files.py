@@ -1,7 +1,5 @@
 """Landing, checking, converting and writing files."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,16 +7,14 @@ from dailylake.filesystem import MIB, Folder
 from dailylake.functions.dates import calendar_of
 from dailylake.functions.sums import stable_sum
 from dailylake.operators import csv_checks
-from dailylake.plans import csv_ingest, file_sizing
+from dailylake.plans import csv_export, csv_ingest, file_sizing
 from dailylake.plans.word_count import count_words, write_texts
 from dailylake.queries import sql_parts as sql
 from dailylake.scratch import scratch_path
 from dailylake.sources.lake import Lake
-from dailylake.sources.raw import raw_dates, read_raw_events, write_raw_events
+from dailylake.sources.raw import read_raw_events
 from dailylake.sources.tables import load, table_path
-from dailylake.sources.uploads import CsvFeed, land, upload_feed
-
-log = logging.getLogger(__name__)
+from dailylake.sources.uploads import CsvFeed, land, upload_feed, upload_sizes
 
 
 def land_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +33,7 @@ QUALIFY upload_id = max(upload_id) OVER same_name
 def ingest_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, whether it has raw input, with its files, bytes and data lines."""
     uploads = load(spark, data_dir, "event_files")
-    return csv_checks.input_summary(*upload_feed(uploads), calendar_of(uploads, "dt"))
+    return csv_checks.input_summary(upload_sizes(uploads), calendar_of(uploads, "dt"))
 
 
 INGEST_CHECK_SQL = f"""
@@ -118,10 +114,8 @@ SELECT * FROM totals
 def csv_export_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the events as CSV into daily raw folders, and read them back unchanged."""
     lake = Lake.temporary(spark)
-    left_out = write_raw_events(lake, load(spark, data_dir, "raw_events"))
-    if n_left_out := left_out.count():
-        log.warning("%d rows hold a line break and were left out", n_left_out)
-    return read_raw_events(lake, raw_dates(lake), strict_numbers=False)
+    dates = csv_export.export(lake, load(spark, data_dir, "raw_events"))
+    return read_raw_events(lake, dates, strict_numbers=False)
 
 
 CSV_EXPORT_SLICES_SQL = r"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dailylake.plans import daily
 from dailylake.queries import sql_parts as sql
+from dailylake.schemas import DATED_EVENT
 from dailylake.sources.lake import Lake
 from dailylake.sources.tables import TABLE_SCHEMAS, table_path
 from dailylake.streaming import exactly_once, monitors, totals, uploads
@@ -13,7 +14,7 @@ from dailylake.streaming.feeds import replay
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated daily totals once all events have arrived."""
     lake = Lake.temporary(spark)
-    totals.keep_staged(lake, _stream(spark, data_dir, "raw_events")).awaitTermination()
+    totals.keep_staged(lake, _events(spark, data_dir)).awaitTermination()
     return lake.staging.read()
 
 
@@ -23,7 +24,7 @@ STREAM_DAILY_TOTALS_SQL = f"WITH {sql.KEPT_EVENTS}, {sql.TOTALS_OF_KEPT} SELECT
 def stream_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last status of each date under continuous publishing, with its curated figures."""
     lake = Lake.temporary(spark)
-    totals.keep_published(lake, _stream(spark, data_dir, "raw_events")).awaitTermination()
+    totals.keep_published(lake, _events(spark, data_dir)).awaitTermination()
     return daily.status_report(lake, totals.latest_statuses(lake))
 
 
@@ -63,7 +64,7 @@ FROM by_file LEFT JOIN by_line USING (dt)
 def stream_dedup_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only table with each event of a date once, after all rows have arrived."""
     lake = Lake.temporary(spark)
-    exactly_once.append_new_events(lake, _stream(spark, data_dir, "raw_events")).awaitTermination()
+    exactly_once.append_new_events(lake, _events(spark, data_dir)).awaitTermination()
     return exactly_once.appended_events(lake).read()
 
 
@@ -92,7 +93,7 @@ def stream_stage_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stage's task times, and whether one task ran far longer than the others."""
     lake = Lake.temporary(spark)
     monitors.monitor_stages(lake, _stream(spark, data_dir, "event_log_lines")).awaitTermination()
-    return monitors.running_stages(lake).read().drop("bucket")
+    return monitors.running_stages(lake)
 
 
 STREAM_STAGE_SKEW_SQL = f"""
@@ -106,3 +107,7 @@ FROM tasks GROUP BY log_name, stage_id, stage_attempt
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return replay(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+
+
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return replay(spark, table_path(data_dir, "raw_events"), DATED_EVENT)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dailylake.filesystem import Folder
+from dailylake.functions.evaluation import with_computed
 from dailylake.operators.running import running_by_slice
 from dailylake.schemas import BIGINT, INT, STRING, record
 from dailylake.sources.text import placed_lines
@@ -90,8 +91,7 @@ def parse_lines(lines: DataFrame, fields: Sequence[str], kinds: Sequence[str] =
     # Alone, the parser stops after the first value; in brackets it must read to the line's end.
     listed = F.concat(F.lit("["), text, F.lit("]"))
     values = F.from_json(listed, T.ArrayType(_schema(names)), _STRICT_JSON)
-    # The explode keeps the optimizer from copying the parse into every filter on a field.
-    parsed = lines.select("log_name", "line_no", F.explode(F.array(values)).alias("values"))
+    parsed = with_computed(lines, values=values)
     whole = F.when(F.array_size("values") == 1, F.get("values", 0))
     events = parsed.select(
         "log_name",

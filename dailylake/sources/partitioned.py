@@ -93,7 +93,9 @@ class PartitionedTable:
         ``balance=False`` keeps the partitioning of ``rows`` and saves a shuffle.
         """
         root = Folder(self.spark, self.path)
-        old_files = {value: root.any_data_file(f"{self.column}={value}") for value in values}
+        old_files = {
+            value: root.any_data_file(f"{self.column}={value}") for value in self._present(values)
+        }
         rows = rows.select(*self.schema.names)
         if balance:
             write_balanced(rows, self.path, self.column)
@@ -114,9 +116,11 @@ class PartitionedTable:
         return [partition_values(name)[0] for name in names]
 
     def _folders(self, values: Iterable[str] | None) -> list[str]:
-        present = set(self.partitions())
-        wanted = present if values is None else present.intersection(values)
-        return [self.folder(value) for value in sorted(wanted)]
+        return [self.folder(value) for value in self._present(values)]
+
+    def _present(self, values: Iterable[str] | None) -> list[str]:
+        present = self.partitions()
+        return present if values is None else sorted(set(values).intersection(present))
 
 
 def partition_values(name: str) -> list[str]:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dailylake.filesystem import VISIBLE_NAMES
 from dailylake.functions.csv_cells import as_number, header_names, is_blank
 from dailylake.functions.text import is_hidden
 from dailylake.operators.running import running_by_slice
@@ -21,6 +22,16 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_SCAN_OPTIONS = {
+    # Spark alone would read some hidden files, such as _metadata and _a=b.
+    "pathGlobFilter": VISIBLE_NAMES,
+    # In a mounted folder, checksum files go stale when other tools replace a file, and Hadoop
+    # cannot even look for that of a file with a colon in its name.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+    # The parser allocates a buffer for each file, by default of a million characters.
+    "inputBufferSize": 4096,
+}
 _CELLS = record(**dict.fromkeys(EVENT.names, STRING), dt=DATE)
 
 
@@ -111,4 +122,4 @@ def _scan(lake: Lake, dates: list[str], schema: StructType, **options) -> DataFr
     folders = [lake.raw_folder(day) for day in sorted(set(dates).intersection(raw_dates(lake)))]
     if folders:
         options["basePath"] = lake.raw
-    return lake.spark.read.load(folders, schema=schema, **options)
+    return lake.spark.read.load(folders, schema=schema, **_SCAN_OPTIONS, **options)

@@ -2,19 +2,19 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dailylake.functions.csv_cells import header_names, is_blank
+from dailylake.functions.evaluation import with_computed
 from dailylake.functions.text import is_hidden
 from dailylake.scratch import materialize
 from dailylake.sources.lake import Lake
 from dailylake.sources.objects import write_objects
 
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
-_LINE_END = r"\r\n?|\n"
-_FIRST_FILLED_LINE = r"(?<![^\r\n]) *+[^\r\n]++"
-_LEADING_BLANKS = r"\A[ \r\n]*+"
+_BYTE_ORDER_MARK = chr(0xFEFF)
+_FILLED_LINE = r"(?<![^\n]) *+[^\n]++"
+_LEADING_BLANKS = r"\A[ \n]*+"
 
 
 class CsvFeed(NamedTuple):
@@ -29,37 +29,29 @@ class CsvFeed(NamedTuple):
     lines: DataFrame
 
 
-def latest_uploads(uploads: DataFrame) -> DataFrame:
-    """Per date and file name the upload with the highest id, and how many there were."""
-    return uploads.groupBy("file_name", "dt").agg(
+def latest_uploads(uploads: DataFrame, **columns: Column) -> DataFrame:
+    """Per date and file name: the highest upload_id, n_uploads, and ``columns`` of that upload.
+
+    The columns are computed first, so a file's text is shuffled only if it is among them.
+    """
+    return uploads.groupBy("dt", "file_name").agg(
         F.max("upload_id").alias("upload_id"),
         F.count("*").alias("n_uploads"),
-        F.max_by("csv_text", "upload_id").alias("csv_text"),
+        *(F.max_by(value, "upload_id").alias(name) for name, value in columns.items()),
     )
 
 
+def upload_sizes(uploads: DataFrame) -> DataFrame:
+    """The size_bytes and n_data_lines of the files that landing these uploads would show."""
+    filled_lines = F.regexp_count(_plain_text(), F.lit(_FILLED_LINE))
+    return _visible(uploads, size_bytes=_size(), n_data_lines=F.greatest(filled_lines - 1, F.lit(0)))
+
+
 def upload_feed(uploads: DataFrame) -> CsvFeed:
     """The files that landing these uploads would show, read straight from the table."""
-    text = F.col("text")
-    files = (
-        latest_uploads(uploads.where(~is_hidden("file_name")))
-        .withColumn("size_bytes", F.octet_length("csv_text").cast("long"))
-        .withColumn("text", F.regexp_replace("csv_text", _BYTE_ORDER_MARK, ""))
-        .withColumn("names", header_names(F.regexp_substr(text, F.lit(_FIRST_FILLED_LINE))))
-    )
-    header_index = F.regexp_count(F.regexp_extract(text, _LEADING_BLANKS, 0), F.lit(_LINE_END))
-    numbered = files.withColumn("header_index", header_index).select(
-        "dt",
-        "file_name",
-        "names",
-        "header_index",
-        F.posexplode(F.split(text, _LINE_END)).alias("index", "line"),
-    )
-    lines = numbered.where((F.col("index") > F.col("header_index")) & ~is_blank(F.col("line")))
-    return CsvFeed(
-        files.select("dt", "file_name", "size_bytes", "names"),
-        lines.select("dt", "file_name", "names", (F.col("index") + 1).alias("line_no"), "line"),
-    )
+    files = _visible(uploads, size_bytes=_size(), header=_header(_plain_text()))
+    files = with_computed(files, names=header_names(F.col("header"))).drop("header")
+    return CsvFeed(files, _data_lines(_visible(uploads, text=_plain_text())))
 
 
 def land(lake: Lake, uploads: DataFrame) -> DataFrame:
@@ -72,12 +64,39 @@ def land(lake: Lake, uploads: DataFrame) -> DataFrame:
     leaves_folder = name.contains("/") | name.isin("", ".", "..")
     refusal = F.raise_error(F.concat(F.lit("not a file name: "), name))
     checked_name = F.when(leaves_folder, refusal).otherwise(name)
-    files = latest_uploads(uploads).select(
-        "dt",
-        "file_name",
-        "upload_id",
-        "n_uploads",
-        F.concat(F.lit("dt="), "dt", F.lit("/"), checked_name).alias("object_path"),
-        F.col("csv_text").cast("binary").alias("content"),
-    )
+    files = latest_uploads(uploads, content=F.col("csv_text").cast("binary"))
+    files = files.withColumn("object_path", F.concat(F.lit("dt="), "dt", F.lit("/"), checked_name))
     return materialize(write_objects(files, lake.raw).drop("object_path"))
+
+
+def _visible(uploads: DataFrame, **columns: Column) -> DataFrame:
+    latest = latest_uploads(uploads.where(~is_hidden("file_name")), **columns)
+    return latest.select("dt", "file_name", *columns)
+
+
+def _size() -> Column:
+    return F.octet_length("csv_text").cast("long")
+
+
+def _plain_text() -> Column:
+    """The text without a byte-order mark, and with every line end as a line feed."""
+    text = F.col("csv_text")
+    text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+
+
+def _header(text: Column) -> Column:
+    return F.regexp_substr(text, F.lit(_FILLED_LINE))
+
+
+def _data_lines(files: DataFrame) -> DataFrame:
+    text, index, line = F.col("text"), F.col("index"), F.col("line")
+    described = with_computed(
+        files,
+        names=header_names(_header(text)),
+        header_index=F.regexp_count(F.regexp_extract(text, _LEADING_BLANKS, 0), F.lit("\n")),
+    )
+    lines = described.select("*", F.posexplode(F.split(text, "\n")).alias("index", "line"))
+    return lines.where((index > F.col("header_index")) & ~is_blank(line)).select(
+        "dt", "file_name", "names", (index + 1).alias("line_no"), line
+    )

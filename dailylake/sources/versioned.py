@@ -45,6 +45,10 @@ class VersionedTable:
         """Prepare and commit a version."""
         self.commit(self.prepare(rows, values, balance))
 
+    def partitions(self) -> list[str]:
+        """The values that any committed version has, sorted."""
+        return sorted(dict(self._committed_folders()))
+
     def read(self, values: Iterable[str] | None = None) -> DataFrame:
         """The rows as of this call; later versions do not disturb the DataFrame."""
         current = dict(self._committed_folders())

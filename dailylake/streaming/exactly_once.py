@@ -26,7 +26,7 @@ def append_new_events(lake: Lake, events: DataFrame, interval: str | None = None
     table = appended_events(lake)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read(distinct_dates(batch), before=batch_id)
+        stored = table.read(distinct_dates(batch), before=batch_id).hint("merge")
         table.append(unique_events(batch).join(stored, list(EVENT_KEY), "left_anti"), batch_id)
 
     return follow(lake, "unique", events, append, interval)

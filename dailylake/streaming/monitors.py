@@ -7,12 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from dailylake.functions.dates import hour_start, is_late
 from dailylake.reports.stages import STAGE
 from dailylake.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, TIMESTAMP, record
-from dailylake.scratch import materialize
 from dailylake.session import scoped_settings
 from dailylake.sources.event_logs import successful_tasks
 from dailylake.sources.lake import Lake
 from dailylake.sources.partitioned import PartitionedTable
-from dailylake.sources.versioned import VersionedTable
 from dailylake.streaming.feeds import follow, stream_path
 from dailylake.streaming.journal import Journal
 
@@ -28,9 +26,8 @@ _STAGES = record(
     sum_ms=BIGINT,
     max_ms=BIGINT,
     skewed=BOOLEAN,
-    bucket=INT,
+    batch=BIGINT,
 )
-_LOG_BUCKETS = 16
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -58,9 +55,11 @@ def monitor_arrivals(lake: Lake, events: DataFrame, interval: str | None = None)
     return follow(lake, "arrivals", events, update, interval)
 
 
-def running_stages(lake: Lake) -> VersionedTable:
-    """The table that :func:`monitor_stages` maintains."""
-    return lake.versioned("monitoring/stages", _STAGES, "bucket")
+def running_stages(lake: Lake) -> DataFrame:
+    """The current row of each stage in the table that :func:`monitor_stages` maintains."""
+    updates = _stage_updates(lake).read()
+    newest = F.max_by(F.struct(*updates.drop(*STAGE, "batch").columns), "batch")
+    return updates.groupBy(*STAGE).agg(newest.alias("newest")).select(*STAGE, "newest.*")
 
 
 def monitor_stages(
@@ -68,10 +67,10 @@ def monitor_stages(
 ) -> StreamingQuery:
     """Flag stages whose longest task takes over ``factor`` times the mean of the others.
 
-    Count, sum and maximum are a streaming aggregate. The stages that a batch changes are
-    merged into the table, which rewrites only the buckets of their logs.
+    Count, sum and maximum are a streaming aggregate with three numbers of state per stage.
+    A batch stores a new row for just the stages that it changed, so its cost does not grow
+    with the table.
     """
-    table = running_stages(lake)
     n_tasks, sum_ms, max_ms = F.count("*"), F.sum("duration_ms"), F.max("duration_ms")
     stages = (
         successful_tasks(lines)
@@ -82,19 +81,17 @@ def monitor_stages(
             max_ms.alias("max_ms"),
             (max_ms * (n_tasks - 1) > factor * (sum_ms - max_ms)).alias("skewed"),
         )
-        .withColumn("bucket", F.pmod(F.hash("log_name"), F.lit(_LOG_BUCKETS)))
     )
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        changed = materialize(batch)
-        if buckets := [str(bucket) for (bucket,) in changed.select("bucket").distinct().collect()]:
-            # A stage only gains tasks, so its newest row is the one with the most.
-            newest = F.max_by(F.struct(*_STAGES.names), "n_tasks").alias("newest")
-            merged = table.read(buckets).unionByName(changed).groupBy(*STAGE).agg(newest)
-            table.replace(merged.select("newest.*"))
+    def update(changed: DataFrame, batch_id: int) -> None:
+        _stage_updates(lake).replace(changed.withColumn("batch", F.lit(batch_id)))
 
     with scoped_settings(lines.sparkSession, _STATE_ON_DISK):
-        return follow(lake, "stages", stages, merge, interval)
+        return follow(lake, "stages", stages, update, interval)
+
+
+def _stage_updates(lake: Lake) -> PartitionedTable:
+    return PartitionedTable(lake.spark, stream_path(lake, "stages", "table"), _STAGES, "batch")
 
 
 def _arrival_counts(events: DataFrame) -> DataFrame:

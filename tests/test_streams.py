@@ -72,8 +72,7 @@ def test_the_arrival_monitor_survives_a_crash(lake, monkeypatch, rough_dir):
 
 def test_the_stage_monitor_survives_a_crash(lake, monkeypatch, rough_dir):
     run_with_a_crash(lake, monkeypatch, monitors, monitors.monitor_stages, "event_log_lines")
-    stages = monitors.running_stages(lake).read().drop("bucket")
-    assert_matches_sql(stages, streams.STREAM_STAGE_SKEW_SQL, rough_dir)
+    assert_matches_sql(monitors.running_stages(lake), streams.STREAM_STAGE_SKEW_SQL, rough_dir)
 
 
 def test_appending_survives_a_crash(lake, monkeypatch, rough_dir):
