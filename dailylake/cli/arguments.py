@@ -2,7 +2,7 @@
 
 import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from dailylake.cli import commands
@@ -50,22 +50,27 @@ def _parser() -> ArgumentParser:
     command(commands.aggregate, _lake, _dates, _salt)
     command(commands.validate, _lake, _dates, _gate)
     command(commands.publish, _lake, _dates, _gate)
-    command(commands.run, _lake, _dates, _salt, _gate, aliases=["backfill"]).add_argument(
-        "--skip-published", action="store_true", help="leave dates with a marker alone"
-    )
-    command(commands.convert, _lake, _dates).add_argument("job", choices=commands.CSV_JOBS)
+    command(commands.run, _lake, _dates, _salt, _gate, _run_mode, aliases=["backfill"])
+    command(commands.read, _lake, _dates, _versioned, _report)
+    command(commands.diff, _lake, _dates, _report)
+    command(commands.check_rules, _lake, _dates, _report)
+    command(commands.profile, _lake, _dates, _report, _one_of("report", commands.RAW_PROFILES))
+    command(commands.convert, _lake, _dates, _one_of("job", commands.CSV_JOBS))
     command(commands.generate, _lake, _one_date, _generator)
     command(commands.skew_experiment, _lake, _one_date, _salt).set_defaults(salt=16)
     command(commands.word_count, _input).add_argument("--output", required=True, metavar="FOLDER")
-    command(commands.audit, _lake, _report).add_argument("report", choices=commands.LAKE_AUDITS)
-    command(commands.logs, _input, _report).add_argument("report", choices=commands.LOG_REPORTS)
-    command(commands.stream, _lake, _input, _trigger).add_argument("job", choices=commands.STREAMS)
-    command(commands.query, _input, _report).add_argument(
-        "name", choices=sorted(all_queries()), metavar="NAME", help="one of %(choices)s"
-    )
+    command(commands.audit, _lake, _report, _one_of("report", commands.LAKE_AUDITS))
+    command(commands.logs, _input, _report, _one_of("report", commands.LOG_REPORTS))
+    command(commands.stream, _lake, _input, _trigger, _one_of("job", commands.STREAMS))
+    command(commands.query, _input, _report, _one_of("name", sorted(all_queries())))
     return parser
 
 
+def _one_of(name: str, choices: Iterable[str]) -> Callable[[ArgumentParser], object]:
+    options = {"choices": list(choices), "metavar": name.upper(), "help": "one of %(choices)s"}
+    return lambda parser: parser.add_argument(name, **options)
+
+
 def _lake(parser: ArgumentParser) -> None:
     root = os.environ.get("LAKE")
     parser.add_argument(
@@ -104,6 +109,18 @@ def _gate(parser: ArgumentParser) -> None:
     )
 
 
+def _run_mode(parser: ArgumentParser) -> None:
+    either = parser.add_mutually_exclusive_group()
+    either.add_argument("--skip-published", action="store_true", help="leave marked dates alone")
+    _versioned(either)
+
+
+def _versioned(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--versioned", action="store_true", help="use the table that overlapping runs may share"
+    )
+
+
 def _generator(parser: ArgumentParser) -> None:
     parser.add_argument("--rows", type=_count, default=2_000_000, help="events to generate")
     parser.add_argument("--hot-fraction", type=_share, default=0.9, help="the hot key's share")

@@ -1,16 +1,18 @@
 """What each command does. The first line of a docstring is the command's help text."""
 
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailylake.operators.compare import side_by_side
-from dailylake.plans import csv_ingest, daily, skew_trials
+from dailylake.operators import anomalies, compare, dedup, quality, sketches, skew
+from dailylake.plans import concurrent, csv_ingest, daily, rule_checks, skew_trials
 from dailylake.plans.word_count import count_words
 from dailylake.queries import all_queries
 from dailylake.reports import applications, listing, stages
-from dailylake.schemas import DELIVERED_EVENT, LOG_LINE, UPLOAD
+from dailylake.schemas import DELIVERED_EVENT, EVENT, LOG_LINE, STRING, UPLOAD, record
+from dailylake.session import small_frame
 from dailylake.sources import raw
 from dailylake.sources.event_logs import read_log_lines
 from dailylake.sources.lake import Lake
@@ -23,8 +25,18 @@ CSV_JOBS = {
     "quarantine": csv_ingest.separate,
     "stage-by-name": csv_ingest.stage_by_name,
 }
+RAW_PROFILES = {
+    "columns": partial(quality.column_profile, columns=EVENT.names),
+    "duplicates": dedup.duplicate_accounting,
+    "cross-date": dedup.ids_on_several_dates,
+    "volumes": anomalies.volume_flags,
+    "amounts": sketches.amount_distribution,
+    "key-skew": partial(skew.key_profile, key_columns=["category", "event_id"]),
+    "salts": skew.choose_salts,
+}
 LAKE_AUDITS = {
     "pending": listing.dates_to_run,
+    "gaps": listing.missing_input,
     "markers": listing.marker_findings,
     "file-sizes": listing.file_size_advice,
     "removable": listing.removable_objects,
@@ -85,7 +97,38 @@ def run(spark: SparkSession, args: Namespace) -> int:
     """Check, aggregate, validate and publish one date or a whole range."""
     lake = _lake(spark, args)
     dates = daily.unfinished(lake, args.dates) if args.skip_published else args.dates
-    return _conclude(daily.run(lake, dates, args.salt, args.max_null_rate))
+    batch = concurrent.run if args.versioned else daily.run
+    return _conclude(batch(lake, dates, args.salt, args.max_null_rate))
+
+
+def read(spark: SparkSession, args: Namespace) -> None:
+    """Show the published totals of the dates, as a consumer sees them."""
+    lake = _lake(spark, args)
+    if args.versioned:
+        _deliver(concurrent.versioned_totals(lake).read(args.dates), args)
+    else:
+        _deliver(lake.published(args.dates), args)
+
+
+def diff(spark: SparkSession, args: Namespace) -> None:
+    """Show what publishing the staged dates would change for consumers."""
+    lake = _lake(spark, args)
+    _deliver(compare.differences(lake.published(args.dates), lake.staging.read(args.dates)), args)
+
+
+def check_rules(spark: SparkSession, args: Namespace) -> int:
+    """Store the result of every quality rule for the staged dates, and fail on a breach."""
+    lake = _lake(spark, args)
+    days = small_frame(spark, [(day,) for day in args.dates], record(run_date=STRING))
+    rule_checks.check_rules(lake, lake.staging.read(args.dates), days)
+    results = rule_checks.rule_results(lake).read(args.dates)
+    _deliver(results, args)
+    return int(not results.where(~F.col("passed")).isEmpty())
+
+
+def profile(spark: SparkSession, args: Namespace) -> None:
+    """Report on the raw rows of the dates: nulls, duplicates, volumes, amounts or skew."""
+    _deliver(RAW_PROFILES[args.report](raw.read_raw_events(_lake(spark, args), args.dates)), args)
 
 
 def convert(spark: SparkSession, args: Namespace) -> None:
@@ -103,7 +146,7 @@ def skew_experiment(spark: SparkSession, args: Namespace) -> int:
     plain, salted = skew_trials.compare_salts(lake, events, args.run_date, (1, args.salt))
     for trial in (plain, salted):
         print(f"salt {trial.salt}: {trial.seconds:.2f} s")
-    pairs = side_by_side(plain.totals, salted.totals)
+    pairs = compare.side_by_side(plain.totals, salted.totals)
     agree = pairs.where("NOT (old_cnt <=> new_cnt AND old_total <=> new_total)").isEmpty()
     print("the results are identical" if agree else "the results differ")
     return int(not agree)

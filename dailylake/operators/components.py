@@ -8,6 +8,7 @@ hold, much as an aggregate combines rows before a shuffle.
 
 import sys
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ from dailylake.scratch import materialize
 # Send the task functions along with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A task holds this many Arrow batches at a time, by default half a million edges.
+_BATCHES_AT_ONCE = 50
+
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """For edges given as two text columns, each ``node`` and the least node it reaches (``root``).
@@ -63,12 +67,13 @@ def _all_point_at_roots(links: DataFrame) -> bool:
 
 
 def _shorten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        names = pc.unique(pa.concat_arrays(batch.columns)).sort()
-        left, right = (pc.index_in(column, names).to_numpy() for column in batch.columns)
+    for chunk in batched(batches, _BATCHES_AT_ONCE):
+        edges = pa.concat_batches(chunk)
+        names = pc.unique(pa.concat_arrays(edges.columns)).sort()
+        left, right = (pc.index_in(column, names).to_numpy() for column in edges.columns)
         roots = _least_reachable(left, right, len(names))
         moved = np.flatnonzero(roots != np.arange(len(names)))
-        yield pa.record_batch([names.take(moved), names.take(roots[moved])], batch.schema.names)
+        yield pa.record_batch([names.take(moved), names.take(roots[moved])], edges.schema.names)
 
 
 def _least_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Approximate answers from small summaries that can be stored and merged."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,10 +70,11 @@ def frequent_values(
 
 
 def amount_distribution(
-    events: DataFrame, fractions: Mapping[str, float], rank_error: float = 0.001
+    events: DataFrame, percents: Sequence[int] = (50, 95, 99), rank_error: float = 0.001
 ) -> DataFrame:
     """Per date the exact count and range of the amounts, and their approximate quantiles."""
     amount = F.col("amount")
+    fractions = {f"p{percent}": percent / 100 for percent in percents}
     # The sketch cannot order NaN. It stands in as infinity, and its exact count decides.
     estimates = F.percentile_approx(
         F.nanvl(amount, F.lit(math.inf)), list(fractions.values()), math.ceil(1 / rank_error)

@@ -7,9 +7,11 @@ read through :func:`versioned_totals`.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dailylake.operators.aggregate import daily_totals
 from dailylake.plans import daily
 from dailylake.schemas import TOTALS
 from dailylake.sources.lake import Lake
+from dailylake.sources.raw import read_raw_events
 from dailylake.sources.versioned import VersionedTable
 
 
@@ -32,3 +34,14 @@ def publish_version(
     if passed := daily.passing_dates(outcomes):
         versioned_totals(lake).replace(private.staging.read(passed), balance=False)
     return daily.as_published(outcomes)
+
+
+def run(
+    lake: Lake, dates: list[str], salt: int = 1, max_null_rate: float = 0.0
+) -> list[daily.Outcome]:
+    """:func:`daily.run` for dates on which other runs may be at work."""
+    checked = daily.check_input(lake, dates)
+    ready = daily.passing_dates(checked)
+    totals = daily_totals(read_raw_events(lake, ready), salt)
+    stopped = [outcome for outcome in checked if not outcome.ok]
+    return sorted(stopped + publish_version(lake, totals, ready, max_null_rate))

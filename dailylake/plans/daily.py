@@ -21,7 +21,7 @@ from dailylake.operators.compare import date_summaries
 from dailylake.schemas import BIGINT, DOUBLE, STRING, record
 from dailylake.session import scoped_settings
 from dailylake.sources.lake import Lake
-from dailylake.sources.raw import raw_files, read_raw_events
+from dailylake.sources.raw import SCAN_SETTINGS, raw_files, read_raw_events
 
 NO_INPUT = "no input"
 HEADER_DRIFT = "header drift"
@@ -29,9 +29,6 @@ PUBLISHED = "published"
 
 OUTCOME = record(run_date=STRING, status=STRING, detail=STRING, n_rows=BIGINT, null_rate=DOUBLE)
 
-# By default a task takes no more than 32 files, however small they are.
-_MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "512k"}
-
 log = logging.getLogger(__name__)
 
 
@@ -86,7 +83,7 @@ def stage_raw(lake: Lake, dates: list[str], salt: int = 1) -> list[Outcome]:
     """Stage the dates whose raw CSV files pass :func:`check_input`."""
     outcomes = check_input(lake, dates)
     if ready := passing_dates(outcomes):
-        with scoped_settings(lake.spark, _MANY_SMALL_FILES):
+        with scoped_settings(lake.spark, SCAN_SETTINGS):
             stage(lake, read_raw_events(lake, ready), ready, salt)
     return outcomes
 

@@ -11,15 +11,13 @@ from dailylake.sources.versioned import VersionedTable
 
 CURRENT_EVENT = record(EVENT, dt=DATE, landed_at=TIMESTAMP, first_landed_at=TIMESTAMP)
 
-_MOST_BROADCAST_IDS = 1_000_000
-
 
 def current_events(lake: Lake) -> VersionedTable:
     """The table that :func:`merge_delivery` maintains."""
     return lake.versioned(f"curated/{lake.dataset}_current", CURRENT_EVENT)
 
 
-def merge_delivery(lake: Lake, delivery: DataFrame) -> None:
+def merge_delivery(lake: Lake, delivery: DataFrame, most_broadcast_ids: int = 1_000_000) -> None:
     """Insert new ids and update known ones. Run one merge at a time.
 
     The row that landed last wins, so neither the order of deliveries nor a replay matters.
@@ -32,11 +30,13 @@ def merge_delivery(lake: Lake, delivery: DataFrame) -> None:
         .withColumn("first_landed_at", F.col("landed_at"))
         .select(*CURRENT_EVENT.names)
     )
-    if dates := _affected_dates(table, incoming):
+    if dates := _affected_dates(table, incoming, most_broadcast_ids):
         table.replace(_latest_rows(table.read(dates).union(incoming)), dates)
 
 
-def _affected_dates(table: VersionedTable, incoming: DataFrame) -> list[str]:
+def _affected_dates(
+    table: VersionedTable, incoming: DataFrame, most_broadcast_ids: int
+) -> list[str]:
     """The dates of a delivery, and the other dates on which the table holds one of its ids.
 
     Ids are compared by their hashes; a collision only has one more date rewritten unchanged.
@@ -46,7 +46,7 @@ def _affected_dates(table: VersionedTable, incoming: DataFrame) -> list[str]:
     if not n_rows or not others:
         return sorted(n_rows)
     id_hash = F.xxhash64("event_id").alias("id_hash")
-    strategy = "broadcast" if sum(n_rows.values()) <= _MOST_BROADCAST_IDS else "merge"
+    strategy = "broadcast" if sum(n_rows.values()) <= most_broadcast_ids else "merge"
     wanted = incoming.select(id_hash).distinct().hint(strategy)
     known = table.read(others).select("dt", id_hash).join(wanted, "id_hash", "left_semi")
     return sorted([*n_rows, *distinct_dates(known)])

@@ -46,6 +46,24 @@ FROM latest WHERE NOT (step_name = 'publish' AND outcome = 'success')
 """
 
 
+def publish_delays(spark: SparkSession, data_dir: str, deadline_hours: float = 6) -> DataFrame:
+    """Per dataset, how soon its dates reach consumers and how many missed the deadline."""
+    return attempts.publish_timeliness(load(spark, data_dir, "job_attempts"), deadline_hours)
+
+
+PUBLISH_DELAYS_SQL = """
+WITH dates AS (
+    SELECT dataset,
+        min(ended_at) FILTER (step_name = 'publish' AND outcome = 'success') AS published_at,
+        (epoch_us(published_at) - epoch_us(run_date::DATE + 1)) / 3600e6 AS delay
+    FROM job_attempts GROUP BY dataset, run_date
+)
+SELECT dataset, count(*) AS n_dates, count(delay) AS n_published,
+    count(*) FILTER (delay > 6) AS n_late, median(delay) AS median_hours, max(delay) AS max_hours
+FROM dates GROUP BY dataset
+"""
+
+
 def gate_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publishes that went around the quality gate."""
     return attempts.ungated_publishes(load(spark, data_dir, "job_attempts"))

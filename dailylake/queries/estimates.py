@@ -24,8 +24,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range and approximate quantiles of each date's amounts."""
-    fractions = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
-    return sketches.amount_distribution(load(spark, data_dir, "raw_events"), fractions)
+    return sketches.amount_distribution(load(spark, data_dir, "raw_events"))
 
 
 def approx_seen_before(spark: SparkSession, data_dir: str) -> DataFrame:

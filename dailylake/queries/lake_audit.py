@@ -26,6 +26,23 @@ WHERE marked_at IS NULL OR marked_at < newest_input_at
 """
 
 
+def input_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that a dataset's raw input skips, which no list of pending dates can show."""
+    return listing.missing_input(load(spark, data_dir, "lake_objects"))
+
+
+INPUT_GAPS_SQL = f"""
+WITH {sql.PARTITION_FILES}, days AS (
+    SELECT DISTINCT dataset, try_cast(run_date AS DATE) AS day
+    FROM files WHERE layer = 'raw' AND is_data
+)
+SELECT dataset, earlier.day + 1 AS first_date, min(later.day) - 1 AS last_date,
+    (last_date - earlier.day)::INT AS n_days
+FROM days earlier JOIN days later USING (dataset) WHERE later.day > earlier.day
+GROUP BY dataset, earlier.day HAVING n_days > 0
+"""
+
+
 def small_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the files of each staged and curated partition should be merged or split."""
     return listing.file_size_advice(load(spark, data_dir, "lake_objects"))

@@ -8,7 +8,7 @@ from dailylake.functions.dates import calendar_of
 from dailylake.operators import anomalies, quality
 from dailylake.operators.conformity import schema_report
 from dailylake.operators.rollups import only_marked
-from dailylake.plans import variants
+from dailylake.plans import rule_checks, variants
 from dailylake.queries import sql_parts as sql
 from dailylake.schemas import EVENT, TOTALS
 from dailylake.sources.lake import Lake
@@ -54,17 +54,10 @@ def quality_rule_report(
     spark: SparkSession, data_dir: str, rules: Sequence[quality.Rule] = ()
 ) -> DataFrame:
     """Evaluate every rule on every staged date, and store the results by date."""
-    rules = rules or [
-        quality.row_count_rule(more_than=0),
-        quality.null_rate_rule("category", at_most=0),
-        quality.null_rate_rule("total", at_most=0.2),
-        quality.repeated_keys_rule(["category"], at_most=0),
-    ]
+    lake = Lake.temporary(spark)
     staged = load(spark, data_dir, "staged_agg")
-    results = quality.evaluate_rules(staged, calendar_of(staged, "run_date"), rules)
-    table = Lake.temporary(spark).table("quality/rule_results", results.schema, "run_date")
-    table.replace(results)
-    return table.read()
+    rule_checks.check_rules(lake, staged, calendar_of(staged, "run_date"), rules)
+    return rule_checks.rule_results(lake).read()
 
 
 QUALITY_RULE_REPORT_SQL = f"""

@@ -1,12 +1,18 @@
 """Common table expressions that several DuckDB statements in this package share."""
 
-KEPT_EVENTS = """
-kept AS (
-    SELECT dt, event_id, category, amount FROM raw_events WHERE event_id IS NOT NULL
+
+def kept_rows(source: str, name: str = "kept") -> str:
+    """The least row per dt and event_id of a subquery."""
+    return f"""
+{name} AS (
+    SELECT dt, event_id, category, amount FROM ({source}) WHERE event_id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY dt, event_id ORDER BY category NULLS LAST, amount NULLS LAST) = 1
 )"""
 
+
+KEPT_EVENTS = kept_rows("FROM raw_events")
+
 TOTALS_OF_KEPT = """
 totals AS (
     SELECT category, count(*) AS cnt, sum(amount) AS total, dt::VARCHAR AS run_date
@@ -88,11 +94,6 @@ calendar AS (
 )"""
 
 
-def kept_rows(source: str, name: str = "kept") -> str:
-    """The least row per dt and event_id of a subquery."""
-    return KEPT_EVENTS.replace("kept AS", f"{name} AS").replace("raw_events", f"({source})")
-
-
 def _integer(*path: str) -> str:
     field = "'/" + "/".join(path) + "'"
     return (

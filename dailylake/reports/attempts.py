@@ -19,7 +19,7 @@ _RUN = ["dataset", "run_date"]
 
 def retry_statistics(attempts: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Per dataset and step: failures, retries, retries that helped, and the time they took."""
-    seconds = (F.col("ended_at") - F.col("started_at")).cast("decimal(18,6)")
+    seconds = _seconds(F.col("ended_at") - F.col("started_at"))
     is_retry = F.col("try_number") > 1
     failed_seconds = F.sum(F.when(_ended("failed"), seconds)).cast("double")
     return exact_quantiles(
@@ -55,6 +55,25 @@ def restart_points(attempts: DataFrame) -> DataFrame:
     )
 
 
+def publish_timeliness(attempts: DataFrame, deadline_hours: float = 6) -> DataFrame:
+    """Per dataset, how long after the end of a logical date it was first published.
+
+    ``n_late`` counts the dates that were published, but only after ``deadline_hours``.
+    """
+    published_at = F.min(F.when(_succeeded("publish"), F.col("ended_at")))
+    day_end = F.date_add("run_date", 1).cast("timestamp_ntz")
+    delay = _seconds(published_at - day_end).cast("double") / 3600
+    # A dataset has one row per calendar day at most, which bounds the median's memory.
+    dates = attempts.groupBy(*_RUN).agg(delay.alias("hours"))
+    return dates.groupBy("dataset").agg(
+        F.count("*").alias("n_dates"),
+        F.count("hours").alias("n_published"),
+        F.count_if(F.col("hours") > deadline_hours).alias("n_late"),
+        F.median("hours").alias("median_hours"),
+        F.max("hours").alias("max_hours"),
+    )
+
+
 def ungated_publishes(attempts: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Successful publishes whose staged rows had not passed a validation when they started.
 
@@ -105,6 +124,10 @@ def double_starts(attempts: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) ->
     )
 
 
+def _seconds(interval: Column) -> Column:
+    return interval.cast("decimal(18,6)")
+
+
 def _ended(outcome: str) -> Column:
     return F.col("outcome") == outcome
 

@@ -1,6 +1,6 @@
 """Audits of a whole lake from a listing of its objects: path, size and time of last change."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailylake.filesystem import MIB
@@ -57,6 +57,21 @@ def dates_to_run(objects: DataFrame) -> DataFrame:
     return dates.where(reason.isNotNull()).select(*_PARTITION, reason.alias("reason"), *measures)
 
 
+def missing_input(objects: DataFrame) -> DataFrame:
+    """Each run of days on which a dataset has no raw file, between two days on which it has."""
+    day = F.col("run_date").try_cast("date").alias("day")
+    days = partition_files(objects).where(_is_data("raw")).select("dataset", day).dropna()
+    # A dataset has one row per calendar day at most.
+    previous = F.lag("day").over(Window.partitionBy("dataset").orderBy("day"))
+    gaps = days.distinct().select(
+        "dataset",
+        F.date_add(previous, 1).alias("first_date"),
+        F.date_sub("day", 1).alias("last_date"),
+        (F.datediff("day", previous) - 1).alias("n_days"),
+    )
+    return gaps.where(F.col("n_days") > 0)
+
+
 def marker_findings(objects: DataFrame) -> DataFrame:
     """For each curated partition, whether its data and its marker agree."""
     is_data = _is_data("curated")

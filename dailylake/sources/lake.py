@@ -1,5 +1,6 @@
 """The layout of a lake: raw input, staged results and curated results under one root."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,9 +49,9 @@ class Lake:
         """Totals that passed the gate. Consumers read them through :meth:`published`."""
         return self.table(f"curated/{self.totals}", TOTALS, "run_date")
 
-    def published(self) -> DataFrame:
-        """The curated rows of the dates that carry a success marker."""
-        return self.curated.read_marked()
+    def published(self, dates: Iterable[str] | None = None) -> DataFrame:
+        """The curated rows of the given dates, or of all, that carry a success marker."""
+        return self.curated.read_marked(dates)
 
     def table(self, name: str, schema: StructType, column: str = "dt") -> PartitionedTable:
         """A partitioned table below the root."""

@@ -7,19 +7,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dailylake.filesystem import Folder
+from dailylake.filesystem import MIB, Folder
 from dailylake.schemas import BIGINT, record
 from dailylake.session import scoped_settings, small_frame
 
 MARKER = "_SUCCESS"
 
-# Split a large date into tasks of this size, and let small dates be written side by side.
-_FILE_SIZING = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-}
-
 
 def partition_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
     """A Parquet writer that replaces only the partitions it has rows for and marks none.
@@ -38,11 +31,25 @@ def partition_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
 
 
 def write_balanced(
-    rows: DataFrame, path: str, *columns: str, sort_by: Sequence[str] = (), **options
+    rows: DataFrame,
+    path: str,
+    *columns: str,
+    sort_by: Sequence[str] = (),
+    task_bytes: int = 256 * MIB,
+    **options,
 ) -> None:
-    """Replace partitions with few files each, without leaving a large one to a single task."""
+    """Replace partitions with few files each, without leaving a large one to a single task.
+
+    A partition gets one file for about every ``task_bytes`` that it takes in the shuffle.
+    """
+    sizing = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        # Small partitions cost more to open than to fill, so they are written side by side.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
     arranged = rows.hint("rebalance", columns[0]).sortWithinPartitions(*columns, *sort_by)
-    with scoped_settings(rows.sparkSession, _FILE_SIZING):
+    with scoped_settings(rows.sparkSession, sizing):
         partition_writer(arranged, *columns).save(path, **options)
 
 
@@ -71,9 +78,10 @@ class PartitionedTable:
         """The rows of the given partitions, or of all. Other folders are not even listed."""
         return read_folders(self.spark, self.path, self._folders(values), self.schema)
 
-    def read_marked(self) -> DataFrame:
-        """The rows that a consumer may trust."""
-        return self.read(self.marked())
+    def read_marked(self, values: Iterable[str] | None = None) -> DataFrame:
+        """Like :meth:`read`, but only the partitions that a consumer may trust."""
+        marked = set(self.marked())
+        return self.read(marked if values is None else marked.intersection(values))
 
     def file_sizes(self, values: Iterable[str] | None = None) -> DataFrame:
         """The partition value and ``size_bytes`` of every data file, from the listing alone."""

@@ -15,6 +15,9 @@ from dailylake.sources.partitioned import write_balanced
 from dailylake.sources.text import placed_lines
 from dailylake.sources.uploads import CsvFeed
 
+# For actions on raw rows: headers may be in any case, and a task may take over 32 small files.
+SCAN_SETTINGS = {"spark.sql.caseSensitive": "false", "spark.sql.files.openCostInBytes": "512k"}
+
 _DIALECT = {
     "format": "csv",
     "header": True,

@@ -43,8 +43,8 @@ def latest_uploads(uploads: DataFrame, **columns: Column) -> DataFrame:
 
 def upload_sizes(uploads: DataFrame) -> DataFrame:
     """The size_bytes and n_data_lines of the files that landing these uploads would show."""
-    filled_lines = F.regexp_count(_plain_text(), F.lit(_FILLED_LINE))
-    return _visible(uploads, size_bytes=_size(), n_data_lines=F.greatest(filled_lines - 1, F.lit(0)))
+    after_header = F.regexp_count(_plain_text(), F.lit(_FILLED_LINE)) - 1
+    return _visible(uploads, size_bytes=_size(), n_data_lines=F.greatest(after_header, F.lit(0)))
 
 
 def upload_feed(uploads: DataFrame) -> CsvFeed:

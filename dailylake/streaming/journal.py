@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dailylake.filesystem import Folder
+from dailylake.filesystem import MIB, Folder
 from dailylake.schemas import BIGINT, record
 from dailylake.sources.partitioned import PartitionedTable, partition_values, write_balanced
 
+# A stream waits for its slowest task, so it writes smaller files than the batch jobs do.
+_TASK_BYTES = 32 * MIB
+
 
 @dataclass(frozen=True)
 class Journal:
@@ -27,7 +30,7 @@ class Journal:
     def append(self, rows: DataFrame, batch_id: int) -> list[str]:
         """Store a batch and return the dates it touches. A repeated batch replaces itself."""
         numbered = rows.select(*self.schema.names, F.lit(batch_id).alias("batch"))
-        write_balanced(numbered, self.path, "dt", "batch")
+        write_balanced(numbered, self.path, "dt", "batch", task_bytes=_TASK_BYTES)
         folders = Folder(self.spark, self.path).glob(f"dt=*/batch={batch_id}")
         return [partition_values(name)[0] for name in folders]
 

@@ -10,6 +10,7 @@ import pytest
 import dailylake
 from dailylake import cli
 from dailylake.cli.arguments import application_name, parse
+from dailylake.cli.commands import RAW_PROFILES
 from dailylake.queries.event_logs import TASK_SKEW_PROFILE_SQL
 from tests import rough_tables
 from tests.comparing import assert_matches_sql, assert_rows
@@ -62,6 +63,42 @@ def test_a_drifted_date_can_be_staged_by_name_and_published(command, lake):
     assert_rows(lake.published(), [("a", 1, 1.0, MONDAY)])
 
 
+def test_staged_changes_can_be_looked_at_before_they_are_published(command, spark, lake, tmp_path):
+    def rows_of(name: str, exit_code: int = 0):
+        output = str(tmp_path / name)
+        assert command(name, "--run-date", MONDAY, "--output", output) == exit_code
+        return spark.read.parquet(output)
+
+    put_csv(lake, MONDAY, "e1,a,1")
+    put_csv(lake, TUESDAY, "e1,t,1")
+    assert command("run", "--run-date", MONDAY, TUESDAY) == 0
+    assert command("check-rules", "--run-date", MONDAY) == 0
+    put_csv(lake, MONDAY, "e2,b,", name="late.csv")
+    assert command("aggregate", "--run-date", MONDAY) == 0
+    assert_rows(rows_of("read"), [("a", 1, 1.0, MONDAY)])
+    assert_rows(rows_of("diff").select("category", "change"), [("b", "added")])
+    breaches = rows_of("check-rules", exit_code=1).where("NOT passed")
+    assert_rows(breaches, [(MONDAY, "total_null_rate", 0.5, 0.2, False)])
+
+
+def test_a_versioned_run_leaves_the_shared_staging_folder_alone(command, lake, capsys):
+    put_csv(lake, MONDAY, "e1,tools,1")
+    assert command("run", "--versioned", "--run-date", MONDAY, TUESDAY) == 1
+    assert command("run", "--versioned", "--run-date", TUESDAY) == 1
+    assert command("read", "--versioned", "--run-date", MONDAY) == 0
+    printed = capsys.readouterr().out
+    assert f"{MONDAY}: published" in printed and f"{TUESDAY}: no input" in printed
+    assert "tools" in printed and not Path(lake.staging.path).exists()
+
+
+@pytest.mark.parametrize("report", RAW_PROFILES)
+def test_raw_rows_can_be_profiled(command, lake, capsys, report):
+    for day in (MONDAY, TUESDAY):
+        put_csv(lake, day, *(f"e{number},a,1" for number in range(30)))
+    assert command("profile", report, "--run-date", MONDAY, TUESDAY) == 0
+    assert MONDAY in capsys.readouterr().out
+
+
 def test_the_skew_experiment_on_generated_events(command, lake, capsys):
     assert command("generate", "--run-date", MONDAY, "--rows", 5000, "--num-cold", 3) == 0
     assert command("skew-experiment", "--run-date", MONDAY) == 0
@@ -108,6 +145,7 @@ def test_a_query_by_name(command, rough_dir, capsys):
         f"run --lake x --start-date {MONDAY}",
         f"run --lake x --start-date {TUESDAY} --end-date {MONDAY}",
         f"run --lake x --run-date {MONDAY} --salt 0",
+        f"run --lake x --run-date {MONDAY} --versioned --skip-published",
         f"validate --lake x --run-date {MONDAY} --max-null-rate 2",
     ],
 )

@@ -19,9 +19,8 @@ def paths_by_hand(data_dir: str) -> list[tuple]:
     times, parents = Counter(), defaultdict(set)
     for log, line in fetch(data_dir, "SELECT log_name, json_line FROM event_log_lines"):
         try:
-            parsed = json.loads(line)
-            info = parsed["Stage Info"]
-            stage, start, end = (info[f] for f in ("Stage ID", "Submission Time", "Completion Time"))
+            info = json.loads(line)["Stage Info"]
+            stage, start, end = info["Stage ID"], info["Submission Time"], info["Completion Time"]
         except (ValueError, KeyError, TypeError):
             continue
         if {type(stage), type(start), type(end)} == {int}:
@@ -30,9 +29,8 @@ def paths_by_hand(data_dir: str) -> list[tuple]:
                 parents[log, stage].update(other for other in listed if type(other) is int)
     solved = {}
     for log, stage in sorted(times):
-        options = [
-            (-solved[log, other][2], other) for other in parents[log, stage] if (log, other) in solved
-        ]
+        known = [other for other in parents[log, stage] if (log, other) in solved]
+        options = [(-solved[log, other][2], other) for other in known]
         best = min(options)[1] if options else None
         _, _, path_ms, length = solved.get((log, best), (0, None, 0, 0))
         solved[log, stage] = times[log, stage], best, path_ms + times[log, stage], length + 1

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dailylake.operators import csv_checks
-from dailylake.plans import csv_ingest, daily, file_sizing
+from dailylake.plans import csv_export, csv_ingest, daily, file_sizing
 from dailylake.plans.variants import stage_cleansed
 from dailylake.queries.files import sized_partition_write
 from dailylake.schemas import DATED_EVENT
@@ -58,6 +58,28 @@ def test_dates_without_a_folder_have_no_rows(lake):
     assert all(part.isEmpty() for part in raw.raw_feed(lake, [MONDAY]))
 
 
+def test_files_count_by_the_first_character_of_their_name_alone(lake):
+    names = ["at 10:30.csv", "no extension", "{a,b}*.csv", "_metadata", "_a=b.csv", ".a=b"]
+    for number, name in enumerate(names):
+        put_csv(lake, MONDAY, f"e{number},a,{2**number}", name=name)
+    daily.run(lake, [MONDAY])
+    assert_rows(lake.published(), [("a", 3, 7.0, MONDAY)])
+
+
+def test_an_upload_may_replace_a_file_that_spark_wrote(spark, lake):
+    csv_export.export(lake, event_frame(spark, event(MONDAY, "e1", "a", 1.0)))
+    (exported,) = Path(lake.raw_folder(MONDAY)).glob("part-*")
+    land(lake, upload_frame(spark, upload(1, MONDAY, exported.name, f"{HEADER}\ne1,b,2.0\n")))
+    daily.run(lake, [MONDAY])
+    assert_rows(lake.published(), [("b", 1, 2.0, MONDAY)])
+
+
+def test_headers_may_be_in_any_case_even_in_a_case_sensitive_session(spark, lake):
+    put_csv(lake, MONDAY, "e1,a,1", header=HEADER.upper())
+    with scoped_settings(spark, {"spark.sql.caseSensitive": "true"}):
+        assert daily.run(lake, [MONDAY])[0].ok
+
+
 def test_compressed_raw_files_are_read(lake):
     put_csv(lake, MONDAY, "e1,a,1")
     packed = gzip.compress(f"{HEADER}\ne2,a,2\n".encode())
@@ -80,12 +102,12 @@ def test_a_corrected_delivery_empties_the_quarantine(spark, lake):
     assert_rows(csv_ingest.typed_rows(lake).read().drop("dt"), [("a", "e2", "a", 2.0)])
 
 
-def test_an_export_replaces_its_dates_and_returns_what_it_left_out(spark, lake):
+def test_an_export_replaces_its_dates_and_keeps_what_it_left_out(spark, lake):
     put_csv(lake, TUESDAY, "e9,z,9")
     rows = event_frame(spark, event(MONDAY, " e1", 'a,"b"', 0.1), event(MONDAY, "e\n2", "a", 1.0))
     for _ in range(2):
-        left_out = raw.write_raw_events(lake, rows)
-    assert_rows(left_out.select("event_id"), [("e\n2",)])
+        csv_export.export(lake, rows)
+    assert_rows(csv_export.unexported_rows(lake).read().select("event_id"), [("e\n2",)])
     back = raw.read_raw_events(lake, [MONDAY, TUESDAY]).drop("dt")
     assert_rows(back, [(" e1", 'a,"b"', 0.1), ("e9", "z", 9.0)])
     by_line = csv_checks.events_by_name(raw.raw_feed(lake, [MONDAY, TUESDAY]).lines)

@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import count, islice
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from dailylake.operators import joins, redelivery
 from dailylake.operators.components import component_roots
 from dailylake.operators.intervals import overlapping_pairs
 from dailylake.operators.quantiles import exact_quantiles
+from dailylake.operators.skew import choose_salts
 from dailylake.queries import attempts as attempt_queries
 from dailylake.queries import event_logs as log_queries
 from dailylake.queries import skew
@@ -19,7 +21,7 @@ from dailylake.schemas import STRING, record
 from dailylake.session import scoped_settings, small_frame
 from dailylake.sources.tables import load
 from tests.comparing import assert_matches_sql, assert_rows, fetch
-from tests.lakes import physical_plan
+from tests.lakes import MONDAY, event, event_frame, physical_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 ALL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -76,8 +78,8 @@ def test_only_a_lookup_measured_to_be_small_is_broadcast(spark):
 
 
 def test_one_long_interval_finds_all_its_partners(spark):
-    end = F.when(F.col("id") > 0, F.col("id") + 1).alias("end")
-    rows = spark.range(25_000).select(F.lit("k").alias("key"), "id", F.col("id").alias("start"), end)
+    end = F.when(F.col("id") > 0, F.col("id") + 1)
+    rows = spark.range(25_000).withColumns({"key": F.lit("k"), "start": F.col("id"), "end": end})
     pairs = overlapping_pairs(rows, ["key"], "id", "start", "end", max_group_rows=1000)
     assert_rows(pairs.select("earlier.id", "later.id"), [(0, n) for n in range(1, 25_000)])
 
@@ -123,6 +125,18 @@ def test_salts_are_those_that_doubling_by_hand_finds(spark, data_dir):
     assert_rows(skew.salt_factor_search(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize(("shared_bits", "salt", "largest"), [(6, 128, 6), (10, 1024, 12)])
+def test_ids_that_collide_under_small_salts_get_a_greater_one(spark, shared_bits, salt, largest):
+    def ids_with(remainder: int) -> list[str]:
+        ids = (f"e{number}" for number in count())
+        alike = (key for key in ids if zlib.crc32(key.encode()) % (2 << shared_bits) == remainder)
+        return list(islice(alike, 6))
+
+    rows = [event(MONDAY, name, None, 1.0) for name in ids_with(0) + ids_with(1 << shared_bits)]
+    chosen = choose_salts(event_frame(spark, *rows, *rows)).drop("dt")
+    assert_rows(chosen, [(None, 12, 10, salt, largest)])
+
+
 def test_the_benchmark_recommends_one_remedy_per_workload(spark, sample_dir):
     settings = dict(spark.conf.getAll)
     trials = skew.skew_mitigation_benchmark(spark, sample_dir).collect()

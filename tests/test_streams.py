@@ -113,5 +113,6 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, lake, rough_dir,
         path = str(Path(lake.root, "copy"))
         table.repartition(n_files).write.parquet(path)
     sizes, stream = [], feeds.replay(spark, path, schema)
-    feeds.follow(lake, "count", stream, lambda rows, _: sizes.append(rows.count())).awaitTermination()
+    query = feeds.follow(lake, "count", stream, lambda rows, _: sizes.append(rows.count()))
+    query.awaitTermination()
     assert len(sizes) > 1 and sum(sizes) == table.count()
