@@ -143,7 +143,8 @@ def skew_experiment(spark: SparkSession, args: Namespace) -> int:
     if _conclude(daily.check_input(lake, [args.run_date])):
         return 1
     events = raw.read_raw_events(lake, [args.run_date])
-    plain, salted = skew_trials.compare_salts(lake, events, args.run_date, (1, args.salt))
+    # The first run pays for starting up, so it is left out of the comparison.
+    _, plain, salted = skew_trials.compare_salts(lake, events, args.run_date, (1, 1, args.salt))
     for trial in (plain, salted):
         print(f"salt {trial.salt}: {trial.seconds:.2f} s")
     pairs = compare.side_by_side(plain.totals, salted.totals)

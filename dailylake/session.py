@@ -80,6 +80,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks can run at once. A cluster that grows on demand takes a shuffle's worth."""
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return shuffle_partitions(spark)
+    return spark.sparkContext.defaultParallelism
+
+
+def file_writing_settings(task_bytes: int) -> dict[str, str]:
+    """Settings that give a task about ``task_bytes`` of a shuffle at most, and leave no core idle.
+
+    A small file costs more to open than to fill, so even a few rows are worth spreading.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
     """A few rows, such as one per date, as a DataFrame that needs no Python worker to read."""
     columns = {name: [row[place] for row in rows] for place, name in enumerate(schema.names)}

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from dailylake.filesystem import Folder
 from dailylake.schemas import BIGINT, BOOLEAN, LAKE_OBJECT, STRING, record
-from dailylake.session import shuffle_partitions, small_frame
+from dailylake.session import small_frame, task_slots
 
 # Send the task functions along with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -58,7 +58,7 @@ def write_objects(files: DataFrame, root: str) -> DataFrame:
             )
 
     receipt = record(files.drop("content").schema, size_bytes=BIGINT, content_md5=STRING)
-    return _spread(files).mapInArrow(write, receipt)
+    return files.mapInArrow(write, receipt)
 
 
 def copy_objects(spark: SparkSession, paths: list[str], folder: str) -> DataFrame:
@@ -129,7 +129,7 @@ def _arrow_uri(spark: SparkSession, path: str) -> str:
 
 def _spread(files: DataFrame) -> DataFrame:
     """The work is per file, not per byte of these rows, so the task count is fixed."""
-    return files.repartition(shuffle_partitions(files.sparkSession), "object_path")
+    return files.repartition(task_slots(files.sparkSession), "object_path")
 
 
 @contextmanager

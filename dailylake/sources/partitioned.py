@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from dailylake.filesystem import MIB, Folder
 from dailylake.schemas import BIGINT, record
-from dailylake.session import scoped_settings, small_frame
+from dailylake.session import file_writing_settings, scoped_settings, small_frame
 
 MARKER = "_SUCCESS"
 
@@ -42,14 +42,8 @@ def write_balanced(
 
     A partition gets one file for about every ``task_bytes`` that it takes in the shuffle.
     """
-    sizing = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
-        # Small partitions cost more to open than to fill, so they are written side by side.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    }
     arranged = rows.hint("rebalance", columns[0]).sortWithinPartitions(*columns, *sort_by)
-    with scoped_settings(rows.sparkSession, sizing):
+    with scoped_settings(rows.sparkSession, file_writing_settings(task_bytes)):
         partition_writer(arranged, *columns).save(path, **options)
 
 

@@ -5,10 +5,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dailylake.filesystem import MIB
 from dailylake.functions.csv_cells import header_names, is_blank
 from dailylake.functions.evaluation import with_computed
 from dailylake.functions.text import is_hidden
 from dailylake.scratch import materialize
+from dailylake.session import file_writing_settings, scoped_settings
 from dailylake.sources.lake import Lake
 from dailylake.sources.objects import write_objects
 
@@ -66,7 +68,8 @@ def land(lake: Lake, uploads: DataFrame) -> DataFrame:
     checked_name = F.when(leaves_folder, refusal).otherwise(name)
     files = latest_uploads(uploads, content=F.col("csv_text").cast("binary"))
     files = files.withColumn("object_path", F.concat(F.lit("dt="), "dt", F.lit("/"), checked_name))
-    return materialize(write_objects(files, lake.raw).drop("object_path"))
+    with scoped_settings(uploads.sparkSession, file_writing_settings(16 * MIB)):
+        return materialize(write_objects(files, lake.raw).drop("object_path"))
 
 
 def _visible(uploads: DataFrame, **columns: Column) -> DataFrame:
