@@ -126,15 +126,21 @@ def check_rules(spark: SparkSession, args: Namespace) -> int:
     return int(not results.where(~F.col("passed")).isEmpty())
 
 
-def profile(spark: SparkSession, args: Namespace) -> None:
+def profile(spark: SparkSession, args: Namespace) -> int:
     """Report on the raw rows of the dates: nulls, duplicates, volumes, amounts or skew."""
-    _deliver(RAW_PROFILES[args.report](raw.read_raw_events(_lake(spark, args), args.dates)), args)
+    lake = _lake(spark, args)
+    checked = daily.check_input(lake, args.dates)
+    events = raw.read_raw_events(lake, daily.passing_dates(checked))
+    _deliver(RAW_PROFILES[args.report](events), args)
+    return _conclude([outcome for outcome in checked if not outcome.ok])
 
 
-def convert(spark: SparkSession, args: Namespace) -> None:
+def convert(spark: SparkSession, args: Namespace) -> int:
     """Compact raw files to Parquet, quarantine their bad lines, or stage them by column name."""
     lake = _lake(spark, args)
-    CSV_JOBS[args.job](lake, raw.raw_feed(lake, args.dates))
+    checked = daily.check_input(lake, args.dates, headers=False)
+    CSV_JOBS[args.job](lake, raw.raw_feed(lake, daily.passing_dates(checked)))
+    return _conclude(checked)
 
 
 def skew_experiment(spark: SparkSession, args: Namespace) -> int:

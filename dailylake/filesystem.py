@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 HIDDEN_PREFIXES = ("_", ".")
 VISIBLE_NAMES = "[!_.]*"
 MIB = 1024 * 1024
+# How the message of Spark's error begins when a file cannot be read.
+READ_FAILURE = "[FAILED_READ_FILE"
 
 # Each call waits for the store to answer, so several are kept in flight.
 _PARALLEL_CALLS = 8

@@ -39,6 +39,11 @@ def distinct_dates(rows: DataFrame, column: str = "dt") -> list[str]:
     return sorted(str(day) for (day,) in rows.select(column).distinct().collect())
 
 
+def rows_per_date(rows: DataFrame) -> dict[str, int]:
+    """The number of rows of each date that occurs."""
+    return {str(day): count for day, count in rows.groupBy("dt").count().collect()}
+
+
 def on_dates(dates: list[str], column: str = "dt") -> Column:
     """A filter on a date column that reaches the scan, so other dates are not read."""
     return F.col(column).isin([date.fromisoformat(day) for day in dates])

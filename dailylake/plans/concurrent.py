@@ -1,47 +1,45 @@
 """Publishing that is safe when runs overlap or die, and that never disturbs a reader.
 
-It writes versions instead of replacing folders, so its table has a layout of its own and is
-read through :func:`versioned_totals`.
+Each run stages privately, so no other can change its rows between gate and publish. It then
+writes a version instead of replacing folders. That table has a layout of its own and is read
+through :func:`versioned_totals`.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dailylake.operators.aggregate import daily_totals
 from dailylake.plans import daily
 from dailylake.schemas import TOTALS
 from dailylake.sources.lake import Lake
-from dailylake.sources.raw import read_raw_events
 from dailylake.sources.versioned import VersionedTable
 
 
 def versioned_totals(lake: Lake) -> VersionedTable:
-    """The curated table that :func:`publish_version` writes."""
+    """The curated table that the jobs of this module write."""
     return lake.versioned(f"curated/{lake.totals}_versions", TOTALS, "run_date")
 
 
+def run(
+    lake: Lake, dates: list[str], salt: int = 1, max_null_rate: float = 0.0
+) -> list[daily.Outcome]:
+    """:func:`daily.run` for dates on which other runs may be at work."""
+    own = lake.with_private_staging()
+    staged = daily.stage_raw(own, dates, salt)
+    return daily.followed_by(staged, _publish(own, daily.passing_dates(staged), max_null_rate))
+
+
 def publish_version(
     lake: Lake, totals: DataFrame, dates: list[str], max_null_rate: float = 0.0
 ) -> list[daily.Outcome]:
-    """Stage ``dates`` of ``totals`` privately, validate them and publish all that pass at once.
-
-    Staging is private so that no other run can change the rows between gate and publish.
-    """
-    private = Lake.temporary(lake.spark)
+    """Stage ``dates`` of ready-made totals, validate them and publish all that pass at once."""
+    own = lake.with_private_staging()
     rows = totals.where(F.col("run_date").isin(dates))
-    private.staging.replace(rows.hint("rebalance", "run_date"), balance=False)
-    outcomes = daily.validate(private, dates, max_null_rate)
-    if passed := daily.passing_dates(outcomes):
-        versioned_totals(lake).replace(private.staging.read(passed), balance=False)
-    return daily.as_published(outcomes)
+    own.staging.replace(rows.hint("rebalance", "run_date"), balance=False)
+    return _publish(own, dates, max_null_rate)
 
 
-def run(
-    lake: Lake, dates: list[str], salt: int = 1, max_null_rate: float = 0.0
-) -> list[daily.Outcome]:
-    """:func:`daily.run` for dates on which other runs may be at work."""
-    checked = daily.check_input(lake, dates)
-    ready = daily.passing_dates(checked)
-    totals = daily_totals(read_raw_events(lake, ready), salt)
-    stopped = [outcome for outcome in checked if not outcome.ok]
-    return sorted(stopped + publish_version(lake, totals, ready, max_null_rate))
+def _publish(lake: Lake, dates: list[str], max_null_rate: float) -> list[daily.Outcome]:
+    outcomes = daily.validate(lake, dates, max_null_rate)
+    if passed := daily.passing_dates(outcomes):
+        versioned_totals(lake).replace(lake.staging.read(passed), balance=False)
+    return daily.as_published(outcomes)

@@ -8,11 +8,16 @@ Runs on the same dates must not overlap in time; ``plans.concurrent`` lifts that
 """
 
 import logging
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dailylake.filesystem import READ_FAILURE
 from dailylake.functions.csv_cells import is_expected_header
 from dailylake.functions.dates import as_run_date, on_dates
 from dailylake.operators import quality
@@ -21,10 +26,13 @@ from dailylake.operators.compare import date_summaries
 from dailylake.schemas import BIGINT, DOUBLE, STRING, record
 from dailylake.session import scoped_settings
 from dailylake.sources.lake import Lake
-from dailylake.sources.raw import SCAN_SETTINGS, raw_files, read_raw_events
+from dailylake.sources.raw import SCAN_SETTINGS, raw_entries, read_raw_events
 
 NO_INPUT = "no input"
+NESTED_FOLDER = "nested folder"
 HEADER_DRIFT = "header drift"
+UNREADABLE = "unreadable"
+STAGED = "staged"
 PUBLISHED = "published"
 
 OUTCOME = record(run_date=STRING, status=STRING, detail=STRING, n_rows=BIGINT, null_rate=DOUBLE)
@@ -44,31 +52,18 @@ class Outcome(NamedTuple):
     @property
     def ok(self) -> bool:
         """Whether the date passed every step that was run."""
-        return self.status in (quality.PASSED, PUBLISHED)
+        return self.status in (quality.PASSED, STAGED, PUBLISHED)
 
     def __str__(self) -> str:
         return f"{self.run_date}: {self.status} ({self.detail})"
 
 
 def check_input(lake: Lake, dates: list[str], headers: bool = True) -> list[Outcome]:
-    """Pass the dates that have a visible raw file and, with ``headers``, no drifted header."""
-    drifted = F.when(~is_expected_header(F.col("names")), F.col("file_name"))
-    per_date = (
-        raw_files(lake, dates)
-        .groupBy(as_run_date())
-        .agg(F.count("*"), F.sum("size_bytes"), F.min(drifted))
-    )
-    found = {day: measures for day, *measures in per_date.collect()}
+    """Pass the dates that have a visible raw file and, with ``headers``, no drifted header.
 
-    def outcome(day: str) -> Outcome:
-        if day not in found:
-            return Outcome(day, NO_INPUT, f"no file in {lake.raw_folder(day)}")
-        n_files, n_bytes, drifted_file = found[day]
-        if headers and drifted_file:
-            return Outcome(day, HEADER_DRIFT, f"first in {lake.raw_folder(day)}/{drifted_file}")
-        return Outcome(day, quality.PASSED, f"n_files={n_files}, n_bytes={n_bytes}")
-
-    return _reported([outcome(day) for day in dates])
+    A visible subfolder fails its date, as there is no telling whether its files should count.
+    """
+    return _reported(_attempt(partial(_input_outcomes, lake, headers), dates))
 
 
 def stage(lake: Lake, events: DataFrame, dates: list[str], salt: int = 1) -> None:
@@ -81,29 +76,19 @@ def stage(lake: Lake, events: DataFrame, dates: list[str], salt: int = 1) -> Non
 
 def stage_raw(lake: Lake, dates: list[str], salt: int = 1) -> list[Outcome]:
     """Stage the dates whose raw CSV files pass :func:`check_input`."""
-    outcomes = check_input(lake, dates)
-    if ready := passing_dates(outcomes):
+    checked = check_input(lake, dates)
+
+    def stage_files(ready: list[str]) -> list[Outcome]:
         with scoped_settings(lake.spark, SCAN_SETTINGS):
             stage(lake, read_raw_events(lake, ready), ready, salt)
-    return outcomes
+        return [Outcome(day, STAGED, lake.staging.folder(day)) for day in ready]
+
+    return followed_by(checked, _reported(_attempt(stage_files, passing_dates(checked))))
 
 
 def validate(lake: Lake, dates: list[str], max_null_rate: float = 0.0) -> list[Outcome]:
     """Hold the staged rows of each date against the quality gate."""
-    verdicts = quality.gate(lake.staging.read(dates), max_null_rate)
-    by_date = {found.run_date: found for found in verdicts.collect()}
-
-    def outcome(day: str) -> Outcome:
-        if (found := by_date.get(day)) is None:
-            return Outcome(day, quality.ZERO_ROWS, f"none in {lake.staging.folder(day)}", 0)
-        status, detail = found.verdict, f"n_rows={found.n_rows}, null_rate={found.null_rate}"
-        if found.has_null_column:
-            stored = lake.spark.read.parquet(lake.staging.folder(day))
-            if absent := quality.missing_columns([*stored.columns, "run_date"]):
-                status, detail = quality.MISSING_COLUMNS, ", ".join(absent)
-        return Outcome(day, status, detail, found.n_rows, found.null_rate)
-
-    return _reported([outcome(day) for day in sorted(set(dates))])
+    return _reported(_attempt(partial(_gate_outcomes, lake, max_null_rate), dates))
 
 
 def publish(lake: Lake, dates: list[str], max_null_rate: float = 0.0) -> list[Outcome]:
@@ -131,8 +116,7 @@ def run_events(
 def run(lake: Lake, dates: list[str], salt: int = 1, max_null_rate: float = 0.0) -> list[Outcome]:
     """Take the given dates from their raw CSV files all the way to curated."""
     staged = stage_raw(lake, dates, salt)
-    stopped = [outcome for outcome in staged if not outcome.ok]
-    return sorted(stopped + publish(lake, passing_dates(staged), max_null_rate))
+    return followed_by(staged, publish(lake, passing_dates(staged), max_null_rate))
 
 
 def unfinished(lake: Lake, dates: list[str]) -> list[str]:
@@ -145,6 +129,11 @@ def passing_dates(outcomes: list[Outcome]) -> list[str]:
     return [outcome.run_date for outcome in outcomes if outcome.ok]
 
 
+def followed_by(earlier: list[Outcome], later: list[Outcome]) -> list[Outcome]:
+    """The last outcome of each date after two steps."""
+    return sorted({outcome.run_date: outcome for outcome in earlier + later}.values())
+
+
 def as_published(outcomes: list[Outcome]) -> list[Outcome]:
     """The outcomes of a validation after its passing dates were published."""
     return [outcome._replace(status=PUBLISHED) if outcome.ok else outcome for outcome in outcomes]
@@ -157,6 +146,61 @@ def status_report(lake: Lake, statuses: DataFrame) -> DataFrame:
     return report.select("run_date", "status", "n_categories", "n_events", "total")
 
 
+def _input_outcomes(lake: Lake, headers: bool, dates: list[str]) -> list[Outcome]:
+    name = F.col("file_name")
+    nested = F.when(F.col("is_folder"), name)
+    drifted = F.when(~is_expected_header(F.col("names")), name)
+    per_date = (
+        raw_entries(lake, dates)
+        .groupBy(as_run_date())
+        .agg(F.count("*"), F.sum("size_bytes"), F.min(nested), F.min(drifted))
+    )
+    found = {day: measures for day, *measures in per_date.collect()}
+
+    def outcome(day: str) -> Outcome:
+        if day not in found:
+            return Outcome(day, NO_INPUT, f"no file in {lake.raw_folder(day)}")
+        n_files, n_bytes, subfolder, drifted_file = found[day]
+        if subfolder:
+            return Outcome(day, NESTED_FOLDER, f"{lake.raw_folder(day)}/{subfolder}")
+        if headers and drifted_file:
+            return Outcome(day, HEADER_DRIFT, f"first in {lake.raw_folder(day)}/{drifted_file}")
+        return Outcome(day, quality.PASSED, f"n_files={n_files}, n_bytes={n_bytes}")
+
+    return [outcome(day) for day in dates]
+
+
+def _gate_outcomes(lake: Lake, max_null_rate: float, dates: list[str]) -> list[Outcome]:
+    verdicts = quality.gate(lake.staging.read(dates), max_null_rate)
+    by_date = {found.run_date: found for found in verdicts.collect()}
+
+    def outcome(day: str) -> Outcome:
+        if (found := by_date.get(day)) is None:
+            return Outcome(day, quality.ZERO_ROWS, f"none in {lake.staging.folder(day)}", 0)
+        status, detail = found.verdict, f"n_rows={found.n_rows}, null_rate={found.null_rate}"
+        if found.has_null_column:
+            stored = lake.spark.read.parquet(lake.staging.folder(day))
+            if absent := quality.missing_columns([*stored.columns, "run_date"]):
+                status, detail = quality.MISSING_COLUMNS, ", ".join(absent)
+        return Outcome(day, status, detail, found.n_rows, found.null_rate)
+
+    return [outcome(day) for day in dates]
+
+
+def _attempt(step: Callable[[list[str]], list[Outcome]], dates: list[str]) -> list[Outcome]:
+    """Run a step on all dates at once. If a file fails it, find that file's date by halving."""
+    dates = sorted(set(dates))
+    try:
+        return step(dates) if dates else []
+    except (Py4JJavaError, PySparkException) as error:
+        if not (message := str(error).partition(READ_FAILURE)[2]):
+            raise
+    if len(dates) == 1:
+        return [Outcome(dates[0], UNREADABLE, message.splitlines()[0].partition("] ")[2])]
+    middle = len(dates) // 2
+    return _attempt(step, dates[:middle]) + _attempt(step, dates[middle:])
+
+
 def _reported(outcomes: list[Outcome]) -> list[Outcome]:
     for outcome in outcomes:
         log.log(logging.INFO if outcome.ok else logging.WARNING, "%s", str(outcome))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dailylake.functions.dates import distinct_dates
+from dailylake.functions.dates import distinct_dates, rows_per_date
 from dailylake.operators.dedup import PAYLOAD, keep_least
+from dailylake.operators.joins import possible_matches
 from dailylake.schemas import DATE, EVENT, TIMESTAMP, record
 from dailylake.sources.lake import Lake
 from dailylake.sources.versioned import VersionedTable
@@ -17,7 +18,7 @@ def current_events(lake: Lake) -> VersionedTable:
     return lake.versioned(f"curated/{lake.dataset}_current", CURRENT_EVENT)
 
 
-def merge_delivery(lake: Lake, delivery: DataFrame, most_broadcast_ids: int = 1_000_000) -> None:
+def merge_delivery(lake: Lake, delivery: DataFrame) -> None:
     """Insert new ids and update known ones. Run one merge at a time.
 
     The row that landed last wins, so neither the order of deliveries nor a replay matters.
@@ -30,25 +31,17 @@ def merge_delivery(lake: Lake, delivery: DataFrame, most_broadcast_ids: int = 1_
         .withColumn("first_landed_at", F.col("landed_at"))
         .select(*CURRENT_EVENT.names)
     )
-    if dates := _affected_dates(table, incoming, most_broadcast_ids):
+    if dates := _affected_dates(table, incoming):
         table.replace(_latest_rows(table.read(dates).union(incoming)), dates)
 
 
-def _affected_dates(
-    table: VersionedTable, incoming: DataFrame, most_broadcast_ids: int
-) -> list[str]:
-    """The dates of a delivery, and the other dates on which the table holds one of its ids.
-
-    Ids are compared by their hashes; a collision only has one more date rewritten unchanged.
-    """
-    n_rows = {str(day): count for day, count in incoming.groupBy("dt").count().collect()}
+def _affected_dates(table: VersionedTable, incoming: DataFrame) -> list[str]:
+    """The dates of a delivery, and the other dates on which the table may hold one of its ids."""
+    n_rows = rows_per_date(incoming)
     others = set(table.partitions()).difference(n_rows)
     if not n_rows or not others:
         return sorted(n_rows)
-    id_hash = F.xxhash64("event_id").alias("id_hash")
-    strategy = "broadcast" if sum(n_rows.values()) <= most_broadcast_ids else "merge"
-    wanted = incoming.select(id_hash).distinct().hint(strategy)
-    known = table.read(others).select("dt", id_hash).join(wanted, "id_hash", "left_semi")
+    known = possible_matches(table.read(others), incoming, ["event_id"], sum(n_rows.values()))
     return sorted([*n_rows, *distinct_dates(known)])
 
 

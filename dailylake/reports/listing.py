@@ -21,7 +21,8 @@ _PARTITION = ["dataset", "run_date"]
 
 def list_lake(lake: Lake) -> DataFrame:
     """List the three layers of a lake, for when the store offers no inventory of its own."""
-    return materialize(list_objects(lake.spark, lake.root, ["raw", "staging", "curated"], depth=3))
+    listed = list_objects(lake.spark, lake.root, ["raw", "staging", "curated"], depth=3)
+    return materialize(listed.where(~F.col("is_folder")).drop("is_folder"))
 
 
 def partition_files(objects: DataFrame) -> DataFrame:

@@ -47,7 +47,10 @@ def local_session(
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings to the actions inside the block, then put the old values back."""
+    """Apply SQL settings to the actions inside the block, then put the old values back.
+
+    Settings belong to the session, so give each thread its own with ``spark.newSession()``.
+    """
     before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():

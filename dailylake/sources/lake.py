@@ -1,7 +1,7 @@
 """The layout of a lake: raw input, staged results and curated results under one root."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,12 +20,17 @@ class Lake:
     root: str
     dataset: str = "events"
     totals: str = "agg_by_category"
+    staging_root: str | None = None
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
         """An empty lake in the shared scratch folder that lasts as long as the application."""
         return cls(spark, scratch_path(spark, "lake"))
 
+    def with_private_staging(self) -> "Lake":
+        """The same lake, but with an empty staging layer that no other run can touch."""
+        return replace(self, staging_root=scratch_path(self.spark, "staging"))
+
     def path(self, name: str) -> str:
         """The full path of something below the root."""
         return f"{self.root.rstrip('/')}/{name}"
@@ -42,7 +47,8 @@ class Lake:
     @property
     def staging(self) -> PartitionedTable:
         """Totals that wait for the quality gate."""
-        return self.table(f"staging/{self.totals}", TOTALS, "run_date")
+        layer = self.staging_root or self.path("staging")
+        return PartitionedTable(self.spark, f"{layer}/{self.totals}", TOTALS, "run_date")
 
     @property
     def curated(self) -> PartitionedTable:

@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dailylake.filesystem import Folder
+from dailylake.filesystem import READ_FAILURE, Folder
 from dailylake.schemas import BIGINT, BOOLEAN, LAKE_OBJECT, STRING, record
 from dailylake.session import small_frame, task_slots
 
@@ -83,11 +82,11 @@ def copy_objects(spark: SparkSession, paths: list[str], folder: str) -> DataFram
 
 
 def list_objects(spark: SparkSession, root: str, folders: list[str], depth: int = 1) -> DataFrame:
-    """The files in ``folders``, hidden and empty ones too, with paths relative to ``root``.
+    """What lies in ``folders``, hidden and empty files too, with paths relative to ``root``.
 
-    With ``depth=1`` subfolders are left out. A greater depth lists everything below: the
-    folders of each of that many levels are dealt out to tasks anew, and the tasks of the last
-    level walk whatever lies deeper.
+    With ``depth=1`` subfolders show as ``is_folder`` but are not entered. A greater depth lists
+    all files below: the folders of each of that many levels are dealt out to tasks anew, and
+    the tasks of the last level walk whatever lies deeper.
     """
     uri = _arrow_uri(spark, root)
 
@@ -105,21 +104,21 @@ def list_objects(spark: SparkSession, root: str, folders: list[str], depth: int
     entries = small_frame(spark, [(name, None, None, True) for name in folders], _ENTRY)
     for level in range(1, depth + 1):
         entries = expand(entries, recursive=1 < level == depth)
-    return entries.where(~F.col("is_folder")).drop("is_folder")
+    return entries
 
 
-def with_first_line(files: DataFrame, root: str) -> DataFrame:
-    """Add each file's ``first_line`` that is not blank, reading no further than that."""
-    uri = _arrow_uri(files.sparkSession, root)
+def with_first_line(listed: DataFrame, root: str) -> DataFrame:
+    """Add each listed file's ``first_line`` that is not blank, reading no further than that."""
+    uri = _arrow_uri(listed.sparkSession, root)
 
     def peek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
-            names = batch["object_path"].to_pylist()
-            lines = [_first_line(store, f"{base}/{name}") for name in names]
+            found = zip(batch["object_path"].to_pylist(), batch["size_bytes"].to_pylist())
+            lines = [_first_line(store, f"{base}/{name}") if size else None for name, size in found]
             yield batch.append_column("first_line", pa.array(lines, pa.string()))
 
-    return _spread(files).mapInArrow(peek, record(files.schema, first_line=STRING))
+    return _spread(listed).mapInArrow(peek, record(listed.schema, first_line=STRING))
 
 
 def _arrow_uri(spark: SparkSession, path: str) -> str:
@@ -159,5 +158,8 @@ def _entries(store: fs.FileSystem, base: str, folder: str, recursive: bool) -> p
 
 
 def _first_line(store: fs.FileSystem, path: str) -> str | None:
-    with io.TextIOWrapper(store.open_input_stream(path), "utf-8-sig", "replace") as lines:
-        return next((line.rstrip("\n") for line in lines if line.strip(" \n")), None)
+    try:
+        with io.TextIOWrapper(store.open_input_stream(path), "utf-8-sig", "replace") as lines:
+            return next((line.rstrip("\n") for line in lines if line.strip(" \n")), None)
+    except OSError as error:
+        raise OSError(f"{READ_FAILURE}] Cannot read {path}: {error}") from error

@@ -22,6 +22,8 @@ _DIALECT = {
     "format": "csv",
     "header": True,
     "escape": '"',
+    # A character that no line holds. Left at its default, NUL, it is dropped from quoted cells.
+    "charToEscapeQuoteEscaping": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -49,8 +51,11 @@ def raw_dates(lake: Lake) -> list[str]:
     return lake.table(f"raw/{lake.dataset}", DATED_EVENT).partitions()
 
 
-def raw_files(lake: Lake, dates: list[str]) -> DataFrame:
-    """The ``files`` of a :class:`CsvFeed`, at the cost of one short read per file."""
+def raw_entries(lake: Lake, dates: list[str]) -> DataFrame:
+    """What is visible in the dates' folders, at the cost of one short read per file.
+
+    The columns are those of a feed's ``files``, and ``is_folder``.
+    """
     path = F.col("object_path")
     name = F.substring_index(path, "/", -1)
     listed = list_objects(lake.spark, lake.raw, [f"dt={day}" for day in dates])
@@ -59,6 +64,7 @@ def raw_files(lake: Lake, dates: list[str]) -> DataFrame:
         name.alias("file_name"),
         "size_bytes",
         header_names(F.col("first_line")).alias("names"),
+        "is_folder",
     )
 
 
@@ -101,7 +107,8 @@ def raw_feed(lake: Lake, dates: list[str]) -> CsvFeed:
         F.col("line_no").cast("int"),
         line,
     )
-    return CsvFeed(raw_files(lake, dates), data_lines)
+    files = raw_entries(lake, dates).where(~F.col("is_folder")).drop("is_folder")
+    return CsvFeed(files, data_lines)
 
 
 def write_raw_events(lake: Lake, events: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ held against the stored keys of its own dates only.
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dailylake.functions.dates import distinct_dates
+from dailylake.functions.dates import rows_per_date
 from dailylake.operators.dedup import EVENT_KEY, unique_events
+from dailylake.operators.joins import BROADCAST_LIMIT_HASHES, possible_matches
 from dailylake.schemas import DATED_EVENT
 from dailylake.sources.lake import Lake
 from dailylake.streaming.feeds import follow, stream_path
@@ -26,7 +27,12 @@ def append_new_events(lake: Lake, events: DataFrame, interval: str | None = None
     table = appended_events(lake)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read(distinct_dates(batch), before=batch_id).hint("merge")
-        table.append(unique_events(batch).join(stored, list(EVENT_KEY), "left_anti"), batch_id)
+        n_rows = rows_per_date(batch)
+        stored = table.read(n_rows, before=batch_id)
+        # A small batch is not worth shuffling all stored keys of its dates for.
+        if batch_id > 0 and (size := sum(n_rows.values())) <= BROADCAST_LIMIT_HASHES:
+            stored = possible_matches(stored, batch, EVENT_KEY, size)
+        new = unique_events(batch).join(stored.hint("merge"), list(EVENT_KEY), "left_anti")
+        table.append(new, batch_id)
 
     return follow(lake, "unique", events, append, interval)

@@ -1,8 +1,10 @@
 """Landing, reading, converting and sizing files."""
 
 import gzip
+from itertools import product
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +18,16 @@ from dailylake.sources import raw
 from dailylake.sources.tables import load
 from dailylake.sources.uploads import land, upload_feed
 from tests.comparing import assert_rows, fetch
-from tests.lakes import MONDAY, TUESDAY, event, event_frame, put_csv, upload, upload_frame
+from tests.lakes import (
+    MONDAY,
+    TUESDAY,
+    WEDNESDAY,
+    event,
+    event_frame,
+    put_csv,
+    upload,
+    upload_frame,
+)
 from tests.rough_tables import BOM, HEADER
 
 
@@ -66,6 +77,33 @@ def test_files_count_by_the_first_character_of_their_name_alone(lake):
     assert_rows(lake.published(), [("a", 3, 7.0, MONDAY)])
 
 
+@pytest.mark.parametrize(
+    ("subfolder", "status"),
+    [("old", "nested folder"), ("hour=1", "nested folder"), ("_temporary", "published")],
+)
+def test_a_visible_subfolder_fails_its_date_and_no_other(lake, subfolder, status):
+    put_csv(lake, MONDAY, "e1,a,1")
+    put_csv(lake, f"{MONDAY}/{subfolder}", "e2,a,2")
+    put_csv(lake, TUESDAY, "e1,a,1")
+    outcomes = daily.run(lake, [MONDAY, TUESDAY])
+    assert [outcome.status for outcome in outcomes] == [status, "published"]
+    assert_rows(lake.published(), [("a", 1, 1.0, day) for day in daily.passing_dates(outcomes)])
+
+
+@pytest.mark.parametrize("kept_bytes", [5, 200_000], ids=["in the header", "further down"])
+def test_a_damaged_file_fails_its_date_and_no_other(lake, kept_bytes):
+    for day in (MONDAY, TUESDAY, WEDNESDAY):
+        put_csv(lake, day, "e1,a,1")
+    text = "\n".join([HEADER, *(f"e{number},a,1" for number in range(200_000))])
+    # Made up for the test: an archive that was cut short.
+    damaged = gzip.compress(text.encode())[:kept_bytes]
+    Path(lake.raw_folder(TUESDAY), "b.csv.gz").write_bytes(damaged)
+    outcomes = daily.run(lake, [MONDAY, TUESDAY, WEDNESDAY])
+    assert [outcome.status for outcome in outcomes] == ["published", "unreadable", "published"]
+    assert "b.csv.gz" in outcomes[1].detail
+    assert lake.curated.partitions() == [MONDAY, WEDNESDAY]
+
+
 def test_an_upload_may_replace_a_file_that_spark_wrote(spark, lake):
     csv_export.export(lake, event_frame(spark, event(MONDAY, "e1", "a", 1.0)))
     (exported,) = Path(lake.raw_folder(MONDAY)).glob("part-*")
@@ -114,6 +152,18 @@ def test_an_export_replaces_its_dates_and_keeps_what_it_left_out(spark, lake):
     assert_rows(by_line.drop("dt"), back.collect())
 
 
+def test_any_text_and_any_double_survive_an_export(spark, lake):
+    # The garbled text is made up for the test.
+    characters = '",\\ \t\0#a\'\x1a\x85 ' + BOM
+    texts = [None, *("".join(word) for n in range(4) for word in product(characters, repeat=n))]
+    amounts = np.random.default_rng(0).bytes(8 * len(texts))
+    cells = list(zip(texts, reversed(texts), np.frombuffer(amounts).tolist()))
+    dates = csv_export.export(lake, event_frame(spark, *(event(MONDAY, *row) for row in cells)))
+    back = raw.read_raw_events(lake, dates, strict_numbers=False).drop("dt").collect()
+    expected = [(key or None, category or None, amount) for key, category, amount in cells]
+    assert sorted(repr(tuple(row)) for row in back) == sorted(map(repr, expected))
+
+
 def test_rejected_rows_are_quarantined_unchanged(spark, lake):
     rows = [event(MONDAY, " ", " A", 1.0), event(MONDAY, "e ", "\t", 2.0)]
     stage_cleansed(lake, event_frame(spark, *rows, event(MONDAY, "e", " A", 3.0)))

@@ -35,6 +35,16 @@ def test_a_null_rate_at_the_maximum_passes(spark):
         enforce_gate(totals, max_null_rate=0.49)
 
 
+def test_a_column_of_the_wrong_type_fails_only_its_date(spark, lake):
+    lake.staging.replace(totals_frame(spark, GOOD))
+    as_text = totals_frame(spark, GOOD).selectExpr("category", "string(cnt) AS cnt", "total")
+    as_text.write.parquet(lake.staging.folder(TUESDAY))
+    outcomes = daily.publish(lake, [MONDAY, TUESDAY])
+    assert [outcome.status for outcome in outcomes] == ["published", "unreadable"]
+    assert "[cnt]" in outcomes[1].detail
+    assert lake.curated.partitions() == [MONDAY]
+
+
 def test_a_column_missing_from_one_dates_files_fails_only_that_date(spark, lake):
     lake.staging.replace(totals_frame(spark, GOOD, ("free", 1, None, WEDNESDAY)))
     totals_frame(spark, GOOD).select("category", "cnt").write.parquet(lake.staging.folder(TUESDAY))

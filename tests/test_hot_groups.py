@@ -77,6 +77,14 @@ def test_only_a_lookup_measured_to_be_small_is_broadcast(spark):
         assert "SortMergeJoin" in plan(20_000)
 
 
+@pytest.mark.parametrize(("n_others", "broadcast"), [(30, True), (10**9, False)])
+def test_only_few_keys_are_broadcast_to_find_their_matches(spark, n_others, broadcast):
+    others = spark.range(30).select((F.col("id") % 3 * 60).alias("id"))
+    found = joins.possible_matches(spark.range(100), others, ["id"], n_others)
+    assert ("BroadcastHashJoin" in physical_plan(found)) == broadcast
+    assert_rows(found, [(0,), (60,)])
+
+
 def test_one_long_interval_finds_all_its_partners(spark):
     end = F.when(F.col("id") > 0, F.col("id") + 1)
     rows = spark.range(25_000).withColumns({"key": F.lit("k"), "start": F.col("id"), "end": end})

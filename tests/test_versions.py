@@ -49,12 +49,10 @@ def test_merges_do_not_depend_on_split_order_or_replays(spark, lake, rough_dir):
     assert_matches_sql(upsert.current_events(lake).read(), EVENT_UPSERT_SQL, rough_dir)
 
 
-@pytest.mark.parametrize("most_broadcast_ids", [0, 10])
-def test_a_merge_rewrites_only_dates_that_gain_or_lose(spark, lake, most_broadcast_ids):
+def test_a_merge_rewrites_only_dates_that_gain_or_lose(spark, lake):
     first = event_frame(spark, event(MONDAY, "moves", "a", 1.0), event(TUESDAY, "stays", "a", 1.0))
     upsert.merge_delivery(lake, first)
-    correction = event_frame(spark, event(WEDNESDAY, "moves", "b", 2.0))
-    upsert.merge_delivery(lake, correction, most_broadcast_ids)
+    upsert.merge_delivery(lake, event_frame(spark, event(WEDNESDAY, "moves", "b", 2.0)))
     table = upsert.current_events(lake)
     assert_rows(table.read().select("event_id", "category"), [("moves", "b"), ("stays", "a")])
     assert [folder.rpartition("=")[2] for folder in table.superseded()] == [MONDAY]
