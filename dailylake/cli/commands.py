@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dailylake.operators import anomalies, compare, dedup, quality, sketches, skew
 from dailylake.plans import concurrent, csv_ingest, daily, rule_checks, skew_trials
+from dailylake.plans.outcomes import Outcome, passing_dates
 from dailylake.plans.word_count import count_words
 from dailylake.queries import all_queries
 from dailylake.reports import applications, listing, stages
@@ -130,7 +131,7 @@ def profile(spark: SparkSession, args: Namespace) -> int:
     """Report on the raw rows of the dates: nulls, duplicates, volumes, amounts or skew."""
     lake = _lake(spark, args)
     checked = daily.check_input(lake, args.dates)
-    events = raw.read_raw_events(lake, daily.passing_dates(checked))
+    events = raw.read_raw_events(lake, passing_dates(checked))
     _deliver(RAW_PROFILES[args.report](events), args)
     return _conclude([outcome for outcome in checked if not outcome.ok])
 
@@ -139,7 +140,7 @@ def convert(spark: SparkSession, args: Namespace) -> int:
     """Compact raw files to Parquet, quarantine their bad lines, or stage them by column name."""
     lake = _lake(spark, args)
     checked = daily.check_input(lake, args.dates, headers=False)
-    CSV_JOBS[args.job](lake, raw.raw_feed(lake, daily.passing_dates(checked)))
+    CSV_JOBS[args.job](lake, raw.raw_feed(lake, passing_dates(checked)))
     return _conclude(checked)
 
 
@@ -190,7 +191,7 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
     return Lake(spark, args.lake, args.dataset, args.table)
 
 
-def _conclude(outcomes: list[daily.Outcome]) -> int:
+def _conclude(outcomes: list[Outcome]) -> int:
     for outcome in outcomes:
         print(outcome)
     return int(not all(outcome.ok for outcome in outcomes))

@@ -17,8 +17,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dailylake.filesystem import MIB
 from dailylake.operators.joins import lookup_join
 from dailylake.scratch import materialize
+from dailylake.session import scoped_settings
 
 # Send the task functions along with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,14 +29,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BATCHES_AT_ONCE = 50
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame, task_bytes: int = 16 * MIB) -> DataFrame:
     """For edges given as two text columns, each ``node`` and the least node it reaches (``root``).
 
-    The roots themselves get no row.
+    The roots themselves get no row. The more edges a task holds, the more it can shorten, so
+    the passes do not spread them thinner than ``task_bytes``.
     """
+    sizing = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": str(task_bytes)}
     links = _shortened(edges)
-    while not _all_point_at_roots(links):
-        links = _shortened(_small_star(materialize(_large_star(links))))
+    with scoped_settings(edges.sparkSession, sizing):
+        while not _all_point_at_roots(links):
+            links = _shortened(_small_star(materialize(_large_star(links))))
     return links
 
 

@@ -1,4 +1,4 @@
-"""The quality gate and other checks. Each reads its input once, however many dates it judges."""
+"""The quality gate and other checks. Each reads its input once, however many dates it covers."""
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailylake.plans import daily
+from dailylake.plans.outcomes import Outcome, as_published, followed_by, passing_dates
 from dailylake.schemas import TOTALS
 from dailylake.sources.lake import Lake
 from dailylake.sources.versioned import VersionedTable
@@ -19,18 +20,16 @@ def versioned_totals(lake: Lake) -> VersionedTable:
     return lake.versioned(f"curated/{lake.totals}_versions", TOTALS, "run_date")
 
 
-def run(
-    lake: Lake, dates: list[str], salt: int = 1, max_null_rate: float = 0.0
-) -> list[daily.Outcome]:
+def run(lake: Lake, dates: list[str], salt: int = 1, max_null_rate: float = 0.0) -> list[Outcome]:
     """:func:`daily.run` for dates on which other runs may be at work."""
     own = lake.with_private_staging()
     staged = daily.stage_raw(own, dates, salt)
-    return daily.followed_by(staged, _publish(own, daily.passing_dates(staged), max_null_rate))
+    return followed_by(staged, _publish(own, passing_dates(staged), max_null_rate))
 
 
 def publish_version(
     lake: Lake, totals: DataFrame, dates: list[str], max_null_rate: float = 0.0
-) -> list[daily.Outcome]:
+) -> list[Outcome]:
     """Stage ``dates`` of ready-made totals, validate them and publish all that pass at once."""
     own = lake.with_private_staging()
     rows = totals.where(F.col("run_date").isin(dates))
@@ -38,8 +37,8 @@ def publish_version(
     return _publish(own, dates, max_null_rate)
 
 
-def _publish(lake: Lake, dates: list[str], max_null_rate: float) -> list[daily.Outcome]:
+def _publish(lake: Lake, dates: list[str], max_null_rate: float) -> list[Outcome]:
     outcomes = daily.validate(lake, dates, max_null_rate)
-    if passed := daily.passing_dates(outcomes):
+    if passed := passing_dates(outcomes):
         versioned_totals(lake).replace(lake.staging.read(passed), balance=False)
-    return daily.as_published(outcomes)
+    return as_published(outcomes)

@@ -7,63 +7,39 @@ out; it keeps what it had in curated and stops no other date. Any step can be ru
 Runs on the same dates must not overlap in time; ``plans.concurrent`` lifts that condition.
 """
 
-import logging
-from collections.abc import Callable
 from functools import partial
-from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dailylake.filesystem import READ_FAILURE
 from dailylake.functions.csv_cells import is_expected_header
 from dailylake.functions.dates import as_run_date, on_dates
 from dailylake.operators import quality
 from dailylake.operators.aggregate import daily_totals
 from dailylake.operators.compare import date_summaries
-from dailylake.schemas import BIGINT, DOUBLE, STRING, record
+from dailylake.plans.outcomes import (
+    HEADER_DRIFT,
+    NESTED_FOLDER,
+    NO_INPUT,
+    PUBLISHED,
+    STAGED,
+    Outcome,
+    as_published,
+    followed_by,
+    passing_dates,
+    run_step,
+)
 from dailylake.session import scoped_settings
 from dailylake.sources.lake import Lake
 from dailylake.sources.raw import SCAN_SETTINGS, raw_entries, read_raw_events
 
-NO_INPUT = "no input"
-NESTED_FOLDER = "nested folder"
-HEADER_DRIFT = "header drift"
-UNREADABLE = "unreadable"
-STAGED = "staged"
-PUBLISHED = "published"
-
-OUTCOME = record(run_date=STRING, status=STRING, detail=STRING, n_rows=BIGINT, null_rate=DOUBLE)
-
-log = logging.getLogger(__name__)
-
-
-class Outcome(NamedTuple):
-    """How far a logical date got. The measures are those of the gate, if it got there."""
-
-    run_date: str
-    status: str
-    detail: str
-    n_rows: int | None = None
-    null_rate: float | None = None
-
-    @property
-    def ok(self) -> bool:
-        """Whether the date passed every step that was run."""
-        return self.status in (quality.PASSED, STAGED, PUBLISHED)
-
-    def __str__(self) -> str:
-        return f"{self.run_date}: {self.status} ({self.detail})"
-
 
 def check_input(lake: Lake, dates: list[str], headers: bool = True) -> list[Outcome]:
     """Pass the dates that have a visible raw file and, with ``headers``, no drifted header.
 
     A visible subfolder fails its date, as there is no telling whether its files should count.
     """
-    return _reported(_attempt(partial(_input_outcomes, lake, headers), dates))
+    return run_step(partial(_input_outcomes, lake, headers), dates)
 
 
 def stage(lake: Lake, events: DataFrame, dates: list[str], salt: int = 1) -> None:
@@ -83,18 +59,19 @@ def stage_raw(lake: Lake, dates: list[str], salt: int = 1) -> list[Outcome]:
             stage(lake, read_raw_events(lake, ready), ready, salt)
         return [Outcome(day, STAGED, lake.staging.folder(day)) for day in ready]
 
-    return followed_by(checked, _reported(_attempt(stage_files, passing_dates(checked))))
+    return followed_by(checked, run_step(stage_files, passing_dates(checked)))
 
 
 def validate(lake: Lake, dates: list[str], max_null_rate: float = 0.0) -> list[Outcome]:
     """Hold the staged rows of each date against the quality gate."""
-    return _reported(_attempt(partial(_gate_outcomes, lake, max_null_rate), dates))
+    return run_step(partial(_gate_outcomes, lake, max_null_rate), dates)
 
 
 def publish(lake: Lake, dates: list[str], max_null_rate: float = 0.0) -> list[Outcome]:
     """Validate staged dates, copy those that pass to curated and mark them last.
 
-    There is no way to publish without validating, so no date can go around the gate.
+    There is no way to publish without validating, so no date can go around the gate. A date's
+    old marker goes with its old folder, so it has none until its new rows are all in place.
     """
     outcomes = validate(lake, dates, max_null_rate)
     if passed := passing_dates(outcomes):
@@ -124,21 +101,6 @@ def unfinished(lake: Lake, dates: list[str]) -> list[str]:
     return sorted(set(dates).difference(lake.curated.marked()))
 
 
-def passing_dates(outcomes: list[Outcome]) -> list[str]:
-    """The dates that may go on to the next step."""
-    return [outcome.run_date for outcome in outcomes if outcome.ok]
-
-
-def followed_by(earlier: list[Outcome], later: list[Outcome]) -> list[Outcome]:
-    """The last outcome of each date after two steps."""
-    return sorted({outcome.run_date: outcome for outcome in earlier + later}.values())
-
-
-def as_published(outcomes: list[Outcome]) -> list[Outcome]:
-    """The outcomes of a validation after its passing dates were published."""
-    return [outcome._replace(status=PUBLISHED) if outcome.ok else outcome for outcome in outcomes]
-
-
 def status_report(lake: Lake, statuses: DataFrame) -> DataFrame:
     """Each run_date and status, with the curated figures of the dates that it calls published."""
     figures = date_summaries(lake.published()).withColumn("status", F.lit(PUBLISHED))
@@ -185,23 +147,3 @@ def _gate_outcomes(lake: Lake, max_null_rate: float, dates: list[str]) -> list[O
         return Outcome(day, status, detail, found.n_rows, found.null_rate)
 
     return [outcome(day) for day in dates]
-
-
-def _attempt(step: Callable[[list[str]], list[Outcome]], dates: list[str]) -> list[Outcome]:
-    """Run a step on all dates at once. If a file fails it, find that file's date by halving."""
-    dates = sorted(set(dates))
-    try:
-        return step(dates) if dates else []
-    except (Py4JJavaError, PySparkException) as error:
-        if not (message := str(error).partition(READ_FAILURE)[2]):
-            raise
-    if len(dates) == 1:
-        return [Outcome(dates[0], UNREADABLE, message.splitlines()[0].partition("] ")[2])]
-    middle = len(dates) // 2
-    return _attempt(step, dates[:middle]) + _attempt(step, dates[middle:])
-
-
-def _reported(outcomes: list[Outcome]) -> list[Outcome]:
-    for outcome in outcomes:
-        log.log(logging.INFO if outcome.ok else logging.WARNING, "%s", str(outcome))
-    return outcomes

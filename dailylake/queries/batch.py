@@ -7,10 +7,10 @@ from dailylake.functions.dates import date_range, distinct_dates, is_late, on_da
 from dailylake.operators.aggregate import daily_totals
 from dailylake.operators.compare import date_summaries
 from dailylake.plans import daily, upsert, variants
+from dailylake.plans.outcomes import Outcome, outcome_frame, passing_dates
 from dailylake.plans.restore import restore_curated, restore_staging
 from dailylake.queries import sql_parts as sql
 from dailylake.scratch import materialize
-from dailylake.session import small_frame
 from dailylake.sources.lake import Lake
 from dailylake.sources.raw import raw_dates
 from dailylake.sources.tables import load, load_as_stored
@@ -19,11 +19,17 @@ from dailylake.sources.uploads import land
 START_DATE = "2026-06-01"
 
 
-def daily_batch(spark: SparkSession, data_dir: str, run_date: str = START_DATE) -> DataFrame:
+def daily_batch(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: str = START_DATE,
+    salt: int = 1,
+    max_null_rate: float = 0.0,
+) -> DataFrame:
     """Take one logical date from uploaded CSV files to curated; return what is published."""
     lake = Lake.temporary(spark)
     land(lake, load(spark, data_dir, "event_files").where(on_dates([run_date])))
-    daily.run(lake, [run_date])
+    daily.run(lake, [run_date], salt, max_null_rate)
     return lake.published()
 
 
@@ -42,7 +48,7 @@ def daily_batch_catchup(spark: SparkSession, data_dir: str, start: str = START_D
     land(lake, load(spark, data_dir, "event_files").where(F.col("dt") >= start))
     landed = raw_dates(lake)
     outcomes = daily.run(lake, date_range(start, landed[-1]) if landed else [])
-    return daily.status_report(lake, small_frame(spark, outcomes, daily.OUTCOME))
+    return daily.status_report(lake, outcome_frame(spark, outcomes))
 
 
 DAILY_BATCH_CATCHUP_SQL = f"""
@@ -89,7 +95,7 @@ def validate_staging(spark: SparkSession, data_dir: str, max_null_rate: float =
     restore_staging(lake, load_as_stored(spark, data_dir, "staged_agg"))
     staged = lake.staging.partitions()
     days = date_range(staged[0], staged[-1]) if staged else []
-    outcomes = small_frame(spark, daily.validate(lake, days, max_null_rate), daily.OUTCOME)
+    outcomes = outcome_frame(spark, daily.validate(lake, days, max_null_rate))
     return outcomes.select("run_date", "n_rows", "null_rate", F.col("status").alias("verdict"))
 
 
@@ -233,6 +239,6 @@ def lake_with_curated(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
-def _published_with_origin(lake: Lake, outcomes: list[daily.Outcome], origin: str) -> DataFrame:
-    is_new = F.col("run_date").isin(daily.passing_dates(outcomes))
+def _published_with_origin(lake: Lake, outcomes: list[Outcome], origin: str) -> DataFrame:
+    is_new = F.col("run_date").isin(passing_dates(outcomes))
     return lake.published().withColumn("origin", F.when(is_new, origin).otherwise("kept"))

@@ -7,7 +7,7 @@ from dailylake.operators.intervals import overlapping_pairs
 from dailylake.operators.quality import MISSING_COLUMNS, NULL_RATE, ZERO_ROWS
 from dailylake.operators.quantiles import exact_quantiles
 from dailylake.operators.running import MAX_GROUP_ROWS, running
-from dailylake.plans.daily import NO_INPUT
+from dailylake.plans.outcomes import NO_INPUT
 
 # The steps of the daily routine, in the order in which they run.
 STEPS = ["ingest_check", "aggregate", "validate_dq", "publish"]

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dailylake.plans import daily
+from dailylake.plans.outcomes import OUTCOME, outcome_frame
 from dailylake.schemas import BIGINT, DATED_EVENT, record
-from dailylake.session import small_frame
 from dailylake.sources.lake import Lake
 from dailylake.sources.partitioned import PartitionedTable
 from dailylake.streaming.feeds import follow, stream_path
@@ -36,7 +36,7 @@ def keep_published(lake: Lake, events: DataFrame, interval: str | None = None) -
     def republish(batch: DataFrame, batch_id: int) -> None:
         dates = journal.append(batch, batch_id)
         outcomes = daily.run_events(lake, journal.read(dates), dates)
-        rows = small_frame(lake.spark, outcomes, daily.OUTCOME)
+        rows = outcome_frame(lake.spark, outcomes)
         _outcomes(lake).replace(rows.withColumn("batch", F.lit(batch_id)))
 
     return follow(lake, "publish", events, republish, interval)
@@ -49,5 +49,5 @@ def latest_statuses(lake: Lake) -> DataFrame:
 
 
 def _outcomes(lake: Lake) -> PartitionedTable:
-    schema = record(daily.OUTCOME, batch=BIGINT)
+    schema = record(OUTCOME, batch=BIGINT)
     return PartitionedTable(lake.spark, stream_path(lake, "publish", "outcomes"), schema, "batch")

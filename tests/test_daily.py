@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dailylake.plans import daily
+from dailylake.plans.outcomes import run_step
 from dailylake.queries import batch, sql_parts
 from dailylake.session import scoped_settings
 from dailylake.sources.partitioned import PartitionedTable
@@ -75,6 +76,14 @@ def test_a_write_that_fails_leaves_rows_and_marker(spark, published):
     assert_rows(published.published(), FIRST_RUN)
 
 
+def test_an_error_that_no_file_caused_is_not_blamed_on_a_date(spark):
+    def step(_dates):
+        return spark.range(1).select(F.raise_error("out of memory")).collect()
+
+    with pytest.raises(Exception, match="out of memory"):
+        run_step(step, [MONDAY, TUESDAY])
+
+
 def test_consumers_open_no_file_of_an_unmarked_date(spark, lake):
     assert lake.published().isEmpty()
     lake.curated.replace(totals_frame(spark, *FIRST_RUN))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dailylake.operators import csv_checks
 from dailylake.plans import csv_export, csv_ingest, daily, file_sizing
+from dailylake.plans.outcomes import passing_dates
 from dailylake.plans.variants import stage_cleansed
 from dailylake.queries.files import sized_partition_write
 from dailylake.schemas import DATED_EVENT
@@ -55,7 +56,7 @@ def test_landed_files_read_like_their_uploads_even_in_small_blocks(spark, lake,
     uploads = load(spark, rough_dir, "event_files")
     land(lake, uploads)
     files, lines = upload_feed(uploads)
-    clean = daily.passing_dates(daily.check_input(lake, raw.raw_dates(lake)))
+    clean = passing_dates(daily.check_input(lake, raw.raw_dates(lake)))
     typed = csv_checks.checked_lines(lines).where(F.col("dt").isin(clean))
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
         landed = raw.raw_feed(lake, raw.raw_dates(lake))
@@ -87,7 +88,7 @@ def test_a_visible_subfolder_fails_its_date_and_no_other(lake, subfolder, status
     put_csv(lake, TUESDAY, "e1,a,1")
     outcomes = daily.run(lake, [MONDAY, TUESDAY])
     assert [outcome.status for outcome in outcomes] == [status, "published"]
-    assert_rows(lake.published(), [("a", 1, 1.0, day) for day in daily.passing_dates(outcomes)])
+    assert_rows(lake.published(), [("a", 1, 1.0, day) for day in passing_dates(outcomes)])
 
 
 @pytest.mark.parametrize("kept_bytes", [5, 200_000], ids=["in the header", "further down"])
