@@ -46,20 +46,23 @@ def _parser() -> ArgumentParser:
         return sub
 
     command(commands.land, _lake, _one_date).add_argument("files", nargs="+", metavar="FILE")
+    command(commands.export, _lake, _input)
     command(commands.ingest_check, _lake, _dates)
-    command(commands.aggregate, _lake, _dates, _salt)
+    command(commands.aggregate, _lake, _dates, _dedup, _salt)
     command(commands.validate, _lake, _dates, _gate)
     command(commands.publish, _lake, _dates, _gate)
-    command(commands.run, _lake, _dates, _salt, _gate, _run_mode, aliases=["backfill"])
+    command(commands.run, _lake, _dates, _dedup, _salt, _gate, _run_mode, aliases=["backfill"])
     command(commands.read, _lake, _dates, _versioned, _report)
     command(commands.diff, _lake, _dates, _report)
     command(commands.check_rules, _lake, _dates, _report)
     command(commands.profile, _lake, _dates, _report, _one_of("report", commands.RAW_PROFILES))
     command(commands.convert, _lake, _dates, _one_of("job", commands.CSV_JOBS))
+    command(commands.merge, _lake, _input)
     command(commands.generate, _lake, _one_date, _generator)
     command(commands.skew_experiment, _lake, _one_date, _salt).set_defaults(salt=16)
     command(commands.word_count, _input).add_argument("--output", required=True, metavar="FOLDER")
     command(commands.audit, _lake, _report, _one_of("report", commands.LAKE_AUDITS))
+    command(commands.history, _input, _report, _one_of("report", commands.ATTEMPT_REPORTS))
     command(commands.logs, _input, _report, _one_of("report", commands.LOG_REPORTS))
     command(commands.stream, _lake, _input, _trigger, _one_of("job", commands.STREAMS))
     command(commands.query, _input, _report, _one_of("name", sorted(all_queries())))
@@ -99,6 +102,15 @@ def _dates(parser: ArgumentParser) -> None:
     parser.add_argument("--end-date", type=_day, help="the last date of the range")
 
 
+def _dedup(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--dedup-by",
+        choices=commands.DEDUPLICATIONS,
+        default="id",
+        help="what makes rows copies of one event; cleansed-id also tidies the categories",
+    )
+
+
 def _salt(parser: ArgumentParser) -> None:
     parser.add_argument("--salt", type=_count, default=1, help="sub-groups per category; 1 is off")
 

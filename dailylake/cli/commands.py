@@ -7,20 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailylake.operators import anomalies, compare, dedup, quality, sketches, skew
-from dailylake.plans import concurrent, csv_ingest, daily, rule_checks, skew_trials
+from dailylake.plans import (
+    concurrent,
+    csv_export,
+    csv_ingest,
+    daily,
+    rule_checks,
+    skew_trials,
+    upsert,
+    variants,
+)
 from dailylake.plans.outcomes import Outcome, passing_dates
 from dailylake.plans.word_count import count_words
 from dailylake.queries import all_queries
-from dailylake.reports import applications, listing, stages
-from dailylake.schemas import DELIVERED_EVENT, EVENT, LOG_LINE, STRING, UPLOAD, record
-from dailylake.session import small_frame
+from dailylake.reports import applications, attempts, listing, stages
+from dailylake.schemas import DATED_EVENT, DELIVERED_EVENT, EVENT, JOB_ATTEMPT, LOG_LINE, UPLOAD
 from dailylake.sources import raw
 from dailylake.sources.event_logs import read_log_lines
 from dailylake.sources.lake import Lake
 from dailylake.sources.synthetic import skewed_events
+from dailylake.sources.tables import read_checked
 from dailylake.streaming import exactly_once, monitors, totals, uploads
 from dailylake.streaming.feeds import watch
 
+DEDUPLICATIONS = {
+    "id": daily.stage,
+    "cleansed-id": variants.stage_cleansed,
+    "whole-row": variants.stage_without_key,
+}
 CSV_JOBS = {
     "compact": csv_ingest.compact,
     "quarantine": csv_ingest.separate,
@@ -42,6 +56,13 @@ LAKE_AUDITS = {
     "file-sizes": listing.file_size_advice,
     "removable": listing.removable_objects,
 }
+ATTEMPT_REPORTS = {
+    "retries": attempts.retry_statistics,
+    "restarts": attempts.restart_points,
+    "delays": attempts.publish_timeliness,
+    "ungated": attempts.ungated_publishes,
+    "overlaps": attempts.double_starts,
+}
 LOG_REPORTS = {
     "task-skew": stages.stage_skew,
     "stragglers": stages.stragglers,
@@ -67,6 +88,15 @@ def land(spark: SparkSession, args: Namespace) -> None:
     raw.land_files(_lake(spark, args), args.run_date, args.files)
 
 
+def export(spark: SparkSession, args: Namespace) -> int:
+    """Replace raw folders with CSV files of the events in a Parquet folder."""
+    lake = _lake(spark, args)
+    dates = csv_export.export(lake, read_checked(spark, args.input, DATED_EVENT))
+    n_left_out = csv_export.unexported_rows(lake).read(dates).count()
+    print(f"exported {len(dates)} dates; {n_left_out} rows with a line break were left out")
+    return int(n_left_out > 0)
+
+
 def generate(spark: SparkSession, args: Namespace) -> None:
     """Replace the raw folder of a date with generated events that have one hot category."""
     events = skewed_events(spark, args.rows, args.hot_fraction, args.num_cold)
@@ -81,7 +111,8 @@ def ingest_check(spark: SparkSession, args: Namespace) -> int:
 
 def aggregate(spark: SparkSession, args: Namespace) -> int:
     """Deduplicate and total the raw rows of the dates into staging."""
-    return _conclude(daily.stage_raw(_lake(spark, args), args.dates, args.salt))
+    staging = DEDUPLICATIONS[args.dedup_by]
+    return _conclude(daily.stage_raw(_lake(spark, args), args.dates, args.salt, staging))
 
 
 def validate(spark: SparkSession, args: Namespace) -> int:
@@ -99,7 +130,8 @@ def run(spark: SparkSession, args: Namespace) -> int:
     lake = _lake(spark, args)
     dates = daily.unfinished(lake, args.dates) if args.skip_published else args.dates
     batch = concurrent.run if args.versioned else daily.run
-    return _conclude(batch(lake, dates, args.salt, args.max_null_rate))
+    staging = DEDUPLICATIONS[args.dedup_by]
+    return _conclude(batch(lake, dates, args.salt, args.max_null_rate, staging))
 
 
 def read(spark: SparkSession, args: Namespace) -> None:
@@ -119,10 +151,7 @@ def diff(spark: SparkSession, args: Namespace) -> None:
 
 def check_rules(spark: SparkSession, args: Namespace) -> int:
     """Store the result of every quality rule for the staged dates, and fail on a breach."""
-    lake = _lake(spark, args)
-    days = small_frame(spark, [(day,) for day in args.dates], record(run_date=STRING))
-    rule_checks.check_rules(lake, lake.staging.read(args.dates), days)
-    results = rule_checks.rule_results(lake).read(args.dates)
+    results = rule_checks.check_staged(_lake(spark, args), args.dates)
     _deliver(results, args)
     return int(not results.where(~F.col("passed")).isEmpty())
 
@@ -144,6 +173,11 @@ def convert(spark: SparkSession, args: Namespace) -> int:
     return _conclude(checked)
 
 
+def merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge a Parquet delivery into the table with one current row per id."""
+    upsert.merge_delivery(_lake(spark, args), read_checked(spark, args.input, upsert.DELIVERY))
+
+
 def skew_experiment(spark: SparkSession, args: Namespace) -> int:
     """Stage a date without and with salt, print both times, and fail if the results differ."""
     lake = _lake(spark, args)
@@ -170,6 +204,11 @@ def audit(spark: SparkSession, args: Namespace) -> None:
     _deliver(LAKE_AUDITS[args.report](listing.list_lake(_lake(spark, args))), args)
 
 
+def history(spark: SparkSession, args: Namespace) -> None:
+    """Report on a Parquet folder with the scheduler's record of job attempts."""
+    _deliver(ATTEMPT_REPORTS[args.report](read_checked(spark, args.input, JOB_ATTEMPT)), args)
+
+
 def logs(spark: SparkSession, args: Namespace) -> None:
     """Report on a folder of Spark event logs."""
     lines = read_log_lines(spark, args.input, numbered=args.report in _NEED_LINE_NUMBERS)

@@ -20,10 +20,16 @@ def versioned_totals(lake: Lake) -> VersionedTable:
     return lake.versioned(f"curated/{lake.totals}_versions", TOTALS, "run_date")
 
 
-def run(lake: Lake, dates: list[str], salt: int = 1, max_null_rate: float = 0.0) -> list[Outcome]:
+def run(
+    lake: Lake,
+    dates: list[str],
+    salt: int = 1,
+    max_null_rate: float = 0.0,
+    using: daily.Staging = daily.stage,
+) -> list[Outcome]:
     """:func:`daily.run` for dates on which other runs may be at work."""
     own = lake.with_private_staging()
-    staged = daily.stage_raw(own, dates, salt)
+    staged = daily.stage_raw(own, dates, salt, using)
     return followed_by(staged, _publish(own, passing_dates(staged), max_null_rate))
 
 

@@ -7,6 +7,7 @@ out; it keeps what it had in curated and stops no other date. Any step can be ru
 Runs on the same dates must not overlap in time; ``plans.concurrent`` lifts that condition.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -33,6 +34,9 @@ from dailylake.session import scoped_settings
 from dailylake.sources.lake import Lake
 from dailylake.sources.raw import SCAN_SETTINGS, raw_entries, read_raw_events
 
+# :func:`stage`, or one of its variants for feeds that need other treatment.
+Staging = Callable[[Lake, DataFrame, list[str], int], None]
+
 
 def check_input(lake: Lake, dates: list[str], headers: bool = True) -> list[Outcome]:
     """Pass the dates that have a visible raw file and, with ``headers``, no drifted header.
@@ -50,13 +54,13 @@ def stage(lake: Lake, events: DataFrame, dates: list[str], salt: int = 1) -> Non
     lake.staging.replace(daily_totals(events.where(on_dates(dates)), salt), dates)
 
 
-def stage_raw(lake: Lake, dates: list[str], salt: int = 1) -> list[Outcome]:
+def stage_raw(lake: Lake, dates: list[str], salt: int = 1, using: Staging = stage) -> list[Outcome]:
     """Stage the dates whose raw CSV files pass :func:`check_input`."""
     checked = check_input(lake, dates)
 
     def stage_files(ready: list[str]) -> list[Outcome]:
         with scoped_settings(lake.spark, SCAN_SETTINGS):
-            stage(lake, read_raw_events(lake, ready), ready, salt)
+            using(lake, read_raw_events(lake, ready), ready, salt)
         return [Outcome(day, STAGED, lake.staging.folder(day)) for day in ready]
 
     return followed_by(checked, run_step(stage_files, passing_dates(checked)))
@@ -90,9 +94,11 @@ def run_events(
     return publish(lake, dates, max_null_rate)
 
 
-def run(lake: Lake, dates: list[str], salt: int = 1, max_null_rate: float = 0.0) -> list[Outcome]:
+def run(
+    lake: Lake, dates: list[str], salt: int = 1, max_null_rate: float = 0.0, using: Staging = stage
+) -> list[Outcome]:
     """Take the given dates from their raw CSV files all the way to curated."""
-    staged = stage_raw(lake, dates, salt)
+    staged = stage_raw(lake, dates, salt, using)
     return followed_by(staged, publish(lake, passing_dates(staged), max_null_rate))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from dailylake.operators import quality
 from dailylake.schemas import BOOLEAN, DOUBLE, STRING, record
+from dailylake.session import small_frame
 from dailylake.sources.lake import Lake
 from dailylake.sources.partitioned import PartitionedTable
 
@@ -34,3 +35,10 @@ def check_rules(
 ) -> None:
     """Replace the results of each ``run_date`` of ``days``, under ``rules`` or the usual ones."""
     rule_results(lake).replace(quality.evaluate_rules(totals, days, rules or usual_rules()))
+
+
+def check_staged(lake: Lake, dates: list[str], rules: Sequence[quality.Rule] = ()) -> DataFrame:
+    """Check the staged rows of ``dates`` and return the results that were stored."""
+    days = small_frame(lake.spark, [(day,) for day in dates], record(run_date=STRING))
+    check_rules(lake, lake.staging.read(dates), days, rules)
+    return rule_results(lake).read(dates)

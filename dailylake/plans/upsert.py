@@ -10,7 +10,8 @@ from dailylake.schemas import DATE, EVENT, TIMESTAMP, record
 from dailylake.sources.lake import Lake
 from dailylake.sources.versioned import VersionedTable
 
-CURRENT_EVENT = record(EVENT, dt=DATE, landed_at=TIMESTAMP, first_landed_at=TIMESTAMP)
+DELIVERY = record(EVENT, dt=DATE, landed_at=TIMESTAMP)
+CURRENT_EVENT = record(DELIVERY, first_landed_at=TIMESTAMP)
 
 
 def current_events(lake: Lake) -> VersionedTable:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dailylake.functions.dates import distinct_dates, is_late
+from dailylake.functions.dates import distinct_dates, is_late, on_dates
 from dailylake.operators.aggregate import category_totals
 from dailylake.operators.cleansing import cleansed, rejected
 from dailylake.operators.compare import side_by_side
@@ -28,17 +28,16 @@ def restate_late_dates(lake: Lake, events: DataFrame) -> DataFrame:
     )
 
 
-def stage_cleansed(lake: Lake, events: DataFrame) -> None:
+def stage_cleansed(lake: Lake, events: DataFrame, dates: list[str], salt: int = 1) -> None:
     """Stage totals of cleansed keys; rows without a usable key go to a quarantine table."""
-    dates = distinct_dates(events)
-    rejects = rejected(events)
+    rejects = rejected(events.where(on_dates(dates)))
     lake.table(f"quarantine/{lake.dataset}_rows", rejects.schema).replace(rejects, dates)
-    daily.stage(lake, cleansed(events), dates)
+    daily.stage(lake, cleansed(events), dates, salt)
 
 
-def stage_without_key(lake: Lake, events: DataFrame) -> None:
+def stage_without_key(lake: Lake, events: DataFrame, dates: list[str], salt: int = 1) -> None:
     """Stage totals of a feed whose ids cannot be trusted, dropping only full repeats."""
-    lake.staging.replace(category_totals(unique_rows(events)))
+    lake.staging.replace(category_totals(unique_rows(events.where(on_dates(dates))), salt), dates)
 
 
 def run_dataset(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dailylake.functions.dates import distinct_dates
 from dailylake.operators import dedup, redelivery
 from dailylake.plans import variants
 from dailylake.queries import sql_parts as sql
@@ -27,7 +28,8 @@ SELECT * FROM kept JOIN counts USING (dt, event_id)
 def dedup_whole_rows_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged daily totals for a feed without a trusted id: only full repeats are dropped."""
     lake = Lake.temporary(spark)
-    variants.stage_without_key(lake, load(spark, data_dir, "raw_events"))
+    events = load(spark, data_dir, "raw_events")
+    variants.stage_without_key(lake, events, distinct_dates(events))
     return lake.staging.read()
 
 

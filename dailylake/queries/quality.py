@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dailylake.functions.dates import calendar_of
+from dailylake.functions.dates import calendar_of, distinct_dates
 from dailylake.operators import anomalies, quality
 from dailylake.operators.conformity import schema_report
 from dailylake.operators.rollups import only_marked
@@ -18,7 +18,8 @@ from dailylake.sources.tables import load, load_as_stored
 def cleanse_and_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged daily totals after padding and case were removed from the keys."""
     lake = Lake.temporary(spark)
-    variants.stage_cleansed(lake, load(spark, data_dir, "raw_events"))
+    events = load(spark, data_dir, "raw_events")
+    variants.stage_cleansed(lake, events, distinct_dates(events))
     return lake.staging.read()
 
 

@@ -1,6 +1,7 @@
 """A folder of exported tables, each stored as ``NAME.parquet`` (a file or a folder)."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from dailylake import schemas
 from dailylake.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, record
@@ -47,3 +48,10 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with the columns that its files really have, in order to check them."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read any Parquet folder with a fixed schema, but refuse to read an absent column as null."""
+    if absent := sorted(set(schema.names).difference(spark.read.parquet(path).columns)):
+        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
+    return spark.read.schema(schema).parquet(path)

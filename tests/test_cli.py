@@ -11,6 +11,7 @@ import dailylake
 from dailylake import cli
 from dailylake.cli.arguments import application_name, parse
 from dailylake.cli.commands import RAW_PROFILES
+from dailylake.plans.upsert import current_events
 from dailylake.queries.event_logs import TASK_SKEW_PROFILE_SQL
 from tests import rough_tables
 from tests.comparing import assert_matches_sql, assert_rows
@@ -99,6 +100,37 @@ def test_raw_rows_can_be_profiled(command, lake, capsys, report):
     assert MONDAY in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("dedup_by", "totals"),
+    [
+        ("id", [("A", 1, 1.0), ("a", 1, 4.0)]),
+        ("cleansed-id", [("a", 1, 1.0)]),
+        ("whole-row", [("A", 2, 3.0), ("a", 1, 4.0)]),
+    ],
+)
+def test_a_run_can_choose_what_counts_as_a_copy(command, lake, dedup_by, totals):
+    put_csv(lake, MONDAY, "e1,A,1", "e1,A,1", "e1,A,2", " e1,a,4")
+    assert command("run", "--run-date", MONDAY, "--dedup-by", dedup_by) == 0
+    assert_rows(lake.published().drop("run_date"), totals)
+
+
+def test_a_parquet_delivery_can_be_exported_and_merged(command, spark, lake, tmp_path):
+    rows = event_frame(spark, event(MONDAY, "e", "a", 1.0), event(TUESDAY, "e", "b", 2.0))
+    rows.write.partitionBy("dt").parquet(str(tmp_path / "whole"))
+    assert command("export", "--input", tmp_path / "whole") == 0
+    assert command("ingest-check", "--run-date", MONDAY, TUESDAY) == 0
+    assert command("merge", "--input", tmp_path / "whole") == 0
+    assert_rows(current_events(lake).read().select("category"), [("b",)])
+    rows.drop("amount").write.parquet(str(tmp_path / "narrow"))
+    with pytest.raises(ValueError, match="lacks the columns amount"):
+        command("merge", "--input", tmp_path / "narrow")
+
+
+def test_a_report_on_the_attempts(command, rough_dir, capsys):
+    assert command("history", "restarts", "--input", f"{rough_dir}/job_attempts.parquet") == 0
+    assert "next_step" in capsys.readouterr().out
+
+
 def test_the_skew_experiment_on_generated_events(command, lake, capsys):
     assert command("generate", "--run-date", MONDAY, "--rows", 5000, "--num-cold", 3) == 0
     assert command("skew-experiment", "--run-date", MONDAY) == 0

@@ -5,14 +5,23 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from dailylake.plans import daily
+from dailylake.plans import daily, variants
 from dailylake.plans.outcomes import run_step
 from dailylake.queries import batch, sql_parts
 from dailylake.session import scoped_settings
 from dailylake.sources.partitioned import PartitionedTable
 from dailylake.sources.raw import read_raw_events
 from tests.comparing import assert_rows, fetch
-from tests.lakes import MONDAY, TUESDAY, WEDNESDAY, put_csv, snapshot, totals_frame
+from tests.lakes import (
+    MONDAY,
+    TUESDAY,
+    WEDNESDAY,
+    event,
+    event_frame,
+    put_csv,
+    snapshot,
+    totals_frame,
+)
 
 FIRST_RUN = [("a", 2, 3.0, MONDAY), ("b", 1, 5.0, TUESDAY)]
 
@@ -69,6 +78,30 @@ def test_a_stop_before_marking_hides_the_date_until_a_restart(published, monkeyp
     assert_rows(published.published(), FIRST_RUN)
 
 
+def test_aggregating_leaves_curated_alone_and_publishing_staging(published):
+    put_csv(published, MONDAY, "e3,c,4")
+    curated = snapshot(published.curated.path)
+    daily.stage_raw(published, [MONDAY])
+    assert snapshot(published.curated.path) == curated
+    staging = snapshot(published.staging.path)
+    daily.publish(published, [MONDAY, WEDNESDAY])
+    assert snapshot(published.staging.path) == staging
+    assert published.curated.marked() == [MONDAY, TUESDAY]
+    written = snapshot(published.curated.folder(MONDAY))
+    marked_at = written.pop(Path(published.curated.folder(MONDAY), "_SUCCESS"))
+    assert all(time <= marked_at for path, time in written.items() if path.suffix == ".parquet")
+
+
+def test_only_dates_with_late_rows_are_restated(spark, lake):
+    on_time = event(MONDAY, "e1", "b", 1.0), event(TUESDAY, "e1", "t", 1.0, f"{TUESDAY}T23:59:59")
+    daily.stage(lake, event_frame(spark, *on_time), [MONDAY, TUESDAY])
+    tuesday = snapshot(lake.staging.folder(TUESDAY))
+    everything = event_frame(spark, *on_time, event(MONDAY, "e1", "a", 2.0, landed=TUESDAY))
+    changes = [(MONDAY, "a", 0, None, 1, 2.0), (MONDAY, "b", 1, 1.0, 0, None)]
+    assert_rows(variants.restate_late_dates(lake, everything), changes)
+    assert snapshot(lake.staging.folder(TUESDAY)) == tuesday
+
+
 def test_a_write_that_fails_leaves_rows_and_marker(spark, published):
     doomed = published.staging.read().withColumn("cnt", F.raise_error("disk full").cast("long"))
     with pytest.raises(Exception, match="disk full"):

@@ -167,7 +167,7 @@ def test_any_text_and_any_double_survive_an_export(spark, lake):
 
 def test_rejected_rows_are_quarantined_unchanged(spark, lake):
     rows = [event(MONDAY, " ", " A", 1.0), event(MONDAY, "e ", "\t", 2.0)]
-    stage_cleansed(lake, event_frame(spark, *rows, event(MONDAY, "e", " A", 3.0)))
+    stage_cleansed(lake, event_frame(spark, *rows, event(MONDAY, "e", " A", 3.0)), [MONDAY])
     stored = spark.read.parquet(lake.path("quarantine/events_rows"))
     assert_rows(
         stored.select("event_id", "category", "reason"),
