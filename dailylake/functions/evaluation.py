@@ -9,7 +9,8 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 
     After ``withColumns`` the optimizer pushes a filter on the new column down by copying the
     expression into every place where the filter names it. It does not push one through a
-    generator, here one that gives exactly one row. Filters on other columns still pass.
+    generator, here one that gives exactly one row. Filters on other columns still pass, but
+    the new columns are computed even if nothing uses them.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
     kept = [name for name in rows.columns if name not in columns]

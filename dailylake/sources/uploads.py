@@ -17,6 +17,7 @@ from dailylake.sources.objects import write_objects
 _BYTE_ORDER_MARK = chr(0xFEFF)
 _FILLED_LINE = r"(?<![^\n]) *+[^\n]++"
 _LEADING_BLANKS = r"\A[ \n]*+"
+_LINES_PER_PIECE = 10_000
 
 
 class CsvFeed(NamedTuple):
@@ -49,11 +50,17 @@ def upload_sizes(uploads: DataFrame) -> DataFrame:
     return _visible(uploads, size_bytes=_size(), n_data_lines=F.greatest(after_header, F.lit(0)))
 
 
-def upload_feed(uploads: DataFrame) -> CsvFeed:
-    """The files that landing these uploads would show, read straight from the table."""
+def upload_feed(uploads: DataFrame, long_file_bytes: int = MIB) -> CsvFeed:
+    """The files that landing these uploads would show, read straight from the table.
+
+    The lines of a long file are dealt out to many tasks; other files need no further shuffle.
+    """
     files = _visible(uploads, size_bytes=_size(), header=_header(_plain_text()))
-    files = with_computed(files, names=header_names(F.col("header"))).drop("header")
-    return CsvFeed(files, _data_lines(_visible(uploads, text=_plain_text())))
+    files = files.withColumn("names", header_names(F.col("header"))).drop("header")
+    texts = _visible(uploads, text=_plain_text())
+    is_long = F.octet_length("text") > long_file_bytes
+    dealt_out = _pieces(texts.where(is_long)).repartition("dt", "file_name", "offset")
+    return CsvFeed(files, _data_lines(_pieces(texts.where(~is_long)).union(dealt_out)))
 
 
 def land(lake: Lake, uploads: DataFrame) -> DataFrame:
@@ -92,14 +99,23 @@ def _header(text: Column) -> Column:
     return F.regexp_substr(text, F.lit(_FILLED_LINE))
 
 
-def _data_lines(files: DataFrame) -> DataFrame:
-    text, index, line = F.col("text"), F.col("index"), F.col("line")
-    described = with_computed(
-        files,
+def _pieces(texts: DataFrame) -> DataFrame:
+    """Cut files into runs of ``lines`` that know their ``offset`` and their file's header."""
+    text, offset = F.col("text"), F.col("offset")
+    files = with_computed(
+        texts,
         names=header_names(_header(text)),
         header_index=F.regexp_count(F.regexp_extract(text, _LEADING_BLANKS, 0), F.lit("\n")),
+        lines=F.split(text, "\n"),
     )
-    lines = described.select("*", F.posexplode(F.split(text, "\n")).alias("index", "line"))
+    offsets = F.sequence(F.lit(0), F.array_size("lines") - 1, F.lit(_LINES_PER_PIECE))
+    pieces = files.drop("text").withColumn("offset", F.explode(offsets))
+    return pieces.withColumn("lines", F.slice("lines", offset + 1, _LINES_PER_PIECE))
+
+
+def _data_lines(pieces: DataFrame) -> DataFrame:
+    index, line = F.col("offset") + F.col("place"), F.col("line")
+    lines = pieces.select("*", F.posexplode("lines").alias("place", "line"))
     return lines.where((index > F.col("header_index")) & ~is_blank(line)).select(
         "dt", "file_name", "names", (index + 1).alias("line_no"), line
     )

@@ -65,6 +65,15 @@ def test_landed_files_read_like_their_uploads_even_in_small_blocks(spark, lake,
         assert_rows(raw.read_raw_events(lake, clean), typed.select(*DATED_EVENT.names).collect())
 
 
+def test_a_long_upload_is_read_by_several_tasks_and_keeps_its_line_numbers(spark):
+    text = "\r\n".join(["", HEADER, *(f"line {number}" for number in range(3, 45_001))])
+    feed = upload_feed(upload_frame(spark, upload(1, MONDAY, "a", text)), long_file_bytes=1000)
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        lines = feed.lines.select("line_no", "line", F.spark_partition_id()).collect()
+    assert_rows([row[:2] for row in lines], [(n, f"line {n}") for n in range(3, 45_001)])
+    assert len({task for *_, task in lines}) > 1
+
+
 def test_dates_without_a_folder_have_no_rows(lake):
     assert raw.read_raw_events(lake, [MONDAY]).isEmpty()
     assert all(part.isEmpty() for part in raw.raw_feed(lake, [MONDAY]))

@@ -51,5 +51,10 @@ def test_a_line_is_split_once_however_often_its_cells_are_tested(spark, rough_di
     assert physical_plan(bad_lines).count("split(line") == 1
 
 
+def test_the_dates_of_uploads_are_found_without_reading_their_text(spark, rough_dir):
+    files = upload_feed(load(spark, rough_dir, "event_files")).files
+    assert "csv_text" not in physical_plan(files.select("dt").distinct())
+
+
 def test_a_log_line_is_parsed_once(spark, rough_dir):
     assert final_plan(spark, rough_dir, "shuffle_partition_advice").count("from_json") == 1
