@@ -150,6 +150,7 @@ def _report(parser: ArgumentParser) -> None:
 
 def _trigger(parser: ArgumentParser) -> None:
     parser.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
+    parser.add_argument("--files-per-batch", type=_count, help="by default all that are waiting")
 
 
 def _root(text: str) -> str:

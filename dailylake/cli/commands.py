@@ -218,7 +218,8 @@ def logs(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Follow the Parquet files that arrive in a folder."""
     start, schema = STREAMS[args.job]
-    start(_lake(spark, args), watch(spark, args.input, schema), args.interval).awaitTermination()
+    arrivals = watch(spark, args.input, schema, args.files_per_batch)
+    start(_lake(spark, args), arrivals, args.interval).awaitTermination()
 
 
 def query(spark: SparkSession, args: Namespace) -> None:

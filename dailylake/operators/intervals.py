@@ -50,7 +50,7 @@ def overlapping_pairs(
         .where(F.col("_first") <= F.col("_last"))
     )
     starts = ranked.where(is_start).select(*keys, rank, F.col("_row").alias("later"))
-    pairs = _each_rank(reaches).join(starts, [*keys, "_rank"])
+    pairs = _each_rank(reaches).join(starts.hint("merge"), [*keys, "_rank"])
     return pairs.select(*keys, "earlier", "later")
 
 

@@ -12,10 +12,16 @@ from dailylake.sources.lake import Lake
 
 
 def watch(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that are in a folder or arrive there, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    """The Parquet files that are in a folder or arrive there, as a stream.
+
+    Without ``files_per_batch`` a batch takes all that is waiting, so a job that has fallen
+    behind revisits each date once rather than once for every few files.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default a file stream passes over files that are a week older than its newest.
     return reader.option("maxFileAge", "36500d").parquet(folder)
 

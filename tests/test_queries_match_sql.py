@@ -1,6 +1,7 @@
 """Every query that has a SQL statement beside it returns what DuckDB does."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -17,11 +18,33 @@ STATEMENTS = {
 NEVER_EMPTY = {"schema_conformity", "skew_mitigation_benchmark"}
 
 
+def check(spark, name: str, tables: str, data_dir: str) -> None:
+    result = QUERIES[name](spark.newSession(), data_dir)
+    if tables == "empty":
+        assert bool(result.collect()) == (name in NEVER_EMPTY)
+    else:
+        assert_matches_sql(result, STATEMENTS[name], data_dir)
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The checks of the selected tests, run side by side: on small tables one leaves cores idle."""
+    pool, started = ThreadPoolExecutor(4), {}
+    for test in request.session.items:
+        if test.module is request.module:
+            name, tables = test.callspec.params["name"], test.callspec.params.get("tables", "empty")
+            data_dir = request.getfixturevalue(f"{tables}_dir")
+            started[name, tables] = pool.submit(check, spark, name, tables, data_dir)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+@pytest.mark.parametrize("tables", ["sample", "rough"])
+def test_query_matches_its_sql(checks, name, tables):
+    checks[name, tables].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    assert bool(QUERIES[name](spark, empty_dir).collect()) == (name in NEVER_EMPTY)
+def test_query_copes_with_empty_tables(checks, name):
+    checks[name, "empty"].result()
