@@ -7,7 +7,11 @@ from dailylake.sources.tables import load
 
 
 def retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per dataset and step, how often tries fail, how often a retry helps and what it costs."""
+    """Per dataset and step, how often tries fail, how often a retry helps and what it costs.
+
+    Retries hide failures from whoever watches only the end result. A step whose retries rarely
+    recover has a fault that retrying does not cure.
+    """
     return attempts.retry_statistics(load(spark, data_dir, "job_attempts"))
 
 
@@ -24,7 +28,11 @@ GROUP BY dataset, step_name
 
 
 def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each unfinished dataset and date stopped, why, and where a restart must begin."""
+    """Where each unfinished dataset and date stopped, why, and where a restart must begin.
+
+    The last attempt decides: a failed step is repeated, a successful one is followed by the next,
+    and a running one is left to finish.
+    """
     return attempts.restart_points(load(spark, data_dir, "job_attempts"))
 
 
@@ -47,7 +55,10 @@ FROM latest WHERE NOT (step_name = 'publish' AND outcome = 'success')
 
 
 def publish_delays(spark: SparkSession, data_dir: str, deadline_hours: float = 6) -> DataFrame:
-    """Per dataset, how soon its dates reach consumers and how many missed the deadline."""
+    """Per dataset, how soon its dates reach consumers and how many missed the deadline.
+
+    The delay runs from the midnight that ends a logical date to its first successful publish.
+    """
     return attempts.publish_timeliness(load(spark, data_dir, "job_attempts"), deadline_hours)
 
 
@@ -65,7 +76,11 @@ FROM dates GROUP BY dataset
 
 
 def gate_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The publishes that went around the quality gate."""
+    """The publishes that went around the quality gate.
+
+    Steps can be started by hand in any order. A publish is listed if no validation had ended
+    before it, the last one had failed, or staging was written again after that one began.
+    """
     return attempts.ungated_publishes(load(spark, data_dir, "job_attempts"))
 
 
@@ -96,7 +111,11 @@ SELECT * FROM findings WHERE finding IS NOT NULL
 
 
 def overlapping_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of attempts that worked on one dataset and date at the same time."""
+    """The pairs of attempts that worked on one dataset and date at the same time.
+
+    Two runs that overwrite one folder can mix their files, so these dates should be published
+    again. An attempt without an end counts as still running.
+    """
     return attempts.double_starts(load(spark, data_dir, "job_attempts"))
 
 

@@ -26,7 +26,11 @@ def daily_batch(
     salt: int = 1,
     max_null_rate: float = 0.0,
 ) -> DataFrame:
-    """Take one logical date from uploaded CSV files to curated; return what is published."""
+    """Take one logical date from uploaded CSV files to curated; return what is published.
+
+    This is the job that runs every night. Its result has one row per category, and none at all if
+    a step fails, so consumers never get the totals of a faulty delivery.
+    """
     lake = Lake.temporary(spark)
     land(lake, load(spark, data_dir, "event_files").where(on_dates([run_date])))
     daily.run(lake, [run_date], salt, max_null_rate)
@@ -43,7 +47,11 @@ WHERE run_date = '{START_DATE}'
 
 
 def daily_batch_catchup(spark: SparkSession, data_dir: str, start: str = START_DATE) -> DataFrame:
-    """Run every day from ``start`` to the last with uploads; say how far each got."""
+    """Run every day from ``start`` to the last with uploads; say how far each got.
+
+    After an outage all waiting days go through the same few Spark jobs. Each calendar day gets a
+    status; only the published ones have figures, read back from curated.
+    """
     lake = Lake.temporary(spark)
     land(lake, load(spark, data_dir, "event_files").where(F.col("dt") >= start))
     landed = raw_dates(lake)
@@ -73,7 +81,11 @@ FROM statuses LEFT JOIN figures USING (dt, status)
 
 
 def aggregate_to_staging(spark: SparkSession, data_dir: str, salt: int = 1) -> DataFrame:
-    """Stage every raw date on top of what earlier runs staged; return all of staging."""
+    """Stage every raw date on top of what earlier runs staged; return all of staging.
+
+    Dates that the events do not have keep their rows. One whose events all lack an id ends up
+    empty, so that old rows cannot pass for new ones. Nothing is checked or published yet.
+    """
     lake = Lake.temporary(spark)
     restore_staging(lake, load(spark, data_dir, "staged_agg"))
     events = load(spark, data_dir, "raw_events")
@@ -90,7 +102,11 @@ SELECT * FROM staged_agg WHERE run_date NOT IN (SELECT dt::VARCHAR FROM raw_even
 
 
 def validate_staging(spark: SparkSession, data_dir: str, max_null_rate: float = 0.0) -> DataFrame:
-    """The gate's measures and verdict for each day from the first to the last staged date."""
+    """The gate's measures and verdict for each day from the first to the last staged date.
+
+    Days without rows get a verdict too, as a gap is a fault. The null rate is the share of staged
+    rows, not of events, that have no category.
+    """
     lake = Lake.temporary(spark)
     restore_staging(lake, load_as_stored(spark, data_dir, "staged_agg"))
     staged = lake.staging.partitions()
@@ -110,7 +126,11 @@ FROM calendar LEFT JOIN staged_agg USING (run_date) GROUP BY run_date
 
 
 def publish_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Promote the staged dates that pass the gate; return all published rows and their origin."""
+    """Promote the staged dates that pass the gate; return all published rows and their origin.
+
+    The origin is 'promoted' for the dates that were just replaced and 'kept' for the other marked
+    ones, which shows that a failed date has lost nothing.
+    """
     lake = lake_with_curated(spark, data_dir)
     restore_staging(lake, load_as_stored(spark, data_dir, "staged_agg"))
     return _published_with_origin(lake, daily.publish(lake, lake.staging.partitions()), "promoted")
@@ -131,7 +151,11 @@ PUBLISH_STAGING_SQL = _republished_sql("totals AS (FROM staged_agg)", "promoted"
 def backfill_range(
     spark: SparkSession, data_dir: str, start: str = START_DATE, end: str = "2026-06-30"
 ) -> DataFrame:
-    """Recompute a range of dates over the curated table; dates that fail keep what they had."""
+    """Recompute a range of dates over the curated table; dates that fail keep what they had.
+
+    Use it after the input or the logic was corrected: marked dates are run again too. Returns all
+    published rows, with the origin 'backfilled' or 'kept'.
+    """
     lake = lake_with_curated(spark, data_dir)
     outcomes = daily.run_events(lake, load(spark, data_dir, "raw_events"), date_range(start, end))
     return _published_with_origin(lake, outcomes, "backfilled")
@@ -145,7 +169,11 @@ BACKFILL_RANGE_SQL = _republished_sql(
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the raw dates that carry no marker, and leave the marked ones untouched."""
+    """Run the raw dates that carry no marker, and leave the marked ones untouched.
+
+    A half-written date has no marker, so it is replaced like one that was never begun. Returns
+    all published rows, with the origin 'resumed' or 'kept'.
+    """
     lake = lake_with_curated(spark, data_dir)
     events = load(spark, data_dir, "raw_events")
     outcomes = daily.run_events(lake, events, daily.unfinished(lake, distinct_dates(events)))
@@ -160,7 +188,11 @@ RESUME_AFTER_STOP_SQL = _republished_sql(
 
 
 def rerun_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all dates twice on one lake; return counts and a digest of curated after each run."""
+    """Run all dates twice on one lake; return counts and a digest of curated after each run.
+
+    Equal digests for both runs of a date are the evidence that a retry or a second start does no
+    harm.
+    """
     lake = Lake.temporary(spark)
     events = load(spark, data_dir, "raw_events")
     dates = distinct_dates(events)
@@ -174,7 +206,11 @@ def rerun_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_data_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the rows that came on time, redo the dates with late rows, and show the change."""
+    """Stage the rows that came on time, redo the dates with late rows, and show the change.
+
+    A row is late if it landed after its logical date had ended. Each category of a redone date
+    has its count and total before and after, to tell consumers what moved.
+    """
     lake = Lake.temporary(spark)
     events = load(spark, data_dir, "raw_events")
     lake.staging.replace(daily_totals(events.where(~is_late())))
@@ -194,7 +230,11 @@ GROUP BY dt, category
 
 
 def event_upsert(spark: SparkSession, data_dir: str, cutoff: str = "2026-06-22") -> DataFrame:
-    """Load what landed before ``cutoff``, merge in the rest, and return one current row per id."""
+    """Load what landed before ``cutoff``, merge in the rest, and return one current row per id.
+
+    Unlike the daily totals this table spans all dates, so a correction can move an event to
+    another date. first_landed_at remembers when the id was first seen.
+    """
     lake = Lake.temporary(spark)
     events = load(spark, data_dir, "raw_events")
     is_first_load = F.col("landed_at") < F.lit(cutoff).cast("timestamp_ntz")
@@ -214,7 +254,11 @@ QUALIFY row_number() OVER (
 
 
 def daily_batch_from_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily batch on the ``events`` table, whose date comes from a timestamp."""
+    """The daily batch on the ``events`` table, whose date comes from a timestamp.
+
+    Any table with a time, a key, a group and a measure can take the same path; only the four
+    column names differ. Returns the published rows.
+    """
     lake = Lake.temporary(spark)
     rows = load(spark, data_dir, "events")
     variants.run_dataset(lake, rows, date="ts", key="event_id", group="event_type", measure="value")

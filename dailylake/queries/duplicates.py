@@ -12,7 +12,11 @@ from dailylake.sources.tables import load
 
 
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per date and id, with the number of its copies and of its versions."""
+    """One row per date and id, with the number of its copies and of its versions.
+
+    These are the rows that the daily totals count. Copies that agree are harmless replays; more
+    than one version is a conflict, which the least category and then the least amount wins.
+    """
     return dedup.unique_events_with_counts(load(spark, data_dir, "raw_events"))
 
 
@@ -26,7 +30,10 @@ SELECT * FROM kept JOIN counts USING (dt, event_id)
 
 
 def dedup_whole_rows_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged daily totals for a feed without a trusted id: only full repeats are dropped."""
+    """Staged daily totals for a feed without a trusted id: only full repeats are dropped.
+
+    Rows without an id count here, and so do rows that share an id but differ otherwise.
+    """
     lake = Lake.temporary(spark)
     events = load(spark, data_dir, "raw_events")
     variants.stage_without_key(lake, events, distinct_dates(events))
@@ -52,7 +59,11 @@ _LINE_ITEM_ORDER = [
 
 
 def dedup_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line item per order and line number, the earliest shipped, with its number of copies."""
+    """One line item per order and line number, the earliest shipped, with its number of copies.
+
+    It is the deduplication of the events on a wide table with a key of two columns. The other
+    columns break ties, so the survivor is always one whole input row, and always the same.
+    """
     items, key = load(spark, data_dir, "lineitem"), ["l_orderkey", "l_linenumber"]
     return dedup.keep_least(items, key, _LINE_ITEM_ORDER, n_copies=F.count("*"))
 
@@ -68,7 +79,11 @@ QUALIFY row_number() OVER (
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per date, how many raw rows are events, dropped copies or rows without an id."""
+    """Per date, how many raw rows are events, dropped copies or rows without an id.
+
+    The three add up to the date's rows, which explains why the totals count fewer events than
+    were delivered. Repeated ids and conflicting ids are counted as well.
+    """
     return dedup.duplicate_accounting(load(spark, data_dir, "raw_events"))
 
 
@@ -86,7 +101,11 @@ FROM raw_events GROUP BY dt
 
 
 def cross_date_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that were delivered under more than one logical date."""
+    """The ids that were delivered under more than one logical date.
+
+    Each date is deduplicated on its own, so these events are in the totals more than once.
+    ``conflicting`` tells a correction from a plain replay.
+    """
     return dedup.ids_on_several_dates(load(spark, data_dir, "raw_events"))
 
 
@@ -98,7 +117,11 @@ FROM raw_events WHERE event_id IS NOT NULL GROUP BY event_id HAVING n_dates > 1
 
 
 def redelivered_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw file with the group of files that shared events tie it to."""
+    """Each raw file with the group of files that shared events tie it to.
+
+    Correcting one file may call for a rerun of every date in its group, which is named by its
+    first file. Ids in more than 20 files are placeholders and tie nothing together.
+    """
     return redelivery.file_groups(load(spark, data_dir, "raw_events"))
 
 

@@ -11,24 +11,40 @@ from dailylake.sources.tables import load
 
 
 def approx_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct ids per day, per week and overall, merged from stored daily sketches."""
+    """Distinct ids per day, per week and overall, merged from stored daily sketches.
+
+    Daily counts cannot be added up, as an id may come on several days; sketches can. Each takes
+    16 KiB at most and errs by about 1%.
+    """
     lake = Lake.temporary(spark)
     id_summaries.store_sketches(lake, load(spark, data_dir, "raw_events"))
     return id_summaries.distinct_ids(lake)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The categories and ids that hold 5% or more of a date's rows."""
+    """The categories and ids that hold 5% or more of a date's rows.
+
+    A summary of fixed size per date replaces a count of every id. No value under 4% is reported,
+    and counts are off by at most 1% of the date's rows.
+    """
     return sketches.frequent_values(load(spark, data_dir, "raw_events"), ["category", "event_id"])
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The range and approximate quantiles of each date's amounts."""
+    """The range and approximate quantiles of each date's amounts.
+
+    A median that jumps a hundredfold gives away a change of unit. The quantiles are real amounts
+    whose rank is off by about 0.1% at most; no date is sorted.
+    """
     return sketches.amount_distribution(load(spark, data_dir, "raw_events"))
 
 
 def approx_seen_before(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that may have come under an earlier date, going by stored fingerprints."""
+    """The events that may have come under an earlier date, going by stored fingerprints.
+
+    The history is kept at two to three bytes per id. No repeat is missed, and about one new event
+    in a thousand is flagged by mistake.
+    """
     lake = Lake.temporary(spark)
     events = load(spark, data_dir, "raw_events")
     capacity = events.count()
@@ -37,11 +53,19 @@ def approx_seen_before(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def task_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted and actual durations of the tasks that the cost model was not fitted on."""
+    """Predicted and actual durations of the tasks that the cost model was not fitted on.
+
+    The model prices bytes and records read, so it can say how long a hot key's task would run.
+    Tasks on every fourth line are held out.
+    """
     lines = load(spark, data_dir, "event_log_lines")
     return task_cost.train_and_test(lines, scratch_path(spark, "task-cost-model"))
 
 
 def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast and actual volume of each regular category in the last week."""
+    """Forecast and actual volume of each regular category in the last week.
+
+    The week is forecast from the days before it alone, which shows how far expected counts could
+    be trusted in a gate. A category is regular with events on 28 of those days.
+    """
     return forecast.backtest_volumes(load(spark, data_dir, "raw_events"))

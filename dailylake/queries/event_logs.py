@@ -8,7 +8,11 @@ from dailylake.sources.tables import load
 
 
 def task_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every stage, its largest task against its median task, in time and in records."""
+    """For every stage, its largest task against its median task, in time and in records.
+
+    A stage ends with its slowest task. If both ratios are high a hot key is the cause; if only
+    that of the time is, look at the machines. Only successful tasks count.
+    """
     return stages.stage_skew(load(spark, data_dir, "event_log_lines"))
 
 
@@ -24,7 +28,11 @@ FROM tasks GROUP BY log_name, stage_id, stage_attempt
 
 
 def straggler_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tasks that held their stage up, and whether their data was the cause."""
+    """The tasks that held their stage up, and whether their data was the cause.
+
+    A task is listed if it took over three times its stage's median. The cause 'data' calls for a
+    skew remedy, and 'other' for a look at the executor.
+    """
     return stages.stragglers(load(spark, data_dir, "event_log_lines"))
 
 
@@ -39,7 +47,11 @@ QUALIFY duration_ms > 3 * median_ms
 
 
 def shuffle_partition_advice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each shuffle stage, a partition count that fits its data, and what it spilled."""
+    """For each shuffle stage, a partition count that fits its data, and what it spilled.
+
+    The suggestion gives each task 128 MiB. If the largest task is far above the rest, more
+    partitions will not help it.
+    """
     return stages.partition_advice(load(spark, data_dir, "event_log_lines"))
 
 
@@ -54,12 +66,20 @@ FROM tasks GROUP BY log_name, stage_id, stage_attempt HAVING shuffle_bytes > 0
 
 
 def stage_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each stage, the slowest chain of stages that leads up to it."""
+    """For each stage, the slowest chain of stages that leads up to it.
+
+    Stages off that chain run beside it, so speeding them up gains nothing. Follow
+    ``critical_parent`` back from a log's greatest ``path_ms`` to find those that matter.
+    """
     return stages.critical_paths(load(spark, data_dir, "event_log_lines"))
 
 
 def application_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcome, duration, failed tasks and lost executors of every application run."""
+    """Outcome, duration, failed tasks and lost executors of every application run.
+
+    A run can succeed and still waste much work. Logs that break off are read as far as they go,
+    and their run is 'unfinished'.
+    """
     return applications.application_outcomes(load(spark, data_dir, "event_log_lines"))
 
 
@@ -105,7 +125,11 @@ GROUP BY 1, 2
 
 
 def salt_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wall-clock time and worst task imbalance of each salted run beside its unsalted one."""
+    """Wall-clock time and worst task imbalance of each salted run beside its unsalted one.
+
+    It reads the answer to a skew experiment off the logs of ``aggregate`` runs with different
+    salts. A speedup above 1 means that the salt paid.
+    """
     return applications.salt_experiments(load(spark, data_dir, "event_log_lines"))
 
 

@@ -18,7 +18,11 @@ from dailylake.sources.uploads import CsvFeed, land, upload_feed, upload_sizes
 
 
 def land_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the latest upload of each name; return the size and MD5 of every stored file."""
+    """Land the latest upload of each name; return the size and MD5 of every stored file.
+
+    The raw layer keeps files exactly as they came, faulty, hidden and empty ones too, so that any
+    date can be run again later. The receipts let a sender confirm what arrived.
+    """
     return land(Lake.temporary(spark), load(spark, data_dir, "event_files"))
 
 
@@ -31,7 +35,11 @@ QUALIFY upload_id = max(upload_id) OVER same_name
 
 
 def ingest_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each day, whether it has raw input, with its files, bytes and data lines."""
+    """For each day, whether it has raw input, with its files, bytes and data lines.
+
+    A missing delivery is cheaper to find here than at the gate. Hidden files do not count as
+    input; a file without data lines does, and shows by its counts.
+    """
     uploads = load(spark, data_dir, "event_files")
     return csv_checks.input_summary(upload_sizes(uploads), calendar_of(uploads, "dt"))
 
@@ -46,7 +54,11 @@ FROM calendar LEFT JOIN files USING (dt) GROUP BY run_date
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each raw file, whether and how its header differs from the fixed schema."""
+    """For each raw file, whether and how its header differs from the fixed schema.
+
+    Cells are read by position, so swapped columns would give wrong totals without any error. The
+    status is 'ok', 'empty', 'missing columns', 'extra columns' or 'reordered'.
+    """
     return csv_checks.header_report(_feed(spark, data_dir).files)
 
 
@@ -67,7 +79,11 @@ FROM compared
 
 
 def csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the many small CSV files into typed Parquet by date, and read that back."""
+    """Compact the many small CSV files into typed Parquet by date, and read that back.
+
+    Later jobs then open a few files instead of thousands. Every data line becomes a row, with
+    null for a cell that cannot be read; files with a drifted header go to a quarantine table.
+    """
     lake = Lake.temporary(spark)
     csv_ingest.compact(lake, _feed(spark, data_dir))
     return csv_ingest.typed_rows(lake).read()
@@ -80,7 +96,11 @@ SELECT dt, file_name, event_id, category, amount FROM lines WHERE header_ok
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store good and malformed lines apart; return the malformed ones with place and reason."""
+    """Store good and malformed lines apart; return the malformed ones with place and reason.
+
+    A lenient reader turns such lines into nulls that nobody notices. With file name, line number
+    and the line itself, their sender can correct them.
+    """
     lake = Lake.temporary(spark)
     csv_ingest.separate(lake, _feed(spark, data_dir))
     return csv_ingest.quarantined_lines(lake).read()
@@ -94,7 +114,11 @@ FROM lines WHERE header_ok AND reason IS NOT NULL
 
 
 def csv_drift_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals with reordered and extended files read by column name."""
+    """Daily totals with reordered and extended files read by column name.
+
+    This rescues a date that header drift has stopped without waiting for a new delivery. Files
+    that lack one of the three names, or have it twice, go to a quarantine table.
+    """
     lake = Lake.temporary(spark)
     csv_ingest.stage_by_name(lake, _feed(spark, data_dir))
     return lake.staging.read()
@@ -112,7 +136,11 @@ SELECT * FROM totals
 
 
 def csv_export_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the events as CSV into daily raw folders, and read them back unchanged."""
+    """Write the events as CSV into daily raw folders, and read them back unchanged.
+
+    This is how another system's table becomes input for the daily batch. Empty text comes back as
+    null, and rows with a line break in a cell go to a quarantine table.
+    """
     lake = Lake.temporary(spark)
     dates = csv_export.export(lake, load(spark, data_dir, "raw_events"))
     return read_raw_events(lake, dates, strict_numbers=False)
@@ -127,7 +155,11 @@ FROM raw_events WHERE NOT regexp_matches(concat(event_id, category), '[\r\n]')
 def sized_partition_write(
     spark: SparkSession, data_dir: str, max_file_bytes: int = 256 * MIB
 ) -> DataFrame:
-    """Write the events by date in well-sized files; describe each partition as it was written."""
+    """Write the events by date in well-sized files; describe each partition as it was written.
+
+    Tiny files slow every reader down, and a huge one leaves a date to a single task. A large date
+    gets files of up to ``max_file_bytes``, a small one exactly one file.
+    """
     events = load(spark, data_dir, "raw_events")
     table = Lake.temporary(spark).table("typed/events", events.schema)
     source_bytes = Folder(spark, table_path(data_dir, "raw_events")).size_bytes()
@@ -137,7 +169,11 @@ def sized_partition_write(
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the documents into text files and count their words."""
+    """Put the documents into text files and count their words.
+
+    It needs no schema and no lake, which makes it a first job for a new cluster. Spaces, tabs,
+    form feeds and line ends part words; case and punctuation are kept.
+    """
     folder = scratch_path(spark, "words")
     write_texts(load(spark, data_dir, "documents"), "text", f"{folder}/input")
     return count_words(spark, f"{folder}/input", f"{folder}/output")

@@ -9,7 +9,11 @@ from dailylake.sources.tables import load
 
 
 def pending_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The datasets and dates with raw input but no up-to-date published result."""
+    """The datasets and dates with raw input but no up-to-date published result.
+
+    This is the work list for a catch-up. A date is 'unpublished' without a marker, and has 'late
+    input' if a raw file is newer than its marker.
+    """
     return listing.dates_to_run(load(spark, data_dir, "lake_objects"))
 
 
@@ -27,7 +31,10 @@ WHERE marked_at IS NULL OR marked_at < newest_input_at
 
 
 def input_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days that a dataset's raw input skips, which no list of pending dates can show."""
+    """The days that a dataset's raw input skips, which no list of pending dates can show.
+
+    One row per run of missing days, between the first and the last day that has a file.
+    """
     return listing.missing_input(load(spark, data_dir, "lake_objects"))
 
 
@@ -44,7 +51,11 @@ GROUP BY dataset, earlier.day HAVING n_days > 0
 
 
 def small_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the files of each staged and curated partition should be merged or split."""
+    """Whether the files of each staged and curated partition should be merged or split.
+
+    The target is 128 to 256 MiB per file, and ``target_files`` says how many a rewrite should
+    make.
+    """
     return listing.file_size_advice(load(spark, data_dir, "lake_objects"))
 
 
@@ -61,7 +72,11 @@ FROM files WHERE layer <> 'raw' AND is_data GROUP BY layer, dataset, run_date
 
 
 def marker_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the data and the marker of each curated partition agree."""
+    """Whether the data and the marker of each curated partition agree.
+
+    Consumers trust the marker blindly. This finds the publishes that stopped before it, the
+    markers that cover no data, and data that was changed behind a marker.
+    """
     return listing.marker_findings(load(spark, data_dir, "lake_objects"))
 
 
@@ -77,7 +92,10 @@ FROM files WHERE layer = 'curated' AND (is_data OR is_marker) GROUP BY dataset,
 
 
 def live_marker_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The marker audit of a restored curated table, from a listing that Spark makes itself."""
+    """The marker audit of a restored curated table, from a listing that Spark makes itself.
+
+    It suits a store that offers no inventory: the folders are listed by tasks, level by level.
+    """
     findings = listing.marker_findings(listing.list_lake(lake_with_curated(spark, data_dir)))
     return findings.select("dataset", "run_date", "finding")
 
@@ -91,7 +109,11 @@ FROM curated_agg FULL JOIN publish_markers USING (run_date) GROUP BY run_date
 
 
 def staging_cleanup_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged copies and leftovers of aborted writes that can be removed safely."""
+    """The staged copies and leftovers of aborted writes that can be removed safely.
+
+    A staged copy qualifies once its date was published after it. The last 24 hours are spared, as
+    they may belong to a running job. The objects are only listed.
+    """
     return listing.removable_objects(load(spark, data_dir, "lake_objects"))
 
 

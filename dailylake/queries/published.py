@@ -16,7 +16,11 @@ from dailylake.sources.tables import load
 
 
 def published_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated rows that a consumer may see: those in folders with a success marker."""
+    """The curated rows that a consumer may see: those in folders with a success marker.
+
+    Replacing a folder takes time and can stop halfway, so its files alone do not say that a date
+    is complete. Files of unmarked dates are never opened.
+    """
     return lake_with_curated(spark, data_dir).published()
 
 
@@ -24,7 +28,11 @@ PUBLISHED_READ_SQL = f"WITH {sql.MARKED_TOTALS} SELECT * FROM marked"
 
 
 def published_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published totals per week and category, and whether the week is complete."""
+    """Published totals per week and category, and whether the week is complete.
+
+    Weeks start on Monday. Without the flag, a week with an unpublished day would look like a week
+    of poor sales.
+    """
     markers = load(spark, data_dir, "publish_markers")
     return rollups.weekly_totals(load(spark, data_dir, "curated_agg"), markers)
 
@@ -42,7 +50,11 @@ FROM curated_agg JOIN weeks USING (run_date) GROUP BY week_start, category, week
 
 
 def partition_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A row count and an order-independent fingerprint for each staged and curated date."""
+    """A row count and an order-independent fingerprint for each staged and curated date.
+
+    Two partitions with the same pair hold the same rows to the cent, so only the others are worth
+    a closer look with :func:`run_diff`.
+    """
     staged = load(spark, data_dir, "staged_agg").withColumn("layer", F.lit("staging"))
     curated = load(spark, data_dir, "curated_agg").withColumn("layer", F.lit("curated"))
     return compare.fingerprints(staged.union(curated), "layer")
@@ -56,7 +68,11 @@ GROUP BY layer, run_date
 
 
 def run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the staged run differs from the curated one by more than floating-point noise."""
+    """Where the staged run differs from the curated one by more than floating-point noise.
+
+    One row per category that was added, removed or changed, with the figures of both sides, to
+    review a rerun before it is published. Dates that only one side has are left out.
+    """
     old, new = (load(spark, data_dir, name) for name in ("curated_agg", "staged_agg"))
     return compare.differences(old, new)
 

@@ -16,7 +16,11 @@ from dailylake.sources.tables import load, load_as_stored
 
 
 def cleanse_and_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged daily totals after padding and case were removed from the keys."""
+    """Staged daily totals after padding and case were removed from the keys.
+
+    'Books ' and 'books' become one category. Rows left without an id or a category go to a
+    quarantine table, so that a few of them do not fail their whole date.
+    """
     lake = Lake.temporary(spark)
     events = load(spark, data_dir, "raw_events")
     variants.stage_cleansed(lake, events, distinct_dates(events))
@@ -37,7 +41,11 @@ WITH {sql.kept_rows(_CLEANSED_EVENTS)}, {sql.TOTALS_OF_KEPT} SELECT * FROM total
 
 
 def raw_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, nulls and distinct values of each raw column on each date."""
+    """Rows, nulls and distinct values of each raw column on each date.
+
+    The gate sees only totals; this shows which raw column is behind a failure. Repeated rows
+    count, and the numbers of distinct values are exact.
+    """
     return quality.column_profile(load(spark, data_dir, "raw_events"), EVENT.names)
 
 
@@ -54,7 +62,11 @@ FROM raw_events GROUP BY dt
 def quality_rule_report(
     spark: SparkSession, data_dir: str, rules: Sequence[quality.Rule] = ()
 ) -> DataFrame:
-    """Evaluate every rule on every staged date, and store the results by date."""
+    """Evaluate every rule on every staged date, and store the results by date.
+
+    The gate stops at the first breach. Here each day has a row per rule with what was observed,
+    passed or not, so a value can be watched as it nears its threshold.
+    """
     lake = Lake.temporary(spark)
     staged = load(spark, data_dir, "staged_agg")
     rule_checks.check_rules(lake, staged, calendar_of(staged, "run_date"), rules)
@@ -86,7 +98,10 @@ CONDITIONS = ("amount < 0", "amount > 10000", "event_id IS NULL OR category IS N
 def row_condition_checks(
     spark: SparkSession, data_dir: str, conditions: Sequence[str] = CONDITIONS
 ) -> DataFrame:
-    """Per date, how many raw rows meet each of the conditions, given as SQL text."""
+    """Per date, how many raw rows meet each of the conditions, given as SQL text.
+
+    A new check needs no new code, and all conditions share one scan.
+    """
     return quality.condition_counts(load(spark, data_dir, "raw_events"), conditions)
 
 
@@ -103,7 +118,11 @@ _EXPECTED = {"raw_events": EVENT, "events": EVENT, "staged_agg": TOTALS, "curate
 
 
 def schema_conformity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the stored columns of four tables with those that the jobs expect."""
+    """Compare the stored columns of four tables with those that the jobs expect.
+
+    A fixed schema reads a missing column as nulls, so drift is best caught before a run. Only the
+    files' metadata is read.
+    """
     stored = {name: load_as_stored(spark, data_dir, name).schema for name in _EXPECTED}
     return schema_report(spark, _EXPECTED, stored)
 
@@ -134,7 +153,11 @@ FROM compared
 
 
 def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the dates with far fewer or far more events than the week before."""
+    """Flag the dates with far fewer or far more events than the week before.
+
+    Half a delivery passes the gate as long as it has any rows. A day is 'low' or 'high' when its
+    distinct ids are more than twofold off the median of the seven days before it.
+    """
     return anomalies.volume_flags(load(spark, data_dir, "raw_events"))
 
 
@@ -152,7 +175,11 @@ FROM volumes WINDOW week AS (ORDER BY dt ROWS BETWEEN 7 PRECEDING AND 1 PRECEDIN
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events whose amount is over 20 times their category's published mean."""
+    """The events whose amount is over 20 times their category's published mean.
+
+    Such values are typically sent in the wrong unit, cents for instance, and distort a total
+    while its count looks normal. Categories without a history are not checked.
+    """
     markers = load(spark, data_dir, "publish_markers")
     history = only_marked(load(spark, data_dir, "curated_agg"), markers)
     return anomalies.outlying_amounts(load(spark, data_dir, "raw_events"), history)

@@ -16,7 +16,10 @@ SKEWED_DATE = "2026-06-02"
 
 
 def aggregate_salted(spark: SparkSession, data_dir: str, salt: int = 16) -> DataFrame:
-    """The totals of all dates in one job, each category spread over ``salt`` sub-groups."""
+    """The totals of all dates in one job, each category spread over ``salt`` sub-groups.
+
+    The rows are the same for every salt, so it can be tuned freely; 1 turns it off.
+    """
     return daily_totals(load(spark, data_dir, "raw_events"), salt)
 
 
@@ -24,7 +27,11 @@ AGGREGATE_SALTED_SQL = f"WITH {sql.KEPT_EVENTS}, {sql.TOTALS_OF_KEPT} SELECT * F
 
 
 def skew_experiment(spark: SparkSession, data_dir: str, run_date: str = SKEWED_DATE) -> DataFrame:
-    """Stage a date with salt 1 and then with salt 16; return what each run staged."""
+    """Stage a date with salt 1 and then with salt 16; return what each run staged.
+
+    Both runs write the same partition and must agree. Their times are logged, and their jobs are
+    labelled so that the event log tells their tasks apart.
+    """
     events = load(spark, data_dir, "raw_events")
     runs = skew_trials.compare_salts(Lake.temporary(spark), events, run_date, salts=(1, 16))
     plain, salted = (run.totals.select(F.lit(run.salt).alias("salt"), "*") for run in runs)
@@ -37,7 +44,11 @@ SELECT unnest([1, 16]) AS salt, * FROM ({AGGREGATE_SALTED_SQL}) WHERE run_date =
 
 
 def key_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per date, how unevenly the rows spread over categories and over ids."""
+    """Per date, how unevenly the rows spread over categories and over ids.
+
+    It names the heaviest key with its share, and its size against the median key's. Shuffles go
+    by these two columns, so this is where a slow task would come from.
+    """
     return skew.key_profile(load(spark, data_dir, "raw_events"), ["category", "event_id"])
 
 
@@ -55,7 +66,11 @@ FROM sizes GROUP BY dt, key_column
 
 
 def department_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals per department, losing no event that the dimensions do not know."""
+    """Daily totals per department, losing no event that the dimensions do not know.
+
+    Events whose category or department is unknown are totalled under a null dept_id, so a date's
+    departments add up to its events.
+    """
     tables = (load(spark, data_dir, name) for name in ("raw_events", "categories", "departments"))
     return rollups.totals_by_department(*tables)
 
@@ -71,7 +86,11 @@ GROUP BY ALL
 
 
 def skewed_join_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row with the attributes of its category, however hot that category is."""
+    """Every raw row with the attributes of its category, however hot that category is.
+
+    The categories grow with the data, so they are broadcast only while they measure small; beyond
+    that the hot keys are split. ``matched`` is false for an unknown category.
+    """
     events = load(spark, data_dir, "raw_events").select(*DATED_EVENT.names)
     categories = load(spark, data_dir, "categories").withColumn("matched", F.lit(True))
     joined = lookup_join(events, categories, ["category"], "left").fillna({"matched": False})
@@ -86,7 +105,11 @@ FROM raw_events LEFT JOIN categories ON categories.category = raw_events.categor
 
 
 def salted_join_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows and amounts per dept_id, by a join that splits hot keys instead of broadcasting."""
+    """Raw rows and amounts per dept_id, by a join that splits hot keys instead of broadcasting.
+
+    This is the path that :func:`skewed_join_enrich` takes for a dimension of any size. Nothing is
+    deduplicated.
+    """
     events = load(spark, data_dir, "raw_events").select("category", "amount")
     categories = load(spark, data_dir, "categories").select("category", "dept_id")
     joined = salted_join(events, categories, ["category"], "left")
@@ -100,7 +123,11 @@ FROM raw_events LEFT JOIN categories USING (category) GROUP BY dept_id
 
 
 def join_size_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that each category would give in a join of events with curated history."""
+    """The rows that each category would give in a join of events with curated history.
+
+    Both sides repeat their keys, so the join could be far larger than either. Counting first
+    costs one aggregate and shows which keys would need splitting.
+    """
     events, history = (load(spark, data_dir, name) for name in ("raw_events", "curated_agg"))
     return skew.join_sizes(events, history, "category")
 
@@ -119,7 +146,11 @@ SELECT *, joined_rows / nullif(sum(joined_rows) OVER (), 0) AS joined_share FROM
 
 
 def skewed_exact_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact distinct ids, median and 99th percentile of the amount for each category."""
+    """Exact distinct ids, median and 99th percentile of the amount for each category.
+
+    Unlike counts and sums these cannot be combined before the shuffle, so a hot category would
+    fill one task; its amounts are ranked in slices instead. Events are deduplicated first.
+    """
     return rollups.category_statistics(load(spark, data_dir, "raw_events"))
 
 
@@ -132,17 +163,29 @@ FROM kept GROUP BY category
 
 
 def salt_factor_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The salt that each date's hot categories need."""
+    """The salt that each date's hot categories need.
+
+    A category is hot if it holds more than one of 200 tasks' share of its date. Its salt is the
+    least power of two, up to 1,024, that brings all its sub-groups within that share.
+    """
     return skew.choose_salts(load(spark, data_dir, "raw_events"))
 
 
 def sampled_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of categories, estimated from one row in ten."""
+    """The distribution of categories, estimated from one row in ten.
+
+    Enough to tell whether any key is hot, at a tenth of the grouping work. Rare categories may be
+    missing, and the same files always give the same sample.
+    """
     return skew.sampled_key_counts(load(spark, data_dir, "raw_events"), "category", one_in=10)
 
 
 def skew_mitigation_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time and task balance of an aggregate and a join on category under each skew remedy."""
+    """Time and task balance of an aggregate and a join on category under each skew remedy.
+
+    Every remedy has a cost, so the lightest that measurably helps is marked as recommended, and
+    'none' if none does. The times differ from run to run.
+    """
     events = load(spark, data_dir, "raw_events").select(*DATED_EVENT.names)
     categories = load(spark, data_dir, "categories")
     return skew_trials.benchmark_remedies(events, categories, "category", "amount")

@@ -12,7 +12,11 @@ from dailylake.streaming.feeds import replay
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deduplicated daily totals once all events have arrived."""
+    """The deduplicated daily totals once all events have arrived.
+
+    Staging is updated after every batch, so totals need not wait for the night. In the end they
+    equal those of the daily batch, in whatever order the rows came.
+    """
     lake = Lake.temporary(spark)
     totals.keep_staged(lake, _events(spark, data_dir)).awaitTermination()
     return lake.staging.read()
@@ -22,7 +26,11 @@ STREAM_DAILY_TOTALS_SQL = f"WITH {sql.KEPT_EVENTS}, {sql.TOTALS_OF_KEPT} SELECT
 
 
 def stream_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last status of each date under continuous publishing, with its curated figures."""
+    """The last status of each date under continuous publishing, with its curated figures.
+
+    The gate still stands before curated. A date that a later batch makes fail keeps its last
+    published rows, but is reported here without figures.
+    """
     lake = Lake.temporary(spark)
     totals.keep_published(lake, _events(spark, data_dir)).awaitTermination()
     return daily.status_report(lake, totals.latest_statuses(lake))
@@ -41,7 +49,11 @@ FROM (SELECT DISTINCT dt::VARCHAR AS run_date FROM raw_events) LEFT JOIN figures
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per date, what is stored and what is quarantined once all uploads have arrived."""
+    """Per date, what is stored and what is quarantined once all uploads have arrived.
+
+    Senders learn of bad lines as they deliver. A newer upload of a file takes the place of the
+    older one's rows, also if it arrives first.
+    """
     lake = Lake.temporary(spark)
     uploads.ingest_uploads(lake, _stream(spark, data_dir, "event_files")).awaitTermination()
     return uploads.ingest_summary(lake)
@@ -62,14 +74,22 @@ FROM by_file LEFT JOIN by_line USING (dt)
 
 
 def stream_dedup_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The append-only table with each event of a date once, after all rows have arrived."""
+    """The append-only table with each event of a date once, after all rows have arrived.
+
+    Consumers can read it incrementally without deduplicating. The first batch to bring an event
+    decides its values.
+    """
     lake = Lake.temporary(spark)
     exactly_once.append_new_events(lake, _events(spark, data_dir)).awaitTermination()
     return exactly_once.appended_events(lake).read()
 
 
 def stream_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late rows, null keys and the top category for each hour of arrival."""
+    """Late rows, null keys and the top category for each hour of arrival.
+
+    A sender that breaks at noon shows here within the hour, not only when the gate fails that
+    night.
+    """
     lake = Lake.temporary(spark)
     monitors.monitor_arrivals(lake, _stream(spark, data_dir, "raw_events")).awaitTermination()
     return monitors.arrival_hours(lake).read().drop("dt")
@@ -90,7 +110,11 @@ FROM arrivals LEFT JOIN tops USING (hour_start) GROUP BY hour_start, top_categor
 
 
 def stream_stage_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stage's task times, and whether one task ran far longer than the others."""
+    """Each stage's task times, and whether one task ran far longer than the others.
+
+    It warns while the application still runs. The longest task is held against the mean of the
+    others, which unlike a median needs no list of them.
+    """
     lake = Lake.temporary(spark)
     monitors.monitor_stages(lake, _stream(spark, data_dir, "event_log_lines")).awaitTermination()
     return monitors.running_stages(lake)
