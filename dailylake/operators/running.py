@@ -41,27 +41,16 @@ def running(
     ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
     # The range bounds come from a sample, so the slice numbers are stored before they are used.
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-    return running_by_slice(sliced, keys, "_slice", order, aggregates).drop("_slice")
-
-
-def running_by_slice(
-    rows: DataFrame,
-    keys: Sequence[str],
-    slice_column: str,
-    order: Sequence[Column | str],
-    aggregates: Aggregates,
-) -> DataFrame:
-    """:func:`running` for rows that come in slices of bounded size, such as blocks of a file."""
-    slice_keys = [*keys, slice_column]
-    subtotals = rows.groupBy(*slice_keys).agg(
+    subtotals = sliced.groupBy(*keys, "_slice").agg(
         *(aggregate(name).alias(name) for name, aggregate in aggregates.items())
     )
-    carried = _accumulate(subtotals, keys, [slice_column], aggregates, last_row=-1)
-    both = rows.withColumn("_is_row", F.lit(True)).unionByName(
+    # What the earlier slices add up to enters each slice as an extra row before its first.
+    carried = _accumulate(subtotals, keys, ["_slice"], aggregates, last_row=-1)
+    both = sliced.withColumn("_is_row", F.lit(True)).unionByName(
         carried.withColumn("_is_row", F.lit(False)), allowMissingColumns=True
     )
-    accumulated = _accumulate(both, slice_keys, ["_is_row", *order], aggregates)
-    return accumulated.where("_is_row").drop("_is_row")
+    accumulated = _accumulate(both, [*keys, "_slice"], ["_is_row", *order], aggregates)
+    return accumulated.where("_is_row").drop("_is_row", "_slice")
 
 
 def _accumulate(

@@ -11,9 +11,8 @@ from pyspark.sql import types as T
 
 from dailylake.filesystem import Folder
 from dailylake.functions.evaluation import with_computed
-from dailylake.operators.running import running_by_slice
-from dailylake.schemas import BIGINT, INT, STRING, record
-from dailylake.sources.text import placed_lines
+from dailylake.schemas import BIGINT, INT, LOG_LINE, STRING, record
+from dailylake.sources.text import decoded, numbered_lines
 
 APPLICATION_START = "SparkListenerApplicationStart"
 APPLICATION_END = "SparkListenerApplicationEnd"
@@ -60,22 +59,17 @@ _ROLLED_FILE_NUMBER = r"/events_([0-9]{1,18})_[^/]*\z"
 def read_log_lines(spark: SparkSession, folder: str, numbered: bool = True) -> DataFrame:
     """The lines of all logs in a folder, as log_name, line_no and json_line.
 
-    A log is a file, or a subfolder of rolled files. Numbering costs a shuffle of the lines;
+    A log is a file, or a subfolder of rolled files. Numbering costs a copy of the lines;
     without it line_no is null.
     """
+    text, path = spark.read.text(folder, recursiveFileLookup=True), F.col("_metadata.file_path")
     depth = len(urlsplit(Folder(spark, folder).uri()).path.rstrip("/").split("/"))
-    segments = F.split(F.regexp_replace("file_path", r"\A[^/]*(//[^/]*)?", ""), "/")
-    file_number = F.regexp_extract("file_path", _ROLLED_FILE_NUMBER, 1).try_cast("long")
-    lines = placed_lines(spark.read.text(folder, recursiveFileLookup=True)).select(
-        segments[depth].alias("log_name"),
-        F.lit(1 if numbered else None).cast("int").alias("line_no"),
-        F.col("line").alias("json_line"),
-        F.struct(file_number, "file_path", "block").alias("block"),
-        "position",
-    )
-    if numbered:
-        lines = running_by_slice(lines, ["log_name"], "block", ["position"], {"line_no": F.sum})
-    return lines.select("log_name", F.col("line_no").cast("int"), "json_line")
+    segments = F.split(F.regexp_replace(path, r"\A[^/]*(//[^/]*)?", ""), "/")
+    log_name = decoded(segments[depth]).alias("log_name")
+    if not numbered:
+        return text.select(log_name, F.lit(None).cast("int"), "value").toDF(*LOG_LINE.names)
+    file_number = F.regexp_extract(path, _ROLLED_FILE_NUMBER, 1).try_cast("long")
+    return numbered_lines(text, [log_name], F.struct(file_number, path)).toDF(*LOG_LINE.names)
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[str], kinds: Sequence[str] = ()) -> DataFrame:

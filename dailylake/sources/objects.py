@@ -29,6 +29,7 @@ _ENTRY = record(LAKE_OBJECT, is_folder=BOOLEAN)
 _ARROW_ENTRY = pa.schema(
     zip(_ENTRY.names, (pa.string(), pa.int64(), pa.timestamp("us"), pa.bool_()))
 )
+_NO_LINE = (None, None)
 
 
 def write_objects(files: DataFrame, root: str) -> DataFrame:
@@ -108,17 +109,25 @@ def list_objects(spark: SparkSession, root: str, folders: list[str], depth: int
 
 
 def with_first_line(listed: DataFrame, root: str) -> DataFrame:
-    """Add each listed file's ``first_line`` that is not blank, reading no further than that."""
+    """Add each file's ``first_line`` that is not blank and its ``first_line_no``.
+
+    The file is read no further than that.
+    """
     uri = _arrow_uri(listed.sparkSession, root)
 
     def peek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
             found = zip(batch["object_path"].to_pylist(), batch["size_bytes"].to_pylist())
-            lines = [_first_line(store, f"{base}/{name}") if size else None for name, size in found]
-            yield batch.append_column("first_line", pa.array(lines, pa.string()))
+            firsts = [
+                _first_line(store, f"{base}/{name}") if size else _NO_LINE for name, size in found
+            ]
+            numbers = pa.array([number for number, _ in firsts], pa.int64())
+            lines = pa.array([line for _, line in firsts], pa.string())
+            yield batch.append_column("first_line_no", numbers).append_column("first_line", lines)
 
-    return _spread(listed).mapInArrow(peek, record(listed.schema, first_line=STRING))
+    peeked = record(listed.schema, first_line_no=BIGINT, first_line=STRING)
+    return _spread(listed).mapInArrow(peek, peeked)
 
 
 def _arrow_uri(spark: SparkSession, path: str) -> str:
@@ -157,9 +166,10 @@ def _entries(store: fs.FileSystem, base: str, folder: str, recursive: bool) -> p
     return pa.record_batch(columns, schema=_ARROW_ENTRY)
 
 
-def _first_line(store: fs.FileSystem, path: str) -> str | None:
+def _first_line(store: fs.FileSystem, path: str) -> tuple[int | None, str | None]:
     try:
         with io.TextIOWrapper(store.open_input_stream(path), "utf-8-sig", "replace") as lines:
-            return next((line.rstrip("\n") for line in lines if line.strip(" \n")), None)
+            numbered = enumerate((line.rstrip("\n") for line in lines), 1)
+            return next(((number, line) for number, line in numbered if line.strip(" ")), _NO_LINE)
     except OSError as error:
         raise OSError(f"{READ_FAILURE}] Cannot read {path}: {error}") from error

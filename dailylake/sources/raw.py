@@ -7,12 +7,13 @@ from pyspark.sql.types import StructType
 from dailylake.filesystem import VISIBLE_NAMES
 from dailylake.functions.csv_cells import as_number, header_names, is_blank
 from dailylake.functions.text import is_hidden
-from dailylake.operators.running import running_by_slice
+from dailylake.operators.joins import lookup_join
 from dailylake.schemas import DATE, DATED_EVENT, EVENT, STRING, record
+from dailylake.scratch import materialize
 from dailylake.sources.lake import Lake
 from dailylake.sources.objects import copy_objects, list_objects, with_first_line
 from dailylake.sources.partitioned import write_balanced
-from dailylake.sources.text import placed_lines
+from dailylake.sources.text import decoded, numbered_lines
 from dailylake.sources.uploads import CsvFeed
 
 # For actions on raw rows: headers may be in any case, and a task may take over 32 small files.
@@ -54,7 +55,7 @@ def raw_dates(lake: Lake) -> list[str]:
 def raw_entries(lake: Lake, dates: list[str]) -> DataFrame:
     """What is visible in the dates' folders, at the cost of one short read per file.
 
-    The columns are those of a feed's ``files``, and ``is_folder``.
+    The columns are those of a feed's ``files``, the ``header_line_no`` and ``is_folder``.
     """
     path = F.col("object_path")
     name = F.substring_index(path, "/", -1)
@@ -64,6 +65,7 @@ def raw_entries(lake: Lake, dates: list[str]) -> DataFrame:
         name.alias("file_name"),
         "size_bytes",
         header_names(F.col("first_line")).alias("names"),
+        F.col("first_line_no").alias("header_line_no"),
         "is_folder",
     )
 
@@ -82,33 +84,18 @@ def read_raw_events(lake: Lake, dates: list[str], strict_numbers: bool = True) -
 
 def raw_feed(lake: Lake, dates: list[str]) -> CsvFeed:
     """The landed files of the given dates, line by line. Large files are read in blocks."""
-    line = F.col("line")
-    place = F.struct("block", "position")
-    first_filled = F.when(~is_blank(line), F.struct(place.alias("place"), line))
+    files = materialize(raw_entries(lake, dates).where(~F.col("is_folder")))
     text = _scan(lake, dates, record(value=STRING), format="text")
     # Without any file, Spark finds no folder to take the date column from.
     day = F.col("dt") if "dt" in text.columns else F.lit(None)
-    lines = placed_lines(text).select(
-        day.cast("date").alias("dt"),
-        F.substring_index("file_path", "/", -1).alias("file_name"),
-        "block",
-        "position",
-        line,
-        F.lit(1).alias("line_no"),
-        first_filled.alias("header"),
+    name = decoded(F.col("_metadata.file_name"))
+    lines = numbered_lines(text, [day.cast("date").alias("dt"), name.alias("file_name")])
+    is_data = (F.col("line_no") > F.col("header_line_no")) & ~is_blank(F.col("line"))
+    data_lines = lookup_join(lines, files, ["dt", "file_name"]).where(is_data)
+    return CsvFeed(
+        files.select("dt", "file_name", "size_bytes", "names"),
+        data_lines.select("dt", "file_name", "names", "line_no", "line"),
     )
-    numbered = running_by_slice(
-        lines, ["dt", "file_name"], "block", ["position"], {"line_no": F.sum, "header": F.min}
-    )
-    data_lines = numbered.where(~is_blank(line) & (place > F.col("header.place"))).select(
-        "dt",
-        "file_name",
-        header_names(F.col("header.line")).alias("names"),
-        F.col("line_no").cast("int"),
-        line,
-    )
-    files = raw_entries(lake, dates).where(~F.col("is_folder")).drop("is_folder")
-    return CsvFeed(files, data_lines)
 
 
 def write_raw_events(lake: Lake, events: DataFrame) -> DataFrame:

@@ -1,21 +1,45 @@
-"""Lines of text files together with their place in the file."""
+"""Line numbers for text files of any size.
 
-from pyspark.sql import DataFrame
+One task reads one block of a file and can only count within it. The blocks' counts, added up
+in order, tell each block where its numbers start, so no task has to see a whole file.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dailylake.operators.joins import lookup_join
+from dailylake.scratch import materialize
+
+
+def decoded(path: Column) -> Column:
+    """A path or name from a scan's ``_metadata`` without its percent-encoding."""
+    # In a path, unlike in a form, a plus sign stands for itself.
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
-def placed_lines(text: DataFrame) -> DataFrame:
-    """Turn a text scan into ``line``, ``file_path``, ``block`` and ``position``.
 
-    One task reads one block, so the block's offset and the position within it order the lines
-    of a file without any task having to see the whole file.
+def numbered_lines(
+    text: DataFrame, document: Sequence[Column], part: Column | None = None
+) -> DataFrame:
+    """Turn a text scan into the named ``document`` columns, ``line_no`` from 1 and ``line``.
+
+    If a document has several files, ``part`` puts them in order. The lines are stored first,
+    because a second scan need not cut the files into the same blocks.
     """
-    # The path is percent-encoded, and in a path a plus sign stands for itself.
-    encoded_path = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
-    return text.select(
-        *(name for name in text.columns if name != "value"),
-        F.col("value").alias("line"),
-        F.url_decode(encoded_path).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
+    order = [] if part is None else [part.alias("part")]
+    placed = text.select(
+        *document,
+        F.struct(*order, "_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line"),
+    )
+    keys = placed.columns[: len(document)]
+    lines = materialize(placed)
+    blocks = lines.groupBy(*keys, "block").agg(
+        F.count("*").alias("n_lines"), F.max("position").alias("last_position")
     )
+    last_line_no = F.sum("n_lines").over(Window.partitionBy(*keys).orderBy("block"))
+    shifts = blocks.select(*keys, "block", (last_line_no - F.col("last_position")).alias("shift"))
+    line_no = (F.col("position") + F.col("shift")).cast("int").alias("line_no")
+    return lookup_join(lines, materialize(shifts), [*keys, "block"]).select(*keys, line_no, "line")
