@@ -7,8 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 # Tuning only: no job depends on these for its result or for safe overwrites.
 DEFAULT_SETTINGS = {
+    _TASK_SIZE: "256m",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -17,6 +20,7 @@ DEFAULT_SETTINGS = {
 }
 # On one machine most jobs are short, so what each of them costs to start matters most.
 _LOCAL_SETTINGS = {
+    _TASK_SIZE: "32m",
     "spark.buffer.pageSize": "2m",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -90,16 +94,17 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def file_writing_settings(task_bytes: int) -> dict[str, str]:
-    """Settings that give a task about ``task_bytes`` of a shuffle at most, and leave no core idle.
+def file_writing_settings(task_bytes: int | None = None) -> dict[str, str]:
+    """Settings under which the tasks after a shuffle are evenly filled and leave no core idle.
 
+    A task takes about ``task_bytes`` at most, by default the session's advisory partition size.
     A small file costs more to open than to fill, so even a few rows are worth spreading.
     """
-    return {
+    settings = {
         "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     }
+    return {**settings, _TASK_SIZE: str(task_bytes)} if task_bytes else settings
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dailylake.filesystem import MIB, Folder
+from dailylake.filesystem import Folder
 from dailylake.schemas import BIGINT, record
 from dailylake.session import file_writing_settings, scoped_settings, small_frame
 
@@ -35,12 +35,13 @@ def write_balanced(
     path: str,
     *columns: str,
     sort_by: Sequence[str] = (),
-    task_bytes: int = 256 * MIB,
+    task_bytes: int | None = None,
     **options,
 ) -> None:
     """Replace partitions with few files each, without leaving a large one to a single task.
 
-    A partition gets one file for about every ``task_bytes`` that it takes in the shuffle.
+    A partition gets one file for about every ``task_bytes`` that it takes in the shuffle; by
+    default that is the session's advisory partition size.
     """
     arranged = rows.hint("rebalance", columns[0]).sortWithinPartitions(*columns, *sort_by)
     with scoped_settings(rows.sparkSession, file_writing_settings(task_bytes)):

@@ -185,6 +185,17 @@ def test_rejected_rows_are_quarantined_unchanged(spark, lake):
     assert_rows(lake.staging.read(), [("a", 1, 3.0, MONDAY)])
 
 
+def test_a_hot_date_is_written_by_several_tasks_and_a_small_one_by_one(spark, lake):
+    day = F.when(F.col("id") % 1000 == 0, TUESDAY).otherwise(MONDAY).cast("date").alias("dt")
+    rows = spark.range(200_000, numPartitions=8).select("id", day)
+    table = lake.table("balanced", rows.schema)
+    with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
+        table.replace(rows)
+    hot, small = sorted(file_sizing.file_statistics(table).collect())
+    assert hot.n_files >= 4 and small.n_files == 1
+    assert table.read().count() == 200_000
+
+
 @pytest.mark.parametrize("estimated_bytes", [1, 2_000_000, 9_000_000])
 def test_files_meet_the_target_however_wrong_the_estimate(spark, lake, estimated_bytes):
     limit = 256 * 1024
