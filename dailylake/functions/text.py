@@ -30,10 +30,11 @@ def empty_as_null(text: Column) -> Column:
 
 def stripped(column: str) -> Column:
     """The text without leading and trailing Unicode white space, null if nothing is left."""
-    spaces = F.lit(WHITE_SPACE)
-    # Trimming by a list of characters is slow, and few values need it.
-    first, last = (spaces.contains(F.substring(column, place, 1)) for place in (1, -1))
-    return F.when(first | last, empty_as_null(F.btrim(column, spaces))).otherwise(F.col(column))
+    text = F.col(column)
+    # Trimming by a list of characters is slow; text with printable ASCII at both ends skips it.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    return F.when(is_bare, text).otherwise(empty_as_null(F.btrim(text, F.lit(WHITE_SPACE))))
 
 
 def is_hidden(name: Column | str) -> Column:

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from dailylake.scratch import scratch_path
 from dailylake.sources.lake import Lake
 
+# Small enough for a replayed batch to be read by several tasks.
+_MOST_ROWS_PER_FILE = 200_000
+
 
 def watch(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -34,7 +37,7 @@ def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 2)
     table = spark.read.schema(schema).parquet(path)
     if len(table.inputFiles()) < batches:
         path = scratch_path(spark, "feed")
-        rows_per_file = max(1, math.ceil(table.count() / batches))
+        rows_per_file = min(_MOST_ROWS_PER_FILE, max(1, math.ceil(table.count() / batches)))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         table = spark.read.schema(schema).parquet(path)
     return watch(spark, path, schema, max(1, math.ceil(len(table.inputFiles()) / batches)))

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from dailylake.functions.text import stripped
 from dailylake.operators.aggregate import count_and_sum, daily_totals, salt_of
 from dailylake.operators.dedup import keep_least, unique_events
 from dailylake.schemas import DOUBLE, INT, STRING, record
@@ -70,6 +71,15 @@ def test_sums_keep_extreme_values(spark):
     assert [repr(row.total) for row in totals.collect()] == [repr(total) for _, total in cases]
 
 
+def test_exactly_the_unicode_white_space_is_stripped(spark):
+    characters = [chr(point) for point in range(0x3100)]
+    texts = [text for one in characters for text in (one, f"{one}a", f"a{one}", f"a{one}b")]
+    frame = small_frame(spark, [(text,) for text in texts], record(text=STRING))
+    padding = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
+    expected = F.nullif(F.regexp_replace("text", padding, ""), F.lit(""))
+    assert frame.where(~stripped("text").eqNullSafe(expected)).collect() == []
+
+
 def test_a_salt_below_one_is_refused(spark):
     with pytest.raises(ValueError, match="salt"):
         daily_totals(event_frame(spark), salt=0)
