@@ -137,6 +137,7 @@ def _generator(parser: ArgumentParser) -> None:
     parser.add_argument("--rows", type=_count, default=2_000_000, help="events to generate")
     parser.add_argument("--hot-fraction", type=_share, default=0.9, help="the hot key's share")
     parser.add_argument("--num-cold", type=_count, default=200, help="the number of other keys")
+    parser.add_argument("--overwrite", action="store_true", help="replace the date's raw files")
 
 
 def _input(parser: ArgumentParser) -> None:

@@ -17,7 +17,7 @@ from dailylake.plans import (
     upsert,
     variants,
 )
-from dailylake.plans.outcomes import Outcome, passing_dates
+from dailylake.plans.outcomes import Outcome, followed_by, passing_dates
 from dailylake.plans.word_count import count_words
 from dailylake.queries import all_queries
 from dailylake.reports import applications, attempts, listing, stages
@@ -97,11 +97,15 @@ def export(spark: SparkSession, args: Namespace) -> int:
     return int(n_left_out > 0)
 
 
-def generate(spark: SparkSession, args: Namespace) -> None:
-    """Replace the raw folder of a date with generated events that have one hot category."""
+def generate(spark: SparkSession, args: Namespace) -> int:
+    """Fill the raw folder of a date with generated events that have one hot category."""
+    lake = _lake(spark, args)
+    if args.run_date in raw.raw_dates(lake) and not args.overwrite:
+        print(f"{lake.raw_folder(args.run_date)} exists; --overwrite replaces what it holds")
+        return 1
     events = skewed_events(spark, args.rows, args.hot_fraction, args.num_cold)
-    dated = events.withColumn("dt", F.lit(args.run_date).cast("date"))
-    raw.write_raw_events(_lake(spark, args), dated)
+    raw.write_raw_events(lake, events.withColumn("dt", F.lit(args.run_date).cast("date")))
+    return 0
 
 
 def ingest_check(spark: SparkSession, args: Namespace) -> int:
@@ -144,7 +148,7 @@ def read(spark: SparkSession, args: Namespace) -> None:
 
 
 def diff(spark: SparkSession, args: Namespace) -> None:
-    """Show what publishing the staged dates would change for consumers."""
+    """Show how the staged rows differ from the published ones, on dates that have both."""
     lake = _lake(spark, args)
     _deliver(compare.differences(lake.published(args.dates), lake.staging.read(args.dates)), args)
 
@@ -169,8 +173,9 @@ def convert(spark: SparkSession, args: Namespace) -> int:
     """Compact raw files to Parquet, quarantine their bad lines, or stage them by column name."""
     lake = _lake(spark, args)
     checked = daily.check_input(lake, args.dates, headers=False)
-    CSV_JOBS[args.job](lake, raw.raw_feed(lake, passing_dates(checked)))
-    return _conclude(checked)
+    dates = passing_dates(checked)
+    CSV_JOBS[args.job](lake, raw.raw_feed(lake, dates))
+    return _conclude(followed_by(checked, csv_ingest.incomplete_dates(lake, dates)))
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:

@@ -18,7 +18,7 @@ def file_groups(events: DataFrame, placeholder_above: int = 20) -> DataFrame:
     """
     # A name that sorts like (dt, file_name).
     node = F.concat(F.col("dt").cast("string"), "file_name").alias("node")
-    roots = component_roots(_links(events.select("event_id", node), placeholder_above))
+    roots = component_roots(shared_id_links(events.select("event_id", node), placeholder_above))
     files = events.select("dt", "file_name").distinct().select(node).join(roots, "node", "left")
     files = materialize(files.select("node", F.coalesce("root", "node").alias("root")))
     groups = files.groupBy("root").agg(
@@ -34,7 +34,7 @@ def file_groups(events: DataFrame, placeholder_above: int = 20) -> DataFrame:
     )
 
 
-def _links(rows: DataFrame, placeholder_above: int) -> DataFrame:
+def shared_id_links(rows: DataFrame, placeholder_above: int) -> DataFrame:
     """Link the files of each real id to the least of them, rather than to one another.
 
     One file over the limit proves an id a placeholder. Spark applies that rank filter in each

@@ -6,9 +6,10 @@ nothing of the faulty one is left over.
 
 from pyspark.sql import functions as F
 
-from dailylake.functions.dates import distinct_dates
+from dailylake.functions.dates import distinct_dates, rows_per_date
 from dailylake.operators import csv_checks
 from dailylake.plans import daily
+from dailylake.plans.outcomes import HEADER_DRIFT, Outcome
 from dailylake.schemas import BAD_LINE, FILE_EVENT, FILE_HEADER
 from dailylake.scratch import cached
 from dailylake.sources.lake import Lake
@@ -31,6 +32,15 @@ def quarantined_files(lake: Lake) -> PartitionedTable:
     return lake.table(f"quarantine/{lake.dataset}_files", FILE_HEADER)
 
 
+def incomplete_dates(lake: Lake, dates: list[str]) -> list[Outcome]:
+    """A failed outcome for each of the dates of which the last job left files out."""
+    quarantine = quarantined_files(lake)
+    return [
+        Outcome(day, HEADER_DRIFT, f"n_left_out={n_files}, listed in {quarantine.folder(day)}")
+        for day, n_files in rows_per_date(quarantine.read(dates)).items()
+    ]
+
+
 def compact(lake: Lake, feed: CsvFeed) -> None:
     """Store every data line of the files with the expected header; unreadable cells are null."""
     dates = distinct_dates(feed.files)

@@ -11,6 +11,8 @@ from dailylake.scratch import scratch_path
 from dailylake.sources.partitioned import PartitionedTable
 from dailylake.sources.versioned import VersionedTable
 
+_PATTERN_CHARACTERS = frozenset("*?[]{}\\")
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -22,6 +24,10 @@ class Lake:
     totals: str = "agg_by_category"
     staging_root: str | None = None
 
+    def __post_init__(self) -> None:
+        if found := _PATTERN_CHARACTERS.intersection(self.root + self.dataset + self.totals):
+            raise ValueError(f"Spark would take {''.join(sorted(found))} in a path for a pattern")
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
         """An empty lake in the shared scratch folder that lasts as long as the application."""

@@ -13,6 +13,7 @@ from dailylake.cli.arguments import application_name, parse
 from dailylake.cli.commands import RAW_PROFILES
 from dailylake.plans.upsert import current_events
 from dailylake.queries.event_logs import TASK_SKEW_PROFILE_SQL
+from dailylake.sources.raw import read_raw_events
 from tests import rough_tables
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.lakes import MONDAY, TUESDAY, WEDNESDAY, event, event_frame, put_csv, snapshot
@@ -64,6 +65,22 @@ def test_a_drifted_date_can_be_staged_by_name_and_published(command, lake):
     assert_rows(lake.published(), [("a", 1, 1.0, MONDAY)])
 
 
+def test_a_conversion_that_leaves_a_file_out_says_so(command, lake, capsys):
+    put_csv(lake, MONDAY, "e1,a,1")
+    put_csv(lake, MONDAY, "e2;a;1", name="b.csv", header="event_id;category;amount")
+    assert command("convert", "compact", "--run-date", MONDAY) == 1
+    assert f"{MONDAY}: header drift (n_left_out=1," in capsys.readouterr().out
+
+
+def test_generated_events_replace_real_ones_only_on_request(command, lake):
+    put_csv(lake, MONDAY, "e1,a,1")
+    before = snapshot(lake.raw)
+    assert command("generate", "--run-date", MONDAY, "--rows", 7) == 1
+    assert snapshot(lake.raw) == before
+    assert command("generate", "--run-date", MONDAY, "--rows", 7, "--overwrite") == 0
+    assert read_raw_events(lake, [MONDAY]).count() == 7
+
+
 def test_staged_changes_can_be_looked_at_before_they_are_published(command, spark, lake, tmp_path):
     def rows_of(name: str, exit_code: int = 0):
         output = str(tmp_path / name)

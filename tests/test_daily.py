@@ -9,8 +9,10 @@ from dailylake.plans import daily, variants
 from dailylake.plans.outcomes import run_step
 from dailylake.queries import batch, sql_parts
 from dailylake.session import scoped_settings
+from dailylake.sources.lake import Lake
 from dailylake.sources.partitioned import PartitionedTable
 from dailylake.sources.raw import read_raw_events
+from dailylake.sources.uploads import land
 from tests.comparing import assert_rows, fetch
 from tests.lakes import (
     MONDAY,
@@ -21,7 +23,10 @@ from tests.lakes import (
     put_csv,
     snapshot,
     totals_frame,
+    upload,
+    upload_frame,
 )
+from tests.rough_tables import HEADER
 
 FIRST_RUN = [("a", 2, 3.0, MONDAY), ("b", 1, 5.0, TUESDAY)]
 
@@ -44,6 +49,19 @@ def test_a_rerun_replaces_its_date_and_no_other(spark, published):
     assert len(list(Path(published.curated.folder(MONDAY)).glob("*.snappy.parquet"))) == 1
 
 
+@pytest.mark.parametrize("form", ["file://{}/", "{}/env=test/_lake", "{}/gr\u00fcn+%41 #1"])
+def test_the_root_may_be_any_path_or_uri(spark, tmp_path, form):
+    lake = Lake(spark, form.format(tmp_path))
+    land(lake, upload_frame(spark, upload(1, MONDAY, "a.csv", f"{HEADER}\ne1,a,1")))
+    daily.run(lake, [MONDAY])
+    assert_rows(lake.published(), [("a", 1, 1.0, MONDAY)])
+
+
+def test_a_root_that_reads_as_a_pattern_is_refused(spark):
+    with pytest.raises(ValueError, match="pattern"):
+        Lake(spark, "/data/lake[1]")
+
+
 def test_failed_dates_keep_what_they_had_and_stop_no_other(published):
     before = snapshot(published.curated.path)
     put_csv(published, MONDAY)

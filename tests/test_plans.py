@@ -7,6 +7,7 @@ import pytest
 from dailylake.functions.dates import on_dates
 from dailylake.operators import csv_checks
 from dailylake.operators.aggregate import daily_totals
+from dailylake.operators.redelivery import shared_id_links
 from dailylake.queries import all_queries
 from dailylake.sources.tables import load
 from dailylake.sources.uploads import upload_feed
@@ -45,6 +46,12 @@ def test_the_table_is_scanned_once(spark, sample_dir, name):
     assert final_plan(spark, sample_dir, name).count("FileScan") == 1
 
 
+def test_the_files_of_a_placeholder_id_are_cut_off_before_they_meet(spark):
+    holders = spark.range(100).selectExpr("string(id % 2) AS event_id", "string(id) AS node")
+    plan = physical_plan(shared_id_links(holders, placeholder_above=20))
+    assert re.search(r"WindowGroupLimit .*, 21, Partial", plan)
+
+
 def test_a_line_is_split_once_however_often_its_cells_are_tested(spark, rough_dir):
     lines = upload_feed(load(spark, rough_dir, "event_files")).lines
     bad_lines = csv_checks.checked_lines(lines).where("reason IS NOT NULL")
