@@ -123,7 +123,7 @@ def _figures(trial: _Trial, baseline: _Trial) -> tuple:
 
 
 def _by_settings(events: DataFrame, run: Callable[[], _Trial]) -> Iterator[_Remedy]:
-    more = {"spark.sql.shuffle.partitions": str(4 * shuffle_partitions(events.sparkSession))}
+    more = {"spark.sql.shuffle.partitions": str(2 * shuffle_partitions(events.sparkSession))}
     yield _Remedy("none", {}, run)
     yield _Remedy("adaptive execution", _ADAPTIVE, run)
     yield _Remedy("more partitions", more, run)

@@ -12,6 +12,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from dailylake.filesystem import Folder
+from dailylake.session import scoped_settings
+
+_MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -30,8 +33,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the actions in the block; lost parts are recomputed."""
+    with scoped_settings(rows.sparkSession, _MERGE_SMALL_PARTITIONS):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dailylake.functions.dates import hour_start, is_late
 from dailylake.reports.stages import STAGE
 from dailylake.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, TIMESTAMP, record
-from dailylake.session import scoped_settings
+from dailylake.session import scoped_settings, task_slots
 from dailylake.sources.event_logs import successful_tasks
 from dailylake.sources.lake import Lake
 from dailylake.sources.partitioned import PartitionedTable
@@ -86,7 +86,9 @@ def monitor_stages(
     def update(changed: DataFrame, batch_id: int) -> None:
         _stage_updates(lake).replace(changed.withColumn("batch", F.lit(batch_id)))
 
-    with scoped_settings(lines.sparkSession, _STATE_ON_DISK):
+    # Each partition of the state is a store that every batch must open and commit.
+    partitions = {"spark.sql.shuffle.partitions": str(task_slots(lines.sparkSession))}
+    with scoped_settings(lines.sparkSession, {**_STATE_ON_DISK, **partitions}):
         return follow(lake, "stages", stages, update, interval)
 
 
