@@ -1,14 +1,13 @@
 """Connected components of a graph whose nodes are named by text.
 
-Passes of large-star and small-star (Kiveris et al., "Connected Components in MapReduce and
-Beyond", 2014) reach the result in a number of steps that grows with the logarithm of a
-chain's length. Before each pass the tasks shorten the chains among the edges they happen to
-hold, much as an aggregate combines rows before a shuffle.
+Passing labels along edges takes one Spark job per link of the longest chain. Here every node
+merges into the neighbour with the least hash, which removes a quarter of the nodes or more on
+average, whatever the graph's shape (Bögeholz et al., "In-database connected component
+analysis", 2020). That is repeated until few enough edges are left for a task to finish.
 """
 
 import sys
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,68 +16,59 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dailylake.filesystem import MIB
 from dailylake.operators.joins import lookup_join
+from dailylake.schemas import STRING, record
 from dailylake.scratch import materialize
-from dailylake.session import scoped_settings
 
 # Send the task functions along with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A task holds this many Arrow batches at a time, by default half a million edges.
-_BATCHES_AT_ONCE = 50
+_LABELLED = record(node=STRING, label=STRING)
 
 
-def component_roots(edges: DataFrame, task_bytes: int = 16 * MIB) -> DataFrame:
-    """For edges given as two text columns, each ``node`` and the least node it reaches (``root``).
+def component_labels(edges: DataFrame, max_task_edges: int = 500_000) -> DataFrame:
+    """For edges given as two text columns, each linked ``node`` and its component's ``label``.
 
-    The roots themselves get no row. The more edges a task holds, the more it can shorten, so
-    the passes do not spread them thinner than ``task_bytes``.
+    The label is the name of some node of the component.
     """
-    sizing = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": str(task_bytes)}
-    links = _shortened(edges)
-    with scoped_settings(edges.sparkSession, sizing):
-        while not _all_point_at_roots(links):
-            links = _shortened(_small_star(materialize(_large_star(links))))
-    return links
-
-
-def _shortened(edges: DataFrame) -> DataFrame:
-    """Distinct links from a greater ``node`` to a lesser ``root``, with the same components."""
-    ends = edges.columns
-    links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = links.where(F.col("node") != F.col("root")).distinct().sortWithinPartitions("root")
-    return materialize(links.mapInArrow(_shorten_batches, links.schema))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Point each node's greater neighbours at its least neighbour."""
-    least = links.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("least"))
-    moved = lookup_join(links.toDF("node", "via"), materialize(least), ["via"], "left")
-    return moved.select("node", F.coalesce("least", "via").alias("root")).distinct()
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Point each node and its lesser neighbours at the least of them."""
-    least = materialize(links.groupBy("node").agg(F.min("root").alias("least")))
-    return lookup_join(links, least, ["node"]).select("root", "least").union(least)
-
-
-def _all_point_at_roots(links: DataFrame) -> bool:
-    """Whether every node with a link to a lesser node has no other link."""
-    ends = links.unpivot([], ["node", "root"], "end", "name")
-    unsettled = (F.count_if(F.col("end") == "node") > 0) & (F.count("*") > 1)
-    return ends.groupBy("name").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
-
-
-def _shorten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in batched(batches, _BATCHES_AT_ONCE):
-        edges = pa.concat_batches(chunk)
-        names = pc.unique(pa.concat_arrays(edges.columns)).sort()
-        left, right = (pc.index_in(column, names).to_numpy() for column in edges.columns)
-        roots = _least_reachable(left, right, len(names))
-        moved = np.flatnonzero(roots != np.arange(len(names)))
-        yield pa.record_batch([names.take(moved), names.take(roots[moved])], edges.schema.names)
+    links, merges = _distinct_links(edges), []
+    while links.count() > max_task_edges:
+        merges.append(_representatives(links, seed=len(merges)))
+        links = _distinct_links(_renamed(_renamed(links, "one", merges[-1]), "other", merges[-1]))
+    labels = materialize(links.coalesce(1).mapInArrow(_label_links, _LABELLED))
+    for merge in reversed(merges):
+        labels = materialize(_renamed(merge, "label", labels))
+    return labels
+
+
+def _distinct_links(edges: DataFrame) -> DataFrame:
+    one, other = F.least(*edges.columns).alias("one"), F.greatest(*edges.columns).alias("other")
+    return materialize(edges.select(one, other).where(F.col("one") != F.col("other")).distinct())
+
+
+def _representatives(links: DataFrame, seed: int) -> DataFrame:
+    """Label each node with the one of least hash among itself and its neighbours."""
+    ends = [
+        F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("name"))
+        for end in links.columns
+    ]
+    offers = links.select(F.explode(F.array(*links.columns)), F.least(*ends)).toDF("node", "offer")
+    return materialize(offers.groupBy("node").agg(F.min("offer")["name"].alias("label")))
+
+
+def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their labels, where they have one."""
+    joined = lookup_join(rows, labels.toDF(column, "_label"), [column], "left")
+    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+
+
+def _label_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if held := list(batches):
+        links = pa.concat_batches(held)
+        names = pc.unique(pa.concat_arrays(links.columns)).sort()
+        left, right = (pc.index_in(column, names).to_numpy() for column in links.columns)
+        labels = names.take(_least_reachable(left, right, len(names)))
+        yield pa.record_batch([names, labels], _LABELLED.names)
 
 
 def _least_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dailylake.operators.components import component_roots
+from dailylake.operators.components import component_labels
 from dailylake.operators.joins import lookup_join
 from dailylake.scratch import materialize
 
@@ -18,17 +18,19 @@ def file_groups(events: DataFrame, placeholder_above: int = 20) -> DataFrame:
     """
     # A name that sorts like (dt, file_name).
     node = F.concat(F.col("dt").cast("string"), "file_name").alias("node")
-    roots = component_roots(shared_id_links(events.select("event_id", node), placeholder_above))
-    files = events.select("dt", "file_name").distinct().select(node).join(roots, "node", "left")
-    files = materialize(files.select("node", F.coalesce("root", "node").alias("root")))
-    groups = files.groupBy("root").agg(
-        F.count("*").alias("n_files"), F.count_distinct(_date_of("node")).alias("n_dates")
+    labels = component_labels(shared_id_links(events.select("event_id", node), placeholder_above))
+    files = events.select("dt", "file_name").distinct().select(node).join(labels, "node", "left")
+    files = materialize(files.select("node", F.coalesce("label", "node").alias("label")))
+    groups = files.groupBy("label").agg(
+        F.min("node").alias("least"),
+        F.count("*").alias("n_files"),
+        F.count_distinct(_date_of("node")).alias("n_dates"),
     )
-    return lookup_join(files, groups, ["root"]).select(
+    return lookup_join(files, groups, ["label"]).select(
         _date_of("node").alias("dt"),
         _name_of("node").alias("file_name"),
-        _date_of("root").alias("group_dt"),
-        _name_of("root").alias("group_file"),
+        _date_of("least").alias("group_dt"),
+        _name_of("least").alias("group_file"),
         "n_files",
         "n_dates",
     )

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dailylake.operators import joins, redelivery
-from dailylake.operators.components import component_roots
+from dailylake.operators.components import component_labels
 from dailylake.operators.intervals import overlapping_pairs
 from dailylake.operators.quantiles import exact_quantiles
 from dailylake.operators.skew import choose_salts
@@ -92,17 +92,21 @@ def test_one_long_interval_finds_all_its_partners(spark):
     assert_rows(pairs.select("earlier.id", "later.id"), [(0, n) for n in range(1, 25_000)])
 
 
-def test_components_of_long_chains_and_hubs_that_span_tasks(spark):
+@pytest.mark.parametrize("max_task_edges", [100, 1000], ids=["contracted", "in one task"])
+def test_components_of_long_chains_hubs_and_rings(spark, max_task_edges):
     rng = random.Random(5)
     names = [f"n{number:04d}" for number in rng.sample(range(900), 900)]
     chain, star, ring = names[:400], names[400:800], sorted(names[800:])
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star)]
     edges += zip(ring, ring[1:] + ring[:1])
+    edges += [("pair", "pair's other"), ("alone", "alone")]
     frame = small_frame(spark, edges * 2, record(one=STRING, other=STRING))
-    with scoped_settings(spark, ALL_TASKS):
-        roots = component_roots(frame)
-    groups = [sorted(group) for group in (chain, star, ring)]
-    assert_rows(roots, [(node, group[0]) for group in groups for node in group[1:]])
+    found = defaultdict(list)
+    for node, label in component_labels(frame, max_task_edges).collect():
+        found[label].append(node)
+    expected = chain, star, ring, ["pair", "pair's other"]
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
+    assert all(label in nodes for label, nodes in found.items())
 
 
 @pytest.mark.parametrize(("holders", "group_size"), [(20, 20), (21, 1), (3000, 1)])
