@@ -1,4 +1,4 @@
-"""Connected components of a graph whose nodes are named by text.
+"""Connected components of a graph whose nodes are named by text or numbers.
 
 Passing labels along edges takes one Spark job per link of the longest chain. Here every node
 merges into the neighbour with the least hash, which removes a quarter of the nodes or more on
@@ -17,17 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailylake.operators.joins import lookup_join
-from dailylake.schemas import STRING, record
+from dailylake.schemas import record
 from dailylake.scratch import materialize
 
 # Send the task functions along with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LABELLED = record(node=STRING, label=STRING)
+MAX_TASK_EDGES = 500_000
 
 
-def component_labels(edges: DataFrame, max_task_edges: int = 500_000) -> DataFrame:
-    """For edges given as two text columns, each linked ``node`` and its component's ``label``.
+def component_labels(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+    """For edges given as two columns, each linked ``node`` and its component's ``label``.
 
     The label is the name of some node of the component.
     """
@@ -35,7 +35,8 @@ def component_labels(edges: DataFrame, max_task_edges: int = 500_000) -> DataFra
     while links.count() > max_task_edges:
         merges.append(_representatives(links, seed=len(merges)))
         links = _distinct_links(_renamed(_renamed(links, "one", merges[-1]), "other", merges[-1]))
-    labels = materialize(links.coalesce(1).mapInArrow(_label_links, _LABELLED))
+    labelled = record(node=links.schema[0].dataType, label=links.schema[0].dataType)
+    labels = materialize(links.coalesce(1).mapInArrow(_label_links, labelled))
     for merge in reversed(merges):
         labels = materialize(_renamed(merge, "label", labels))
     return labels
@@ -68,7 +69,7 @@ def _label_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pc.unique(pa.concat_arrays(links.columns)).sort()
         left, right = (pc.index_in(column, names).to_numpy() for column in links.columns)
         labels = names.take(_least_reachable(left, right, len(names)))
-        yield pa.record_batch([names, labels], _LABELLED.names)
+        yield pa.record_batch([names, labels], ["node", "label"])
 
 
 def _least_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
