@@ -11,6 +11,7 @@ from array import array
 from collections.abc import Callable, Iterator
 from functools import cached_property
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -67,7 +68,10 @@ class Vocabulary:
         self._has_word_ends = bool(suffix)
         self._added = {token["content"]: token["id"] for token in self._settings["added_tokens"]}
         self._tokens = {number: token for token, number in (ids | self._added).items()}
-        self._ranks = {ids[one] << 32 | ids[other]: rank for rank, (one, other) in enumerate(pairs)}
+        # By left and right symbol. The extra entry, at -1, is that of a symbol that is gone.
+        self._ranks = [{} for _ in range(max(self._tokens) + 2)]
+        for rank, (left, right) in enumerate(pairs):
+            self._ranks[ids[left]][ids[right]] = rank
         self._merged = [ids[one + other] for one, other in pairs]
         chars = sorted(_BYTE_OF_CHAR, key=_BYTE_OF_CHAR.get)
         self._inner = [ids[char] for char in chars]
@@ -99,33 +103,32 @@ class Vocabulary:
     def _merge(self, piece: bytes) -> bytes:
         """Merge the neighbours of least rank, leftmost first, until no pair has a rank.
 
-        Symbols form a doubly linked list, and a heap holds ``rank << 32 | place`` of their pairs.
+        Symbols form a doubly linked list, and a heap holds ``rank * size + place`` of their pairs.
         A merge outdates the entries beside it; they stay in the heap and are skipped in turn.
         """
-        rank_of, merged, size = self._ranks.get, self._merged, len(piece)
-        # -1 marks the end of the list and the symbols that were merged away; it has no rank.
-        symbols = [*map(self._inner.__getitem__, piece[:-1]), self._final[piece[-1]], -1]
-        before, after = list(range(-1, size)), list(range(1, size + 1))
-        queue = [
-            rank << 32 | place
-            for place in range(size - 1)
-            if (rank := rank_of(symbols[place] << 32 | symbols[place + 1])) is not None
-        ]
+        ranks, merged, size = self._ranks, self._merged, len(piece)
+        # -1 marks the end of the list and the symbols that were merged away.
+        symbols = [*map(self._inner.__getitem__, piece), -1]
+        symbols[-2] = self._final[piece[-1]]
+        before, after = [*range(-1, size)], [*range(1, size + 1)]
+        rank_at = [ranks[left].get(right) for left, right in pairwise(symbols)]
+        queue = [rank * size + place for place, rank in enumerate(rank_at) if rank is not None]
         heapify(queue)
         while queue:
-            entry = heappop(queue)
-            rank, place = entry >> 32, entry & 0xFFFFFFFF
-            right = after[place]
-            if rank_of(symbols[place] << 32 | symbols[right]) != rank:
+            rank, place = divmod(heappop(queue), size)
+            if rank_at[place] != rank:
                 continue
+            gone, left = after[place], before[place]
+            symbols[gone], rank_at[gone] = -1, None
             symbols[place] = symbol = merged[rank]
-            symbols[right] = -1
-            after[place] = right = after[right]
-            before[right], left = place, before[place]
-            if (rank := rank_of(symbols[left] << 32 | symbol)) is not None:
-                heappush(queue, rank << 32 | left)
-            if (rank := rank_of(symbol << 32 | symbols[right])) is not None:
-                heappush(queue, rank << 32 | place)
+            after[place] = right = after[gone]
+            before[right] = place
+            rank_at[left] = rank = ranks[symbols[left]].get(symbol)
+            if rank is not None:
+                heappush(queue, rank * size + left)
+            rank_at[place] = rank = ranks[symbol].get(symbols[right])
+            if rank is not None:
+                heappush(queue, rank * size + place)
         return array("i", [symbol for symbol in symbols if symbol >= 0]).tobytes()
 
     def _encode_word(self, word: str) -> bytes:
