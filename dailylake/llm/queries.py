@@ -24,10 +24,19 @@ from dailylake.llm.token_counts import RankFile, count_tokens, outline
 COUNTING_VOCABULARY = "byte_bpe_50k.tiktoken"
 ENCODING_VOCABULARY = "word_bpe_49k.json"
 
-_WORDS_SQL = r"""
+
+def _windows_sql(size: int) -> str:
+    """``split`` texts, and in ``windows`` each word with the phrase that it begins, if complete."""
+    return rf"""
+split AS (
     SELECT doc_id, coalesce(text, '') AS text,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
-    FROM documents"""
+    FROM documents),
+words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+windows AS (
+    SELECT *, if(count(*) OVER ahead = {size}, string_agg(word, ' ') OVER ahead, NULL) AS phrase
+    FROM words WINDOW ahead AS (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {size - 1} FOLLOWING))"""
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,15 +49,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPEATED_PASSAGES_SQL = f"""
-WITH split AS ({_WORDS_SQL}),
-words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
-windows AS (
-    SELECT *, string_agg(word, ' ') OVER ahead AS phrase, count(*) OVER ahead AS size
-    FROM words
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)),
+WITH {_windows_sql(20)},
 ranked AS (
-    SELECT *, size = 20 AND row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1
-              AS is_later
+    SELECT *, row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1
+              AND phrase IS NOT NULL AS is_later
     FROM windows),
 judged AS (
     SELECT *, bool_or(is_later) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS goes
@@ -98,14 +102,11 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BASE_MEASUREMENTS_SQL = rf"""
-WITH split AS ({_WORDS_SQL}),
-windows AS (
-    SELECT doc_id, place, words[place:place + 4] AS phrase
-    FROM (SELECT *, unnest(range(1, len(words) - 3)) AS place FROM split)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
+WITH {_windows_sql(5)},
+repeated AS (FROM windows QUALIFY count(phrase) OVER (PARTITION BY doc_id, phrase) > 1),
 repeats AS (
-    SELECT doc_id, count(DISTINCT word) AS n
-    FROM (SELECT doc_id, unnest(range(place, place + 5)) AS word FROM windows)
+    SELECT doc_id, count(DISTINCT inside) AS n
+    FROM (SELECT doc_id, unnest(range(place, place + 5)) AS inside FROM repeated)
     GROUP BY doc_id),
 lines AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n
