@@ -18,14 +18,17 @@ def _names(text: str) -> frozenset[str]:
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _RAW_TEXT = _names("iframe noembed noframes noscript script style textarea title")
 _UNSEEN = _names("audio button canvas datalist object select svg template video")
-_PARAGRAPHS = _names(
-    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre summary "
-    "table tbody td tfoot th thead tr ul"
-)
-_FURNITURE = _names("aside dialog footer form header menu nav search")
-_CONTAINERS = _FURNITURE | _names("address article body center details div fieldset html main section")
-_BLOCKS = _PARAGRAPHS | _CONTAINERS | _names("br hr")
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+_PARAGRAPHS = _HEADINGS | _names("blockquote p pre")
+_CELLS = _names("td th")
+_FURNITURE = _names("aside dialog footer form header menu nav search")
+_CONTAINERS = _FURNITURE | _names(
+    "address article body center details div fieldset html main section"
+)
+_OTHER_BLOCKS = _names(
+    "br caption dd dl dt figcaption figure hgroup hr li ol summary table tbody tfoot thead tr ul"
+)
+_BLOCKS = _PARAGRAPHS | _CELLS | _CONTAINERS | _OTHER_BLOCKS
 # Elements whose end tag may be left out before these start tags.
 _ENDED_BY = {
     "p": _BLOCKS - {"br"},
@@ -40,9 +43,10 @@ _ENDED_BY = {
 # Words in classes, ids and roles that mark what is not part of an article.
 _FURNITURE_WORDS = _names(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies disqus footer header masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
-    "reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget"
+    "comments complementary consent contentinfo cookie cookies disqus foot footer header masthead "
+    "menu modal nav navbar navigation newsletter notice pager pagination popup promo related "
+    "replies reply responses share sharing side sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar widget"
 )
 # Names with these words describe the surroundings or the topic, as "has-sidebar" does.
 _DESCRIBING_WORDS = _names("category has layout no tag with without")
@@ -56,7 +60,7 @@ _TAG = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_END_OF_RAW_TEXT = {name: re.compile(rf"(?=</{name}[\s/>])|\Z", re.IGNORECASE) for name in _RAW_TEXT}
+_END_OF_RAW_TEXT = {name: re.compile(rf"(?i)(?=</{name}[\s/>])|\Z") for name in _RAW_TEXT}
 
 
 class Place(NamedTuple):
@@ -64,6 +68,7 @@ class Place(NamedTuple):
 
     tag: str = "html"  # the innermost block element
     container: int = 0  # where the element that groups the block with its neighbours starts
+    around_table: int = 0  # the same, if table cells are not counted as such elements
     path: int = 0  # equal for containers with the same tags and classes all the way up
     in_article: bool = False
     in_main: bool = False
@@ -72,6 +77,21 @@ class Place(NamedTuple):
     in_link: bool = False
     hidden: bool = False
 
+    @property
+    def is_furniture(self) -> bool:
+        """Whether the markup says that the text is no part of an article."""
+        return self.in_furniture or (self.in_header and self.tag not in _HEADINGS)
+
+    @property
+    def is_paragraph(self) -> bool:
+        """Whether the markup says that the text is running prose or a heading."""
+        return self.tag in _PARAGRAPHS
+
+    @property
+    def is_loose(self) -> bool:
+        """Whether the text stands directly in a container, not in a paragraph, list or table."""
+        return self.tag in _CONTAINERS
+
 
 class Block(NamedTuple):
     """Text between two block tags, with single spaces, and whether links make up most of it."""
@@ -142,11 +162,6 @@ class _Page:
         self._pieces, self._link_chars, self._block_place = [], 0, self._open[-1][1]
 
 
-def is_furniture(place: Place) -> bool:
-    """Whether the markup says that text in this place is no part of an article."""
-    return place.in_furniture or (place.in_header and place.tag not in _HEADINGS)
-
-
 def _inside(outer: Place, name: str, markup: str, position: int) -> Place:
     """The place of the text in an element, given the place of the element itself."""
     attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(markup)}
@@ -160,12 +175,15 @@ def _inside(outer: Place, name: str, markup: str, position: int) -> Place:
             words = set(map(str.lower, _NAME_WORD.findall(label)))
             hints |= set() if words & _DESCRIBING_WORDS else words & _FURNITURE_WORDS
     heads_article = outer.in_article and hints == {"header"}
-    groups = name in _CONTAINERS and not outer.in_article
+    groups = (name in _CONTAINERS or name in _CELLS) and not outer.in_article
+    # The cells of a table that lays out a page are columns, not parts of one text.
+    kind = position if name in _CELLS else attributes.get("class")
     hides = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     return Place(
         tag=name if name in _BLOCKS else outer.tag,
         container=position if groups else outer.container,
-        path=hash((outer.path, name, attributes.get("class"))) if groups else outer.path,
+        around_table=position if groups and name not in _CELLS else outer.around_table,
+        path=hash((outer.path, name, kind)) if groups else outer.path,
         in_article=outer.in_article or is_article,
         in_main=outer.in_main or is_main,
         in_furniture=not is_main and (outer.in_furniture or (bool(hints) and not heads_article)),

@@ -6,12 +6,13 @@ the article is where a page's own words are.
 
 Repetition alone cannot tell everything. Reader comments and changing adverts are unique, a host
 may have one page, and an article may stand at two addresses. So blocks that the markup declares
-to be furniture go as well, and an article loses only what nearly all pages of its host carry.
+to be furniture go as well, and an article loses a paragraph only if nearly all pages carry it.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from dailylake.filesystem import MIB
 from dailylake.llm.arrays import offsets_of, segment_sums
 from dailylake.llm.documents import stored, text_of
-from dailylake.llm.html_blocks import Block, is_furniture, text_blocks
+from dailylake.llm.html_blocks import Place, text_blocks
 from dailylake.llm.suffix_array import sharing_streams
 from dailylake.llm.words import Words
 from dailylake.operators.joins import lookup_join
@@ -37,22 +38,29 @@ _OUTPUT_ROWS = 64
 
 @dataclass(frozen=True)
 class Boilerplate:
-    """When text counts as repeated.
+    """When repeated text is boilerplate.
 
-    A block is repeated if most of its words lie in substrings of ``min_tokens`` words and tags
-    that another page has too. It is part of the template, and goes even from an article, if that
-    holds for ``template_share`` of the pages and for ``min_template_pages`` at least.
+    Substrings count from ``min_tokens`` words and tags on. A block is part of the template if
+    most of its words stand on ``template_share`` of the pages, and on ``min_pages`` at least; a
+    paragraph of a marked article needs ``min_article_pages``. Beside an article's paragraphs, a
+    block goes already if it stands on ``max_spread`` times as many pages as the article does.
     """
 
     min_tokens: int = 6
     template_share: float = 0.9
-    min_template_pages: int = 5
+    min_pages: int = 3
+    min_article_pages: int = 5
+    max_spread: float = 1.5
 
 
 class _Judged(NamedTuple):
-    block: Block
+    """A ``Block`` and what the suffix array says of it."""
+
+    text: str
+    place: Place
+    is_links: bool
+    n_words: int
     own_words: float  # each word counts for one over the number of pages that share it
-    is_repeated: bool
     is_template: bool
 
 
@@ -99,39 +107,53 @@ def main_texts(htmls: list[str], boilerplate: Boilerplate) -> list[tuple[str, in
     )
 
     n_sharing = np.delete(n_sharing, tokens.offsets[:-1])
-    offsets = offsets_of(tokens.counts - 1)
-    everywhere = max(boilerplate.template_share * len(pages), boilerplate.min_template_pages)
-    evidence = (
-        segment_sums(1 / n_sharing, offsets),
-        2 * segment_sums(n_sharing > 1, offsets) > np.diff(offsets),
-        2 * segment_sums(n_sharing >= everywhere, offsets) > np.diff(offsets),
-    )
-    judged = list(map(_Judged, blocks, *(column.tolist() for column in evidence)))
-    texts = [_article(judged[first:end]) for first, end in zip(first_blocks, first_blocks[1:])]
+    n_words = tokens.counts - 1
+    offsets = offsets_of(n_words)
+    is_prose = [block.place.in_article and block.place.is_paragraph for block in blocks]
+    least = np.where(is_prose, boilerplate.min_article_pages, boilerplate.min_pages)
+    needed = np.maximum(least, boilerplate.template_share * len(pages)).repeat(n_words)
+    is_template = 2 * segment_sums(n_sharing >= needed, offsets) > n_words
+    # If nothing else is left on any page, this is one article at many addresses.
+    if all(same or block.place.is_furniture for block, same in zip(blocks, is_template)):
+        is_template[:] = False
+
+    evidence = n_words.tolist(), segment_sums(1 / n_sharing, offsets).tolist(), is_template.tolist()
+    judged = [_Judged(*block, *found) for block, *found in zip(blocks, *evidence)]
+    texts = [_article(judged[first:end], boilerplate) for first, end in pairwise(first_blocks)]
     return list(zip(texts, segment_sums(n_sharing > 1, offsets[first_blocks]).tolist()))
 
 
-def _article(page: list[_Judged]) -> str:
-    """The container with the most words of the page's own, and the unique runs that continue it."""
-    page = [one for one in page if not is_furniture(one.block.place)]
-    page = [one for one in page if one.block.place.in_main] or page
-    # A marked article that is all template is one article at many addresses, and stays.
-    marked = [one for one in page if one.block.place.in_article]
-    page = [one for one in marked or page if not one.is_template] or marked
-
-    weights = defaultdict(float)
-    for block, own_words, *_ in page:
-        if block.place.in_article or not block.is_links:
-            weights[block.place.container, block.place.path] += own_words * (not block.is_links)
-    container, path = max(weights, key=weights.get, default=(None, None))
-
-    def belongs(block: Block, is_repeated: bool) -> bool:
-        if block.place.container == container:
-            return block.place.in_article or not (block.is_links and is_repeated)
-        continues = block.place.path == path or block.place.tag == "h1"
-        return continues and not is_repeated and not block.is_links
-
-    return " ".join(one.block.text for one in page if belongs(one.block, one.is_repeated))
+def _article(page: list[_Judged], boilerplate: Boilerplate) -> str:
+    """The container with most of the page's own words, and the unique runs that continue it."""
+    page = [block for block in page if not block.place.is_furniture]
+    page = [block for block in page if block.place.in_main] or page
+    page = [block for block in page if block.place.in_article] or page
+    page = [block for block in page if not block.is_template]
+    containers = defaultdict(list)
+    for number, block in enumerate(page):
+        if block.place.is_paragraph or not block.is_links:
+            containers[block.place.container].append(number)
+    if not containers:
+        return ""
+
+    def own_words(*numbers: int) -> float:
+        return sum(page[number].own_words for number in numbers if not page[number].is_links)
+
+    core = max(containers.values(), key=lambda numbers: own_words(*numbers))
+    centre = page[max(core, key=own_words)].place
+    spread = sum(page[n].n_words for n in core) / sum(page[n].own_words for n in core)
+
+    def belongs(number: int, block: _Judged) -> bool:
+        place, is_amid = block.place, core[0] <= number <= core[-1]
+        is_unique = block.n_words / block.own_words <= boilerplate.max_spread * spread
+        if place.container == centre.container:
+            if block.is_links and not place.is_paragraph:
+                return is_amid and is_unique
+            return is_unique or not place.is_loose or centre.is_loose
+        is_near = is_amid or place.path == centre.path or place.around_table == centre.container
+        return is_unique and not block.is_links and (is_near or place.tag == "h1")
+
+    return " ".join(block.text for number, block in enumerate(page) if belongs(number, block))
 
 
 def _extract_shard(

@@ -29,6 +29,11 @@ SINGLE_PAGES = {
     "<div class='has-sidebar'><p>text <span class='ad'>ad</span>on<p hidden>no</div>": "text on",
     "<form><div>outside</div><main><p>inside</p></main></form>": "inside",
     "<ul><li class='share'>share<li>item</ul><svg/><p style='display: none'>no": "item",
+    "<div><p>one two<div class='quote'>nested</div><p>three<table><td>cell</table></div>": (
+        "one two nested three cell"
+    ),
+    "<table><td><a href=x>menu</a><td><h1>Title</h1>the long text<td>aside": "Title the long text",
+    "<li><a href=x>menu</a></li><p>text <a href=y>with a link</a><p>more": "text with a link more",
     "<nav>only a menu</nav>": "",
     "<div>" * 20_000 + "deep": "deep",
 }
@@ -77,6 +82,16 @@ def test_repeats_alone_tell_the_template_of_each_host(spark, shard_bytes):
     assert_rows(found.select("page_id", "text"), expected)
 
 
+def test_an_article_loses_repeated_inserts_but_no_paragraph_that_a_few_pages_share():
+    quote, plea, adverts = prose(-1, 20), prose(-2, 10), [prose(-3, 10), prose(-4, 10)]
+    texts = [(prose(n, 30), quote if n < 3 else prose(n + 100, 20)) for n in range(6)]
+    pages = [
+        f"<article><p>{first}<div>{adverts[n % 2]}</div><p>{second}<p>{plea}"
+        for n, (first, second) in enumerate(texts)
+    ]
+    assert [text for text, _ in main_texts(pages, Boilerplate())] == list(map(" ".join, texts))
+
+
 def test_an_article_at_many_addresses_stays():
     pages = [f"<nav>{n}</nav><article><p>{prose(1, 30)}</article>" for n in range(9)]
     assert main_texts(pages, Boilerplate()) == [(prose(1, 30), 30)] * 9
