@@ -201,6 +201,20 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded_with_digests(read_documents(spark, data_dir)).drop("token_ids")
 
 
+QUERIES = (
+    repeated_passages,
+    section_token_counts,
+    benchmark_contamination,
+    quality_ledger,
+    license_labels,
+    predicted_languages,
+    predicted_quality,
+    simhash_groups,
+    page_texts,
+    token_digests,
+)
+
+
 def encoded_with_digests(docs: DataFrame) -> DataFrame:
     """The columns of ``token_digests`` for any documents, and the ``token_ids`` themselves."""
     vocabulary = bpe.Vocabulary(vocabulary_path(ENCODING_VOCABULARY))

@@ -3,20 +3,9 @@
 import pytest
 
 from dailylake.llm import queries
-from tests.comparing import assert_matches_sql, connect, fetch
-
-QUERIES = [
-    queries.repeated_passages,
-    queries.section_token_counts,
-    queries.benchmark_contamination,
-    queries.quality_ledger,
-    queries.license_labels,
-    queries.predicted_languages,
-    queries.predicted_quality,
-    queries.simhash_groups,
-    queries.page_texts,
-    queries.token_digests,
-]
+from dailylake.llm.__main__ import main
+from tests.comparing import assert_matches_sql, assert_rows, connect, fetch
+
 STATEMENTS = {
     queries.repeated_passages: queries.REPEATED_PASSAGES_SQL,
     queries.quality_ledger: queries.BASE_MEASUREMENTS_SQL,
@@ -33,12 +22,18 @@ def test_the_query_matches_its_statement(spark, request, query, folder):
     assert_matches_sql(query(spark, data_dir).select(*stated), STATEMENTS[query], data_dir)
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", queries.QUERIES)
 def test_odd_tables_give_one_row_per_row_and_empty_ones_none(
     spark, query, odd_corpus, write_corpus
 ):
     table = "page_id FROM pages" if query is queries.page_texts else "doc_id FROM documents"
     result, nothing = query(spark, odd_corpus), query(spark, write_corpus())
-    assert sorted(row[:1] for row in result.collect()) == sorted(fetch(odd_corpus, f"SELECT {table}"))
+    assert_rows([row[:1] for row in result.collect()], fetch(odd_corpus, f"SELECT {table}"))
     assert nothing.dtypes == result.dtypes
     assert nothing.collect() == []
+
+
+def test_a_query_from_the_command_line(spark, odd_corpus, tmp_path):
+    main(["license_labels", "--input", odd_corpus, "--output", str(tmp_path / "result")])
+    written = spark.read.parquet(str(tmp_path / "result")).where("score > 0")
+    assert_rows(written.select("doc_id", "labels"), [(0, "cc-by,reserved")])
