@@ -18,7 +18,7 @@ from dailylake.llm.arrays import struct_lists
 from dailylake.llm.documents import KEY, key_columns, keyed_rows, map_texts, stored, text_of
 from dailylake.llm.edit_search import PassageIndex, RandomWalks
 from dailylake.llm.words import LOWER_ALPHANUMERIC, Words, folded
-from dailylake.operators.joins import lookup_join
+from dailylake.operators.joins import fits_broadcast
 from dailylake.schemas import BIGINT, record
 
 _MATCHES = ArrayType(record(edits=BIGINT, item_id=BIGINT, end_word=BIGINT))
@@ -64,9 +64,9 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs`` that ``contamination_report`` finds clean, as they are."""
     hits = _matches(docs, benchmark, search).where(F.size("matches") > 0)
-    flagged = stored(hits.select(*KEY, F.lit(True).alias("contaminated")).distinct())
-    joined = lookup_join(keyed_rows(docs), flagged, KEY, "left")
-    return joined.where(F.col("contaminated").isNull()).select("row.*")
+    flagged = stored(hits.select(*KEY).distinct())
+    flagged = flagged.hint("broadcast" if fits_broadcast(flagged) else "merge")
+    return keyed_rows(docs).join(flagged, KEY, "left_anti").select("row.*")
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
