@@ -57,7 +57,8 @@ FROM latest WHERE NOT (step_name = 'publish' AND outcome = 'success')
 def publish_delays(spark: SparkSession, data_dir: str, deadline_hours: float = 6) -> DataFrame:
     """Per dataset, how soon its dates reach consumers and how many missed the deadline.
 
-    The delay runs from the midnight that ends a logical date to its first successful publish.
+    The delay runs from the midnight that ends a logical date to its first successful publish. A
+    date misses the deadline by being published late, or by still being unpublished after it.
     """
     return attempts.publish_timeliness(load(spark, data_dir, "job_attempts"), deadline_hours)
 
@@ -66,11 +67,14 @@ PUBLISH_DELAYS_SQL = """
 WITH dates AS (
     SELECT dataset,
         min(ended_at) FILTER (step_name = 'publish' AND outcome = 'success') AS published_at,
-        (epoch_us(published_at) - epoch_us(run_date::DATE + 1)) / 3600e6 AS delay
+        (epoch_us(published_at) - epoch_us(run_date::DATE + 1)) / 3600e6 AS delay,
+        (SELECT max(greatest(started_at, ended_at)) FROM job_attempts)
+            > run_date::DATE + INTERVAL 30 HOUR AS is_due
     FROM job_attempts GROUP BY dataset, run_date
 )
 SELECT dataset, count(*) AS n_dates, count(delay) AS n_published,
-    count(*) FILTER (delay > 6) AS n_late, median(delay) AS median_hours, max(delay) AS max_hours
+    count(*) FILTER (delay > 6) AS n_late, count(*) FILTER (is_due AND delay IS NULL) AS n_overdue,
+    n_late + n_overdue AS n_missed, median(delay) AS median_hours, max(delay) AS max_hours
 FROM dates GROUP BY dataset
 """
 

@@ -58,17 +58,26 @@ def restart_points(attempts: DataFrame) -> DataFrame:
 def publish_timeliness(attempts: DataFrame, deadline_hours: float = 6) -> DataFrame:
     """Per dataset, how long after the end of a logical date it was first published.
 
-    ``n_late`` counts the dates that were published, but only after ``deadline_hours``.
+    ``n_late`` counts the dates that were published, but only after ``deadline_hours``, and
+    ``n_overdue`` those past the deadline and still unpublished at the record's latest timestamp.
+    ``n_missed`` is both together.
     """
-    published_at = F.min(F.when(_succeeded("publish"), F.col("ended_at")))
     day_end = F.date_add("run_date", 1).cast("timestamp_ntz")
-    delay = _seconds(published_at - day_end).cast("double") / 3600
+
+    def hours_until(moment: Column) -> Column:
+        return _seconds(moment - day_end).cast("double") / 3600
+
+    published_at = F.min(F.when(_succeeded("publish"), F.col("ended_at")))
+    now = attempts.agg(F.max(F.greatest("started_at", "ended_at"))).scalar()
     # A dataset has one row per calendar day at most, which bounds the median's memory.
-    dates = attempts.groupBy(*_RUN).agg(delay.alias("hours"))
+    dates = attempts.groupBy(*_RUN).agg(hours_until(published_at).alias("hours"))
+    dates = dates.withColumn("missed", F.coalesce("hours", hours_until(now)) > deadline_hours)
     return dates.groupBy("dataset").agg(
         F.count("*").alias("n_dates"),
         F.count("hours").alias("n_published"),
-        F.count_if(F.col("hours") > deadline_hours).alias("n_late"),
+        F.count_if(F.col("missed") & F.isnotnull("hours")).alias("n_late"),
+        F.count_if(F.col("missed") & F.isnull("hours")).alias("n_overdue"),
+        F.count_if("missed").alias("n_missed"),
         F.median("hours").alias("median_hours"),
         F.max("hours").alias("max_hours"),
     )
