@@ -1,9 +1,9 @@
 """Heaviest paths in many acyclic graphs whose nodes are numbered parents first.
 
 Relaxing edges with joins takes one Spark job per link of the longest chain. Since parents
-have the smaller numbers, a single sweep in node order does the same, and Spark can sort each
-graph for it. A graph too large for one task is swept in waves of consecutive nodes, each wave
-being handed only the earlier results that it refers to.
+have the smaller numbers, a single sweep in node order does the same. Nearly all graphs are small,
+and are folded as one array in the JVM. Only the others are swept in waves of consecutive nodes,
+and between waves only the results that later nodes refer to are carried on.
 """
 
 import sys
@@ -11,12 +11,15 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from dailylake.operators.running import MAX_GROUP_ROWS, has_large_group
+from dailylake.operators.joins import lookup_join
+from dailylake.operators.running import MAX_GROUP_ROWS
 from dailylake.schemas import BIGINT, INT, STRING, record
 from dailylake.scratch import materialize, scratch_path
+from dailylake.session import small_frame
 from dailylake.sources.partitioned import PartitionedTable
 
 # Send the task function along with the job, so executors need no copy of the package.
@@ -26,6 +29,12 @@ _PATH = record(graph=STRING, node=INT, weight=BIGINT, parent=INT, path_weight=BI
 _ARROW_PATH = pa.struct(
     zip(_PATH.names, (pa.string(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int32()))
 )
+_NODE = ["graph", "node"]
+# A parent's path, in a form in which the heaviest and then the least parent compares greatest.
+_OFFER = record(weight=BIGINT, rank=BIGINT, node=INT, length=INT)
+_CARRIED = record(graph=STRING, node=INT, weight=BIGINT, length=INT, last_wave=BIGINT)
+# A fold looks through all earlier nodes for each node, so its work grows with their square.
+_MAX_FOLDED_NODES = 256
 
 
 def heaviest_paths(nodes: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
@@ -35,33 +44,67 @@ def heaviest_paths(nodes: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> Da
     its ``path_weight`` and its ``length`` in nodes. Parents that have no row, or no smaller
     number than the node, are ignored.
     """
-    nodes = materialize(nodes).withColumn("length", F.lit(None).cast("int"))
-    if not has_large_group(nodes, ["graph"], max_group_rows):
-        return _sweep(nodes)
-    waves = _stored_in_waves(nodes, max_group_rows)
-    spark = nodes.sparkSession
+    nodes = materialize(nodes)
+    sizes = nodes.groupBy("graph").count()
+    large = sizes.where(F.col("count") > min(max_group_rows, _MAX_FOLDED_NODES))
+    if large.isEmpty():
+        return _fold(nodes)
+    sized = lookup_join(nodes, materialize(large), ["graph"], "left")
+    swept = _sweep_in_waves(sized.where(F.isnotnull("count")).drop("count"), max_group_rows)
+    return _fold(sized.where(F.isnull("count"))).unionByName(swept)
+
+
+def _fold(nodes: DataFrame) -> DataFrame:
+    def heavier(best: Column, path: Column) -> Column:
+        offer = F.struct(path.path_weight, -path.node.cast("long"), path.node, path.length)
+        return F.greatest(best, offer.cast(_OFFER))
+
+    def add(paths: Column, node: Column) -> Column:
+        def extend(best: Column) -> Column:
+            weight, length = F.zeroifnull(best.weight) + node.weight, F.zeroifnull(best.length) + 1
+            path = F.struct(F.col("graph"), node.node, node.weight, best.node, weight, length)
+            return F.array_append(paths, path.cast(_PATH))
+
+        parents = F.filter(paths, lambda path: F.array_contains(node.parents, path.node))
+        return F.aggregate(parents, F.lit(None).cast(_OFFER), heavier, extend)
+
+    members = F.collect_list(F.struct("node", "weight", "parents"))
+    graphs = nodes.groupBy("graph").agg(F.sort_array(members).alias("nodes"))
+    return graphs.select(F.inline(F.aggregate("nodes", F.array().cast(ArrayType(_PATH)), add)))
+
+
+def _sweep_in_waves(nodes: DataFrame, size: int) -> DataFrame:
+    waves, spark = _stored_in_waves(nodes, size), nodes.sparkSession
     schema = record(_PATH, wave=BIGINT)
     solved = PartitionedTable(spark, scratch_path(spark, "paths"), schema, "wave")
-    for wave in sorted(waves.partitions(), key=int):
-        current = waves.read([wave]).drop("wave")
+    carried = small_frame(spark, [], _CARRIED)
+    for wave in sorted(map(int, waves.partitions())):
+        current = waves.read([str(wave)])
         needed = current.select("graph", F.explode("parents").alias("node")).distinct()
-        earlier = solved.read().join(needed, ["graph", "node"], "left_semi")
-        earlier = earlier.select("graph", "node", F.col("path_weight").alias("weight"), "length")
+        earlier = carried.join(needed, _NODE, "left_semi")
         paths = _sweep(current.unionByName(earlier, allowMissingColumns=True))
-        solved.replace(paths.withColumn("wave", F.lit(int(wave))), balance=False)
+        solved.replace(paths.withColumn("wave", F.lit(wave)), balance=False)
+        ends = solved.read([str(wave)]).withColumn("weight", F.col("path_weight"))
+        fresh = ends.join(current.select(*_NODE, "last_wave"), _NODE).select(*_CARRIED.names)
+        carried = materialize(carried.union(fresh).where(F.col("last_wave") > wave))
     return solved.read().drop("wave")
 
 
 def _stored_in_waves(nodes: DataFrame, size: int) -> PartitionedTable:
-    """Cut each graph into waves of fewer than twice ``size`` consecutive nodes."""
+    """Cut each graph into waves of fewer than twice ``size`` consecutive nodes.
+
+    Each node also learns the ``last_wave`` that names it as a parent.
+    """
     nodes = nodes.withColumn("block", F.floor(F.col("node") / size))
     so_far = F.sum("count").over(Window.partitionBy("graph").orderBy("block"))
     blocks = nodes.groupBy("graph", "block").count()
     blocks = blocks.select("graph", "block", F.floor((so_far - 1) / size).alias("wave"))
     in_waves = nodes.join(blocks, ["graph", "block"]).drop("block")
-    spark = nodes.sparkSession
-    table = PartitionedTable(spark, scratch_path(spark, "waves"), in_waves.schema, "wave")
-    table.replace(in_waves)
+    mentions = in_waves.select("graph", F.explode("parents").alias("node"), "wave")
+    last_waves = mentions.groupBy(*_NODE).agg(F.max("wave").alias("last_wave"))
+    rows, spark = in_waves.join(last_waves, _NODE, "left"), nodes.sparkSession
+    table = PartitionedTable(spark, scratch_path(spark, "waves"), rows.schema, "wave")
+    table.replace(rows)
     return table
 
 
