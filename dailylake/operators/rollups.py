@@ -58,6 +58,15 @@ def totals_by_department(
     return named.select(as_run_date(), "dept_id", "dept_name", "cnt", "total")
 
 
+def raw_totals_by_department(events: DataFrame, categories: DataFrame) -> DataFrame:
+    """Rows and amounts per dept_id, without deduplication; a category meets the join as one row."""
+    measures = F.count("*").alias("cnt"), partial_sum("amount").alias("subtotal")
+    subtotals = events.groupBy("category").agg(*measures)
+    placed = subtotals.join(categories.select("category", "dept_id"), "category", "left")
+    totals = F.sum("cnt").alias("cnt"), sum_of_partials("subtotal").alias("total")
+    return placed.groupBy("dept_id").agg(*totals)
+
+
 def category_statistics(events: DataFrame) -> DataFrame:
     """Per category over all dates: events, exact distinct ids, exact median and 99th percentile."""
     kept = unique_events(events)

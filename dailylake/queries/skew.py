@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailylake.operators import rollups, skew
-from dailylake.operators.aggregate import count_and_sum, daily_totals
+from dailylake.operators.aggregate import daily_totals
 from dailylake.operators.joins import lookup_join, salted_join
 from dailylake.plans import skew_trials
 from dailylake.queries import sql_parts as sql
@@ -104,16 +104,28 @@ FROM raw_events LEFT JOIN categories ON categories.category = raw_events.categor
 """
 
 
-def salted_join_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows and amounts per dept_id, by a join that splits hot keys instead of broadcasting.
+def salted_join_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row with its dept_id, by a shuffled join that splits the hot categories.
 
-    This is the path that :func:`skewed_join_enrich` takes for a dimension of any size. Nothing is
-    deduplicated.
+    This is the path that :func:`skewed_join_enrich` takes for a dimension too large to broadcast.
     """
-    events = load(spark, data_dir, "raw_events").select("category", "amount")
+    events = load(spark, data_dir, "raw_events").select(*DATED_EVENT.names)
     categories = load(spark, data_dir, "categories").select("category", "dept_id")
-    joined = salted_join(events, categories, ["category"], "left")
-    return count_and_sum(joined, ["dept_id"], "amount")
+    return salted_join(events, categories, ["category"], "left").select(*events.columns, "dept_id")
+
+
+SALTED_JOIN_ENRICH_SQL = """
+SELECT dt, event_id, category, amount, dept_id FROM raw_events LEFT JOIN categories USING (category)
+"""
+
+
+def salted_join_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and amounts of :func:`salted_join_enrich` per dept_id, to check that join by.
+
+    Totals need no salt: the rows are added up per category first, so no raw row is shuffled.
+    """
+    tables = (load(spark, data_dir, name) for name in ("raw_events", "categories"))
+    return rollups.raw_totals_by_department(*tables)
 
 
 SALTED_JOIN_TOTALS_SQL = """
@@ -184,7 +196,8 @@ def skew_mitigation_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time and task balance of an aggregate and a join on category under each skew remedy.
 
     Every remedy has a cost, so the lightest that measurably helps is marked as recommended, and
-    'none' if none does. The times differ from run to run.
+    'none' if none does. One that cannot work says why it was skipped. The times, medians of three
+    runs each, differ from call to call.
     """
     events = load(spark, data_dir, "raw_events").select(*DATED_EVENT.names)
     categories = load(spark, data_dir, "categories")
