@@ -1,6 +1,9 @@
 """Metadata calls on the Hadoop file system that Spark itself uses for a path."""
 
+import uuid
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,12 +15,15 @@ READ_FAILURE = "[FAILED_READ_FILE"
 
 # Each call waits for the store to answer, so several are kept in flight.
 _PARALLEL_CALLS = 8
+# Text that no path holds.
+_BETWEEN = "//\n//"
 
 
 class Folder:
     """A folder on any Hadoop file system; names are relative to it and it need not exist."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._as_path(path)
         self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -26,6 +32,10 @@ class Folder:
         """The folder's full URI, with the default file system filled in."""
         return self._store.makeQualified(self._path).toUri().toASCIIString()
 
+    def qualified(self) -> str:
+        """The folder's path with its file system, as Spark's SQL statements expect it."""
+        return self._store.makeQualified(self._path).toString()
+
     def size_bytes(self) -> int:
         """The summed size of everything below the folder."""
         return self._store.getContentSummary(self._path).getLength()
@@ -36,15 +46,43 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The relative names that match a pattern such as ``run_date=*/_SUCCESS``, sorted."""
-        depth = pattern.count("/") + 1
-        paths = (entry.getPath().toString() for entry in self._matches(pattern))
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        return sorted(self._names(self._matches(pattern), pattern))
+
+    def stamps(self, pattern: str) -> dict[str, int]:
+        """The names that match a pattern, each with the millisecond of its last change."""
+        entries = self._matches(pattern)
+        names = enumerate(self._names(entries, pattern))
+        return {name: entries[place].getModificationTime() for place, name in names}
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        source = self._store.open(self._child(name))
+        try:
+            return bytes(source.readAllBytes()).decode()
+        finally:
+            source.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, which appears under its name only when it is complete."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        sink = self._store.create(self._child(draft))
+        try:
+            sink.write(text.encode())
+        finally:
+            sink.close()
+        self.move({draft: name})
+
+    def move(self, names: Mapping[str, str]) -> None:
+        """Give files new names that are not in use, creating the folders that lead to them."""
+
+        def rename(old: str) -> None:
+            target = self._child(names[old])
+            self._store.mkdirs(target.getParent())
+            if not self._store.rename(self._child(old), target):
+                raise OSError(f"cannot rename {old} to {names[old]} in {self.uri()}")
 
-    def any_data_file(self, subfolder: str) -> str | None:
-        """The relative name of one file in ``subfolder`` that is not hidden, if there is one."""
-        for entry in self._matches(f"{subfolder}/{VISIBLE_NAMES}"):
-            return f"{subfolder}/{entry.getPath().getName()}"
-        return None
+        with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+            list(pool.map(rename, names))
 
     def touch(self, names: list[str]) -> None:
         """Create empty files, along with the folders that lead to them."""
@@ -53,13 +91,43 @@ class Folder:
 
     def make_temporary(self, name: str) -> None:
         """Create a new subfolder that goes away when the application ends."""
-        if self.has(name):
-            raise FileExistsError(f"{self.uri()}/{name} exists already")
-        self._store.mkdirs(self._child(name))
+        self._store.mkdirs(self._unused(name))
         self._store.deleteOnExit(self._child(name))
 
+    @contextmanager
+    def own_file(self, name: str) -> Iterator[None]:
+        """Create a new empty file that goes away when the block is left."""
+        made = self._unused(name)
+        self._store.create(made).close()
+        try:
+            yield
+        finally:
+            self._store.delete(made, False)
+
+    @contextmanager
+    def own_subfolder(self) -> Iterator[str]:
+        """Create a subfolder with a random name that goes away unless the block fails."""
+        made = self._unused(uuid.uuid4().hex)
+        self._store.mkdirs(made)
+        yield made.getName()
+        self._store.delete(made, True)
+
     def _child(self, name: str):
         return self._as_path(self._path, name)
 
+    def _unused(self, name: str):
+        if self.has(name):
+            raise FileExistsError(f"{self.uri()}/{name} exists already")
+        return self._child(name)
+
     def _matches(self, pattern: str):
         return self._store.globStatus(self._child(pattern)) or []
+
+    def _names(self, entries, pattern: str) -> list[str]:
+        if not entries:
+            return []
+        # Joined in the JVM, as asking for the names one by one takes several calls for each.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString(_BETWEEN)
+        depth = pattern.count("/") + 1
+        return ["/".join(path.split("/")[-depth:]) for path in joined.split(_BETWEEN)]

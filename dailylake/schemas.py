@@ -1,5 +1,7 @@
 """The fixed schemas of the lake. Nothing is inferred, so types cannot drift between days."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import types as T
 
 BIGINT = T.LongType()
@@ -9,13 +11,14 @@ DATE = T.DateType()
 DOUBLE = T.DoubleType()
 INT = T.IntegerType()
 STRING = T.StringType()
+STRINGS = T.ArrayType(STRING)
 TIMESTAMP = T.TimestampNTZType()
 
 
-def record(base: T.StructType | None = None, /, **types: T.DataType) -> T.StructType:
+def record(base: Iterable[T.StructField] = (), /, **types: T.DataType) -> T.StructType:
     """A schema of nullable columns in the order given, after those of ``base``."""
     added = [T.StructField(name, kind) for name, kind in types.items()]
-    return T.StructType([*(base or ()), *added])
+    return T.StructType([*base, *added])
 
 
 # The columns of a raw CSV file; its logical date stands in the folder name.
