@@ -1,9 +1,14 @@
-"""Integer arithmetic that stays exact where a division of doubles would not."""
+"""Small numeric expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def divide_up(count: Column, size: int) -> Column:
-    """How many pieces of ``size`` it takes to hold a non-negative ``count``."""
+    """How many pieces of ``size`` it takes to hold a non-negative ``count``, exactly."""
     return F.call_function("div", count + (size - 1), F.lit(size))
+
+
+def is_finite(number: Column) -> Column:
+    """Whether a double is neither infinite nor NaN."""
+    return F.abs(number) < float("inf")

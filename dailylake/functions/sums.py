@@ -11,8 +11,12 @@ only fixed-width buffers, so the aggregate stays in generated code.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dailylake.schemas import BIGINT, DOUBLE, record
+
+SUBTOTAL = record(blocks=DOUBLE, units=BIGINT, millionths=BIGINT, remainder=DOUBLE)
+
 _BLOCK = "16777216D"
-_PARTS = ("blocks", "units", "millionths", "remainder")
+_PARTS = SUBTOTAL.names
 
 
 def stable_sum(column: str) -> Column:
@@ -26,6 +30,11 @@ def partial_sum(column: str) -> Column:
     return F.expr(f"struct({fields})")
 
 
+def merged_partials(column: str) -> Column:
+    """Aggregate: one subtotal for all rows behind these subtotals."""
+    return F.struct(*(F.sum(F.col(column)[name]).alias(name) for name in _PARTS))
+
+
 def sum_of_partials(column: str) -> Column:
     """Aggregate: what :func:`stable_sum` gives for all rows behind these subtotals."""
     return _total(*(f"sum(`{column}`.{name})" for name in _PARTS))

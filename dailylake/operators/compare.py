@@ -1,8 +1,12 @@
 """Comparisons between runs that ignore row order and file layout."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dailylake.functions.numbers import is_finite
 from dailylake.functions.sums import stable_sum
 
 _NULL_TEXT = "<null>"
@@ -24,6 +28,15 @@ def date_summaries(totals: DataFrame) -> DataFrame:
     )
 
 
+def versions_side_by_side(versions: Mapping[str, DataFrame]) -> DataFrame:
+    """Per run_date, a column for each totals table with its n_categories and digest, or null."""
+    summaries = (
+        date_summaries(totals).select("run_date", F.struct("n_categories", "digest").alias(name))
+        for name, totals in versions.items()
+    )
+    return reduce(lambda left, right: left.join(right, "run_date", "full"), summaries)
+
+
 def fingerprints(totals: DataFrame, *by: str) -> DataFrame:
     """n_rows and a fingerprint per run_date and any further columns in ``by``.
 
@@ -67,7 +80,7 @@ def differences(old: DataFrame, new: DataFrame, tolerance: float = 1e-9) -> Data
     same = (
         (F.col("old_rows") == F.col("new_rows"))
         & F.col("old_cnt").eqNullSafe(F.col("new_cnt"))
-        & _nearly_equal(F.col("old_total"), F.col("new_total"), tolerance)
+        & nearly_equal(F.col("old_total"), F.col("new_total"), tolerance)
     )
     change = (
         F.when(F.col("old_rows") == 0, "added")
@@ -78,6 +91,13 @@ def differences(old: DataFrame, new: DataFrame, tolerance: float = 1e-9) -> Data
     return compared.where(~same).select(*keys, change.alias("change"), *measures)
 
 
+def nearly_equal(left: Column, right: Column, tolerance: float) -> Column:
+    """Whether two doubles are both null, or differ by at most this share of their size or of 1."""
+    gap = F.abs(left - right)
+    close = is_finite(gap) & (gap <= tolerance * F.greatest(F.lit(1), F.abs(left), F.abs(right)))
+    return left.eqNullSafe(right) | F.coalesce(close, F.lit(False))
+
+
 def _dates(totals: DataFrame) -> DataFrame:
     return totals.select("run_date").distinct()
 
@@ -92,17 +112,12 @@ def _prefixed(totals: DataFrame, side: str) -> DataFrame:
     )
 
 
-def _is_finite(number: Column) -> Column:
-    return F.abs(number) < float("inf")
-
-
-def _nearly_equal(left: Column, right: Column, tolerance: float) -> Column:
-    gap = F.abs(left - right)
-    close = _is_finite(gap) & (gap <= tolerance * F.greatest(F.lit(1), F.abs(left), F.abs(right)))
-    return left.eqNullSafe(right) | F.coalesce(close, F.lit(False))
-
-
 def _cents_text(total: Column) -> Column:
+    """All digits of the whole cents up to 4e37; beyond that, 17 digits and then zeros."""
     cents = F.round(total * 100)
-    plain = F.coalesce(cents.try_cast("long").cast("string"), F.format_string("%.0f", cents))
-    return F.when(_is_finite(total), plain)
+    # Spark prints only a double's leading digits, but its parts below and above 2^62 are exact.
+    low = cents % float(2**62)
+    high = ((cents - low) / float(2**62)).try_cast("long").cast("decimal(19,0)")
+    exact = high * 2**62 + low.try_cast("long")
+    digits = (number.cast("string") for number in (cents.try_cast("long"), exact))
+    return F.when(is_finite(total), F.coalesce(*digits, F.format_string("%.0f", cents)))
