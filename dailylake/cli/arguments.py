@@ -52,7 +52,9 @@ def _parser() -> ArgumentParser:
     command(commands.validate, _lake, _dates, _gate)
     command(commands.publish, _lake, _dates, _gate)
     command(commands.run, _lake, _dates, _dedup, _salt, _gate, _run_mode, aliases=["backfill"])
-    command(commands.read, _lake, _dates, _versioned, _report)
+    command(commands.read, _lake, _dates, _report)
+    command(commands.reconcile, _lake, _only_dates, _report)
+    command(commands.compact, _lake, _file_sizes)
     command(commands.diff, _lake, _dates, _report)
     command(commands.check_rules, _lake, _dates, _report)
     command(commands.profile, _lake, _dates, _report, _one_of("report", commands.RAW_PROFILES))
@@ -81,6 +83,9 @@ def _lake(parser: ArgumentParser) -> None:
     )
     parser.add_argument("--dataset", default=Lake.dataset, help="the folder under raw/")
     parser.add_argument("--table", default=Lake.totals, help="the folder under staging/, curated/")
+    parser.add_argument(
+        "--tabs-are-data", action="store_true", help="do not take raw lines of only tabs for blank"
+    )
 
 
 def _one_date(parser: ArgumentParser) -> None:
@@ -122,15 +127,17 @@ def _gate(parser: ArgumentParser) -> None:
 
 
 def _run_mode(parser: ArgumentParser) -> None:
-    either = parser.add_mutually_exclusive_group()
-    either.add_argument("--skip-published", action="store_true", help="leave marked dates alone")
-    _versioned(either)
+    parser.add_argument("--skip-published", action="store_true", help="leave marked dates alone")
 
 
-def _versioned(parser: ArgumentParser) -> None:
-    parser.add_argument(
-        "--versioned", action="store_true", help="use the table that overlapping runs may share"
-    )
+def _only_dates(parser: ArgumentParser) -> None:
+    options = {"dest": "only_dates", "type": _day, "nargs": "+", "metavar": "DATE"}
+    parser.add_argument("--run-date", help="by default all published dates", **options)
+
+
+def _file_sizes(parser: ArgumentParser) -> None:
+    parser.add_argument("--min-mib", type=float, default=128, help="merge files smaller on average")
+    parser.add_argument("--max-mib", type=float, default=256, help="split files larger than this")
 
 
 def _generator(parser: ArgumentParser) -> None:

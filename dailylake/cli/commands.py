@@ -6,24 +6,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dailylake.filesystem import MIB
 from dailylake.operators import anomalies, compare, dedup, quality, sketches, skew
 from dailylake.plans import (
-    concurrent,
+    compaction,
     csv_export,
     csv_ingest,
     daily,
+    reconciliation,
     rule_checks,
     skew_trials,
     upsert,
     variants,
 )
-from dailylake.plans.outcomes import Outcome, followed_by, passing_dates
+from dailylake.plans.outcomes import NO_INPUT, Outcome, followed_by, passing_dates
 from dailylake.plans.word_count import count_words
 from dailylake.queries import all_queries
-from dailylake.reports import applications, attempts, listing, stages
+from dailylake.reports import applications, attempts, executor_pool, listing, stages
 from dailylake.schemas import DATED_EVENT, DELIVERED_EVENT, EVENT, JOB_ATTEMPT, LOG_LINE, UPLOAD
 from dailylake.sources import raw
-from dailylake.sources.event_logs import read_log_lines
+from dailylake.sources.event_logs import read_log_lines, recorded_events
 from dailylake.sources.lake import Lake
 from dailylake.sources.synthetic import skewed_events
 from dailylake.sources.tables import read_checked
@@ -70,6 +72,8 @@ LOG_REPORTS = {
     "critical-path": stages.critical_paths,
     "applications": applications.application_outcomes,
     "executors": applications.executor_activity,
+    "pool": executor_pool.hourly_usage,
+    "labels": stages.labelled_stages,
     "salt-runs": applications.salt_experiments,
 }
 STREAMS = {
@@ -133,18 +137,34 @@ def run(spark: SparkSession, args: Namespace) -> int:
     """Check, aggregate, validate and publish one date or a whole range."""
     lake = _lake(spark, args)
     dates = daily.unfinished(lake, args.dates) if args.skip_published else args.dates
-    batch = concurrent.run if args.versioned else daily.run
     staging = DEDUPLICATIONS[args.dedup_by]
-    return _conclude(batch(lake, dates, args.salt, args.max_null_rate, staging))
+    return _conclude(daily.run(lake, dates, args.salt, args.max_null_rate, staging))
 
 
 def read(spark: SparkSession, args: Namespace) -> None:
     """Show the published totals of the dates, as a consumer sees them."""
+    _deliver(_lake(spark, args).published(args.dates), args)
+
+
+def reconcile(spark: SparkSession, args: Namespace) -> int:
+    """Fail unless the published dates still equal what their raw files give; show differences."""
     lake = _lake(spark, args)
-    if args.versioned:
-        _deliver(concurrent.versioned_totals(lake).read(args.dates), args)
-    else:
-        _deliver(lake.published(args.dates), args)
+    checked = daily.check_input(lake, reconciliation.published_dates(lake, args.only_dates))
+    faulty = [outcome for outcome in checked if not outcome.ok and outcome.status != NO_INPUT]
+    dates = [outcome.run_date for outcome in checked if outcome not in faulty]
+    found = reconciliation.reconcile(lake, raw.read_raw_events(lake, dates), dates)
+    _deliver(found.categories, args)
+    statuses = sorted(found.dates.select("run_date", "status").collect())
+    for day, status in statuses:
+        print(f"{day}: {status}")
+    return _conclude(faulty) or int(any(status != reconciliation.MATCH for _, status in statuses))
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge or split the files of curated dates, keeping their rows and markers."""
+    limits = round(args.min_mib * MIB), round(args.max_mib * MIB)
+    for day, action, before, after, _ in compaction.compact(_lake(spark, args), *limits):
+        print(f"{day}: {action} (files_before={before}, files_after={after})")
 
 
 def diff(spark: SparkSession, args: Namespace) -> None:
@@ -184,15 +204,21 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 
 
 def skew_experiment(spark: SparkSession, args: Namespace) -> int:
-    """Stage a date without and with salt, print both times, and fail if the results differ."""
+    """Stage a date without and with salt, print times and task balance, and compare results."""
     lake = _lake(spark, args)
     if _conclude(daily.check_input(lake, [args.run_date])):
         return 1
     events = raw.read_raw_events(lake, [args.run_date])
-    # The first run pays for starting up, so it is left out of the comparison.
-    _, plain, salted = skew_trials.compare_salts(lake, events, args.run_date, (1, 1, args.salt))
+    salts = 1, args.salt
+    # The first runs pay for starting up, so they are left out of the comparison.
+    skew_trials.compare_salts(lake, events, args.run_date, salts)
+    with recorded_events(spark) as recording:
+        plain, salted = skew_trials.compare_salts(lake, events, args.run_date, salts)
+    ratios = skew_trials.worst_ratios(read_log_lines(spark, recording, numbered=False))
     for trial in (plain, salted):
-        print(f"salt {trial.salt}: {trial.seconds:.2f} s")
+        rows, ms = ratios.get(trial.label, (1.0, 1.0))
+        balance = f"max/median task: {rows:.2f} in rows, {ms:.2f} in time"
+        print(f"salt {trial.salt}: {trial.seconds:.2f} s, {balance}")
     pairs = compare.side_by_side(plain.totals, salted.totals)
     agree = pairs.where("NOT (old_cnt <=> new_cnt AND old_total <=> new_total)").isEmpty()
     print("the results are identical" if agree else "the results differ")
@@ -233,7 +259,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
-    return Lake(spark, args.lake, args.dataset, args.table)
+    return Lake(spark, args.lake, args.dataset, args.table, args.tabs_are_data)
 
 
 def _conclude(outcomes: list[Outcome]) -> int:

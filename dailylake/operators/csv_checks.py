@@ -56,8 +56,8 @@ def unreadable_files(files: DataFrame) -> DataFrame:
     return header_report(files.where(~_names_each_column_once()))
 
 
-def checked_lines(lines: DataFrame) -> DataFrame:
-    """The lines of files with the expected header, typed.
+def checked_lines(lines: DataFrame, *carried: str) -> DataFrame:
+    """The lines of files with the expected header, typed, and any ``carried`` columns.
 
     Bad lines also have a ``reason`` and their ``raw_line``.
     """
@@ -73,6 +73,7 @@ def checked_lines(lines: DataFrame) -> DataFrame:
         "dt",
         "file_name",
         "line_no",
+        *carried,
         *EVENT.names,
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("line")).alias("raw_line"),

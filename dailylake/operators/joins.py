@@ -15,7 +15,6 @@ from dailylake.operators.aggregate import salt_of
 from dailylake.session import shuffle_partitions, small_frame
 
 BROADCAST_LIMIT_BYTES = 32 * MIB
-BROADCAST_LIMIT_HASHES = 1_000_000
 # The share of rows looked at to find hot keys. It steers the plan only, never the result.
 _PROBE_FRACTION = 0.02
 
@@ -46,21 +45,6 @@ def fits_broadcast(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def possible_matches(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], n_others: int
-) -> DataFrame:
-    """The rows whose key may occur in ``others``, a DataFrame of at most ``n_others`` rows.
-
-    Keys are compared by 64-bit hashes, so no match is missed and next to none is false. As
-    hashes have a fixed size, their count tells whether they can be broadcast; if so, ``rows``
-    is only scanned.
-    """
-    key_hash = F.xxhash64(*keys).alias("_hash")
-    strategy = "broadcast" if n_others <= BROADCAST_LIMIT_HASHES else "merge"
-    wanted = others.select(key_hash).distinct().hint(strategy)
-    return rows.select("*", key_hash).join(wanted, "_hash", "left_semi").drop("_hash")
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with over half of a task's fair share of rows, and the ``_salts`` each needs.
 

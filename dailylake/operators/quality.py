@@ -33,37 +33,22 @@ def require_columns(totals: DataFrame) -> DataFrame:
 def gate(totals: DataFrame, max_null_rate: float = 0.0) -> DataFrame:
     """n_rows, null_rate and the verdict for each ``run_date`` that has rows.
 
-    ``has_null_column`` tells that a column has no value at all on that date, which is how a
-    column that is absent from the files looks through a fixed schema.
+    ``has_null_column`` tells that a column has no value at all in one of the date's files, which
+    is how a column that is absent from a file looks through a fixed schema.
     """
-    filled = F.least(*(F.count(name) for name in TOTALS.names))
-    measured = (
-        require_columns(totals)
-        .groupBy("run_date")
-        .agg(*_gate_measures(), (filled == 0).alias("has_null_column"))
+    files = require_columns(totals).withColumn("_file", F.input_file_name())
+    per_file = files.groupBy("run_date", "_file").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.isnull("category")).alias("n_null"),
+        F.least(*(F.count(name) for name in TOTALS.names)).alias("least_filled"),
     )
-    return measured.withColumn("verdict", _verdict(max_null_rate))
-
-
-def enforce_gate(totals: DataFrame, max_null_rate: float = 0.0) -> dict[str, float]:
-    """Check a DataFrame as a whole: return its measures or raise :class:`QualityError`."""
-    measured = require_columns(totals).agg(*_gate_measures())
-    found = measured.withColumn("verdict", _verdict(max_null_rate)).first().asDict()
-    if (verdict := found.pop("verdict")) != PASSED:
-        raise QualityError(f"{verdict}: {found}")
-    return found
-
-
-def _gate_measures() -> list[Column]:
-    return [F.count("*").alias("n_rows"), _null_share("category").alias("null_rate")]
-
-
-def _verdict(max_null_rate: float) -> Column:
-    return (
-        F.when(F.col("n_rows") == 0, ZERO_ROWS)
-        .when(F.col("null_rate") > max_null_rate, NULL_RATE)
-        .otherwise(PASSED)
+    measured = per_file.groupBy("run_date").agg(
+        F.sum("n_rows").alias("n_rows"),
+        (F.sum("n_null") / F.sum("n_rows")).alias("null_rate"),
+        (F.min("least_filled") == 0).alias("has_null_column"),
     )
+    verdict = F.when(F.col("null_rate") > max_null_rate, NULL_RATE).otherwise(PASSED)
+    return measured.withColumn("verdict", verdict)
 
 
 def _null_share(column: str) -> Column:

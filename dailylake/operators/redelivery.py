@@ -3,14 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dailylake.operators.components import component_labels
+from dailylake.operators.components import MAX_TASK_EDGES, component_labels
 from dailylake.operators.joins import lookup_join
 from dailylake.scratch import materialize
 
 _DATE_LENGTH = len("YYYY-MM-DD")
 
 
-def file_groups(events: DataFrame, placeholder_above: int = 20) -> DataFrame:
+def file_groups(
+    events: DataFrame, placeholder_above: int = 20, max_task_edges: int = MAX_TASK_EDGES
+) -> DataFrame:
     """Each file with the least file of its group, and the group's numbers of files and dates.
 
     Files are linked by the ids they share. An id in more than ``placeholder_above`` files,
@@ -18,7 +20,8 @@ def file_groups(events: DataFrame, placeholder_above: int = 20) -> DataFrame:
     """
     # A name that sorts like (dt, file_name).
     node = F.concat(F.col("dt").cast("string"), "file_name").alias("node")
-    labels = component_labels(shared_id_links(events.select("event_id", node), placeholder_above))
+    links = shared_id_links(events.select("event_id", node), placeholder_above)
+    labels = component_labels(links, max_task_edges)
     files = events.select("dt", "file_name").distinct().select(node).join(labels, "node", "left")
     files = materialize(files.select("node", F.coalesce("label", "node").alias("label")))
     groups = files.groupBy("label").agg(

@@ -4,7 +4,8 @@ Every step takes a list of logical dates and handles them in the same Spark jobs
 backfill needs no more jobs than a single day. A date that fails a step is reported and drops
 out; it keeps what it had in curated and stops no other date. Any step can be run again.
 
-Runs on the same dates must not overlap in time; ``plans.concurrent`` lifts that condition.
+Runs that share dates take turns, so a double start cannot mix their rows or change what one of
+them has validated.
 """
 
 from collections.abc import Callable
@@ -13,8 +14,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dailylake.functions.csv_cells import is_expected_header
-from dailylake.functions.dates import as_run_date, on_dates
+from dailylake.functions.dates import on_dates
+from dailylake.functions.text import is_hidden
 from dailylake.operators import quality
 from dailylake.operators.aggregate import daily_totals
 from dailylake.operators.compare import date_summaries
@@ -24,15 +25,18 @@ from dailylake.plans.outcomes import (
     NO_INPUT,
     PUBLISHED,
     STAGED,
+    UNREADABLE,
     Outcome,
     as_published,
     followed_by,
     passing_dates,
     run_step,
 )
+from dailylake.schemas import TOTALS
 from dailylake.session import scoped_settings
 from dailylake.sources.lake import Lake
-from dailylake.sources.raw import SCAN_SETTINGS, raw_entries, read_raw_events
+from dailylake.sources.objects import list_objects, parquet_columns
+from dailylake.sources.raw import SCAN_SETTINGS, DateInput, inspect_dates, read_raw_events
 
 # :func:`stage`, or one of its variants for feeds that need other treatment.
 Staging = Callable[[Lake, DataFrame, list[str], int], None]
@@ -43,27 +47,35 @@ def check_input(lake: Lake, dates: list[str], headers: bool = True) -> list[Outc
 
     A visible subfolder fails its date, as there is no telling whether its files should count.
     """
-    return run_step(partial(_input_outcomes, lake, headers), dates)
+    return run_step(partial(_input_outcomes, lake, inspect_dates(lake, dates), headers), dates)
 
 
 def stage(lake: Lake, events: DataFrame, dates: list[str], salt: int = 1) -> None:
-    """Replace the staged totals of ``dates``.
+    """Deduplicate and total the events of ``dates``, and stage the result."""
+    stage_totals(lake, daily_totals(events.where(on_dates(dates)), salt), dates)
 
-    A date that yields no rows is left empty, so the gate cannot pass it on an older run's rows.
+
+def stage_totals(lake: Lake, totals: DataFrame, dates: list[str]) -> None:
+    """Replace the staged totals of ``dates``, which must be all that ``totals`` has.
+
+    A date without rows is left empty, so the gate cannot pass it on an older run's rows.
     """
-    lake.staging.replace(daily_totals(events.where(on_dates(dates)), salt), dates)
+    with lake.claim(dates):
+        lake.staging.replace(totals, dates)
 
 
 def stage_raw(lake: Lake, dates: list[str], salt: int = 1, using: Staging = stage) -> list[Outcome]:
     """Stage the dates whose raw CSV files pass :func:`check_input`."""
-    checked = check_input(lake, dates)
 
     def stage_files(ready: list[str]) -> list[Outcome]:
         with scoped_settings(lake.spark, SCAN_SETTINGS):
-            using(lake, read_raw_events(lake, ready), ready, salt)
+            using(lake, read_raw_events(lake, ready, inputs=inputs), ready, salt)
         return [Outcome(day, STAGED, lake.staging.folder(day)) for day in ready]
 
-    return followed_by(checked, run_step(stage_files, passing_dates(checked)))
+    with lake.claim(dates):
+        inputs = inspect_dates(lake, dates)
+        checked = run_step(partial(_input_outcomes, lake, inputs, True), dates)
+        return followed_by(checked, run_step(stage_files, passing_dates(checked)))
 
 
 def validate(lake: Lake, dates: list[str], max_null_rate: float = 0.0) -> list[Outcome]:
@@ -74,32 +86,45 @@ def validate(lake: Lake, dates: list[str], max_null_rate: float = 0.0) -> list[O
 def publish(lake: Lake, dates: list[str], max_null_rate: float = 0.0) -> list[Outcome]:
     """Validate staged dates, copy those that pass to curated and mark them last.
 
-    There is no way to publish without validating, so no date can go around the gate. A date's
-    old marker goes with its old folder, so it has none until its new rows are all in place.
+    There is no way to publish without validating, so no date can go around the gate. A date
+    loses its marker before any of its old files, and has none until the new ones are all there.
     """
-    outcomes = validate(lake, dates, max_null_rate)
-    if passed := passing_dates(outcomes):
-        lake.curated.replace(lake.staging.read(passed), balance=False)
-        lake.curated.mark(passed)
+    with lake.claim(dates):
+        outcomes = validate(lake, dates, max_null_rate)
+        if passed := passing_dates(outcomes):
+            lake.curated.replace(lake.staging.read(passed), passed, balance=False)
+            # A compaction that was stopped must not bring the old rows back.
+            for draft in lake.drafts():
+                draft.unmark(passed)
+            lake.curated.mark(passed)
     return as_published(outcomes)
 
 
+def run_totals(
+    lake: Lake, totals: DataFrame, dates: list[str], max_null_rate: float = 0.0
+) -> list[Outcome]:
+    """Stage, validate and publish ready-made totals of the given dates."""
+    if not dates:
+        return []
+    with lake.claim(dates):
+        stage_totals(lake, totals, dates)
+        return publish(lake, dates, max_null_rate)
+
+
 def run_events(
     lake: Lake, events: DataFrame, dates: list[str], salt: int = 1, max_null_rate: float = 0.0
 ) -> list[Outcome]:
     """Stage, validate and publish the given dates of events that are typed already."""
-    if not dates:
-        return []
-    stage(lake, events, dates, salt)
-    return publish(lake, dates, max_null_rate)
+    return run_totals(lake, daily_totals(events.where(on_dates(dates)), salt), dates, max_null_rate)
 
 
 def run(
     lake: Lake, dates: list[str], salt: int = 1, max_null_rate: float = 0.0, using: Staging = stage
 ) -> list[Outcome]:
     """Take the given dates from their raw CSV files all the way to curated."""
-    staged = stage_raw(lake, dates, salt, using)
-    return followed_by(staged, publish(lake, passing_dates(staged), max_null_rate))
+    with lake.claim(dates):
+        staged = stage_raw(lake, dates, salt, using)
+        return followed_by(staged, publish(lake, passing_dates(staged), max_null_rate))
 
 
 def unfinished(lake: Lake, dates: list[str]) -> list[str]:
@@ -114,26 +139,20 @@ def status_report(lake: Lake, statuses: DataFrame) -> DataFrame:
     return report.select("run_date", "status", "n_categories", "n_events", "total")
 
 
-def _input_outcomes(lake: Lake, headers: bool, dates: list[str]) -> list[Outcome]:
-    name = F.col("file_name")
-    nested = F.when(F.col("is_folder"), name)
-    drifted = F.when(~is_expected_header(F.col("names")), name)
-    per_date = (
-        raw_entries(lake, dates)
-        .groupBy(as_run_date())
-        .agg(F.count("*"), F.sum("size_bytes"), F.min(nested), F.min(drifted))
-    )
-    found = {day: measures for day, *measures in per_date.collect()}
-
+def _input_outcomes(
+    lake: Lake, inputs: dict[str, DateInput], headers: bool, dates: list[str]
+) -> list[Outcome]:
     def outcome(day: str) -> Outcome:
-        if day not in found:
-            return Outcome(day, NO_INPUT, f"no file in {lake.raw_folder(day)}")
-        n_files, n_bytes, subfolder, drifted_file = found[day]
-        if subfolder:
-            return Outcome(day, NESTED_FOLDER, f"{lake.raw_folder(day)}/{subfolder}")
-        if headers and drifted_file:
-            return Outcome(day, HEADER_DRIFT, f"first in {lake.raw_folder(day)}/{drifted_file}")
-        return Outcome(day, quality.PASSED, f"n_files={n_files}, n_bytes={n_bytes}")
+        found, folder = inputs.get(day), lake.raw_folder(day)
+        if not found:
+            return Outcome(day, NO_INPUT, f"no file in {folder}")
+        if found.subfolder:
+            return Outcome(day, NESTED_FOLDER, f"{folder}/{found.subfolder}")
+        if found.problem:
+            return Outcome(day, UNREADABLE, found.problem)
+        if headers and found.drifted_file:
+            return Outcome(day, HEADER_DRIFT, f"first in {folder}/{found.drifted_file}")
+        return Outcome(day, quality.PASSED, f"n_files={found.n_files}, n_bytes={found.n_bytes}")
 
     return [outcome(day) for day in dates]
 
@@ -141,15 +160,28 @@ def _input_outcomes(lake: Lake, headers: bool, dates: list[str]) -> list[Outcome
 def _gate_outcomes(lake: Lake, max_null_rate: float, dates: list[str]) -> list[Outcome]:
     verdicts = quality.gate(lake.staging.read(dates), max_null_rate)
     by_date = {found.run_date: found for found in verdicts.collect()}
+    suspect = [day for day, found in by_date.items() if found.has_null_column]
+    absent = _absent_columns(lake, suspect) if suspect else {}
 
     def outcome(day: str) -> Outcome:
         if (found := by_date.get(day)) is None:
             return Outcome(day, quality.ZERO_ROWS, f"none in {lake.staging.folder(day)}", 0)
         status, detail = found.verdict, f"n_rows={found.n_rows}, null_rate={found.null_rate}"
-        if found.has_null_column:
-            stored = lake.spark.read.parquet(lake.staging.folder(day))
-            if absent := quality.missing_columns([*stored.columns, "run_date"]):
-                status, detail = quality.MISSING_COLUMNS, ", ".join(absent)
+        if day in absent:
+            status, detail = quality.MISSING_COLUMNS, ", ".join(sorted(absent[day]))
         return Outcome(day, status, detail, found.n_rows, found.null_rate)
 
     return [outcome(day) for day in dates]
+
+
+def _absent_columns(lake: Lake, dates: list[str]) -> dict[str, list[str]]:
+    """Per date, the columns that the footer of any of its staged files lacks."""
+    root, path = lake.staging.path, F.col("object_path")
+    listed = list_objects(lake.spark, root, [f"run_date={day}" for day in dates])
+    files = listed.where((F.col("size_bytes") > 0) & ~is_hidden(F.substring_index(path, "/", -1)))
+    expected = F.lit([name for name in TOTALS.names if name != "run_date"])
+    absent = parquet_columns(files, root).select(
+        F.regexp_extract(path, "^run_date=([^/]+)", 1).alias("run_date"),
+        F.explode(F.array_except(expected, F.transform("columns", F.lower))).alias("name"),
+    )
+    return dict(absent.groupBy("run_date").agg(F.collect_set("name")).collect())

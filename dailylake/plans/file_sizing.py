@@ -18,23 +18,30 @@ from dailylake.session import small_frame
 from dailylake.sources.partitioned import PartitionedTable
 
 _ATTEMPTS = 4
-# Files are planned at this share of the greatest size, which leaves room on both sides.
-_AIM = 0.75
 
 
 def write_sized(
-    rows: DataFrame, table: PartitionedTable, estimated_bytes: int, max_file_bytes: int = 256 * MIB
+    rows: DataFrame,
+    table: PartitionedTable,
+    estimated_bytes: int,
+    max_file_bytes: int = 256 * MIB,
+    min_file_bytes: int | None = None,
 ) -> None:
-    """Replace the partitions in ``rows`` with files of about half to all of ``max_file_bytes``.
+    """Replace the partitions in ``rows`` with files of at most ``max_file_bytes``.
 
-    ``estimated_bytes`` is a first guess at the size of all rows as Parquet; the size of their
-    source will do. Each file is written by a task of its own, however large its partition is.
+    A partition gets no more files than it would fill at ``min_file_bytes`` each, by default half
+    the maximum. ``estimated_bytes`` is a first guess at the size of all rows as Parquet; the size
+    of their source will do. Each file is written by a task of its own.
     """
+    least = min_file_bytes or max_file_bytes / 2
+
+    def files_for(n_bytes: float) -> int:
+        """Aim halfway between the limits, which leaves room on both sides."""
+        return max(1, math.ceil(n_bytes / ((least + max_file_bytes) / 2)))
+
     counts = dict(rows.groupBy(table.column).count().collect())
     bytes_per_row = estimated_bytes / max(1, sum(counts.values()))
-    pending = {
-        value: _files_for(count * bytes_per_row, max_file_bytes) for value, count in counts.items()
-    }
+    pending = {value: files_for(count * bytes_per_row) for value, count in counts.items()}
     for _ in range(_ATTEMPTS):
         if not pending:
             return
@@ -43,9 +50,9 @@ def write_sized(
         pending = {}
         for value, n_files, n_bytes, largest in measured:
             if largest > max_file_bytes:
-                pending[value] = _files_for(largest * n_files, max_file_bytes)
-            elif n_files > 1 + n_bytes / (max_file_bytes / 4):
-                pending[value] = _files_for(n_bytes, max_file_bytes)
+                pending[value] = files_for(largest * n_files)
+            elif n_files > math.ceil(n_bytes / least):
+                pending[value] = files_for(n_bytes)
     if pending:
         missed = ", ".join(sorted(str(value) for value in pending))
         raise ValueError(f"cannot write {missed} in files of about {max_file_bytes} bytes")
@@ -64,10 +71,6 @@ def file_statistics(table: PartitionedTable, values: list[str] | None = None) ->
     )
 
 
-def _files_for(n_bytes: float, max_file_bytes: int) -> int:
-    return max(1, math.ceil(n_bytes / (_AIM * max_file_bytes)))
-
-
 def _one_task_per_file(rows: DataFrame, column: str, files: dict) -> DataFrame:
     first_tasks = accumulate(files.values(), initial=0)
     schema = record(rows.select(column).schema, _files=INT, _first_task=INT)

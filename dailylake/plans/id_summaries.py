@@ -2,13 +2,21 @@
 
 from pyspark.sql import DataFrame
 
+from dailylake.claims import settled_number
+from dailylake.filesystem import Folder
+from dailylake.functions.dates import rows_per_date
 from dailylake.operators import sketches
 from dailylake.schemas import BIGINT, BINARY, DATE, record
+from dailylake.session import scoped_settings
+from dailylake.sources.buckets import Buckets
 from dailylake.sources.lake import Lake
-from dailylake.sources.partitioned import PartitionedTable, write_balanced
+from dailylake.sources.partitioned import PartitionedTable
 
 # Parquet's second page format stores sorted integers as their differences.
 _DELTA_ENCODED = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+_WIDTH = "_bits"
+# A history may outgrow its first capacity until this share of new ids would be taken for old.
+_MOST_FALSE_ALARMS = 0.005
 
 
 def store_sketches(lake: Lake, events: DataFrame) -> None:
@@ -24,18 +32,31 @@ def distinct_ids(lake: Lake) -> DataFrame:
 def store_fingerprints(lake: Lake, events: DataFrame, capacity: int) -> None:
     """Replace the id fingerprints of each date in ``events``, at two to three bytes per id.
 
-    ``capacity`` is the number of ids that the whole history will hold. It sets the width of
-    the fingerprints, so it must be the same in every call.
+    ``capacity`` is the number of ids that the whole history will hold. The first call sets the
+    width of the fingerprints by it, with room for five times as many, and stores that width with
+    them. A later call keeps the width, and fails if its capacity would need more.
     """
-    bits = sketches.fingerprint_bits(capacity)
-    rows, path = sketches.id_fingerprints(events, bits), _fingerprint_table(lake, bits).path
-    write_balanced(rows, path, "dt", sort_by=["fingerprint"], **_DELTA_ENCODED)
+    table = _fingerprints(lake)
+    bits = settled_number(lake.spark, table.path, _WIDTH, sketches.fingerprint_bits(capacity))
+    if bits < sketches.fingerprint_bits(capacity, _MOST_FALSE_ALARMS):
+        raise ValueError(f"the {bits}-bit fingerprints in {table.path} cannot hold {capacity} ids")
+    with scoped_settings(events.sparkSession, _DELTA_ENCODED):
+        table.write(table.deal(sketches.id_fingerprints(events, bits)))
 
 
-def seen_before(lake: Lake, events: DataFrame, capacity: int) -> DataFrame:
-    """The ids in ``events`` that the stored fingerprints of an earlier date may hold."""
-    bits = sketches.fingerprint_bits(capacity)
-    return sketches.possibly_seen_before(events, _fingerprint_table(lake, bits).read(), bits)
+def seen_before(lake: Lake, events: DataFrame) -> DataFrame:
+    """The ids in ``events`` that the stored fingerprints of an earlier date may hold.
+
+    The history is bucketed, so only the fingerprints of these events are shuffled to meet it.
+    """
+    table = _fingerprints(lake)
+    stored = Folder(lake.spark, table.path)
+    if not stored.has(_WIDTH):
+        raise FileNotFoundError(f"no fingerprints were stored in {table.path}")
+    bits, n_rows = int(stored.read_text(_WIDTH)), rows_per_date(events)
+    earlier = [name for name in stored.glob("dt=*") if name < f"dt={max(n_rows, default='')}"]
+    known = table.look_up(earlier, sketches.id_fingerprints(events, bits), sum(n_rows.values()))
+    return sketches.possibly_seen_before(events, known, bits)
 
 
 def _sketch_table(lake: Lake) -> PartitionedTable:
@@ -43,6 +64,6 @@ def _sketch_table(lake: Lake) -> PartitionedTable:
     return lake.table(f"summaries/{lake.dataset}_id_sketches", schema)
 
 
-def _fingerprint_table(lake: Lake, bits: int) -> PartitionedTable:
-    schema = record(dt=DATE, fingerprint=BIGINT)
-    return lake.table(f"summaries/{lake.dataset}_ids_{bits}_bits", schema)
+def _fingerprints(lake: Lake) -> Buckets:
+    path = lake.path(f"summaries/{lake.dataset}_id_fingerprints")
+    return Buckets(lake.spark, path, record(dt=DATE, fingerprint=BIGINT), key="fingerprint")

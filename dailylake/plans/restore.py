@@ -1,9 +1,13 @@
 """Rebuilding the folders of a lake from exported tables, such as a backup or a migration."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from dailylake.functions.dates import distinct_dates
+from dailylake.operators.joins import lookup_join
 from dailylake.operators.quality import require_columns
+from dailylake.scratch import materialize
+from dailylake.session import task_slots
 from dailylake.sources.lake import Lake
 
 
@@ -16,3 +20,16 @@ def restore_curated(lake: Lake, curated: DataFrame, markers: DataFrame) -> None:
     """Write exported curated rows to their partitions, and mark the dates in ``markers``."""
     lake.curated.replace(require_columns(curated))
     lake.curated.mark(distinct_dates(markers, "run_date"))
+
+
+def restore_curated_files(lake: Lake, curated: DataFrame, markers: DataFrame) -> None:
+    """Like :func:`restore_curated`, but with one file for each ``file_name`` of a date."""
+    number = F.row_number().over(Window.partitionBy("run_date").orderBy("file_name"))
+    files = curated.select("run_date", "file_name").distinct()
+    files = materialize(files.withColumn("number", number))
+    # A task writes one file per date, so the files of a date go to different tasks.
+    n_tasks = max(files.agg(F.max("number")).first()[0] or 0, task_slots(lake.spark))
+    task = F.pmod(F.hash("run_date").cast("long") + F.col("number"), F.lit(n_tasks)).cast("int")
+    numbered = lookup_join(require_columns(curated), files, ["run_date", "file_name"])
+    lake.curated.replace(numbered.repartitionById(n_tasks, task), balance=False)
+    lake.curated.mark(distinct_dates(markers, "run_date"))

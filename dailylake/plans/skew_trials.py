@@ -1,21 +1,25 @@
-"""Timed trials of skew remedies, since whether one helps depends on the data and the cluster."""
+"""Timed trials of skew remedies, since whether one helps depends on the data and the cluster.
+
+The balance of tasks is read off the events that Spark logs for the very jobs that are timed.
+"""
 
 import logging
 import statistics
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from dailylake.operators.aggregate import count_and_sum, salt_of
+from dailylake.operators.aggregate import count_and_sum
 from dailylake.operators.joins import fits_broadcast, salted_join
 from dailylake.plans import daily
+from dailylake.reports.stages import labelled_stages
 from dailylake.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, record
 from dailylake.scratch import materialize
 from dailylake.session import job_label, scoped_settings, shuffle_partitions, small_frame
+from dailylake.sources.event_logs import read_log_lines, recorded_events
 from dailylake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -29,8 +33,11 @@ _TRIAL = record(
     max_task_rows=BIGINT,
     median_task_rows=DOUBLE,
     skew_ratio=DOUBLE,
+    duration_ratio=DOUBLE,
     recommended=BOOLEAN,
+    skipped=STRING,
 )
+_STAGE_FIGURES = ["n_tasks", "max_rows", "median_rows", "rows_ratio", "ms_ratio"]
 _UNAIDED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 _ADAPTIVE = {
     "spark.sql.adaptive.enabled": "true",
@@ -40,9 +47,10 @@ _ADAPTIVE = {
 
 
 class SaltedRun(NamedTuple):
-    """One run of :func:`compare_salts`, with a copy of what it staged."""
+    """One run of :func:`compare_salts`, with the label of its jobs and a copy of what it staged."""
 
     salt: int
+    label: str
     seconds: float
     totals: DataFrame
 
@@ -52,28 +60,43 @@ def compare_salts(
 ) -> list[SaltedRun]:
     """Stage one date once per salt. The event log shows the runs as ``agg-saltN-YYYYMMDD``."""
     runs = []
-    for salt in salts:
-        label = f"agg-salt{salt}-{run_date.replace('-', '')}"
-        started = time.perf_counter()
-        with job_label(lake.spark, label):
-            daily.stage(lake, events, [run_date], salt)
-        seconds = time.perf_counter() - started
-        log.info("%s took %.2f s", label, seconds)
-        runs.append(SaltedRun(salt, seconds, materialize(lake.staging.read([run_date]))))
+    with lake.claim([run_date]):
+        for salt in salts:
+            label = f"agg-salt{salt}-{run_date.replace('-', '')}"
+            started = time.perf_counter()
+            with job_label(lake.spark, label):
+                daily.stage(lake, events, [run_date], salt)
+            seconds = time.perf_counter() - started
+            log.info("%s took %.2f s", label, seconds)
+            runs.append(SaltedRun(salt, label, seconds, materialize(lake.staging.read([run_date]))))
     return runs
 
 
-class _Trial(NamedTuple):
-    """What a run took, and the rows that each task of its heaviest stage took in."""
-
-    seconds: float
-    loads: list[int]
+def worst_ratios(lines: DataFrame) -> dict[str, tuple[float, float]]:
+    """Per job label, the greatest max/median of task rows and of task times after a shuffle."""
+    stages = labelled_stages(lines).where("reads_shuffle").fillna(float("inf"))
+    worst = stages.groupBy("label").agg(F.max("rows_ratio"), F.max("ms_ratio"))
+    return {label: (rows, ms) for label, rows, ms in worst.collect()}
 
 
 class _Remedy(NamedTuple):
+    """A way to run a workload, and the reason why it is not tried, if there is one."""
+
+    workload: str
     name: str
     settings: Mapping[str, str]
-    run: Callable[[], _Trial]
+    plan: Callable[[], DataFrame]
+    skipped: str | None = None
+
+    @property
+    def label(self) -> str:
+        return f"{self.workload}: {self.name}"
+
+    def timed(self, spark: SparkSession) -> float:
+        with scoped_settings(spark, {**_UNAIDED, **self.settings}), job_label(spark, self.label):
+            started = time.perf_counter()
+            self.plan().write.format("noop").mode("overwrite").save()
+            return time.perf_counter() - started
 
 
 def benchmark_remedies(
@@ -83,82 +106,81 @@ def benchmark_remedies(
     measure: str,
     salt: int = 16,
     least_speedup: float = 1.2,
+    repeats: int = 3,
 ) -> DataFrame:
     """Time an aggregate and a join on ``key`` without help and with each remedy, lightest first.
 
-    Recommended is the first remedy that is ``least_speedup`` times faster and also shrinks the
-    largest task, else 'none'. The baseline join is left skewed on purpose. A broadcast is
-    tried only if the dimension is measured to fit.
+    After a warm-up all trials run ``repeats`` times in turn, and the median time counts. The task
+    figures are those of the stage with the largest task after a shuffle, or of the scan if there
+    is none. Recommended is the first remedy that is ``least_speedup`` times faster and also
+    shrinks that task, else 'none'.
+
+    The baseline join is left skewed on purpose. A remedy that cannot work is not run; its row
+    has no figures and says why it was ``skipped``.
     """
     spark = events.sparkSession
-    workloads = {
-        "aggregate": list(_aggregate_remedies(events, key, measure, salt)),
-        "join": list(_join_remedies(events.select(key, measure), dimension, key)),
-    }
-    rows = []
-    for workload, remedies in workloads.items():
-        trials = {}
-        # The baseline runs last, so that warm caches can never flatter a remedy.
-        for name, settings, run in reversed(remedies):
-            label = f"{workload}: {name}"
-            with scoped_settings(spark, {**_UNAIDED, **settings}), job_label(spark, label):
-                trials[name] = run()
-        baseline = trials["none"]
-        helpful = (name for name, *_ in remedies if _helps(trials[name], baseline, least_speedup))
-        best = next(helpful, "none")
-        for name, *_ in remedies:
-            rows.append((workload, name, *_figures(trials[name], baseline), name == best))
+    workloads = [
+        list(_aggregate_remedies(events, key, measure, salt)),
+        list(_join_remedies(events.select(key, measure), dimension, key)),
+    ]
+    tried = [remedy for remedies in workloads for remedy in remedies if not remedy.skipped]
+    for remedy in tried:
+        if remedy.name == "salting":
+            remedy.timed(spark)
+    with recorded_events(spark) as recording:
+        times = [[remedy.timed(spark) for remedy in tried] for _ in range(repeats)]
+    seconds = {remedy.label: statistics.median(own) for remedy, own in zip(tried, zip(*times))}
+    stages = labelled_stages(read_log_lines(spark, recording, numbered=False))
+    heaviest = F.max_by(F.struct(*_STAGE_FIGURES), F.struct("reads_shuffle", "max_rows"))
+    loads = dict(stages.groupBy("label").agg(heaviest).collect())
+    rows = [row for own in workloads for row in _judged(own, seconds, loads, least_speedup)]
     return small_frame(spark, rows, _TRIAL)
 
 
-def _helps(trial: _Trial, baseline: _Trial, least_speedup: float) -> bool:
-    is_faster = trial.seconds * least_speedup <= baseline.seconds
-    return is_faster and max(trial.loads) < max(baseline.loads)
+def _judged(
+    remedies: list[_Remedy], seconds: dict[str, float], loads: dict[str, Row], least_speedup: float
+) -> Iterator[tuple]:
+    """The rows of one workload, whose first remedy is the baseline."""
+    baseline = remedies[0]
+    speedups = {label: seconds[baseline.label] / own for label, own in seconds.items()}
+    largest = {label: stage.max_rows for label, stage in loads.items()}
 
+    def helps(remedy: _Remedy) -> bool:
+        is_faster = speedups.get(remedy.label, 0) >= least_speedup
+        return is_faster and largest.get(remedy.label, 0) < largest.get(baseline.label, 0)
 
-def _figures(trial: _Trial, baseline: _Trial) -> tuple:
-    largest, median = max(trial.loads), float(statistics.median(trial.loads))
-    ratio = largest / median if median else None
-    return trial.seconds, baseline.seconds / trial.seconds, len(trial.loads), largest, median, ratio
+    best = next(filter(helps, remedies), baseline)
+    for remedy in remedies:
+        timing = seconds.get(remedy.label), speedups.get(remedy.label)
+        balance = loads.get(remedy.label, [None] * len(_STAGE_FIGURES))
+        yield remedy.workload, remedy.name, *timing, *balance, remedy is best, remedy.skipped
 
 
-def _by_settings(events: DataFrame, run: Callable[[], _Trial]) -> Iterator[_Remedy]:
-    more = {"spark.sql.shuffle.partitions": str(2 * shuffle_partitions(events.sparkSession))}
-    yield _Remedy("none", {}, run)
-    yield _Remedy("adaptive execution", _ADAPTIVE, run)
-    yield _Remedy("more partitions", more, run)
+def _doubled_partitions(events: DataFrame) -> dict[str, str]:
+    return {"spark.sql.shuffle.partitions": str(2 * shuffle_partitions(events.sparkSession))}
 
 
 def _aggregate_remedies(events: DataFrame, key: str, measure: str, salt: int) -> Iterator[_Remedy]:
-    def run(salts: int) -> _Trial:
-        # Each scan task sends one subtotal per group, so a group costs what it has senders.
-        subgroup = [salt_of(events, salts).alias("subgroup")] if salts > 1 else []
-        senders = events.select(key, *subgroup, F.spark_partition_id().alias("sender"))
-        groups = senders.groupBy(*senders.columns[:-1])
-        loads = _task_loads(groups.agg(F.approx_count_distinct("sender", 0.1).alias("rows")))
-        started = time.perf_counter()
-        count_and_sum(events, [key], measure, salts).write.format("noop").mode("overwrite").save()
-        return _Trial(time.perf_counter() - started, loads)
+    def totals(salts: int = 1) -> DataFrame:
+        return count_and_sum(events, [key], measure, salts)
 
-    yield from _by_settings(events, lambda: run(1))
-    yield _Remedy("salting", {}, lambda: run(salt))
+    yield _Remedy("aggregate", "none", {}, totals)
+    yield _Remedy("aggregate", "adaptive execution", _ADAPTIVE, totals)
+    yield _Remedy("aggregate", "more partitions", _doubled_partitions(events), totals)
+    yield _Remedy("aggregate", "salting", {}, lambda: totals(salt))
 
 
 def _join_remedies(events: DataFrame, dimension: DataFrame, key: str) -> Iterator[_Remedy]:
-    def run(lookup: DataFrame, salted: bool = False) -> _Trial:
-        started = time.perf_counter()
-        join = partial(salted_join, events) if salted else events.join
-        loads = _task_loads(join(lookup, [key], "left").withColumn("rows", F.lit(1)))
-        return _Trial(time.perf_counter() - started, loads)
-
-    yield from _by_settings(events, lambda: run(dimension))
-    yield _Remedy("salting", {}, lambda: run(dimension, salted=True))
-    if fits_broadcast(dimension):
-        yield _Remedy("broadcast", {}, lambda: run(F.broadcast(dimension)))
-
-
-def _task_loads(result: DataFrame) -> list[int]:
-    """Add up ``rows`` per task. The checksum keeps Spark from skipping the other columns."""
-    checksum = F.hash(*result.columns).alias("checksum")
-    tasks = result.select(F.spark_partition_id().alias("task"), "rows", checksum).groupBy("task")
-    return [rows for _, rows, _ in tasks.agg(F.sum("rows"), F.max("checksum")).collect()] or [0]
+    def joined(lookup: DataFrame = dimension) -> DataFrame:
+        return events.join(lookup, key, "left")
+
+    sizes = events.groupBy(key).count()
+    share = sizes.agg(F.zeroifnull(F.max("count") / F.sum("count"))).first()[0]
+    fills_a_task = share * 2 * shuffle_partitions(events.sparkSession) > 1
+    too_hot = f"one key has {share:.1%} of the rows and stays in one task" if fills_a_task else None
+    too_large = None if fits_broadcast(dimension) else "the dimension is over the broadcast limit"
+    yield _Remedy("join", "none", {}, joined)
+    yield _Remedy("join", "adaptive execution", _ADAPTIVE, joined)
+    yield _Remedy("join", "more partitions", _doubled_partitions(events), joined, too_hot)
+    yield _Remedy("join", "salting", {}, lambda: salted_join(events, dimension, [key], "left"))
+    yield _Remedy("join", "broadcast", {}, lambda: joined(F.broadcast(dimension)), too_large)

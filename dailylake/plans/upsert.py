@@ -5,26 +5,28 @@ from pyspark.sql import functions as F
 
 from dailylake.functions.dates import distinct_dates, rows_per_date
 from dailylake.operators.dedup import PAYLOAD, keep_least
-from dailylake.operators.joins import possible_matches
 from dailylake.schemas import DATE, EVENT, TIMESTAMP, record
 from dailylake.sources.lake import Lake
-from dailylake.sources.versioned import VersionedTable
+from dailylake.sources.versioned import Version, VersionedTable
 
 DELIVERY = record(EVENT, dt=DATE, landed_at=TIMESTAMP)
 CURRENT_EVENT = record(DELIVERY, first_landed_at=TIMESTAMP)
 
+_ATTEMPTS = 10
+
 
 def current_events(lake: Lake) -> VersionedTable:
     """The table that :func:`merge_delivery` maintains."""
-    return lake.versioned(f"curated/{lake.dataset}_current", CURRENT_EVENT)
+    path = lake.path(f"curated/{lake.dataset}_current")
+    return VersionedTable(lake.spark, path, CURRENT_EVENT, key="event_id")
 
 
 def merge_delivery(lake: Lake, delivery: DataFrame) -> None:
-    """Insert new ids and update known ones. Run one merge at a time.
+    """Insert new ids and update known ones.
 
     The row that landed last wins, so neither the order of deliveries nor a replay matters.
     Only dates that gain or may lose a row are rewritten, as one new version: a merge that
-    stops midway leaves the table as it was.
+    stops midway leaves the table as it was, and one that another overtakes starts again.
     """
     table = current_events(lake)
     incoming = (
@@ -32,18 +34,25 @@ def merge_delivery(lake: Lake, delivery: DataFrame) -> None:
         .withColumn("first_landed_at", F.col("landed_at"))
         .select(*CURRENT_EVENT.names)
     )
-    if dates := _affected_dates(table, incoming):
-        table.replace(_latest_rows(table.read(dates).union(incoming)), dates)
-
-
-def _affected_dates(table: VersionedTable, incoming: DataFrame) -> list[str]:
-    """The dates of a delivery, and the other dates on which the table may hold one of its ids."""
-    n_rows = rows_per_date(incoming)
-    others = set(table.partitions()).difference(n_rows)
-    if not n_rows or not others:
-        return sorted(n_rows)
-    known = possible_matches(table.read(others), incoming, ["event_id"], sum(n_rows.values()))
-    return sorted([*n_rows, *distinct_dates(known)])
+    if not (n_rows := rows_per_date(incoming)):
+        return
+    for _ in range(_ATTEMPTS):
+        if table.commit(_merged_version(table, incoming, n_rows)):
+            return
+    raise RuntimeError(f"other merges kept changing {table.path}; this delivery was not merged")
+
+
+def _merged_version(table: VersionedTable, incoming: DataFrame, n_rows: dict[str, int]) -> Version:
+    """Merge bucket by bucket: only the delivery and the stored rows of its ids are shuffled."""
+    base, n_incoming = table.current(), sum(n_rows.values())
+    known = table.look_up(base.of_dates(), incoming, n_incoming)
+    dates = {*n_rows, *distinct_dates(known)}
+    winners = table.deal(_latest_rows(incoming.unionByName(known)))
+    if not (folders := base.of_dates(dates)):
+        return table.prepare(base, winners, dates)
+    with table.scan(folders) as stored:
+        untouched = stored.join(table.keys_of(known, n_incoming), "event_id", "left_anti")
+        return table.prepare(base, untouched.unionByName(winners), dates)
 
 
 def _latest_rows(rows: DataFrame) -> DataFrame:

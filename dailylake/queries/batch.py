@@ -38,7 +38,7 @@ def daily_batch(
 
 
 DAILY_BATCH_SQL = f"""
-WITH {sql.CSV_FILES_AND_LINES}, {sql.kept_rows("FROM lines")},
+WITH {sql.CSV_WITHOUT_CONTROL_LINES}, {sql.kept_rows("FROM lines")},
     {sql.TOTALS_OF_KEPT}, {sql.PASSING_TOTALS}
 SELECT * FROM passing
 WHERE run_date = '{START_DATE}'
@@ -50,9 +50,10 @@ def daily_batch_catchup(spark: SparkSession, data_dir: str, start: str = START_D
     """Run every day from ``start`` to the last with uploads; say how far each got.
 
     After an outage all waiting days go through the same few Spark jobs. Each calendar day gets a
-    status; only the published ones have figures, read back from curated.
+    status; only the published ones have figures, read back from curated. Only lines of spaces are
+    blank here: one that holds just a tab is an event without a category, and stops its date.
     """
-    lake = Lake.temporary(spark)
+    lake = Lake.temporary(spark, tabs_are_data=True)
     land(lake, load(spark, data_dir, "event_files").where(F.col("dt") >= start))
     landed = raw_dates(lake)
     outcomes = daily.run(lake, date_range(start, landed[-1]) if landed else [])

@@ -47,9 +47,8 @@ def approx_seen_before(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lake.temporary(spark)
     events = load(spark, data_dir, "raw_events")
-    capacity = events.count()
-    id_summaries.store_fingerprints(lake, events, capacity)
-    return id_summaries.seen_before(lake, events, capacity)
+    id_summaries.store_fingerprints(lake, events, capacity=events.count())
+    return id_summaries.seen_before(lake, events)
 
 
 def task_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dailylake.queries import sql_parts as sql
-from dailylake.reports import applications, stages
+from dailylake.reports import applications, executor_pool, stages
 from dailylake.sources.tables import load
 
 
@@ -124,6 +124,46 @@ GROUP BY 1, 2
 """
 
 
+def executor_pool_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every UTC hour, how many executors all applications held together.
+
+    The peak says how large a shared pool has to be, and the idle time when it can scale to zero.
+    Hours without any executor are listed too, from the first to the last that had one.
+    """
+    return executor_pool.hourly_usage(load(spark, data_dir, "event_log_lines"))
+
+
+EXECUTOR_POOL_USAGE_SQL = f"""
+WITH {sql.LOG_EVENTS_AND_TASKS}, logs AS (
+    SELECT log_name, coalesce(max(happened_at) FILTER (kind = 'ApplicationEnd'),
+        max(finished_at) FILTER (kind = 'TaskEnd')) AS log_end
+    FROM log_events GROUP BY log_name
+), lives AS (
+    SELECT log_name, min(happened_at) FILTER (kind = 'ExecutorAdded') AS born,
+        coalesce(max(happened_at) FILTER (kind = 'ExecutorRemoved'), any_value(log_end)) AS gone
+    FROM log_events JOIN logs USING (log_name) WHERE named_executor_id IS NOT NULL
+    GROUP BY log_name, named_executor_id HAVING gone > born
+), hours AS (
+    SELECT 3600000 * unnest(generate_series(
+        floor(min(born) / 3600000)::BIGINT, floor((max(gone) - 1) / 3600000)::BIGINT)) AS hour
+    FROM lives
+), stretches AS (
+    SELECT floor(since / 3600000)::BIGINT * 3600000 AS hour, since,
+        least(lead(since) OVER (ORDER BY since), hour + 3600000) - since AS ms
+    FROM (SELECT hour AS since FROM hours UNION SELECT unnest([born, gone]) FROM lives)
+), counted AS (
+    SELECT hour, ms, count(born) AS alive, list(log_name) AS applications
+    FROM stretches JOIN hours USING (hour) LEFT JOIN lives ON born <= since AND since < gone
+    GROUP BY hour, since, ms
+)
+SELECT epoch_ms(hour) AS hour_start,
+    len(list_distinct(flatten(list(applications)))) AS n_applications,
+    sum(alive * ms)::BIGINT AS executor_ms, max(alive) AS peak_executors,
+    sum(if(alive = 0, ms, 0))::BIGINT AS idle_ms
+FROM counted GROUP BY hour
+"""
+
+
 def salt_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wall-clock time and worst task imbalance of each salted run beside its unsalted one.
 

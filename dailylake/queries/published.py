@@ -1,16 +1,19 @@
-"""Reading, comparing and safely republishing the curated table."""
+"""Reading, checking, compacting and safely republishing the curated table."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailylake.functions.dates import distinct_dates
 from dailylake.operators import compare, rollups
-from dailylake.plans.concurrent import publish_version, versioned_totals
+from dailylake.plans import compaction, daily
+from dailylake.plans.reconciliation import reconcile
+from dailylake.plans.restore import restore_curated, restore_curated_files
 from dailylake.queries import sql_parts as sql
 from dailylake.queries.batch import lake_with_curated
+from dailylake.session import small_frame
 from dailylake.sources.lake import Lake
 from dailylake.sources.tables import load
 
@@ -100,41 +103,119 @@ WHERE old.n IS DISTINCT FROM new.n OR old.cnt <> new.cnt
 """
 
 
-def concurrent_publish_safety(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the staged dates from two runs at once, while a third never commits.
+def publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each published date of the shop, whether it still equals what its raw rows give.
 
-    Returns the fingerprint of each date for three readers: one that opened the table before
-    all this, one that opened it while the third run's files lay there, and one that came
-    last. All three read only when everything is over, and each must see whole dates.
+    A marker only says that a run ended. Files that came late or were withdrawn, and curated files
+    that were lost or doubled, show here as categories that are missing, extra or changed.
     """
     lake = Lake.temporary(spark)
-    table = versioned_totals(lake)
-    staged, markers = (load(spark, data_dir, name) for name in ("staged_agg", "publish_markers"))
-    dates = distinct_dates(staged, "run_date")
+    restore_curated(lake, *(load(spark, data_dir, name) for name in ("shop_agg", "shop_markers")))
+    return reconcile(lake, load(spark, data_dir, "shop_events")).dates
+
+
+PUBLISH_RECONCILIATION_SQL = f"""
+WITH {sql.kept_rows("FROM shop_events")}, {sql.TOTALS_OF_KEPT}, published AS (
+    SELECT run_date, category, sum(cnt) AS cnt, sum(total) AS total FROM shop_agg GROUP BY ALL
+), compared AS (
+    SELECT coalesce(r.run_date, p.run_date) AS run_date, r.cnt AS r_cnt, p.cnt AS p_cnt,
+        r.total AS r_total, p.total AS p_total,
+        CASE WHEN p.cnt IS NULL THEN 'missing' WHEN r.cnt IS NULL THEN 'extra'
+            WHEN r.cnt <> p.cnt OR (r.total IS NULL) <> (p.total IS NULL)
+                OR (r.total <> p.total AND (NOT isfinite(r.total - p.total)
+                    OR abs(r.total - p.total) > 1e-9 * greatest(1, abs(r.total), abs(p.total))))
+            THEN 'changed' END AS finding
+    FROM totals r FULL JOIN published p
+        ON r.run_date = p.run_date AND r.category IS NOT DISTINCT FROM p.category
+)
+SELECT run_date,
+    CASE WHEN run_date NOT IN (SELECT dt::VARCHAR FROM shop_events) THEN 'no raw'
+        WHEN count(finding) > 0 THEN 'mismatch' ELSE 'match' END AS status,
+    coalesce(sum(r_cnt), 0)::BIGINT AS raw_cnt, coalesce(sum(p_cnt), 0)::BIGINT AS published_cnt,
+    sum(r_total) AS raw_total, sum(p_total) AS published_total,
+    count(*) FILTER (finding = 'missing') AS n_missing,
+    count(*) FILTER (finding = 'extra') AS n_extra,
+    count(*) FILTER (finding = 'changed') AS n_changed
+FROM shop_markers LEFT JOIN compared USING (run_date) GROUP BY run_date
+"""
+
 
-    def reader(name: str) -> DataFrame:
-        return table.read().withColumn("reader", F.lit(name))
+def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge or split the shop's curated files towards 128 to 256 MiB; return all rows afterwards.
+
+    Every small file costs each reader a request and a task. Rows and markers stay as they were;
+    each row tells what was done to its date and how many files that had before and has now.
+    """
+    lake = Lake.temporary(spark)
+    curated, markers = (load(spark, data_dir, name) for name in ("shop_agg", "shop_markers"))
+    restore_curated_files(lake, curated, markers)
+    # One row per calendar day at most.
+    dates = F.broadcast(small_frame(spark, compaction.compact(lake), compaction.COMPACTED))
+    rows = lake.curated.read()
+    return rows.join(dates, "run_date").select(*rows.columns, *dates.columns[1:])
+
+
+# Holds for dates of less than 128 MiB; SQL cannot know the sizes of the files.
+COMPACT_PARTITIONS_SQL = """
+WITH dates AS (SELECT run_date, count(DISTINCT file_name) AS n FROM shop_agg GROUP BY run_date)
+SELECT category, cnt, total, run_date, if(n > 1, 'merge', 'keep') AS action, n AS files_before,
+    1::BIGINT AS files_after, run_date IN (SELECT run_date FROM shop_markers) AS marked
+FROM shop_agg JOIN dates USING (run_date)
+"""
+
+
+def concurrent_publish_safety(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let a run that publishes the staged rows race one that restores the curated ones.
+
+    Meanwhile a consumer reads. For each date that ends up published, the result tells how many
+    rows either run has for it, and whether what the consumer saw and what is there in the end are
+    each the rows of one run and not a blend. Which run wins is open.
+    """
+    lake = lake_with_curated(spark, data_dir)
+    dates = distinct_dates(load(spark, data_dir, "staged_agg"), "run_date")
+
+    def publish(table: str) -> None:
+        own = Lake(spark.newSession(), lake.root)
+        totals = load(own.spark, data_dir, table).where(F.col("run_date").isin(dates))
+        daily.run_totals(own, totals, dates)
 
-    table.replace(rollups.only_marked(load(spark, data_dir, "curated_agg"), markers))
-    first = reader("before")
-    table.prepare(staged)
-    second = reader("during")
     with ThreadPoolExecutor(2) as pool:
-        publish = inheritable_thread_target(spark)(publish_version)
-        for run in [pool.submit(publish, lake, staged, dates) for _ in range(2)]:
+        in_thread = inheritable_thread_target(spark)
+        runs = [pool.submit(in_thread(publish), table) for table in ("staged_agg", "curated_agg")]
+        wait(runs, return_when=FIRST_COMPLETED)
+        meanwhile = lake.published(copy=True)
+        for run in runs:
             run.result()
-    return compare.fingerprints(first.union(second).union(reader("after")), "reader")
-
 
-CONCURRENT_PUBLISH_SAFETY_SQL = f"""
-WITH totals AS (FROM staged_agg), {sql.PASSING_TOTALS}, {sql.MARKED_TOTALS},
-seen AS (
-    SELECT *, unnest(['before', 'during']) AS reader FROM marked
-    UNION ALL BY NAME
-    SELECT *, 'after' AS reader FROM passing
-    UNION ALL BY NAME
-    SELECT *, 'after' AS reader FROM marked WHERE run_date NOT IN (SELECT run_date FROM passing)
+    versions = {
+        "staged": load(spark, data_dir, "staged_agg"),
+        "restored": load(spark, data_dir, "curated_agg"),
+        "meanwhile": meanwhile,
+        "final": lake.published(),
+    }
+    compared = compare.versions_side_by_side(versions).where(F.col("final").isNotNull())
+
+    def is_whole(name: str) -> Column:
+        return F.coalesce(F.col(name).isin(F.col("staged"), F.col("restored")), F.isnull(name))
+
+    return compared.select(
+        "run_date",
+        F.zeroifnull("staged.n_categories").alias("staged_rows"),
+        F.zeroifnull("restored.n_categories").alias("restored_rows"),
+        is_whole("meanwhile").alias("whole_meanwhile"),
+        is_whole("final").alias("whole_at_end"),
+    )
+
+
+CONCURRENT_PUBLISH_SAFETY_SQL = """
+WITH staged AS (
+    SELECT run_date, count(*) AS n, count(category) = n AS passes FROM staged_agg GROUP BY run_date
+), restored AS (
+    SELECT run_date, count(*) AS n, count(category) = n AS passes FROM curated_agg GROUP BY run_date
 )
-SELECT reader, run_date, count(*) AS n_rows, {sql.ROW_FINGERPRINT} AS fingerprint
-FROM seen GROUP BY reader, run_date
+SELECT run_date, coalesce(staged.n, 0) AS staged_rows, coalesce(restored.n, 0) AS restored_rows,
+    true AS whole_meanwhile, true AS whole_at_end
+FROM staged FULL JOIN restored USING (run_date)
+WHERE staged.passes OR (restored.passes AND staged.n > 0)
+    OR (restored.n > 0 AND run_date IN (SELECT run_date FROM publish_markers))
 """

@@ -67,6 +67,11 @@ visible AS (
     FROM line_cells
 )"""
 
+# The same for a feed in which lines of only tabs and other control characters are blank too.
+CSV_WITHOUT_CONTROL_LINES = CSV_FILES_AND_LINES.replace(
+    "trim(line, ' ') <> ''", r"regexp_matches(line, '[^\x00-\x20]')"
+)
+
 PARTITION_FILES = r"""
 files AS (
     SELECT object_path, size_bytes, updated_at, parts[1] AS layer, parts[2] AS dataset,
@@ -126,6 +131,7 @@ log_events AS (
         {_integer("Stage Attempt ID")}::INT AS stage_attempt,
         {_text("Task End Reason", "Reason")} AS reason,
         {_text("Task Info", "Executor ID")} AS executor_id,
+        {_integer("Task Info", "Finish Time")} AS finished_at,
         {_integer("Task Info", "Finish Time")}
             - {_integer("Task Info", "Launch Time")} AS duration_ms,
         {_metric("Disk Bytes Spilled")} AS spilled,

@@ -12,6 +12,8 @@ from dailylake.sources.lake import Lake
 from dailylake.sources.objects import list_objects
 from dailylake.sources.partitioned import MARKER
 
+KEEP = "keep"
+
 _PARTITION_FILE = (
     r"\A(?:raw/[^/]+/dt|(?:staging|curated)/[^/]+/run_date)=[0-9]{4}-[0-9]{2}-[0-9]{2}/[^/]+\z"
 )
@@ -107,15 +109,18 @@ def file_size_advice(
             F.count_if(size > most_bytes).alias("n_large"),
         )
     )
-    advice = (
-        F.when(F.col("n_files") > F.greatest(F.lit(1), divide_up(n_bytes, least_bytes)), "merge")
-        .when(F.col("n_large") > 0, "split")
-        .otherwise("keep")
-    )
+    advice = size_advice(F.col("n_large") > 0, least_bytes)
     target_files = F.greatest(F.lit(1), divide_up(n_bytes, most_bytes))
     return partitions.withColumns({"target_files": target_files, "advice": advice})
 
 
+def size_advice(has_large_file: Column, least_bytes: int) -> Column:
+    """'merge', 'split' or 'keep', for a partition with the columns n_files and n_bytes."""
+    enough_files = F.greatest(F.lit(1), divide_up(F.col("n_bytes"), least_bytes))
+    too_many = F.col("n_files") > enough_files
+    return F.when(too_many, "merge").when(has_large_file, "split").otherwise(KEEP)
+
+
 def removable_objects(objects: DataFrame, grace_hours: int = 24) -> DataFrame:
     """Leftovers of aborted writes and staged copies of published dates. Nothing is deleted.
 

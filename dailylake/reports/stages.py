@@ -10,7 +10,7 @@ from dailylake.operators.paths import heaviest_paths
 from dailylake.operators.quantiles import exact_quantiles
 from dailylake.operators.running import MAX_GROUP_ROWS
 from dailylake.scratch import materialize
-from dailylake.sources.event_logs import STAGE_COMPLETED, parse_lines, successful_tasks
+from dailylake.sources.event_logs import JOB_START, STAGE_COMPLETED, parse_lines, successful_tasks
 
 STAGE = ["log_name", "stage_id", "stage_attempt"]
 
@@ -40,6 +40,30 @@ def stage_skew(lines: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFr
     )
 
 
+def labelled_stages(lines: DataFrame) -> DataFrame:
+    """The rows and times of the tasks in each stage of a job with a ``label``, its description.
+
+    A task's rows are those that it read from shuffles and from files.
+    """
+    jobs = parse_lines(lines, ["job_label", "job_stage_ids"], [JOB_START])
+    label, stage_id = F.col("job_label").alias("label"), F.explode("job_stage_ids").alias("stage_id")
+    labels = jobs.select("log_name", label, stage_id).dropna().distinct()
+    tasks = successful_tasks(lines, "shuffle_records", "input_records")
+    stages = exact_quantiles(
+        materialize(tasks.withColumn("rows", F.col("shuffle_records") + F.col("input_records"))),
+        STAGE,
+        {"rows": {"median_rows": 0.5}, "duration_ms": {"median_ms": 0.5}},
+        [
+            (F.max("shuffle_records") > 0).alias("reads_shuffle"),
+            F.count("*").alias("n_tasks"),
+            F.max("rows").alias("max_rows"),
+            F.max("duration_ms").alias("max_ms"),
+        ],
+    )
+    ratios = {f"{of}_ratio": F.try_divide(f"max_{of}", f"median_{of}") for of in ("rows", "ms")}
+    return labels.join(stages, ["log_name", "stage_id"]).withColumns(ratios)
+
+
 def stragglers(
     lines: DataFrame, factor: float = 3, max_group_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:

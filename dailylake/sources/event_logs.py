@@ -1,6 +1,8 @@
 """Spark event logs as tables: one JSON object per line, read with a fixed schema."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 from urllib.parse import urlsplit
@@ -12,13 +14,17 @@ from pyspark.sql import types as T
 from dailylake.filesystem import Folder
 from dailylake.functions.evaluation import with_computed
 from dailylake.schemas import BIGINT, INT, LOG_LINE, STRING, record
-from dailylake.sources.text import decoded, numbered_lines
+from dailylake.scratch import scratch_path
+from dailylake.sources.compression import CODEC_ENDINGS
+from dailylake.sources.objects import read_lines
+from dailylake.sources.text import decoded, numbered_lines, placed_lines
 
 APPLICATION_START = "SparkListenerApplicationStart"
 APPLICATION_END = "SparkListenerApplicationEnd"
 EXECUTOR_ADDED = "SparkListenerExecutorAdded"
 EXECUTOR_REMOVED = "SparkListenerExecutorRemoved"
 JOB_END = "SparkListenerJobEnd"
+JOB_START = "SparkListenerJobStart"
 STAGE_COMPLETED = "SparkListenerStageCompleted"
 TASK_END = "SparkListenerTaskEnd"
 
@@ -34,6 +40,8 @@ _FIELDS = {
     "timestamp": (BIGINT, "Timestamp"),
     "app_name": (_TEXT, "App Name"),
     "job_result": (STRING, "Job Result", "Result"),
+    "job_label": (_TEXT, "Properties", "spark.job.description"),
+    "job_stage_ids": (_ID_LIST, "Stage IDs"),
     "named_executor_id": (_TEXT, "Executor ID"),
     "completed_stage_id": (INT, "Stage Info", "Stage ID"),
     "parent_ids": (_ID_LIST, "Stage Info", "Parent IDs"),
@@ -54,22 +62,62 @@ _FIELDS = {
 }
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ROLLED_FILE_NUMBER = r"/events_([0-9]{1,18})_[^/]*\z"
+_COMPRESSED_NAME = rf"(?i)\.({CODEC_ENDINGS})(\.inprogress|\.compact)?\z"
+# An event that no log holds, put behind each line to prove that the parser got that far.
+_END_OF_LINE = uuid.uuid4().hex
+_EVENT_DELIVERY_MS = 600_000
 
 
 def read_log_lines(spark: SparkSession, folder: str, numbered: bool = True) -> DataFrame:
     """The lines of all logs in a folder, as log_name, line_no and json_line.
 
-    A log is a file, or a subfolder of rolled files. Numbering costs a copy of the lines;
-    without it line_no is null.
+    A log is a file, or a subfolder of rolled files. Plain files are read in blocks. A compressed
+    one cannot be split, so one task streams it, as far as it has been written. Numbering costs a
+    copy of the lines; without it line_no is null.
     """
-    text, path = spark.read.text(folder, recursiveFileLookup=True), F.col("_metadata.file_path")
-    depth = len(urlsplit(Folder(spark, folder).uri()).path.rstrip("/").split("/"))
-    segments = F.split(F.regexp_replace(path, r"\A[^/]*(//[^/]*)?", ""), "/")
-    log_name = decoded(segments[depth]).alias("log_name")
+    depth = urlsplit(Folder(spark, folder).uri()).path.rstrip("/").count("/")
+    up_to_folder = rf"\A[^/]*(//[^/]*)?(/[^/]*){{{depth}}}/"
+    path = decoded(F.regexp_replace("_metadata.file_path", up_to_folder, "")).alias("object_path")
+    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
+    text = spark.read.text(folder, recursiveFileLookup=True)
+    placed = placed_lines(text.where(~is_compressed), path)
+    listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    if not (compressed := listed.where(is_compressed).select(path)).isEmpty():
+        streamed = read_lines(compressed, folder, unfinished=True)
+        placed = placed.union(streamed.select("object_path", F.lit(0), "line_no", "line"))
+
+    placed = placed.withColumn("log_name", F.substring_index("object_path", "/", 1))
     if not numbered:
-        return text.select(log_name, F.lit(None).cast("int"), "value").toDF(*LOG_LINE.names)
-    file_number = F.regexp_extract(path, _ROLLED_FILE_NUMBER, 1).try_cast("long")
-    return numbered_lines(text, [log_name], F.struct(file_number, path)).toDF(*LOG_LINE.names)
+        return placed.select("log_name", F.lit(None).cast("int"), "line").toDF(*LOG_LINE.names)
+    file_number = F.regexp_extract("object_path", _ROLLED_FILE_NUMBER, 1).try_cast("long")
+    ordered = placed.withColumn("block", F.struct(file_number, "object_path", "block"))
+    return numbered_lines(ordered, ["log_name"]).toDF(*LOG_LINE.names)
+
+
+@contextmanager
+def recorded_events(spark: SparkSession) -> Iterator[str]:
+    """Have Spark log the events of the block, whether or not the application keeps a log.
+
+    Gives a folder in scratch space, in which the log is complete once the block is left.
+    """
+    folder, context = Folder(spark, scratch_path(spark, "events")), spark.sparkContext._jsc.sc()
+    folder.touch(["_recording"])
+    listener = getattr(spark._jvm, "org.apache.spark.scheduler.EventLoggingListener")(
+        context.applicationId(),
+        context.applicationAttemptId(),
+        getattr(spark._jvm, "java.net.URI")(folder.uri()),
+        context.getConf().set("spark.eventLog.compress", "false"),
+        context.hadoopConfiguration(),
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty(_EVENT_DELIVERY_MS)
+    context.addSparkListener(listener)
+    try:
+        yield folder.qualified()
+        context.listenerBus().waitUntilEmpty(_EVENT_DELIVERY_MS)
+    finally:
+        context.removeSparkListener(listener)
+        listener.stop()
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[str], kinds: Sequence[str] = ()) -> DataFrame:
@@ -82,11 +130,11 @@ def parse_lines(lines: DataFrame, fields: Sequence[str], kinds: Sequence[str] =
         # Skip the parser for lines that cannot match; Unicode escapes could spell any name.
         lines = lines.where(reduce(or_, [text.contains(part) for part in (*kinds, "\\u")]))
     names = ["event", *fields]
-    # Alone, the parser stops after the first value; in brackets it must read to the line's end.
-    listed = F.concat(F.lit("["), text, F.lit("]"))
+    # Alone, the parser stops after the first value; in a list it must read to the line's end.
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"Event":"{_END_OF_LINE}"}}]'))
     values = F.from_json(listed, T.ArrayType(_schema(names)), _STRICT_JSON)
     parsed = with_computed(lines, values=values)
-    whole = F.when(F.array_size("values") == 1, F.get("values", 0))
+    whole = F.when(F.get("values", 1)["Event"] == _END_OF_LINE, F.get("values", 0))
     events = parsed.select(
         "log_name",
         "line_no",

@@ -1,41 +1,48 @@
 """The layout of a lake: raw input, staged results and curated results under one root."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from dailylake.claims import claim
+from dailylake.filesystem import Folder
 from dailylake.schemas import TOTALS
 from dailylake.scratch import scratch_path
 from dailylake.sources.partitioned import PartitionedTable
-from dailylake.sources.versioned import VersionedTable
 
 _PATTERN_CHARACTERS = frozenset("*?[]{}\\")
 
 
 @dataclass(frozen=True)
 class Lake:
-    """One dataset and its table of totals below ``root``, a path or a Hadoop URI."""
+    """One dataset and its table of totals below ``root``, a path or a Hadoop URI.
+
+    The daily batch skips raw lines that hold only spaces, tabs and other control characters. With
+    ``tabs_are_data`` it skips only lines of spaces, as the jobs that check single lines do.
+    """
 
     spark: SparkSession
     root: str
     dataset: str = "events"
     totals: str = "agg_by_category"
-    staging_root: str | None = None
+    tabs_are_data: bool = False
 
     def __post_init__(self) -> None:
         if found := _PATTERN_CHARACTERS.intersection(self.root + self.dataset + self.totals):
             raise ValueError(f"Spark would take {''.join(sorted(found))} in a path for a pattern")
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Lake":
+    def temporary(cls, spark: SparkSession, **options) -> "Lake":
         """An empty lake in the shared scratch folder that lasts as long as the application."""
-        return cls(spark, scratch_path(spark, "lake"))
+        return cls(spark, scratch_path(spark, "lake"), **options)
 
-    def with_private_staging(self) -> "Lake":
-        """The same lake, but with an empty staging layer that no other run can touch."""
-        return replace(self, staging_root=scratch_path(self.spark, "staging"))
+    def claim(self, dates: Collection[str]) -> AbstractContextManager[None]:
+        """Wait until no other run works on the staged or curated totals of these dates."""
+        path = self.path(f"_claims/{self.totals}")
+        return claim(self.spark, path, min(dates), max(dates)) if dates else nullcontext()
 
     def path(self, name: str) -> str:
         """The full path of something below the root."""
@@ -53,22 +60,34 @@ class Lake:
     @property
     def staging(self) -> PartitionedTable:
         """Totals that wait for the quality gate."""
-        layer = self.staging_root or self.path("staging")
-        return PartitionedTable(self.spark, f"{layer}/{self.totals}", TOTALS, "run_date")
+        return self.table(f"staging/{self.totals}", TOTALS, "run_date")
 
     @property
     def curated(self) -> PartitionedTable:
         """Totals that passed the gate. Consumers read them through :meth:`published`."""
         return self.table(f"curated/{self.totals}", TOTALS, "run_date")
 
-    def published(self, dates: Iterable[str] | None = None) -> DataFrame:
-        """The curated rows of the given dates, or of all, that carry a success marker."""
-        return self.curated.read_marked(dates)
+    def published(self, dates: Iterable[str] | None = None, copy: bool = False) -> DataFrame:
+        """The curated rows of the given dates, or of all, that carry a success marker.
+
+        Ask for a ``copy`` if a date may be published again while its rows are still in use.
+        """
+        return self.curated.read_marked(dates, copy)
+
+    def drafts(self) -> list[PartitionedTable]:
+        """The copies of curated dates made by compactions that are running or were stopped."""
+        names = Folder(self.spark, self.path(f"_drafts/{self.totals}")).glob("*")
+        return [self._draft(name) for name in names]
+
+    @contextmanager
+    def new_draft(self) -> Iterator[PartitionedTable]:
+        """An empty table among the :meth:`drafts`, which stays only if the block fails."""
+        with Folder(self.spark, self.path(f"_drafts/{self.totals}")).own_subfolder() as name:
+            yield self._draft(name)
 
     def table(self, name: str, schema: StructType, column: str = "dt") -> PartitionedTable:
         """A partitioned table below the root."""
         return PartitionedTable(self.spark, self.path(name), schema, column)
 
-    def versioned(self, name: str, schema: StructType, column: str = "dt") -> VersionedTable:
-        """A versioned table below the root."""
-        return VersionedTable(self.spark, self.path(name), schema, column)
+    def _draft(self, name: str) -> PartitionedTable:
+        return self.table(f"_drafts/{self.totals}/{name}", TOTALS, "run_date")

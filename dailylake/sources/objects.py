@@ -1,12 +1,11 @@
-"""Work on single files from inside tasks: write them by name, list them, peek into them.
+"""Work on single files from inside tasks: write them by name, list them, peek into them, read them.
 
 Spark's file sources cannot do this: they choose the names of the files they write, pass over
-hidden and empty files, and read a file to its end. The tasks reach the store through
-``pyarrow.fs``, which knows mounted folders, HDFS, S3, Google Cloud Storage and Azure.
+hidden and empty files, read a file to its end, and tell its codec by its name. The tasks reach
+the store through ``pyarrow.fs``, which knows mounted folders, HDFS, S3, Google Cloud and Azure.
 """
 
 import hashlib
-import io
 import shutil
 import sys
 import uuid
@@ -14,13 +13,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from dailylake.filesystem import READ_FAILURE, Folder
-from dailylake.schemas import BIGINT, BOOLEAN, LAKE_OBJECT, STRING, record
+from dailylake.schemas import BIGINT, BOOLEAN, LAKE_OBJECT, STRING, STRINGS, record
 from dailylake.session import small_frame, task_slots
+from dailylake.sources.compression import is_misnamed, line_batches
 
 # Send the task functions along with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,7 +30,9 @@ _ENTRY = record(LAKE_OBJECT, is_folder=BOOLEAN)
 _ARROW_ENTRY = pa.schema(
     zip(_ENTRY.names, (pa.string(), pa.int64(), pa.timestamp("us"), pa.bool_()))
 )
-_NO_LINE = (None, None)
+_PEEK = record(first_line_no=BIGINT, first_line=STRING, is_misnamed=BOOLEAN, problem=STRING)
+_ARROW_PEEK = pa.struct(zip(_PEEK.names, (pa.int64(), pa.string(), pa.bool_(), pa.string())))
+_LINE = record(object_path=STRING, line_no=BIGINT, line=STRING)
 
 
 def write_objects(files: DataFrame, root: str) -> DataFrame:
@@ -108,26 +111,58 @@ def list_objects(spark: SparkSession, root: str, folders: list[str], depth: int
     return entries
 
 
-def with_first_line(listed: DataFrame, root: str) -> DataFrame:
-    """Add each file's ``first_line`` that is not blank and its ``first_line_no``.
+def with_first_line(listed: DataFrame, root: str, blanks: str = " ") -> DataFrame:
+    """Add each file's ``first_line`` with anything but ``blanks``, and its ``first_line_no``.
 
-    The file is read no further than that.
+    The file is read no further than that. ``is_misnamed`` tells that Spark's own readers would
+    skip or misread it for its name, and ``problem`` why it could not be read.
     """
     uri = _arrow_uri(listed.sparkSession, root)
 
     def peek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
-            found = zip(batch["object_path"].to_pylist(), batch["size_bytes"].to_pylist())
-            firsts = [
-                _first_line(store, f"{base}/{name}") if size else _NO_LINE for name, size in found
-            ]
-            numbers = pa.array([number for number, _ in firsts], pa.int64())
-            lines = pa.array([line for _, line in firsts], pa.string())
-            yield batch.append_column("first_line_no", numbers).append_column("first_line", lines)
+            files = zip(batch["object_path"].to_pylist(), batch["size_bytes"].to_pylist())
+            found = [_peek(store, f"{base}/{name}", size, blanks) for name, size in files]
+            columns = [*batch.columns, *pa.array(found, _ARROW_PEEK).flatten()]
+            yield pa.record_batch(columns, [*batch.schema.names, *_PEEK.names])
 
-    peeked = record(listed.schema, first_line_no=BIGINT, first_line=STRING)
-    return _spread(listed).mapInArrow(peek, peeked)
+    return _spread(listed).mapInArrow(peek, record([*listed.schema, *_PEEK]))
+
+
+def read_lines(listed: DataFrame, root: str, unfinished: bool = False) -> DataFrame:
+    """The object_path, ``line_no`` from 1 and text of each ``line``, whatever a file's name.
+
+    Each file is streamed by one task, so this is for files that Spark's readers cannot take. An
+    ``unfinished`` file is read as far as it goes, even if it is compressed.
+    """
+    uri = _arrow_uri(listed.sparkSession, root)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = fs.FileSystem.from_uri(uri)
+        for name in (name for batch in batches for name in batch["object_path"].to_pylist()):
+            try:
+                with store.open_input_stream(f"{base}/{name}", compression=None) as source:
+                    yield from _numbered(name, line_batches(source, unfinished))
+            except OSError as error:
+                raise OSError(f"{READ_FAILURE}] Cannot read {base}/{name}: {error}") from error
+
+    return _spread(listed.select("object_path")).mapInArrow(read, _LINE)
+
+
+def parquet_columns(listed: DataFrame, root: str) -> DataFrame:
+    """The object_path of each Parquet file, and the ``columns`` that its footer names."""
+    uri = _arrow_uri(listed.sparkSession, root)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            paths = (f"{base}/{name}" for name in batch["object_path"].to_pylist())
+            columns = [pq.read_schema(path, filesystem=store).names for path in paths]
+            yield batch.append_column("columns", pa.array(columns, pa.list_(pa.string())))
+
+    files = _spread(listed.select("object_path"))
+    return files.mapInArrow(read, record(object_path=STRING, columns=STRINGS))
 
 
 def _arrow_uri(spark: SparkSession, path: str) -> str:
@@ -166,10 +201,23 @@ def _entries(store: fs.FileSystem, base: str, folder: str, recursive: bool) -> p
     return pa.record_batch(columns, schema=_ARROW_ENTRY)
 
 
-def _first_line(store: fs.FileSystem, path: str) -> tuple[int | None, str | None]:
+def _peek(store: fs.FileSystem, path: str, size: int | None, blanks: str) -> tuple:
+    if not size:
+        return None, None, False, None
     try:
-        with io.TextIOWrapper(store.open_input_stream(path), "utf-8-sig", "replace") as lines:
-            numbered = enumerate((line.rstrip("\n") for line in lines), 1)
-            return next(((number, line) for number, line in numbered if line.strip(" ")), _NO_LINE)
+        with store.open_input_file(path) as source:
+            misnamed = is_misnamed(path, source.read(16))
+            source.seek(0)
+            lines = enumerate((line for batch in line_batches(source) for line in batch), 1)
+            filled = ((number, line) for number, line in lines if line.strip(blanks))
+            return *next(filled, (None, None)), misnamed, None
     except OSError as error:
-        raise OSError(f"{READ_FAILURE}] Cannot read {path}: {error}") from error
+        return None, None, False, f"Cannot read {path}: {error}"
+
+
+def _numbered(name: str, batches: Iterator[list[str]]) -> Iterator[pa.RecordBatch]:
+    first = 1
+    for lines in filter(None, batches):
+        numbers = pa.array(range(first, first + len(lines)), pa.int64())
+        yield pa.record_batch([pa.repeat(name, len(lines)), numbers, lines], _LINE.names)
+        first += len(lines)

@@ -1,17 +1,25 @@
 """Parquet tables with one folder per logical date, replaced and marked folder by folder."""
 
+import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dailylake.filesystem import Folder
+from dailylake.filesystem import VISIBLE_NAMES, Folder
 from dailylake.schemas import BIGINT, record
+from dailylake.scratch import materialize
 from dailylake.session import file_writing_settings, scoped_settings, small_frame
 
 MARKER = "_SUCCESS"
+# Where a table keeps the markers of partitions that are being replaced, until they go back.
+_MARKERS_ASIDE = "_unmarked"
+_READ_ATTEMPTS = 20
 
 
 def partition_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
@@ -48,6 +56,11 @@ def write_balanced(
         partition_writer(arranged, *columns).save(path, **options)
 
 
+def write_no_rows(spark: SparkSession, folder: str, schema: StructType) -> None:
+    """Make one partition an empty table, where its new content is no rows at all."""
+    partition_writer(small_frame(spark, [], schema)).save(folder)
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """The folders ``path/column=VALUE``; ``schema`` includes the partition column."""
@@ -67,16 +80,34 @@ class PartitionedTable:
 
     def marked(self) -> list[str]:
         """The values whose folder carries a success marker, sorted."""
-        return self._values(f"{self.column}=*/{MARKER}")
+        return self.having(MARKER)
+
+    def having(self, file_name: str) -> list[str]:
+        """The values whose folder holds a file of this name, sorted."""
+        return self._values(f"{self.column}=*/{file_name}")
 
     def read(self, values: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Other folders are not even listed."""
         return read_folders(self.spark, self.path, self._folders(values), self.schema)
 
-    def read_marked(self, values: Iterable[str] | None = None) -> DataFrame:
-        """Like :meth:`read`, but only the partitions that a consumer may trust."""
-        marked = set(self.marked())
-        return self.read(marked if values is None else marked.intersection(values))
+    def read_marked(self, values: Iterable[str] | None = None, copy: bool = False) -> DataFrame:
+        """Like :meth:`read`, but only the partitions that a consumer may trust.
+
+        Their files are listed while the markers stay the same, so a partition is never seen in
+        part. If it is replaced later, reading fails; a ``copy`` in scratch space is safe from that.
+        """
+        wanted = None if values is None else set(values)
+        for _ in range(_READ_ATTEMPTS):
+            markers = self._marker_stamps(wanted)
+            try:
+                rows = materialize(self.read(markers)) if copy else self.read(markers)
+            except (Py4JJavaError, PySparkException):
+                if markers.items() <= self._marker_stamps(wanted).items():
+                    raise
+            else:
+                if markers.items() <= self._marker_stamps(wanted).items():
+                    return rows
+        raise TimeoutError(f"{self.path} is replaced faster than it can be read")
 
     def file_sizes(self, values: Iterable[str] | None = None) -> DataFrame:
         """The partition value and ``size_bytes`` of every data file, from the listing alone."""
@@ -90,29 +121,65 @@ class PartitionedTable:
     def replace(self, rows: DataFrame, values: Iterable[str] = (), balance: bool = True) -> None:
         """Replace the partitions that occur in ``rows`` and leave all others alone.
 
-        Spark writes the new files aside and swaps whole folders when the job commits, so a
-        partition loses its marker together with its old rows. Partitions named in ``values``
-        that get no rows end up empty; an overwrite alone would leave them their old rows.
+        Spark writes the new files aside, and when the job commits it removes the old ones one by
+        one. So the partitions named in ``values`` lose their markers beforehand; if the write
+        fails, those that still have all their files get them back. Named partitions that get no
+        rows end up empty, where an overwrite alone would leave them their old rows.
         ``balance=False`` keeps the partitioning of ``rows`` and saves a shuffle.
         """
-        root = Folder(self.spark, self.path)
-        old_files = {
-            value: root.any_data_file(f"{self.column}={value}") for value in self._present(values)
-        }
-        rows = rows.select(*self.schema.names)
-        if balance:
-            write_balanced(rows, self.path, self.column)
-        else:
-            partition_writer(rows, self.column).save(self.path)
-        for value, old_file in old_files.items():
-            if old_file and root.has(old_file):
-                nothing = small_frame(self.spark, [], self.schema).drop(self.column)
-                partition_writer(nothing).save(self.folder(value))
+        values, rows = set(values), rows.select(*self.schema.names)
+        before = self._data_files(values)
+        unmarked = self.unmark(values)
+        try:
+            if balance:
+                write_balanced(rows, self.path, self.column)
+            else:
+                partition_writer(rows, self.column).save(self.path)
+        except Exception:
+            after = self._data_files(unmarked)
+            self._take_markers_back({value for value in unmarked if after[value] == before[value]})
+            raise
+        for value, files in self._data_files(set(before)).items():
+            if files & before[value]:
+                write_no_rows(self.spark, self.folder(value), rows.drop(self.column).schema)
 
     def mark(self, values: Iterable[str]) -> None:
         """Declare partitions complete."""
-        names = [f"{self.column}={value}/{MARKER}" for value in values]
-        Folder(self.spark, self.path).touch(names)
+        values = set(values)
+        self._take_markers_back(values)
+        Folder(self.spark, self.path).touch([self._marker(value) for value in values])
+
+    def unmark(self, values: Iterable[str]) -> set[str]:
+        """Move the markers of these partitions aside, and return the values that had one."""
+        if marked := set(values):
+            marked.intersection_update(self.marked())
+            aside = f"{_MARKERS_ASIDE}/{uuid.uuid4().hex}"
+            moves = {self._marker(value): f"{aside}_{value}" for value in marked}
+            Folder(self.spark, self.path).move(moves)
+        return marked
+
+    def _take_markers_back(self, values: set[str]) -> None:
+        root = Folder(self.spark, self.path)
+        if names := root.glob(f"{_MARKERS_ASIDE}/*"):
+            aside = {name.removeprefix(_MARKERS_ASIDE).partition("_")[2]: name for name in names}
+            missing = values.intersection(aside).difference(self.marked())
+            root.move({aside[value]: self._marker(value) for value in missing})
+
+    def _marker(self, value: str) -> str:
+        return f"{self.column}={value}/{MARKER}"
+
+    def _marker_stamps(self, values: set[str] | None) -> dict[str, int]:
+        stamps = Folder(self.spark, self.path).stamps(self._marker("*"))
+        by_value = {partition_values(name)[0]: stamp for name, stamp in stamps.items()}
+        return {value: by_value[value] for value in by_value if values is None or value in values}
+
+    def _data_files(self, values: set[str]) -> dict[str, set[str]]:
+        files = defaultdict(set)
+        if values and (present := self._present(values)):
+            pattern = f"{self.column}={{{','.join(present)}}}/{VISIBLE_NAMES}"
+            for name in Folder(self.spark, self.path).glob(pattern):
+                files[partition_values(name)[0]].add(name)
+        return files
 
     def _values(self, pattern: str) -> list[str]:
         names = Folder(self.spark, self.path).glob(pattern)

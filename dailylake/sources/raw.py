@@ -1,25 +1,37 @@
 """The raw layer: CSV files with a header, in one folder per logical date."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from dailylake.filesystem import VISIBLE_NAMES
-from dailylake.functions.csv_cells import as_number, header_names, is_blank
+from dailylake.functions.csv_cells import (
+    as_number,
+    cell_at,
+    header_names,
+    is_blank,
+    is_expected_header,
+    split_cells,
+)
+from dailylake.functions.dates import as_run_date, distinct_dates, on_dates
+from dailylake.functions.evaluation import with_computed
 from dailylake.functions.text import is_hidden
 from dailylake.operators.joins import lookup_join
 from dailylake.schemas import DATE, DATED_EVENT, EVENT, STRING, record
 from dailylake.scratch import materialize
 from dailylake.sources.lake import Lake
-from dailylake.sources.objects import copy_objects, list_objects, with_first_line
+from dailylake.sources.objects import copy_objects, list_objects, read_lines, with_first_line
 from dailylake.sources.partitioned import write_balanced
-from dailylake.sources.text import decoded, numbered_lines
+from dailylake.sources.text import decoded, numbered_lines, placed_lines
 from dailylake.sources.uploads import CsvFeed
 
-# For actions on raw rows: headers may be in any case, and a task may take over 32 small files.
-SCAN_SETTINGS = {"spark.sql.caseSensitive": "false", "spark.sql.files.openCostInBytes": "512k"}
+# For actions on raw rows: a task may take over 32 small files.
+SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "512k"}
 
-_DIALECT = {
+# Spark's CSV reader takes a line for blank if it holds only characters up to the space.
+_CONTROLS_AND_SPACE = "".join(map(chr, range(0x21)))
+_WRITING_DIALECT = {
     "format": "csv",
     "header": True,
     "escape": '"',
@@ -27,7 +39,24 @@ _DIALECT = {
     "charToEscapeQuoteEscaping": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "compression": "none",
+    "emptyValue": "",
 }
+# The CSV reader drops each file's header without a shuffle, but it limits the cells of a line.
+# So it is given only special characters that no line holds, and returns whole lines.
+_LINES_AFTER_HEADER = {
+    "format": "csv",
+    # Named as the header line reads, or Spark would warn of every file.
+    "schema": record(**{",".join(EVENT.names): STRING}, dt=DATE),
+    "header": True,
+    "sep": "\r",
+    "quote": "\n",
+    "escape": "\n",
+    # The parser allocates these for each file, by default a million characters and 20,480 cells.
+    "inputBufferSize": 4096,
+    "maxColumns": 2,
+}
+_ALL_LINES = {"format": "text", "schema": record(value=STRING)}
 _SCAN_OPTIONS = {
     # Spark alone would read some hidden files, such as _metadata and _a=b.
     "pathGlobFilter": VISIBLE_NAMES,
@@ -35,10 +64,18 @@ _SCAN_OPTIONS = {
     # cannot even look for that of a file with a colon in its name.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": True,
-    # The parser allocates a buffer for each file, by default of a million characters.
-    "inputBufferSize": 4096,
 }
-_CELLS = record(**dict.fromkeys(EVENT.names, STRING), dt=DATE)
+
+
+class DateInput(NamedTuple):
+    """What is visible in a date's folder, with the first of each kind of fault."""
+
+    n_files: int
+    n_bytes: int
+    subfolder: str | None
+    problem: str | None
+    drifted_file: str | None
+    has_misnamed_file: bool
 
 
 def land_files(lake: Lake, run_date: str, paths: list[str]) -> None:
@@ -52,46 +89,65 @@ def raw_dates(lake: Lake) -> list[str]:
     return lake.table(f"raw/{lake.dataset}", DATED_EVENT).partitions()
 
 
-def raw_entries(lake: Lake, dates: list[str]) -> DataFrame:
-    """What is visible in the dates' folders, at the cost of one short read per file.
-
-    The columns are those of a feed's ``files``, the ``header_line_no`` and ``is_folder``.
-    """
-    path = F.col("object_path")
-    name = F.substring_index(path, "/", -1)
-    listed = list_objects(lake.spark, lake.raw, [f"dt={day}" for day in dates])
-    return with_first_line(listed.where(~is_hidden(name)), lake.raw).select(
-        F.regexp_extract(path, "^dt=([^/]+)", 1).cast("date").alias("dt"),
-        name.alias("file_name"),
-        "size_bytes",
-        header_names(F.col("first_line")).alias("names"),
-        F.col("first_line_no").alias("header_line_no"),
-        "is_folder",
+def inspect_dates(lake: Lake, dates: list[str]) -> dict[str, DateInput]:
+    """Look into the folders of those dates that have input, with one short read per file."""
+    name = F.col("file_name")
+    per_date = _entries(lake, dates, _blanks(lake)).groupBy(as_run_date())
+    found = per_date.agg(
+        F.count("*"),
+        F.sum("size_bytes"),
+        F.min(F.when(F.col("is_folder"), name)),
+        F.min("problem"),
+        F.min(F.when(~is_expected_header(F.col("names")), name)),
+        F.bool_or("is_misnamed"),
     )
+    return {day: DateInput(*measures) for day, *measures in found.collect()}
 
 
-def read_raw_events(lake: Lake, dates: list[str], strict_numbers: bool = True) -> DataFrame:
-    """The rows of the given dates, with the fixed schema. A drifted header fails the scan.
+def read_raw_events(
+    lake: Lake,
+    dates: list[str],
+    strict_numbers: bool = True,
+    inputs: dict[str, DateInput] | None = None,
+) -> DataFrame:
+    """The rows of every visible file of the dates, with the fixed schema; headers must fit it.
 
     Missing and empty cells and amounts that are no number are null; extra cells are dropped.
-    Without ``strict_numbers`` the amounts NaN and Infinity are read too.
+    Without ``strict_numbers`` the amounts NaN and Infinity are read too. ``inputs`` saves a
+    second look into the folders.
     """
-    cells = _scan(lake, dates, _CELLS, **_DIALECT, enforceSchema=False)
-    cell = F.col("amount")
+    inputs = inspect_dates(lake, dates) if inputs is None else inputs
+    inputs = {day: inputs[day] for day in dates if day in inputs}
+    for day, found in inputs.items():
+        if found.drifted_file:
+            raise ValueError(f"unexpected header in {lake.raw_folder(day)}/{found.drifted_file}")
+    misnamed = [day for day, found in inputs.items() if found.has_misnamed_file or found.problem]
+    lines = _scanned_data_lines(lake, sorted(inputs.keys() - misnamed))
+    if misnamed:
+        lines = lines.union(raw_feed(lake, misnamed, _blanks(lake)).lines.select("dt", "line"))
+    split = with_computed(lines, cells=split_cells(F.col("line")))
+    event_id, category, cell = (cell_at(F.col("cells"), place) for place in range(len(EVENT)))
     amount = as_number(cell) if strict_numbers else cell.try_cast("double")
-    return cells.withColumn("amount", amount).select(*DATED_EVENT.names)
+    return split.select("dt", event_id, category, amount).toDF(*DATED_EVENT.names)
 
 
-def raw_feed(lake: Lake, dates: list[str]) -> CsvFeed:
-    """The landed files of the given dates, line by line. Large files are read in blocks."""
-    files = materialize(raw_entries(lake, dates).where(~F.col("is_folder")))
-    text = _scan(lake, dates, record(value=STRING), format="text")
-    # Without any file, Spark finds no folder to take the date column from.
-    day = F.col("dt") if "dt" in text.columns else F.lit(None)
-    name = decoded(F.col("_metadata.file_name"))
-    lines = numbered_lines(text, [day.cast("date").alias("dt"), name.alias("file_name")])
-    is_data = (F.col("line_no") > F.col("header_line_no")) & ~is_blank(F.col("line"))
-    data_lines = lookup_join(lines, files, ["dt", "file_name"]).where(is_data)
+def raw_feed(lake: Lake, dates: list[str], blanks: str = " ") -> CsvFeed:
+    """The landed files of the given dates, line by line; lines of only ``blanks`` are skipped.
+
+    Large files are read in blocks. But a date with a file whose name would mislead Spark, such as
+    plain text named ``.gz``, has each of its files streamed by one task.
+    """
+    files = materialize(_entries(lake, dates, blanks).where(~F.col("is_folder")))
+    misnamed = distinct_dates(files.where("is_misnamed OR problem IS NOT NULL"))
+    text = _scan(lake, sorted(set(dates).difference(misnamed)), **_ALL_LINES)
+    name = decoded(F.col("_metadata.file_name")).alias("file_name")
+    placed = placed_lines(text, _date_of(text), name)
+    if misnamed:
+        streamed = read_lines(files.where(on_dates(misnamed)), lake.raw)
+        placed = placed.union(streamed.select(*_date_and_name(), F.lit(0), "line_no", "line"))
+    lines = lookup_join(numbered_lines(placed, ["dt", "file_name"]), files, ["dt", "file_name"])
+    is_filled = F.ltrim("line", F.lit(blanks)) != ""
+    data_lines = lines.where((F.col("line_no") > F.col("header_line_no")) & is_filled)
     return CsvFeed(
         files.select("dt", "file_name", "size_bytes", "names"),
         data_lines.select("dt", "file_name", "names", "line_no", "line"),
@@ -105,8 +161,7 @@ def write_raw_events(lake: Lake, events: DataFrame) -> DataFrame:
     """
     rows = events.select(*DATED_EVENT.names)
     spans_lines = _has_line_break("event_id") | _has_line_break("category")
-    options = {**_DIALECT, "compression": "none", "emptyValue": ""}
-    write_balanced(rows.where(~spans_lines), lake.raw, "dt", **options)
+    write_balanced(rows.where(~spans_lines), lake.raw, "dt", **_WRITING_DIALECT)
     return rows.where(spans_lines)
 
 
@@ -115,8 +170,42 @@ def _has_line_break(column: str) -> Column:
     return text.isNotNull() & (text.contains("\n") | text.contains("\r"))
 
 
-def _scan(lake: Lake, dates: list[str], schema: StructType, **options) -> DataFrame:
+def _blanks(lake: Lake) -> str:
+    return " " if lake.tabs_are_data else _CONTROLS_AND_SPACE
+
+
+def _date_and_name() -> tuple[Column, Column]:
+    day = F.regexp_extract("object_path", "^dt=([^/]+)", 1).cast("date")
+    return day.alias("dt"), F.substring_index("object_path", "/", -1).alias("file_name")
+
+
+def _entries(lake: Lake, dates: list[str], blanks: str) -> DataFrame:
+    """The visible files and subfolders of the dates, each file with its header."""
+    day, name = _date_and_name()
+    listed = list_objects(lake.spark, lake.raw, [f"dt={value}" for value in sorted(set(dates))])
+    peeked = with_first_line(listed.where(~is_hidden(name)), lake.raw, blanks)
+    named = peeked.select("*", day, name, header_names(F.col("first_line")).alias("names"))
+    return named.withColumnRenamed("first_line_no", "header_line_no").drop("first_line")
+
+
+def _scanned_data_lines(lake: Lake, dates: list[str]) -> DataFrame:
+    """The dt and text of each data ``line`` of files that all have the expected header."""
+    lines = _scan(lake, dates, **_LINES_AFTER_HEADER).toDF("line", "dt").select("dt", "line")
+    if not lake.tabs_are_data:
+        return lines
+    # The CSV reader cannot be told to keep lines of control characters; a text scan finds them.
+    text, line = _scan(lake, dates, **_ALL_LINES), F.col("value")
+    was_skipped = (line < "!") & ~is_blank(line) & (F.ltrim(line, F.lit(_CONTROLS_AND_SPACE)) == "")
+    return lines.union(text.where(was_skipped).select(_date_of(text), line))
+
+
+def _date_of(text: DataFrame) -> Column:
+    # Without any file, Spark finds no folder to take the date column from.
+    return (F.col("dt") if "dt" in text.columns else F.lit(None)).cast("date").alias("dt")
+
+
+def _scan(lake: Lake, dates: list[str], **options) -> DataFrame:
     folders = [lake.raw_folder(day) for day in sorted(set(dates).intersection(raw_dates(lake)))]
     if folders:
         options["basePath"] = lake.raw
-    return lake.spark.read.load(folders, schema=schema, **_SCAN_OPTIONS, **options)
+    return lake.spark.read.load(folders, **_SCAN_OPTIONS, **options)

@@ -12,6 +12,9 @@ TABLE_SCHEMAS = {
     "staged_agg": schemas.TOTALS,
     "curated_agg": schemas.TOTALS,
     "publish_markers": record(run_date=STRING, marked_at=TIMESTAMP),
+    "shop_events": schemas.DELIVERED_EVENT,
+    "shop_agg": record(schemas.TOTALS, file_name=STRING),
+    "shop_markers": record(run_date=STRING, marked_at=TIMESTAMP),
     "categories": record(category=STRING, dept_id=BIGINT, display_name=STRING),
     "departments": record(dept_id=BIGINT, dept_name=STRING),
     "lake_objects": schemas.LAKE_OBJECT,

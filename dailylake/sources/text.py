@@ -19,23 +19,23 @@ def decoded(path: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def numbered_lines(
-    text: DataFrame, document: Sequence[Column], part: Column | None = None
-) -> DataFrame:
-    """Turn a text scan into the named ``document`` columns, ``line_no`` from 1 and ``line``.
-
-    If a document has several files, ``part`` puts them in order. The lines are stored first,
-    because a second scan need not cut the files into the same blocks.
-    """
-    order = [] if part is None else [part.alias("part")]
-    placed = text.select(
-        *document,
-        F.struct(*order, "_metadata.file_block_start").alias("block"),
+def placed_lines(text: DataFrame, *columns: Column) -> DataFrame:
+    """From a text scan the given columns, and the ``block``, ``position`` and text of each line."""
+    return text.select(
+        *columns,
+        F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
     )
-    keys = placed.columns[: len(document)]
-    lines = materialize(placed)
+
+
+def numbered_lines(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Turn placed lines into the ``keys`` of their document, ``line_no`` from 1 and ``line``.
+
+    ``block`` must sort a document's blocks, and ``position`` count up within each. The lines are
+    stored first, because a second scan need not cut the files into the same blocks.
+    """
+    lines = materialize(placed.select(*keys, "block", "position", "line"))
     blocks = lines.groupBy(*keys, "block").agg(
         F.count("*").alias("n_lines"), F.max("position").alias("last_position")
     )

@@ -47,20 +47,23 @@ def latest_uploads(uploads: DataFrame, **columns: Column) -> DataFrame:
 def upload_sizes(uploads: DataFrame) -> DataFrame:
     """The size_bytes and n_data_lines of the files that landing these uploads would show."""
     after_header = F.regexp_count(_plain_text(), F.lit(_FILLED_LINE)) - 1
-    return _visible(uploads, size_bytes=_size(), n_data_lines=F.greatest(after_header, F.lit(0)))
+    sizes = _visible(uploads, size_bytes=_size(), n_data_lines=F.greatest(after_header, F.lit(0)))
+    return sizes.drop("upload_id")
 
 
-def upload_feed(uploads: DataFrame, long_file_bytes: int = MIB) -> CsvFeed:
+def upload_feed(uploads: DataFrame, long_file_bytes: int = MIB, with_ids: bool = False) -> CsvFeed:
     """The files that landing these uploads would show, read straight from the table.
 
     The lines of a long file are dealt out to many tasks; other files need no further shuffle.
+    ``with_ids`` adds the upload_id to files and lines.
     """
     files = _visible(uploads, size_bytes=_size(), header=_header(_plain_text()))
     files = files.withColumn("names", header_names(F.col("header"))).drop("header")
     texts = _visible(uploads, text=_plain_text())
     is_long = F.octet_length("text") > long_file_bytes
     dealt_out = _pieces(texts.where(is_long)).repartition("dt", "file_name", "offset")
-    return CsvFeed(files, _data_lines(_pieces(texts.where(~is_long)).union(dealt_out)))
+    feed = CsvFeed(files, _data_lines(_pieces(texts.where(~is_long)).union(dealt_out)))
+    return feed if with_ids else CsvFeed(*(part.drop("upload_id") for part in feed))
 
 
 def land(lake: Lake, uploads: DataFrame) -> DataFrame:
@@ -81,7 +84,7 @@ def land(lake: Lake, uploads: DataFrame) -> DataFrame:
 
 def _visible(uploads: DataFrame, **columns: Column) -> DataFrame:
     latest = latest_uploads(uploads.where(~is_hidden("file_name")), **columns)
-    return latest.select("dt", "file_name", *columns)
+    return latest.select("dt", "file_name", "upload_id", *columns)
 
 
 def _size() -> Column:
@@ -117,5 +120,5 @@ def _data_lines(pieces: DataFrame) -> DataFrame:
     index, line = F.col("offset") + F.col("place"), F.col("line")
     lines = pieces.select("*", F.posexplode("lines").alias("place", "line"))
     return lines.where((index > F.col("header_index")) & ~is_blank(line)).select(
-        "dt", "file_name", "names", (index + 1).alias("line_no"), line
+        "dt", "file_name", "upload_id", "names", (index + 1).alias("line_no"), line
     )

@@ -1,83 +1,78 @@
-"""Partitioned tables that are never overwritten in place.
+"""A table by date whose folders are never overwritten, so a change is seen whole or not at all.
 
-Overwriting a folder is not atomic on an object store: two runs at once can mix their files,
-and a reader can lose the files it is reading. Here every run writes to a folder of its own,
-``version=V/column=VALUE``, and then creates one marker. Readers take each partition from the
-newest marked version that has it, so they see all of a run or nothing of it.
+A writer puts the dates that it changes into new folders, ``dt=D/version=V``. It then commits by
+storing the list of all current folders under the next number, unless another got there first.
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from dailylake.claims import claim
 from dailylake.filesystem import Folder
-from dailylake.sources.partitioned import MARKER, PartitionedTable, partition_values, read_folders
+from dailylake.sources.buckets import Buckets
+from dailylake.sources.partitioned import partition_values, read_folders
+
+
+class Version(NamedTuple):
+    """The number of a commit, 0 before the first, and the folder of each date that has rows."""
+
+    number: int
+    folders: dict[str, str]
+
+    def of_dates(self, dates: Iterable[str] | None = None) -> list[str]:
+        """The folders of the given dates, or of all."""
+        wanted = self.folders.keys() if dates is None else self.folders.keys() & set(dates)
+        return [self.folders[day] for day in sorted(wanted)]
 
 
 @dataclass(frozen=True)
-class VersionedTable:
-    """The versions below ``path``; ``schema`` includes the partition column."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-    column: str
-
-    def prepare(self, rows: DataFrame, values: Iterable[str] = (), balance: bool = True) -> str:
-        """Write a new version that readers do not see yet, and return its name.
-
-        Partitions named in ``values`` that get no rows are empty in the new version.
-        """
-        version = self._next_version()
-        target = PartitionedTable(self.spark, self._folder(version), self.schema, self.column)
-        target.replace(rows, balance=balance)
-        target.mark(set(values).difference(target.partitions()))
-        return version
-
-    def commit(self, version: str) -> None:
-        """Show a prepared version to readers, all partitions at once."""
-        Folder(self.spark, self._folder(version)).touch([MARKER])
-
-    def replace(self, rows: DataFrame, values: Iterable[str] = (), balance: bool = True) -> None:
-        """Prepare and commit a version."""
-        self.commit(self.prepare(rows, values, balance))
-
-    def partitions(self) -> list[str]:
-        """The values that any committed version has, sorted."""
-        return sorted(dict(self._committed_folders()))
-
-    def read(self, values: Iterable[str] | None = None) -> DataFrame:
+class VersionedTable(Buckets):
+    """Bucketed folders, and the commits that say which of them are current."""
+
+    def current(self) -> Version:
+        """The newest commit. Commits are numbered through, so it is found without a listing."""
+        commits, beyond = self._commits(), 1
+        while commits.has(str(beyond)):
+            beyond *= 2
+        number = bisect_left(range(1, beyond), True, key=lambda n: not commits.has(str(n)))
+        return Version(number, _by_date(commits.read_text(str(number)).split() if number else []))
+
+    def read(self, dates: Iterable[str] | None = None) -> DataFrame:
         """The rows as of this call; later versions do not disturb the DataFrame."""
-        current = dict(self._committed_folders())
-        wanted = current.keys() if values is None else current.keys() & set(values)
-        folders = [current[value] for value in sorted(wanted)]
+        folders = [f"{self.path}/{name}" for name in self.current().of_dates(dates)]
         return read_folders(self.spark, self.path, folders, self.schema)
 
+    def prepare(self, base: Version, dealt: DataFrame, dates: Iterable[str]) -> Version:
+        """Write the version in which ``dates`` hold just these rows; readers do not see it yet."""
+        name = f"v{uuid.uuid4().hex}"
+        self.write(dealt.withColumn("version", F.lit(name)), "version")
+        written = Folder(self.spark, self.path).glob(f"dt=*/version={name}")
+        kept = base.of_dates(base.folders.keys() - set(dates))
+        return Version(base.number + 1, _by_date([*kept, *written]))
+
+    def commit(self, version: Version) -> bool:
+        """Show a prepared version to readers, or return false if its base is no longer current."""
+        with claim(self.spark, f"{self.path}/_claims"):
+            if self._commits().has(str(version.number)):
+                return False
+            self._commits().write_text(str(version.number), "\n".join(version.of_dates()))
+            return True
+
     def superseded(self) -> list[str]:
-        """The folders that new readers no longer open, for a retention job to remove."""
-        committed = self._committed_folders()
-        current = dict(committed)
-        return [folder for value, folder in committed if folder != current[value]]
-
-    def _folder(self, version: str) -> str:
-        return f"{self.path}/version={version}"
-
-    def _next_version(self) -> str:
-        """A counter orders the runs without a clock; the suffix parts runs that start at once."""
-        names = Folder(self.spark, self.path).glob("version=*")
-        latest = int(partition_values(names[-1])[0].split("-")[0]) if names else 0
-        return f"{latest + 1:010d}-{uuid.uuid4().hex}"
-
-    def _committed_folders(self) -> list[tuple[str, str]]:
-        """(partition value, folder) of every marked version, oldest version first."""
-        root = Folder(self.spark, self.path)
-        marked = {partition_values(name)[0] for name in root.glob(f"version=*/{MARKER}")}
-        folders = []
-        for name in root.glob(f"version=*/{self.column}=*"):
-            version, value = partition_values(name)
-            if version in marked:
-                folders.append((value, f"{self.path}/{name}"))
-        return folders
+        """The folders that are not current, for a retention job to remove once they are old."""
+        names = Folder(self.spark, self.path).glob("dt=*/version=*")
+        current = set(self.current().of_dates())
+        return [f"{self.path}/{name}" for name in names if name not in current]
+
+    def _commits(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/_commits")
+
+
+def _by_date(folders: Iterable[str]) -> dict[str, str]:
+    return {partition_values(name)[0]: name for name in folders}
