@@ -1,8 +1,8 @@
 """From an at-least-once feed to an append-only table with each event of a date once.
 
 A streaming ``dropDuplicates`` would keep every key in executor state for ever, and would send
-all copies of a hot key to one task. Here a batch is deduplicated by an aggregate and then
-held against the stored keys of its own dates only.
+all copies of a hot key to one task. Here a batch is deduplicated by an aggregate, and its ids
+are looked up among the stored ones of its own dates, which are bucketed and never shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dailylake.functions.dates import rows_per_date
 from dailylake.operators.dedup import EVENT_KEY, unique_events
-from dailylake.operators.joins import BROADCAST_LIMIT_HASHES, possible_matches
 from dailylake.schemas import DATED_EVENT
 from dailylake.sources.lake import Lake
 from dailylake.streaming.feeds import follow, stream_path
@@ -19,7 +18,7 @@ from dailylake.streaming.journal import Journal
 
 def appended_events(lake: Lake) -> Journal:
     """The table that :func:`append_new_events` fills."""
-    return Journal(lake.spark, stream_path(lake, "unique", "table"), DATED_EVENT)
+    return Journal(lake.spark, stream_path(lake, "unique", "table"), DATED_EVENT, key="event_id")
 
 
 def append_new_events(lake: Lake, events: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -27,12 +26,7 @@ def append_new_events(lake: Lake, events: DataFrame, interval: str | None = None
     table = appended_events(lake)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        n_rows = rows_per_date(batch)
-        stored = table.read(n_rows, before=batch_id)
-        # A small batch is not worth shuffling all stored keys of its dates for.
-        if batch_id > 0 and (size := sum(n_rows.values())) <= BROADCAST_LIMIT_HASHES:
-            stored = possible_matches(stored, batch, EVENT_KEY, size)
-        new = unique_events(batch).join(stored.hint("merge"), list(EVENT_KEY), "left_anti")
-        table.append(new, batch_id)
+        known = table.look_up(batch, rows_per_date(batch), before=batch_id)
+        table.append(unique_events(batch).join(known, list(EVENT_KEY), "left_anti"), batch_id)
 
     return follow(lake, "unique", events, append, interval)

@@ -1,43 +1,147 @@
-"""The rows that a stream has received, kept in the lake by date and batch.
+"""The rows that a stream has received, kept in the lake by date.
 
 No row may be dropped for being late, so there is no watermark, and state held in executors
 would grow without end. In the lake a date costs nothing until a batch touches it again.
+
+Each batch writes one folder per date, and then labels it with the batches that it holds. When
+the newest folders of a date are eight of a size, they are merged into one. Their places are then
+free to be overwritten, so a date's folders grow only with the logarithm of its batches.
 """
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dailylake.filesystem import MIB, Folder
-from dailylake.schemas import BIGINT, record
-from dailylake.sources.partitioned import PartitionedTable, partition_values, write_balanced
+from dailylake.sources.buckets import Buckets
+from dailylake.sources.partitioned import (
+    partition_values,
+    read_folders,
+    write_balanced,
+    write_no_rows,
+)
 
+MERGED_AT_ONCE = 8
 # A stream waits for its slowest task, so it writes smaller files than the batch jobs do.
 _TASK_BYTES = 32 * MIB
 
 
+class _Part(NamedTuple):
+    """A folder with the rows of ``n_batches`` batches, those from ``first`` to ``last``."""
+
+    last: int
+    n_batches: int
+    first: int
+    folder: str
+
+    def label(self) -> str:
+        return f"{self.folder}/_batches_{self.last}_{self.n_batches}_{self.first}"
+
+
 @dataclass(frozen=True)
 class Journal:
-    """The folders ``path/dt=D/batch=N``; ``schema`` includes dt."""
+    """The folders ``path/dt=D/slot=N``; ``schema`` includes dt, or the ``column`` in its place.
+
+    With a ``key``, rows can be looked up by it without a shuffle. Without one, ``combine`` may
+    shrink the rows of folders that are merged, in any way that makes no difference to readers.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
+    key: str | None = None
+    combine: Callable[[DataFrame], DataFrame] | None = None
+    column: str = "dt"
 
     def append(self, rows: DataFrame, batch_id: int) -> list[str]:
         """Store a batch and return the dates it touches. A repeated batch replaces itself."""
-        numbered = rows.select(*self.schema.names, F.lit(batch_id).alias("batch"))
-        write_balanced(numbered, self.path, "dt", "batch", task_bytes=_TASK_BYTES)
-        folders = Folder(self.spark, self.path).glob(f"dt=*/batch={batch_id}")
-        return [partition_values(name)[0] for name in folders]
+        parts = self._parts(before=batch_id)
+        while self._merge_newest(parts):
+            parts = self._parts(before=batch_id)
+        self._write(self._buckets.deal(rows) if self.key else rows, parts)
+        root = Folder(self.spark, self.path)
+        labelled = {part.folder for part in self._labelled()}
+        written = [name for name in root.glob(f"{self.column}=*/slot=*") if name not in labelled]
+        root.touch([_Part(batch_id, 1, batch_id, name).label() for name in written])
+        return [partition_values(name)[0] for name in written]
 
     def read(self, dates: Iterable[str] | None = None, before: int | None = None) -> DataFrame:
         """The rows of the given dates or of all, optionally only from batches ``before`` one."""
-        schema = record(self.schema, batch=BIGINT)
-        rows = PartitionedTable(self.spark, self.path, schema, "dt").read(dates)
-        if before is not None:
-            rows = rows.where(F.col("batch") < before)
-        return rows.drop("batch")
+        return self._read(self._folders(dates, before))
+
+    def look_up(self, rows: DataFrame, n_rows: dict[str, int], before: int) -> DataFrame:
+        """What earlier batches stored under the keys of ``rows``, given their number per date."""
+        return self._buckets.look_up(self._folders(n_rows, before), rows, sum(n_rows.values()))
+
+    @cached_property
+    def _buckets(self) -> Buckets:
+        return Buckets(self.spark, self.path, self.schema, self.key)
+
+    def _labelled(self) -> list[_Part]:
+        names = Folder(self.spark, self.path).glob(f"{self.column}=*/slot=*/_batches_*")
+        labels = (name.rpartition("/_batches_") for name in names)
+        return [_Part(*map(int, numbers.split("_")), folder) for folder, _, numbers in labels]
+
+    def _parts(self, before: int | None) -> dict[str, list[_Part]]:
+        """Per date, newest first, the folders that hold each batch once."""
+        parts = defaultdict(list)
+        for part in sorted(self._labelled(), reverse=True):
+            if before is None or part.last < before:
+                chosen = parts[partition_values(part.folder)[0]]
+                if not chosen or part.last < chosen[-1].first:
+                    chosen.append(part)
+        return dict(parts)
+
+    def _folders(self, dates: Iterable[str] | None, before: int | None) -> list[str]:
+        parts = self._parts(before)
+        wanted = parts.keys() if dates is None else parts.keys() & set(dates)
+        return [part.folder for day in sorted(wanted) for part in parts[day]]
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        paths = [f"{self.path}/{name}" for name in folders]
+        return read_folders(self.spark, self.path, paths, self.schema)
+
+    def _write(self, rows: DataFrame, parts: dict[str, list[_Part]]) -> None:
+        """Write the rows of each date to a place that none of its ``parts`` takes."""
+        pairs = ",".join(f"{day}:{_free_slot(taken)}" for day, taken in parts.items())
+        slot = F.str_to_map(F.lit(pairs))[F.col(self.column).cast("string")].cast("int")
+        placed = rows.select(*self.schema.names, F.zeroifnull(slot).alias("slot"))
+        if self.key:
+            self._buckets.write(placed, "slot")
+        else:
+            write_balanced(placed, self.path, self.column, "slot", task_bytes=_TASK_BYTES)
+
+    def _merge_newest(self, parts: dict[str, list[_Part]]) -> bool:
+        """Merge where a date's newest folders are enough of one size; say whether any were."""
+        merged, folders = [], []
+        for day, taken in parts.items():
+            newest = taken[:MERGED_AT_ONCE]
+            if len(newest) == MERGED_AT_ONCE and newest[0].n_batches == newest[-1].n_batches:
+                folder = f"{self.column}={day}/slot={_free_slot(taken)}"
+                n_batches = MERGED_AT_ONCE * newest[0].n_batches
+                merged.append(_Part(newest[0].last, n_batches, newest[-1].first, folder))
+                folders += [part.folder for part in newest]
+        if not merged:
+            return False
+        if self.key:
+            with self._buckets.scan(folders) as rows:
+                self._write(rows, parts)
+        else:
+            rows = self._read(folders)
+            self._write(self.combine(rows) if self.combine else rows, parts)
+        # Where no rows were left to write, the place still holds those of its last use.
+        for folder in {part.folder for part in merged} & {part.folder for part in self._labelled()}:
+            write_no_rows(self.spark, f"{self.path}/{folder}", rows.drop(self.column).schema)
+        Folder(self.spark, self.path).touch([part.label() for part in merged])
+        return True
+
+
+def _free_slot(taken: list[_Part]) -> int:
+    slots = {int(partition_values(part.folder)[1]) for part in taken}
+    return min(set(range(len(slots) + 1)) - slots)

@@ -27,6 +27,8 @@ _STAGES = record(
     max_ms=BIGINT,
     skewed=BOOLEAN,
     batch=BIGINT,
+    # Stages have no date, so their journal has this one partition in its place.
+    part=INT,
 )
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,7 +48,8 @@ def monitor_arrivals(lake: Lake, events: DataFrame, interval: str | None = None)
 
     Only each batch's counts per hour and category are kept, never its rows.
     """
-    journal = Journal(lake.spark, stream_path(lake, "arrivals", "journal"), _ARRIVALS)
+    path = stream_path(lake, "arrivals", "journal")
+    journal = Journal(lake.spark, path, _ARRIVALS, combine=_sums)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         if days := journal.append(_arrival_counts(batch), batch_id):
@@ -57,9 +60,7 @@ def monitor_arrivals(lake: Lake, events: DataFrame, interval: str | None = None)
 
 def running_stages(lake: Lake) -> DataFrame:
     """The current row of each stage in the table that :func:`monitor_stages` maintains."""
-    updates = _stage_updates(lake).read()
-    newest = F.max_by(F.struct(*updates.drop(*STAGE, "batch").columns), "batch")
-    return updates.groupBy(*STAGE).agg(newest.alias("newest")).select(*STAGE, "newest.*")
+    return _newest(_stage_updates(lake).read()).drop("batch", "part")
 
 
 def monitor_stages(
@@ -84,7 +85,8 @@ def monitor_stages(
     )
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        _stage_updates(lake).replace(changed.withColumn("batch", F.lit(batch_id)))
+        numbered = changed.withColumns({"batch": F.lit(batch_id).cast("long"), "part": F.lit(0)})
+        _stage_updates(lake).append(numbered, batch_id)
 
     # Each partition of the state is a store that every batch must open and commit.
     partitions = {"spark.sql.shuffle.partitions": str(task_slots(lines.sparkSession))}
@@ -92,8 +94,14 @@ def monitor_stages(
         return follow(lake, "stages", stages, update, interval)
 
 
-def _stage_updates(lake: Lake) -> PartitionedTable:
-    return PartitionedTable(lake.spark, stream_path(lake, "stages", "table"), _STAGES, "batch")
+def _stage_updates(lake: Lake) -> Journal:
+    path = stream_path(lake, "stages", "table")
+    return Journal(lake.spark, path, _STAGES, combine=_newest, column="part")
+
+
+def _newest(updates: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct(*updates.drop(*STAGE).columns), "batch")
+    return updates.groupBy(*STAGE).agg(newest.alias("newest")).select(*STAGE, "newest.*")
 
 
 def _arrival_counts(events: DataFrame) -> DataFrame:
@@ -106,17 +114,17 @@ def _arrival_counts(events: DataFrame) -> DataFrame:
     return counts.withColumn("dt", F.col("hour_start").cast("date"))
 
 
+def _sums(counts: DataFrame) -> DataFrame:
+    groups = counts.groupBy("dt", "hour_start", "category")
+    return groups.agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+
 def _hours(counts: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in _COUNTS]
     standing = F.struct((-F.col("n_rows")).alias("rank"), "category", "n_rows")
     top = F.min(F.when(F.col("category").isNotNull(), standing))
-    return (
-        counts.groupBy("dt", "hour_start", "category")
-        .agg(*sums)
-        .groupBy("dt", "hour_start")
-        .agg(
-            *sums,
-            top["category"].alias("top_category"),
-            (top["n_rows"] / F.sum("n_rows")).alias("top_share"),
-        )
+    hours = _sums(counts).groupBy("dt", "hour_start")
+    return hours.agg(
+        *(F.sum(name).alias(name) for name in _COUNTS),
+        top["category"].alias("top_category"),
+        (top["n_rows"] / F.sum("n_rows")).alias("top_share"),
     )

@@ -1,53 +1,119 @@
 """Daily totals that follow a stream of events.
 
 A late copy can displace the kept row of its event and move it to another category, which a
-streaming aggregate cannot take back. So each batch is stored, and the dates it touches are
-run through the same steps as in the daily batch.
+streaming aggregate cannot take back. So the kept rows are stored, bucketed by id. A batch looks
+up its own ids there, and stores what it adds to each category and what it takes away. The rows
+that it shuffles therefore follow the batch and the number of categories, not the day so far.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dailylake.functions.dates import as_run_date, rows_per_date
+from dailylake.functions.numbers import is_finite
+from dailylake.functions.ordering import nulls_last
+from dailylake.functions.sums import SUBTOTAL, merged_partials, partial_sum, sum_of_partials
+from dailylake.operators.dedup import EVENT_KEY, PAYLOAD, identified
 from dailylake.plans import daily
 from dailylake.plans.outcomes import OUTCOME, outcome_frame
-from dailylake.schemas import BIGINT, DATED_EVENT, record
+from dailylake.schemas import BIGINT, DATE, DATED_EVENT, DOUBLE, STRING, record
+from dailylake.scratch import materialize
 from dailylake.sources.lake import Lake
 from dailylake.sources.partitioned import PartitionedTable
 from dailylake.streaming.feeds import follow, stream_path
 from dailylake.streaming.journal import Journal
 
+_GROUP = ["dt", "category", "magnitude"]
+_SUBTOTALS = record(dt=DATE, category=STRING, magnitude=DOUBLE, cnt=BIGINT, subtotal=SUBTOTAL)
+# Amounts up to this size add up exactly together, and so count as one magnitude.
+_ORDINARY_AMOUNT = 2.0**48
+
 
 def keep_staged(lake: Lake, events: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the deduplicated totals in staging up to date."""
-    journal = Journal(lake.spark, stream_path(lake, "totals", "journal"), DATED_EVENT)
 
     def restage(batch: DataFrame, batch_id: int) -> None:
-        if dates := journal.append(batch, batch_id):
-            daily.stage(lake, journal.read(dates), dates)
+        daily.stage_totals(lake, *_updated_totals(lake, "totals", batch, batch_id))
 
     return follow(lake, "totals", events, restage, interval)
 
 
 def keep_published(lake: Lake, events: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Stage, validate and publish a date again whenever it receives rows."""
-    journal = Journal(lake.spark, stream_path(lake, "publish", "journal"), DATED_EVENT)
 
     def republish(batch: DataFrame, batch_id: int) -> None:
-        dates = journal.append(batch, batch_id)
-        outcomes = daily.run_events(lake, journal.read(dates), dates)
-        rows = outcome_frame(lake.spark, outcomes)
-        _outcomes(lake).replace(rows.withColumn("batch", F.lit(batch_id)))
+        outcomes = daily.run_totals(lake, *_updated_totals(lake, "publish", batch, batch_id))
+        _outcomes(lake).replace(outcome_frame(lake.spark, outcomes), balance=False)
 
     return follow(lake, "publish", events, republish, interval)
 
 
 def latest_statuses(lake: Lake) -> DataFrame:
     """The status that :func:`keep_published` last gave each run_date."""
-    outcomes = _outcomes(lake).read()
-    return outcomes.groupBy("run_date").agg(F.max_by("status", "batch").alias("status"))
+    return _outcomes(lake).read().select("run_date", "status")
 
 
 def _outcomes(lake: Lake) -> PartitionedTable:
-    schema = record(OUTCOME, batch=BIGINT)
-    return PartitionedTable(lake.spark, stream_path(lake, "publish", "outcomes"), schema, "batch")
+    path = stream_path(lake, "publish", "outcomes")
+    return PartitionedTable(lake.spark, path, OUTCOME, "run_date")
+
+
+def _updated_totals(
+    lake: Lake, name: str, batch: DataFrame, batch_id: int
+) -> tuple[DataFrame, list[str]]:
+    """Take in a batch; return the totals so far of the dates that it touches, and those dates."""
+    kept = Journal(lake.spark, stream_path(lake, name, "kept"), DATED_EVENT, key="event_id")
+    subtotals = Journal(lake.spark, stream_path(lake, name, "sums"), _SUBTOTALS, combine=_netted)
+    n_rows = rows_per_date(batch)
+    changes = materialize(_changes(batch, kept.look_up(batch, n_rows, before=batch_id)))
+    kept.append(changes.where(F.col("sign") > 0), batch_id)
+    subtotals.append(_signed_subtotals(changes), batch_id)
+    return _totals(subtotals.read(n_rows)), sorted(n_rows)
+
+
+def _changes(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows that are kept from now on, with ``sign`` 1, and those they displace, with -1."""
+    rows = identified(batch).withColumn("is_known", F.lit(False))
+    rows = rows.unionByName(known.withColumn("is_known", F.lit(True)))
+    payload = nulls_last(*PAYLOAD)
+    events = rows.groupBy(*EVENT_KEY).agg(
+        F.min(payload).alias("new"), F.min(F.when(F.col("is_known"), payload)).alias("old")
+    )
+    changed = events.where("NOT new <=> old")
+    signed = changed.selectExpr(*EVENT_KEY, "stack(2, 1, new, -1, old) AS (sign, payload)")
+    payload = (f"payload.{name}" for name in PAYLOAD)
+    return signed.where(F.isnotnull("payload")).select(*EVENT_KEY, *payload, "sign")
+
+
+def _signed_subtotals(changes: DataFrame) -> DataFrame:
+    """What the changes add, apart by the magnitude of the amounts.
+
+    A huge amount swallows the small ones in its sum, and an infinite one cannot be taken back at
+    all. Apart, each leaves no trace once its count is 0. Null and non-finite amounts are their
+    own magnitude.
+    """
+    amount = F.col("amount")
+    exponent = F.floor(F.log2(F.greatest(F.abs(amount), F.lit(_ORDINARY_AMOUNT)))).cast("double")
+    signed = changes.withColumns(
+        {
+            "magnitude": F.when(is_finite(amount), exponent).otherwise(amount),
+            "amount": F.when(~is_finite(amount), 0.0).otherwise(amount * F.col("sign")),
+        }
+    )
+    measures = F.sum("sign").alias("cnt"), partial_sum("amount").alias("subtotal")
+    return signed.groupBy(*_GROUP).agg(*measures)
+
+
+def _netted(subtotals: DataFrame) -> DataFrame:
+    measures = F.sum("cnt").alias("cnt"), merged_partials("subtotal").alias("subtotal")
+    return subtotals.groupBy(*_GROUP).agg(*measures)
+
+
+def _totals(subtotals: DataFrame) -> DataFrame:
+    magnitude = F.col("magnitude")
+    not_finite = F.zeroifnull(F.sum(F.when(~is_finite(magnitude), magnitude)))
+    left = _netted(subtotals).where(F.col("cnt") > 0).groupBy("dt", "category")
+    total = sum_of_partials("subtotal") + not_finite
+    totals = left.agg(F.sum("cnt").alias("cnt"), total.alias("total"))
+    return totals.select("category", "cnt", "total", as_run_date())

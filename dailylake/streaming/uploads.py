@@ -1,42 +1,75 @@
-"""Ingest of CSV uploads as they arrive, a new version of a file replacing the old one's rows."""
+"""Ingest of CSV uploads as they arrive, a new version of a file replacing the old one's rows.
+
+An upload is parsed once, and its rows are stored with its upload_id. A newer version replaces
+them by taking over that file's entry, so no other file is read again. The readers here pass
+over replaced rows, which are left out when their folder is next merged.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from dailylake.functions.dates import distinct_dates
 from dailylake.functions.sums import stable_sum
-from dailylake.functions.text import is_hidden
-from dailylake.plans import csv_ingest
-from dailylake.schemas import UPLOAD
+from dailylake.operators import csv_checks
+from dailylake.operators.joins import lookup_join
+from dailylake.schemas import BAD_LINE, BIGINT, DATE, FILE_EVENT, STRING, STRINGS, record
+from dailylake.scratch import cached, materialize
 from dailylake.sources.lake import Lake
-from dailylake.sources.uploads import upload_feed
+from dailylake.sources.uploads import latest_uploads, upload_feed
 from dailylake.streaming.feeds import follow, stream_path
 from dailylake.streaming.journal import Journal
 
+_UPLOADS = record(dt=DATE, file_name=STRING, upload_id=BIGINT, names=STRINGS)
+
 
 def ingest_uploads(lake: Lake, uploads: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the typed rows and the quarantine in step with the latest version of every file.
 
-    Parquet has no way to take single rows out, so a date that receives an upload is written
-    anew from its current files. That also makes the order of arrival irrelevant.
+    An upload that is no newer than the one known is not parsed, so neither the order of arrival
+    nor a second delivery matters.
     """
-    journal = _received(lake)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        if dates := journal.append(batch.where(~is_hidden("file_name")), batch_id):
-            csv_ingest.separate(lake, upload_feed(journal.read(dates)))
+        known = latest_uploads(_received(lake).read(distinct_dates(batch), before=batch_id))
+        known = known.select("dt", "file_name", F.col("upload_id").alias("known_id"))
+        compared = lookup_join(batch, known, ["dt", "file_name"], "left")
+        newer = compared.where("known_id IS NULL OR upload_id > known_id")
+        feed = upload_feed(newer, with_ids=True)
+        with cached(csv_checks.checked_lines(feed.lines, "upload_id")) as lines:
+            _lines(lake, "rows", FILE_EVENT).append(lines.where("reason IS NULL"), batch_id)
+            _lines(lake, "quarantine", BAD_LINE).append(lines.where("reason IS NOT NULL"), batch_id)
+        _received(lake).append(feed.files, batch_id)
 
     return follow(lake, "uploads", uploads, ingest, interval)
 
 
+def typed_rows(lake: Lake) -> DataFrame:
+    """The good lines of the current version of every file."""
+    return _of_current_uploads(lake, _lines(lake, "rows", FILE_EVENT).read())
+
+
+def quarantined_lines(lake: Lake) -> DataFrame:
+    """The malformed lines of the current version of every file, with place and reason."""
+    return _of_current_uploads(lake, _lines(lake, "quarantine", BAD_LINE).read())
+
+
+def quarantined_files(lake: Lake) -> DataFrame:
+    """The files whose current version was left out for its header."""
+    return csv_checks.drifted_files(_current_files(lake))
+
+
 def ingest_summary(lake: Lake) -> DataFrame:
     """Per date: files, drifted files, good and bad lines, and the total of the good ones."""
     stored = {
-        "n_files": _received(lake).read().select("dt", "file_name").distinct(),
-        "n_drifted": csv_ingest.quarantined_files(lake).read(),
-        "n_bad": csv_ingest.quarantined_lines(lake).read(),
+        "n_files": _current_files(lake),
+        "n_drifted": quarantined_files(lake),
+        "n_bad": quarantined_lines(lake),
     }
-    rows = csv_ingest.typed_rows(lake).read().select("dt", F.lit("n_good").alias("kind"), "amount")
+    rows = typed_rows(lake).select("dt", F.lit("n_good").alias("kind"), "amount")
     for kind, table in stored.items():
         rows = rows.union(table.select("dt", F.lit(kind), F.lit(None)))
     kinds = ("n_files", "n_drifted", "n_good", "n_bad")
@@ -47,4 +80,23 @@ def ingest_summary(lake: Lake) -> DataFrame:
 
 
 def _received(lake: Lake) -> Journal:
-    return Journal(lake.spark, stream_path(lake, "uploads", "journal"), UPLOAD)
+    return Journal(lake.spark, stream_path(lake, "uploads", "files"), _UPLOADS, combine=_latest)
+
+
+def _lines(lake: Lake, name: str, schema: StructType) -> Journal:
+    path, current = stream_path(lake, "uploads", name), partial(_of_current_uploads, lake)
+    return Journal(lake.spark, path, record(schema, upload_id=BIGINT), combine=current)
+
+
+def _latest(uploads: DataFrame) -> DataFrame:
+    return latest_uploads(uploads, names=F.col("names"))
+
+
+def _current_files(lake: Lake, dates: list[str] | None = None) -> DataFrame:
+    return _latest(_received(lake).read(dates))
+
+
+def _of_current_uploads(lake: Lake, rows: DataFrame) -> DataFrame:
+    keys = ["dt", "file_name", "upload_id"]
+    current = materialize(_current_files(lake, distinct_dates(rows)).select(*keys))
+    return lookup_join(rows, current, keys).select(*rows.columns)
