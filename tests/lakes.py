@@ -1,12 +1,18 @@
 """Helpers to fill a lake and to look at its folders from outside Spark."""
 
+import json
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from dailylake.schemas import DELIVERED_EVENT, TOTALS, UPLOAD
 from dailylake.session import small_frame
+from dailylake.sources import partitioned
+from dailylake.sources.event_logs import recorded_events
 from dailylake.sources.lake import Lake
 from tests.rough_tables import HEADER
 
@@ -50,3 +56,37 @@ def snapshot(folder: str) -> dict[Path, int]:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of an action write to shuffles, by Spark's own count."""
+    with recorded_events(spark) as recording:
+        action()
+    files = Path(recording.removeprefix("file:")).rglob("events_*")
+    lines = (line for file in files for line in file.read_text().split("\n"))
+    ends = (json.loads(line) for line in lines if line.startswith('{"Event":"SparkListenerTaskEnd"'))
+    writes = (end["Task Metrics"]["Shuffle Write Metrics"] for end in ends if "Task Metrics" in end)
+    return sum(write["Shuffle Records Written"] for write in writes)
+
+
+@contextmanager
+def stop_while_replacing(lake: Lake, day: str) -> Iterator[None]:
+    """Make the block's write to curated die as Spark's commit could: with one old file gone."""
+    writer = partitioned.partition_writer
+
+    def dying_writer(rows: DataFrame, *columns: str):
+        own = writer(rows, *columns)
+        save = own.save
+
+        def save_or_die(path: str, **options) -> None:
+            if path == lake.curated.path:
+                min(Path(lake.curated.folder(day)).glob("part-*")).unlink()
+                raise SystemExit
+            save(path, **options)
+
+        own.save = save_or_die
+        return own
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(partitioned, "partition_writer", dying_writer)
+        yield

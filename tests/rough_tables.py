@@ -47,8 +47,15 @@ def all_rows(seed: int = 1) -> dict[str, list[tuple]]:
     kept = [row for row in curated if row[0] is not None and row[3] >= str(_day(1))]
     staged = _totals(rng, [-5, -2, 4]) + [row for row in kept if rng.random() < 0.9]
     texts = [None, "", f"{BOM}lead x", "a\tb\fc\rd\r\ne\n", f"a\vb a{chr(0xA0)}b  A a, a", 'q"\\']
+    events = _raw_events(rng)
+    # One date that agrees with its events but for the last bit of a total.
+    agreeing = [(name, "a", 0.1, _day(12), "a.csv", _moment(12)) for name in "abcc"]
+    shop_rows = [*curated, ("a", 3, 0.3, str(_day(12)))]
     return {
-        "raw_events": _raw_events(rng),
+        "raw_events": events,
+        "shop_events": events + agreeing,
+        "shop_agg": [(*row, f"f{number % 4}") for number, row in enumerate(shop_rows)],
+        "shop_markers": [(str(_day(n)), _moment(n)) for n in (-3, 0, 1, 2, 4, 8, 9, 12)],
         "event_files": _uploads(rng),
         "staged_agg": [*staged, ("no total", 2, None, str(_day(5)))],
         "curated_agg": curated,

@@ -99,14 +99,28 @@ def test_staged_changes_can_be_looked_at_before_they_are_published(command, spar
     assert_rows(breaches, [(MONDAY, "total_null_rate", 0.5, 0.2, False)])
 
 
-def test_a_versioned_run_leaves_the_shared_staging_folder_alone(command, lake, capsys):
-    put_csv(lake, MONDAY, "e1,tools,1")
-    assert command("run", "--versioned", "--run-date", MONDAY, TUESDAY) == 1
-    assert command("run", "--versioned", "--run-date", TUESDAY) == 1
-    assert command("read", "--versioned", "--run-date", MONDAY) == 0
-    printed = capsys.readouterr().out
-    assert f"{MONDAY}: published" in printed and f"{TUESDAY}: no input" in printed
-    assert "tools" in printed and not Path(lake.staging.path).exists()
+def test_reconciling_names_what_changed_since_a_publish(command, spark, lake, tmp_path, capsys):
+    for day in (MONDAY, TUESDAY):
+        put_csv(lake, day, "e1,a,1", "e2,b,2")
+    assert command("run", "--run-date", MONDAY, TUESDAY) == 0
+    put_csv(lake, TUESDAY, "e1,a,5", "e3,c,3")
+    lake.curated.mark([WEDNESDAY])
+    before = snapshot(lake.root)
+    assert command("reconcile", "--run-date", MONDAY) == 0
+    assert command("reconcile", "--output", tmp_path / "report") == 1
+    statuses = f"{MONDAY}: match\n{TUESDAY}: mismatch\n{WEDNESDAY}: no raw\n"
+    assert capsys.readouterr().out.endswith(statuses)
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "report")),
+        [
+            (TUESDAY, "a", "changed", 1, 1, 5.0, 1.0),
+            (TUESDAY, "b", "extra", 0, 1, None, 2.0),
+            (TUESDAY, "c", "missing", 1, 0, 3.0, None),
+        ],
+    )
+    assert command("compact") == 0
+    assert f"{MONDAY}: keep (files_before=1, files_after=1)" in capsys.readouterr().out
+    assert snapshot(lake.root) == before
 
 
 @pytest.mark.parametrize("report", RAW_PROFILES)
@@ -153,6 +167,7 @@ def test_the_skew_experiment_on_generated_events(command, lake, capsys):
     assert command("skew-experiment", "--run-date", MONDAY) == 0
     printed = capsys.readouterr().out
     assert "salt 1:" in printed and "salt 16:" in printed and "identical" in printed
+    assert printed.count("max/median task") == 2 and "1.00 in rows, 1.00 in time" not in printed
     assert sum(row.cnt for row in lake.staging.read().collect()) == 5000
 
 

@@ -22,11 +22,12 @@ from tests.lakes import (
     event_frame,
     put_csv,
     snapshot,
+    stop_while_replacing,
     totals_frame,
     upload,
     upload_frame,
 )
-from tests.rough_tables import HEADER
+from tests.rough_tables import HEADER, write_tables
 
 FIRST_RUN = [("a", 2, 3.0, MONDAY), ("b", 1, 5.0, TUESDAY)]
 
@@ -96,6 +97,35 @@ def test_a_stop_before_marking_hides_the_date_until_a_restart(published, monkeyp
     assert_rows(published.published(), FIRST_RUN)
 
 
+def test_a_stop_after_the_first_old_file_is_gone_leaves_the_date_unmarked(published):
+    with stop_while_replacing(published, MONDAY):
+        daily.publish(published, [MONDAY])
+    assert daily.unfinished(published, [MONDAY, TUESDAY]) == [MONDAY]
+    daily.run(published, [MONDAY])
+    assert_rows(published.published(), FIRST_RUN)
+    assert not list(Path(published.curated.path, "_unmarked").iterdir())
+
+
+def test_both_daily_queries_read_every_file_and_every_line(spark, tmp_path):
+    names = ["a.csv", "b.csv._COPYING_", "c.gz", "d.bz2", "e.deflate", "f.ZSTD"]
+    files = [(MONDAY, name, f"e{n},a,{2**n}\n\t\n") for n, name in enumerate(names)]
+    files += [(TUESDAY, name, f"e{n},a,{2**n}") for n, name in enumerate(names)]
+    files += [(WEDNESDAY, "a", "e1,a,1" + ",x" * 21_000), ("2026-06-04", "a", "e1,a,1\n\t")]
+    rows = [upload(n, *file[:2], f"{HEADER}\n{file[2]}") for n, file in enumerate(files)]
+    data_dir = write_tables(tmp_path, {"event_files": rows})
+    assert_rows(batch.daily_batch(spark, data_dir), [("a", 6, 63.0, MONDAY)])
+    assert_rows(batch.daily_batch(spark, data_dir, "2026-06-04"), [("a", 1, 1.0, "2026-06-04")])
+    assert_rows(
+        batch.daily_batch_catchup(spark, data_dir),
+        [
+            (MONDAY, "null rate", None, None, None),
+            (TUESDAY, "published", 1, 6, 63.0),
+            (WEDNESDAY, "published", 1, 1, 1.0),
+            ("2026-06-04", "null rate", None, None, None),
+        ],
+    )
+
+
 def test_aggregating_leaves_curated_alone_and_publishing_staging(published):
     put_csv(published, MONDAY, "e3,c,4")
     curated = snapshot(published.curated.path)

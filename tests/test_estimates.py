@@ -6,6 +6,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from dailylake.filesystem import Folder
@@ -17,7 +18,7 @@ from dailylake.reports.task_cost import FEATURES, TaskCostModel, train_and_test
 from dailylake.session import scoped_settings
 from dailylake.sources.tables import load
 from tests.comparing import assert_rows, fetch
-from tests.lakes import MONDAY, TUESDAY, event, event_frame
+from tests.lakes import MONDAY, TUESDAY, WEDNESDAY, event, event_frame, shuffled_rows
 
 
 def test_distinct_ids_are_within_five_percent(spark, data_dir):
@@ -105,7 +106,23 @@ def test_a_new_date_is_tested_against_compact_summaries_alone(spark, lake):
     id_summaries.store_fingerprints(lake, history, capacity=1_000_000)
     assert Folder(spark, lake.root).size_bytes() < 3 * 100_000
     today = event_frame(spark, event(TUESDAY, "77", "a", 1.0), event(TUESDAY, "new", "a", 1.0))
-    assert_rows(id_summaries.seen_before(lake, today, 1_000_000).drop("dt"), [("77", 1)])
+
+    def test_today() -> None:
+        assert_rows(id_summaries.seen_before(lake, today).drop("dt"), [("77", 1)])
+
+    assert 0 < shuffled_rows(spark, test_today) < 50
+
+
+def test_an_old_id_is_still_flagged_after_the_history_has_doubled(spark, lake):
+    first, second = (event_frame(spark, event(day, day, "a", 1.0)) for day in (MONDAY, TUESDAY))
+    today = event_frame(spark, *(event(WEDNESDAY, name, "a", 1.0) for name in (MONDAY, TUESDAY, "")))
+    with pytest.raises(FileNotFoundError, match="no fingerprints"):
+        id_summaries.seen_before(lake, today)
+    id_summaries.store_fingerprints(lake, first, capacity=1000)
+    id_summaries.store_fingerprints(lake, second, capacity=2000)
+    assert_rows(id_summaries.seen_before(lake, today).select("event_id"), [(MONDAY,), (TUESDAY,)])
+    with pytest.raises(ValueError, match="cannot hold 100000 ids"):
+        id_summaries.store_fingerprints(lake, today, capacity=100_000)
 
 
 def test_the_cost_model_beats_the_median_on_held_out_tasks(spark, sample_dir):

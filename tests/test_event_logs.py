@@ -1,6 +1,8 @@
 """Reading folders of event logs, and the critical path through their stages."""
 
 import json
+import subprocess
+import sys
 from collections import Counter, defaultdict
 
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dailylake.operators.paths import heaviest_paths
 from dailylake.queries.event_logs import stage_critical_path
-from dailylake.reports.stages import critical_paths
+from dailylake.reports.stages import critical_paths, stage_skew
 from dailylake.session import scoped_settings
 from dailylake.sources.event_logs import read_log_lines
 from dailylake.sources.tables import load
@@ -69,3 +71,30 @@ def test_lines_are_numbered_across_blocks_and_rolled_files(spark, tmp_path, bloc
     expected += [("rolled", n, f"line {n}") for n in range(1, 12)]
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
         assert_rows(read_log_lines(spark, str(folder)), expected)
+
+
+WRITE_A_LOG = """
+import sys
+from pyspark.sql import SparkSession
+settings = {"spark.eventLog.enabled": True, "spark.eventLog.dir": sys.argv[1]}
+settings["spark.ui.enabled"] = False
+with SparkSession.builder.master("local[2]").config(map=settings).getOrCreate() as spark:
+    spark.sparkContext.parallelize(range(100), 7).count()
+"""
+
+
+def test_a_log_that_spark_wrote_with_its_default_compression(spark, tmp_path):
+    subprocess.run([sys.executable, "-c", WRITE_A_LOG, tmp_path], check=True, timeout=600)
+    (rolled,) = tmp_path.glob("eventlog_v2_*/events_1_*.zstd")
+    (tmp_path / "running.zstd.inprogress").write_bytes(rolled.read_bytes()[:-20])
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        assert rolled.stat().st_size > 4096
+        stages = stage_skew(read_log_lines(spark, str(tmp_path))).select("log_name", "n_tasks")
+        assert_rows(stages, [(rolled.parent.name, 7), ("running.zstd.inprogress", 7)])
+
+
+def test_a_log_in_a_codec_that_cannot_be_read_is_an_error(spark, tmp_path):
+    # Made-up bytes that begin like such a log.
+    (tmp_path / "app.lz4").write_bytes(b"LZ4Block" + bytes(40))
+    with pytest.raises(Exception, match="app.lz4.*not supported"):
+        read_log_lines(spark, str(tmp_path), numbered=False).count()

@@ -1,11 +1,14 @@
 """Landing, reading, converting and sizing files."""
 
+import bz2
 import gzip
+import zlib
 from itertools import product
 from pathlib import Path
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from dailylake.operators import csv_checks
@@ -136,6 +139,16 @@ def test_compressed_raw_files_are_read(lake):
     assert_rows(lake.published(), [("a", 2, 3.0, MONDAY)])
 
 
+def test_compression_is_told_by_the_first_bytes_whatever_the_name(lake):
+    put_csv(lake, MONDAY, "plain,a,1")
+    codecs = {"b.csv": gzip, "c.gz": bz2, "d.zstd": zstandard, "e": zlib}
+    for name, codec in codecs.items():
+        frames = (codec.compress(part.encode()) for part in (f"{BOM}{HEADER}\r", f"\n{name},a,1"))
+        Path(lake.raw_folder(MONDAY), name).write_bytes(b"".join(frames))
+    ids = raw.read_raw_events(lake, [MONDAY]).select("event_id")
+    assert_rows(ids, [(name,) for name in ["plain", *codecs]])
+
+
 def test_a_corrected_delivery_empties_the_quarantine(spark, lake):
     # The malformed line and header are made up for the test.
     faulty = upload(1, MONDAY, "a", f"{HEADER}\ne1,a,1\n\ne2,a,n/a\n"), upload(2, MONDAY, "b", "id")

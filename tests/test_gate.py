@@ -2,7 +2,7 @@
 
 import pytest
 
-from dailylake.operators.quality import QualityError, enforce_gate
+from dailylake.operators.quality import QualityError, gate
 from dailylake.plans import daily
 from tests.lakes import MONDAY, TUESDAY, WEDNESDAY, totals_frame
 
@@ -10,29 +10,35 @@ GOOD = ("tools", 2, 3.5, MONDAY)
 KEYLESS = (None, 9, 1.0, MONDAY)
 
 
-def test_good_totals_pass_with_their_measures(spark):
-    rows = GOOD, ("", 1, None, MONDAY), ("NULL", 1, 0.0, MONDAY)
-    assert enforce_gate(totals_frame(spark, *rows)) == {"n_rows": 3, "null_rate": 0.0}
+def test_each_date_gets_its_measures_and_verdict(spark, lake):
+    rows = GOOD, ("", 1, None, MONDAY), ("NULL", 1, 0.0, MONDAY), (*KEYLESS[:3], TUESDAY)
+    lake.staging.replace(totals_frame(spark, *rows))
+    outcomes = daily.validate(lake, [MONDAY, TUESDAY, WEDNESDAY])
+    assert [(found.status, found.n_rows, found.null_rate) for found in outcomes] == [
+        ("passed", 3, 0.0),
+        ("null rate", 1, 1.0),
+        ("zero rows", 0, None),
+    ]
 
 
-@pytest.mark.parametrize(
-    ("rows", "dropped", "message"),
-    [
-        ([], [], "zero rows"),
-        ([KEYLESS], [], "null rate"),
-        ([], ["total", "cnt"], "missing columns: cnt, total"),
-    ],
-)
-def test_a_breach_is_named(spark, rows, dropped, message):
-    with pytest.raises(QualityError, match=message):
-        enforce_gate(totals_frame(spark, *rows).drop(*dropped))
+def test_totals_without_a_column_are_refused(spark):
+    with pytest.raises(QualityError, match="missing columns: cnt, total"):
+        gate(totals_frame(spark).drop("total", "cnt"))
 
 
-def test_a_null_rate_at_the_maximum_passes(spark):
-    totals = totals_frame(spark, GOOD, KEYLESS)
-    assert enforce_gate(totals, max_null_rate=0.5)["null_rate"] == 0.5
-    with pytest.raises(QualityError, match="null rate"):
-        enforce_gate(totals, max_null_rate=0.49)
+def test_a_null_rate_at_the_maximum_passes(spark, lake):
+    lake.staging.replace(totals_frame(spark, GOOD, KEYLESS))
+    assert daily.validate(lake, [MONDAY], max_null_rate=0.5)[0].status == "passed"
+    assert daily.validate(lake, [MONDAY], max_null_rate=0.49)[0].status == "null rate"
+
+
+def test_one_file_without_a_column_fails_a_date_whose_other_files_have_it(spark, lake):
+    lake.staging.replace(totals_frame(spark, GOOD))
+    narrow = totals_frame(spark, GOOD).select("category").coalesce(1)
+    narrow.write.mode("append").parquet(lake.staging.folder(MONDAY))
+    (outcome,) = daily.publish(lake, [MONDAY])
+    assert (outcome.status, outcome.detail) == ("missing columns", "cnt, total")
+    assert lake.curated.partitions() == []
 
 
 def test_a_column_of_the_wrong_type_fails_only_its_date(spark, lake):

@@ -13,9 +13,11 @@ from dailylake.operators.components import component_labels
 from dailylake.operators.intervals import overlapping_pairs
 from dailylake.operators.quantiles import exact_quantiles
 from dailylake.operators.skew import choose_salts
+from dailylake.plans.skew_trials import benchmark_remedies
 from dailylake.queries import attempts as attempt_queries
 from dailylake.queries import event_logs as log_queries
 from dailylake.queries import skew
+from dailylake.queries.duplicates import REDELIVERED_FILE_GROUPS_SQL
 from dailylake.reports import attempts, stages
 from dailylake.schemas import STRING, record
 from dailylake.session import scoped_settings, small_frame
@@ -77,12 +79,9 @@ def test_only_a_lookup_measured_to_be_small_is_broadcast(spark):
         assert "SortMergeJoin" in plan(20_000)
 
 
-@pytest.mark.parametrize(("n_others", "broadcast"), [(30, True), (10**9, False)])
-def test_only_few_keys_are_broadcast_to_find_their_matches(spark, n_others, broadcast):
-    others = spark.range(30).select((F.col("id") % 3 * 60).alias("id"))
-    found = joins.possible_matches(spark.range(100), others, ["id"], n_others)
-    assert ("BroadcastHashJoin" in physical_plan(found)) == broadcast
-    assert_rows(found, [(0,), (60,)])
+def test_file_groups_are_the_same_when_the_links_are_contracted_by_joins(spark, rough_dir):
+    groups = redelivery.file_groups(load(spark, rough_dir, "raw_events"), max_task_edges=20)
+    assert_matches_sql(groups, REDELIVERED_FILE_GROUPS_SQL, rough_dir)
 
 
 def test_one_long_interval_finds_all_its_partners(spark):
@@ -153,8 +152,21 @@ def test_the_benchmark_recommends_one_remedy_per_workload(spark, sample_dir):
     settings = dict(spark.conf.getAll)
     trials = skew.skew_mitigation_benchmark(spark, sample_dir).collect()
     assert sorted(row.workload for row in trials if row.recommended) == ["aggregate", "join"]
-    assert all(row.seconds > 0 and row.skew_ratio >= 1 for row in trials)
+    assert [row[:2] for row in trials if row.skipped] == [("join", "more partitions")]
+    assert all(row.seconds > 0 and row.skew_ratio >= 1 for row in trials if not row.skipped)
     largest = {(row.workload, row.remedy): row.max_task_rows for row in trials}
     assert largest["join", "salting"] < largest["join", "none"]
     assert largest["aggregate", "none"] < largest["join", "none"] / 10
     assert dict(spark.conf.getAll) == settings
+
+
+def test_the_benchmark_measures_the_timed_job_and_reports_what_it_skips(spark):
+    events = spark.range(4000, numPartitions=4).selectExpr("id div 4000 AS key", "1D AS amount")
+    with scoped_settings(spark, NO_BROADCAST):
+        trials = benchmark_remedies(events, spark.range(1).toDF("key"), "key", "amount", repeats=1)
+    found = {(row.workload, row.remedy): row for row in trials.collect()}
+    assert found["aggregate", "none"].max_task_rows == 4
+    assert found["join", "none"].max_task_rows == 4001
+    assert "100.0% of the rows" in found["join", "more partitions"].skipped
+    assert "broadcast limit" in found["join", "broadcast"].skipped
+    assert found["join", "broadcast"].seconds is None

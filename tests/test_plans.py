@@ -11,7 +11,7 @@ from dailylake.operators.redelivery import shared_id_links
 from dailylake.queries import all_queries
 from dailylake.sources.tables import load
 from dailylake.sources.uploads import upload_feed
-from tests.lakes import MONDAY, physical_plan
+from tests.lakes import MONDAY, physical_plan, shuffled_rows
 
 
 def final_plan(spark, data_dir: str, name: str) -> str:
@@ -65,3 +65,12 @@ def test_the_dates_of_uploads_are_found_without_reading_their_text(spark, rough_
 
 def test_a_log_line_is_parsed_once(spark, rough_dir):
     assert final_plan(spark, rough_dir, "shuffle_partition_advice").count("from_json") == 1
+
+
+def test_department_totals_shuffle_no_raw_rows(spark, sample_dir):
+    totals = all_queries()["salted_join_totals"](spark, sample_dir)
+    assert shuffled_rows(spark, totals.collect) < load(spark, sample_dir, "raw_events").count() / 20
+
+
+def test_small_stage_graphs_are_folded_without_python(spark, rough_dir):
+    assert "MapInArrow" not in final_plan(spark, rough_dir, "stage_critical_path")

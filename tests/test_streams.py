@@ -1,5 +1,6 @@
 """Streams that are stopped in the middle of a batch go on without losing or repeating rows."""
 
+import math
 from pathlib import Path
 
 import pytest
@@ -9,10 +10,10 @@ from dailylake.plans import daily
 from dailylake.queries import streams
 from dailylake.session import small_frame
 from dailylake.sources.tables import TABLE_SCHEMAS, table_path
-from dailylake.streaming import exactly_once, feeds, monitors, totals, uploads
+from dailylake.streaming import exactly_once, feeds, journal, monitors, totals, uploads
 from tests import rough_tables
 from tests.comparing import assert_matches_sql, assert_rows, fetch
-from tests.lakes import MONDAY, TUESDAY, event, snapshot
+from tests.lakes import MONDAY, TUESDAY, event, shuffled_rows, snapshot, upload
 
 
 def deliver(lake, table: str, rows: list[tuple]):
@@ -105,6 +106,63 @@ def test_a_failing_date_stays_published_and_other_dates_are_not_touched(lake):
     assert snapshot(lake.staging.folder(TUESDAY)) == tuesday
 
 
+def test_the_work_of_a_batch_does_not_grow_with_its_day(spark, lake, monkeypatch):
+    monkeypatch.setattr(journal, "MERGED_AT_ONCE", 3)
+
+    def arrive(number: int) -> int:
+        # Each batch brings 500 new events and moves one of the batch before to another category.
+        rows = [event(MONDAY, f"e{number}-{n}", "b", 1.0) for n in range(500)]
+        inbox = deliver(lake, "raw_events", [*rows, event(MONDAY, f"e{number - 1}-0", "a", 2.0)])
+        return shuffled_rows(spark, lambda: totals.keep_staged(lake, inbox).awaitTermination())
+
+    shuffled = [arrive(number) for number in range(10)]
+    assert max(shuffled[2:]) < 1.1 * shuffled[1] < 5 * 500
+    assert_rows(lake.staging.read(), [("a", 10, 20.0, MONDAY), ("b", 4991, 4991.0, MONDAY)])
+    for part in ("kept", "sums"):
+        assert len(list(Path(feeds.stream_path(lake, "totals", part)).glob("dt=*/*"))) <= 6
+
+
+def test_a_displaced_amount_leaves_no_trace_however_extreme(lake):
+    extremes = [1e300, math.inf, -math.inf, math.nan, None]
+    first = [event(MONDAY, str(amount), "b", amount) for amount in extremes]
+    first += [event(MONDAY, "stays", "b", 1e9 + 0.25), event(MONDAY, "alone", "c", 1.0)]
+    second = [event(MONDAY, name, "a", None) for name in [*map(str, extremes), "alone"]]
+    for rows in (first, second):
+        totals.keep_staged(lake, deliver(lake, "raw_events", rows)).awaitTermination()
+    assert_rows(lake.staging.read(), [("a", 6, None, MONDAY), ("b", 1, 1e9 + 0.25, MONDAY)])
+
+
+def test_only_new_versions_of_uploads_are_parsed(lake, monkeypatch):
+    monkeypatch.setattr(journal, "MERGED_AT_ONCE", 2)
+    checked_lines, n_parsed = uploads.csv_checks.checked_lines, []
+
+    def counting(lines, *carried):
+        n_parsed.append(lines.count())
+        return checked_lines(lines, *carried)
+
+    monkeypatch.setattr(uploads.csv_checks, "checked_lines", counting)
+    # The malformed line is made up for the test.
+    arrivals = [(2, "a", "old,a,1\nbad"), (3, "b", "b,a,2"), (4, "a", "new,a,4"), (1, "a", "x,a,8")]
+    for upload_id, name, lines in arrivals:
+        rows = [upload(upload_id, MONDAY, name, f"{rough_tables.HEADER}\n{lines}")]
+        uploads.ingest_uploads(lake, deliver(lake, "event_files", rows)).awaitTermination()
+    assert n_parsed == [2, 1, 1, 0]
+    assert_rows(uploads.typed_rows(lake).select("event_id"), [("b",), ("new",)])
+    assert uploads.quarantined_lines(lake).isEmpty()
+
+
+def test_a_journal_holds_each_batch_once_through_merges_and_repeats(spark, lake, monkeypatch):
+    monkeypatch.setattr(journal, "MERGED_AT_ONCE", 2)
+    schema = TABLE_SCHEMAS["raw_events"]
+    # Merging drops the batches 2 and 3 altogether, so one merge has nothing to write.
+    table = journal.Journal(spark, lake.root, schema, combine=lambda rows: rows.where("amount < 2"))
+    for batch_id in (0, 1, 2, 2, 3, 4, 4):
+        rows = small_frame(spark, [event(MONDAY, "e", "a", float(batch_id))], schema)
+        assert table.append(rows, batch_id) == [MONDAY]
+    assert_rows(table.read().select("amount"), [(0.0,), (1.0,), (4.0,)])
+    assert table.read(before=4).count() == 2
+
+
 @pytest.mark.parametrize("n_files", [None, 1, 5])
 def test_a_replay_delivers_every_row_in_several_batches(spark, lake, rough_dir, n_files):
     path, schema = table_path(rough_dir, "raw_events"), TABLE_SCHEMAS["raw_events"]

@@ -1,4 +1,4 @@
-"""Versioned tables: overlapping publishers, dead publishers and upserts."""
+"""Merges into the table with one current row per id."""
 
 import random
 from datetime import date, datetime
@@ -6,39 +6,12 @@ from datetime import date, datetime
 import pytest
 
 from dailylake.plans import upsert
-from dailylake.plans.concurrent import publish_version, versioned_totals
 from dailylake.queries.batch import EVENT_UPSERT_SQL
+from dailylake.session import scoped_settings
 from dailylake.sources.versioned import VersionedTable
 from tests import rough_tables
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.lakes import MONDAY, TUESDAY, WEDNESDAY, event, event_frame, totals_frame
-
-
-def run_of(name: str) -> list[tuple]:
-    return [(name, 1, 1.0, MONDAY), (name, 2, 2.0, TUESDAY)]
-
-
-def test_readers_see_one_whole_run_however_two_interleave(spark, lake):
-    table = versioned_totals(lake)
-    table.replace(totals_frame(spark, *run_of("old")))
-    open_reader = table.read()
-    slow = table.prepare(totals_frame(spark, *run_of("slow")))
-    fast = table.prepare(totals_frame(spark, *run_of("fast")))
-    assert_rows(table.read(), run_of("old"))
-    table.commit(fast)
-    assert_rows(table.read(), run_of("fast"))
-    table.commit(slow)
-    assert_rows(table.read(), run_of("fast"))
-    assert_rows(open_reader, run_of("old"))
-    assert len(table.superseded()) == 4 and not any(fast in path for path in table.superseded())
-
-
-def test_a_date_that_fails_the_gate_keeps_its_older_version(spark, lake):
-    publish_version(lake, totals_frame(spark, *run_of("old")), [MONDAY, TUESDAY])
-    faulty = totals_frame(spark, *run_of("new"), (None, 1, 1.0, TUESDAY))
-    outcomes = publish_version(lake, faulty, [MONDAY, TUESDAY])
-    assert [outcome.status for outcome in outcomes] == ["published", "null rate"]
-    assert_rows(versioned_totals(lake).read(), [run_of("new")[0], run_of("old")[1]])
+from tests.lakes import MONDAY, TUESDAY, WEDNESDAY, event, event_frame, shuffled_rows
 
 
 def test_merges_do_not_depend_on_split_order_or_replays(spark, lake, rough_dir):
@@ -55,7 +28,7 @@ def test_a_merge_rewrites_only_dates_that_gain_or_lose(spark, lake):
     upsert.merge_delivery(lake, event_frame(spark, event(WEDNESDAY, "moves", "b", 2.0)))
     table = upsert.current_events(lake)
     assert_rows(table.read().select("event_id", "category"), [("moves", "b"), ("stays", "a")])
-    assert [folder.rpartition("=")[2] for folder in table.superseded()] == [MONDAY]
+    assert [folder.split("/")[-2] for folder in table.superseded()] == [f"dt={MONDAY}"]
 
 
 def test_a_stopped_merge_changes_nothing_and_can_be_run_again(spark, lake, monkeypatch):
@@ -72,3 +45,34 @@ def test_a_stopped_merge_changes_nothing_and_can_be_run_again(spark, lake, monke
     upsert.merge_delivery(lake, correction)
     moved = "e", "b", None, date(2026, 6, 2), datetime(2026, 6, 2), datetime(2026, 6, 1)
     assert_rows(table.read(), [moved])
+
+
+def test_a_merge_that_another_overtakes_keeps_both_deliveries(spark, lake, monkeypatch):
+    def merge(event_id: str) -> None:
+        upsert.merge_delivery(lake, event_frame(spark, event(MONDAY, event_id, "a", 1.0)))
+
+    def commit_after_another(table, version):
+        monkeypatch.undo()
+        merge("fast")
+        return table.commit(version)
+
+    merge("old")
+    open_reader = upsert.current_events(lake).read().select("event_id")
+    monkeypatch.setattr(VersionedTable, "commit", commit_after_another)
+    merge("slow")
+    ids = upsert.current_events(lake).read().select("event_id")
+    assert_rows(ids, [("old",), ("fast",), ("slow",)])
+    assert_rows(open_reader, [("old",)])
+
+
+@pytest.mark.parametrize("max_hashed_keys", [1000, 0], ids=["hashed", "sorted"])
+def test_a_merge_does_not_shuffle_the_stored_rows(spark, lake, monkeypatch, max_hashed_keys):
+    monkeypatch.setattr("dailylake.sources.buckets._MAX_HASHED_KEYS", max_hashed_keys)
+    history = [event(MONDAY, f"e{number}", "a", 1.0) for number in range(5000)]
+    upsert.merge_delivery(lake, event_frame(spark, *history))
+    delivery = event_frame(spark, event(TUESDAY, "e7", "b", 2.0), event(MONDAY, "new", "b", 2.0))
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+        assert 0 < shuffled_rows(spark, lambda: upsert.merge_delivery(lake, delivery)) < 50
+    counts = upsert.current_events(lake).read().groupBy("category").count()
+    assert_rows(counts, [("a", 4999), ("b", 2)])
+    assert spark.catalog.listTables() == []
