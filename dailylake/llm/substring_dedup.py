@@ -92,7 +92,9 @@ def repeated_spans(docs: DataFrame, window: int = 20, bucket_bytes: int = 6 * MI
     texts = docs.select(text_of().alias("text"), *key_columns())
     n_tasks = shuffle_partitions(docs.sparkSession)
     buckets = _plan_buckets(texts, window, bucket_bytes, n_tasks)
-    parcels = texts.mapInArrow(buckets.send, _PARCEL)
+    # What a chunk settles depends on its rows. Sorted, a task that is run again after the loss of
+    # an executor sends the very parcels that some buckets have received already.
+    parcels = texts.sortWithinPartitions(*KEY).mapInArrow(buckets.send, _PARCEL)
     dealt = parcels.repartitionById(n_tasks, (F.col("bucket") % n_tasks).cast("int"))
     return dealt.sortWithinPartitions("bucket").mapInArrow(buckets.receive, _SPANS)
 
