@@ -7,6 +7,8 @@ differs in few places. Sampling a few of those places gives a locality-sensitive
 Zhang and Zhang, "EmbedJoin" (2017).
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -105,8 +107,8 @@ class PassageIndex:
     def search(self, words: Words) -> pa.Table:
         """The best match of each ``item`` in each ``text``: its ``edits`` and its ``end_word``."""
         symbols = mix(words.places_in(self._vocabulary))
-        starts, sizes = self._possible_windows(symbols)
-        limits = np.minimum(starts + sizes, words.offsets[words.text_of(starts) + 1])
+        starts, sizes = self._possible_windows(words, symbols)
+        limits = np.minimum(starts + sizes, words.text_end(starts))
         found = [np.zeros((4, 0), np.int64)]
         for first, signatures in self._signatures(symbols, starts, sizes, limits):
             windows, passages = self._collisions(signatures)
@@ -122,7 +124,7 @@ class PassageIndex:
         pairs = symbols[:-1] + (symbols[1:] >> np.uint64(32))
         return pairs.view(np.int64) & (len(self._sizes_with_pair) - 1)
 
-    def _possible_windows(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _possible_windows(self, words: Words, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The starts and sizes of all windows but those that provably match no passage.
 
         An edit spoils at most two of a passage's word pairs, so a window in which too few pairs
@@ -138,14 +140,15 @@ class PassageIndex:
 
         places = ranges(*_merged(starts, MAX_PASSAGE_WORDS))
         near, firsts, chosen = bits[places], np.searchsorted(places, starts), {}
+        pairs_left = words.text_end(starts) - starts - 1
         for size in np.unique(self._sizes).tolist():
             known = offsets_of((near >> np.uint64(size - 1)).view(np.int64) & 1)
-            needed = size - 1 - 2 * allowed_edits(size, self._share)
-            chosen[size] = starts[known[firsts + size - 1] - known[firsts] >= needed]
+            n_known = known[firsts + np.minimum(pairs_left, size - 1)] - known[firsts]
+            chosen[size] = starts[n_known >= size - 1 - 2 * allowed_edits(size, self._share)]
         sizes = np.repeat(list(chosen), list(map(len, chosen.values())))
         return np.concatenate(list(chosen.values())), sizes
 
-    def _signatures(self, symbols: np.ndarray, *windows: np.ndarray):
+    def _signatures(self, symbols: np.ndarray, *windows: np.ndarray) -> Iterator[tuple]:
         at_once = _WALKS_AT_ONCE // self._walks.repetitions
         for first in range(0, len(windows[0]), at_once):
             some = (column[first : first + at_once] for column in windows)
@@ -168,7 +171,7 @@ class PassageIndex:
         texts, sizes = words.text_of(starts), self._sizes[passages]
         allowed = allowed_edits(sizes, self._share)
         low = np.maximum(starts - 3 * allowed, words.offsets[texts])
-        high = np.minimum(starts + sizes + 3 * allowed, words.offsets[texts + 1])
+        high = np.minimum(starts + sizes + 3 * allowed, words.text_end(starts))
         patterns = _rows(self._symbols, self._offsets[passages], sizes)
         edits, ends = closest_substrings(patterns, sizes, _rows(symbols, low, high - low))
         matches = np.array([texts, self._items[passages], edits, low + ends - words.offsets[texts]])

@@ -51,7 +51,7 @@ class TokenAutomaton:
         states, found = np.full(len(starts), _START), [np.zeros((3, 0), np.int64)]
         length = 0
         while len(starts):
-            has_more = starts + length < words.offsets[words.text_of(starts) + 1]
+            has_more = starts + length < words.text_end(starts)
             n_moves = np.diff(self._move_offsets)[states] * has_more
             starts = np.repeat(starts, n_moves)
             states = self._moves[ranges(self._move_offsets[states], n_moves)]

@@ -69,6 +69,10 @@ class Words:
         """The texts in which the words with these numbers stand."""
         return np.searchsorted(self.offsets, words, "right") - 1
 
+    def text_end(self, words: np.ndarray) -> np.ndarray:
+        """For the words with these numbers, the number that follows the last word of their text."""
+        return self.offsets[self.text_of(words) + 1]
+
     def window_starts(self, size: int) -> np.ndarray:
         """The words at which ``size`` consecutive words of one text begin."""
         return ranges(self.offsets[:-1], np.maximum(self.counts - size + 1, 0))
