@@ -24,7 +24,7 @@ def scan_licenses(
     templates: Sequence[Template] = (*MENTIONS, *LICENSES),
     carry: Sequence[Column | str] = ("doc_id",),
 ) -> DataFrame:
-    """Per row the ``carry`` columns, ``n_words``, all ``matches``, their ``labels`` and a ``score``.
+    """Per row the ``carry`` columns, ``n_words``, all ``matches``, their ``labels`` and ``score``.
 
     Words are separated by ASCII characters other than letters and digits, and A to Z count as
     lower case. A template matches where its mandatory words stand exactly, one after the other.

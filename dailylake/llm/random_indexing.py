@@ -89,7 +89,8 @@ def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             np.add.at(sums.ravel(), rows + minus[neighbours], -1)
     used = np.flatnonzero(sums.any(axis=1)).astype(np.int32)
     offsets = np.arange(len(used) + 1, dtype=np.int32) * N_DIMENSIONS
-    yield pa.record_batch([used, pa.ListArray.from_arrays(offsets, sums[used].ravel())], _SUMS.names)
+    vectors = pa.ListArray.from_arrays(offsets, sums[used].ravel())
+    yield pa.record_batch([used, vectors], _SUMS.names)
 
 
 def _unit_rows(rows: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents. A small table may be one row group, which one task reads, so it is dealt out."""
+    """The documents. A small table is dealt out, since one task would read its one row group."""
     docs = read_table(spark, data_dir, "documents")
     size = Folder(spark, table_path(data_dir, "documents")).size_bytes()
     n_tasks = min(size // _BYTES_PER_TASK, task_slots(spark))

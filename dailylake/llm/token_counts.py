@@ -105,7 +105,7 @@ def count_tokens(
 def section_totals(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The tokens per section ``name`` and any carried columns; unassigned ones have no name."""
     named = F.transform("sections", lambda section: section.dropFields("start", "end"))
-    rest = F.struct(F.lit(None).cast("string").alias("name"), F.col("n_unassigned").alias("n_tokens"))
+    rest = F.expr("struct(string(NULL) AS name, n_unassigned AS n_tokens)")
     parts = counts.select(*by, F.inline(F.array_append(named, rest)))
     return parts.groupBy(*by, "name").agg(F.sum("n_tokens").alias("n_tokens"))
 

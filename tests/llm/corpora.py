@@ -17,9 +17,9 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "12345 -- 678",
-    "nul\x00byte unit\x1fseparator no break next\u0085line wide　space",
-    "ΟΔΟΣ İstanbul STRASSE ǅ é ﬁn",
-    "😀😀 👩‍👩‍👧 𝔘𝔫𝔦 漢字かな",
+    "nul\x00byte unit\x1fseparator no\u00a0break next\u0085line wide\u3000space",
+    "ΟΔΟΣ İstanbul STRASSE ǅ e\u0301 ﬁn",
+    "😀😀 👩\u200d👩\u200d👧 𝔘𝔫𝔦 漢字かな",
     "\n\nsame line\nsame line\nsame line \n \n \nsame line\r\n",
     "x" * 100_000,
 ]
@@ -43,7 +43,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def prose(seed: int, n_words: int, letters: str = "abcdefghiklmnoprstuw") -> str:
     """Random words, which other seeds are most unlikely to give as well."""
-    chance = random.Random(seed)
+    chance = random.Random(str(seed))
     words = ("".join(chance.choices(letters, k=chance.randint(3, 9))) for _ in range(n_words))
     return " ".join(words)
 

@@ -15,8 +15,9 @@ from tests.comparing import assert_rows, fetch
 from tests.llm.corpora import frame, odd_rows, with_clashing_columns
 
 FRAGMENTS = [
-    *"aAsSéİΣσß'’ \n\t\x00\x1c\x85 ­́᠎ ²½7.!_😀漢",
-    *["'ll", "'RE", "  ", "aaaa", "the", "</w>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"],
+    *"aAsSéİΣσß'’ \n\t\x00\x1c\x85\u00a0\u00ad\u0301\u180e\u2028²½7.!_😀漢",
+    *["'ll", "'RE", "  ", "aaaa", "the", "</w>"],
+    *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"],
 ]
 
 
@@ -34,7 +35,8 @@ def by_library(library, text):
 def assert_same_as_library(both, texts):
     vocabulary, library = both
     ids = vocabulary.encode(pa.array(texts, pa.string()))
-    for text, *found in zip(texts, ids.to_pylist(), vocabulary.decode(ids).to_pylist(), strict=True):
+    decoded = vocabulary.decode(ids)
+    for text, *found in zip(texts, ids.to_pylist(), decoded.to_pylist(), strict=True):
         assert tuple(found) == by_library(library, text), ascii(text)
 
 

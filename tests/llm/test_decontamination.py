@@ -50,7 +50,7 @@ def test_the_target_recall_is_reached_and_every_match_is_real(share, target):
     index = PassageIndex(item_words, RandomWalks.for_recall(target, share), share)
     found = {tuple(match.values())[:3] for match in index.search(text_words).to_pylist()}
 
-    distances = [(n, item, fewest_edits(items[item], texts[n])) for n, (item, _) in enumerate(planted)]
+    distances = [(n, n % 60, fewest_edits(items[n % 60], text)) for n, text in enumerate(texts)]
     expected = {match for match in distances if match[2] <= limits[match[1]]}
     assert found <= expected
     assert len(found) >= target * len(expected) >= 250
@@ -97,7 +97,8 @@ def test_the_sample_is_flagged_where_it_holds_an_item(spark, sample_dir):
     plain = r"' ' || trim(regexp_replace(lower(text), '[^\pL\d]+', ' ', 'g')) || ' ' AS plain"
     statement = f"""
         SELECT DISTINCT doc_id
-        FROM (SELECT doc_id, {plain} FROM documents) AS docs, (SELECT {plain} FROM benchmark) AS items
+        FROM (SELECT doc_id, {plain} FROM documents) AS docs,
+            (SELECT {plain} FROM benchmark) AS items
         WHERE contains(docs.plain, items.plain)"""
     flagged = benchmark_contamination(spark, sample_dir).where("contaminated").select("doc_id")
     assert_rows(flagged, fetch(sample_dir, statement))

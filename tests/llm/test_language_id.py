@@ -52,7 +52,7 @@ def test_mixed_text_is_cut_into_spans(spark, model):
 
 
 def test_odd_rows(spark, model):
-    rows = [(1, None), (2, ""), (3, "12 ?! ́"), (4, "שלום עולם"), *[(None, "θ")] * 2]
+    rows = [(1, None), (2, ""), (3, "12 ?! \u0301"), (4, "שלום עולם"), *[(None, "θ")] * 2]
     rows.append((5, prose(5, 50_000, LETTERS["greek"])))
     found = identify_languages(with_clashing_columns(frame(spark, rows)), model)
     assert model.languages == ["soft", "greek", "hard"]

@@ -16,7 +16,7 @@ from tests.llm.corpora import frame, odd_rows, prose, with_clashing_columns
 def test_words_with_the_same_neighbours_get_similar_vectors_however_rows_are_split(spark):
     chance = random.Random(0)
     patterns = {"the {} sleeps": ["cat", "dog"], "we {} home": ["walk", "drive"]}
-    texts = [line.format(chance.choice(words)) for line, words in patterns.items() for _ in range(50)]
+    texts = [line.format(chance.choice(words)) for line, words in [*patterns.items()] * 50]
     docs = frame(spark, list(enumerate([*texts, prose(0, 2000)])))
     vectors = word_vectors(docs.coalesce(1))
     cat, dog, walk = pooled(pa.array(["cat", "dog", "walk"]), vectors)[:, :N_DIMENSIONS]

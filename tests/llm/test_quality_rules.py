@@ -42,7 +42,8 @@ def test_policies_and_ablations_need_only_the_stored_ledger(spark, tmp_path):
     ledger = spark.read.parquet(str(tmp_path / "ledger"))
     assert_rows(
         rules.ablations(ledger).where("n_failing > 0"),
-        [("symbols", True, 2, 1, 19), ("shouting", True, 1, 0, 0), ("bullet_list", False, 1, 1, 18)],
+        [("symbols", True, 2, 1, 19), ("shouting", True, 1, 0, 0)]
+        + [("bullet_list", False, 1, 1, 18)],
     )
     assert_rows(
         rules.policy_changes(ledger, rules.BASE_POLICY, rules.PROSE_POLICY),

@@ -49,11 +49,9 @@ def test_overlapping_passages_and_odd_texts(spark, window, bucket_bytes):
 
 
 def test_a_passage_on_a_third_of_the_rows_fills_no_bucket(spark):
-    line = prose(-1, 15)
-    rows = [
-        (n, f"{prose(2 * n, 8)} {line if n % 3 == 0 else prose(n + 50_000, 15)} {prose(2 * n + 1, 8)}")
-        for n in range(10, 9000)
-    ] + [(n, prose(-2, 30)) for n in range(9000, 12_000)]
+    lines = {n: prose(n + 50_000 if n % 3 else -1, 15) for n in range(10, 9000)}
+    rows = [(n, f"{prose(2 * n, 8)} {line} {prose(2 * n + 1, 8)}") for n, line in lines.items()]
+    rows += [(n, prose(-2, 30)) for n in range(9000, 12_000)]
     docs = frame(spark, rows)
     texts = docs.select("text", *key_columns())
     buckets = substring_dedup._plan_buckets(texts, window=20, bucket_bytes=50_000, n_tasks=8)
@@ -88,6 +86,6 @@ def test_removal_keeps_layout_and_other_columns_and_orders_odd_ids(spark):
     assert all(list(row[2:]) == CLASHING_NAMES for row in found)
     assert_rows(
         [row[:2] for row in found if row.doc_id != 9],
-        [(None, "no id "), (5, passage), (5, passage), (6, " first\tline\nlast\nline\n"), (8, None)],
+        [(None, "no id "), *[(5, passage)] * 2, (6, " first\tline\nlast\nline\n"), (8, None)],
     )
     assert sorted(len(row.text.split()) for row in found if row.doc_id == 9) == [1, 21]

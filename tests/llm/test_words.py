@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from dailylake.llm import arrays
 from dailylake.llm.documents import chunks, map_texts
@@ -19,7 +18,7 @@ small_numbers = st.lists(st.integers(0, 2), max_size=40).map(lambda found: np.ar
 
 
 @unhurried
-@given(st.lists(st.text("ab é\n\t\x00 😀", max_size=30), min_size=1))
+@given(st.lists(st.text("ab é\n\t\x00\u00a0😀", max_size=30), min_size=1))
 def test_words_are_the_stretches_between_white_space(texts):
     words = Words.split(pa.array(["sliced away", *texts])[1:])
     expected = [word for text in texts for word in words_of(text)]
@@ -71,5 +70,5 @@ def test_chunks_keep_all_rows_and_about_the_size_asked_for():
 
 def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark):
     # A corrupted text, made up for this test.
-    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.unhex(F.lit("61FF62")).alias("text"))
-    assert map_texts(docs, lambda texts: [texts], record(seen=STRING)).first().seen == "a�b"
+    docs = spark.range(1).selectExpr("id AS doc_id", "unhex('61FF62') AS text")
+    assert map_texts(docs, lambda texts: [texts], record(seen=STRING)).first().seen == "a\ufffdb"
