@@ -46,8 +46,7 @@ def labelled_stages(lines: DataFrame) -> DataFrame:
     A task's rows are those that it read from shuffles and from files.
     """
     jobs = parse_lines(lines, ["job_label", "job_stage_ids"], [JOB_START])
-    label, stage_id = F.col("job_label").alias("label"), F.explode("job_stage_ids").alias("stage_id")
-    labels = jobs.select("log_name", label, stage_id).dropna().distinct()
+    labels = jobs.selectExpr("log_name", "job_label AS label", "explode(job_stage_ids) AS stage_id")
     tasks = successful_tasks(lines, "shuffle_records", "input_records")
     stages = exact_quantiles(
         materialize(tasks.withColumn("rows", F.col("shuffle_records") + F.col("input_records"))),
@@ -61,7 +60,7 @@ def labelled_stages(lines: DataFrame) -> DataFrame:
         ],
     )
     ratios = {f"{of}_ratio": F.try_divide(f"max_{of}", f"median_{of}") for of in ("rows", "ms")}
-    return labels.join(stages, ["log_name", "stage_id"]).withColumns(ratios)
+    return labels.dropna().distinct().join(stages, ["log_name", "stage_id"]).withColumns(ratios)
 
 
 def stragglers(

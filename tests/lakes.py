@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dailylake.schemas import DELIVERED_EVENT, TOTALS, UPLOAD
 from dailylake.session import small_frame
 from dailylake.sources import partitioned
-from dailylake.sources.event_logs import recorded_events
+from dailylake.sources.event_logs import TASK_END, recorded_events
 from dailylake.sources.lake import Lake
 from tests.rough_tables import HEADER
 
@@ -64,7 +64,7 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
         action()
     files = Path(recording.removeprefix("file:")).rglob("events_*")
     lines = (line for file in files for line in file.read_text().split("\n"))
-    ends = (json.loads(line) for line in lines if line.startswith('{"Event":"SparkListenerTaskEnd"'))
+    ends = (json.loads(line) for line in lines if line.startswith(f'{{"Event":"{TASK_END}"'))
     writes = (end["Task Metrics"]["Shuffle Write Metrics"] for end in ends if "Task Metrics" in end)
     return sum(write["Shuffle Records Written"] for write in writes)
 

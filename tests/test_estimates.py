@@ -115,7 +115,7 @@ def test_a_new_date_is_tested_against_compact_summaries_alone(spark, lake):
 
 def test_an_old_id_is_still_flagged_after_the_history_has_doubled(spark, lake):
     first, second = (event_frame(spark, event(day, day, "a", 1.0)) for day in (MONDAY, TUESDAY))
-    today = event_frame(spark, *(event(WEDNESDAY, name, "a", 1.0) for name in (MONDAY, TUESDAY, "")))
+    today = event_frame(spark, *(event(WEDNESDAY, key, "a", 1.0) for key in (MONDAY, TUESDAY, "")))
     with pytest.raises(FileNotFoundError, match="no fingerprints"):
         id_summaries.seen_before(lake, today)
     id_summaries.store_fingerprints(lake, first, capacity=1000)

@@ -8,6 +8,7 @@ from dailylake.operators.compare import fingerprints
 from dailylake.reports import applications, attempts, executor_pool, listing
 from dailylake.schemas import JOB_ATTEMPT, LAKE_OBJECT, LOG_LINE
 from dailylake.session import small_frame
+from dailylake.sources.event_logs import TASK_END
 from tests.comparing import assert_rows
 from tests.lakes import MONDAY, totals_frame
 
@@ -29,7 +30,7 @@ def happening(kind: str, minute: int, executor: str | None = None) -> dict:
 
 def task(executor: str, start: int, end: int, reason: str = "Success") -> dict:
     info = {"Executor ID": executor, "Launch Time": start * MINUTE, "Finish Time": end * MINUTE}
-    return {"Event": "SparkListenerTaskEnd", "Task End Reason": {"Reason": reason}, "Task Info": info}
+    return {"Event": TASK_END, "Task End Reason": {"Reason": reason}, "Task Info": info}
 
 
 def test_a_deadline_is_missed_by_publishing_late_or_not_at_all(spark):
@@ -57,13 +58,11 @@ def test_a_deadline_is_missed_by_publishing_late_or_not_at_all(spark):
 
 
 def test_days_without_a_visible_raw_file_are_gaps(spark):
-    paths = [f"raw/a/dt=2026-06-0{day}/x.csv" for day in (1, 2, 5, 7)]
-    paths += ["raw/a/dt=2026-06-03/_hidden", "curated/a/run_date=2026-06-06/x", "raw/b/dt=2026-06-04/x"]
+    paths = [f"raw/a/dt=2026-06-0{day}/x.csv" for day in (1, 2, 5, 7)] + ["raw/b/dt=2026-06-04/x"]
+    paths += ["raw/a/dt=2026-06-03/_hidden", "curated/a/run_date=2026-06-06/x"]
     objects = small_frame(spark, [(path, 1, datetime(2026, 7, 1)) for path in paths], LAKE_OBJECT)
-    assert_rows(
-        listing.missing_input(objects),
-        [("a", date(2026, 6, 3), date(2026, 6, 4), 2), ("a", date(2026, 6, 6), date(2026, 6, 6), 1)],
-    )
+    gaps = [("a", date(2026, 6, 3), date(2026, 6, 4), 2), ("a", *[date(2026, 6, 6)] * 2, 1)]
+    assert_rows(listing.missing_input(objects), gaps)
 
 
 def test_what_each_executor_did(spark):
