@@ -1,11 +1,12 @@
 """Cut HTML into blocks of visible text, each with what the markup says about its place.
 
 Pages may be broken off or badly nested: an end tag closes whatever was opened inside its element,
-one without a start is ignored, and the end of the page closes everything.
+and the end of the page closes everything. An end tag is ignored if it has no start, or if it is
+an inline one that would close a container.
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -49,7 +50,7 @@ _FURNITURE_WORDS = _names(
     "toolbar topbar widget"
 )
 # Names with these words describe the surroundings or the topic, as "has-sidebar" does.
-_DESCRIBING_WORDS = _names("category has layout no tag with without")
+_DESCRIBING_WORDS = _names("category closed has layout no open tag with without")
 
 _TAG = re.compile(
     r"""<(?: (?P<end>/?) (?P<name>[a-z][^\s/>]*+)
@@ -59,6 +60,8 @@ _TAG = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses to read thousands of digits; eight are beyond the last character already.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _END_OF_RAW_TEXT = {name: re.compile(rf"(?i)(?=</{name}[\s/>])|\Z") for name in _RAW_TEXT}
 
@@ -124,7 +127,8 @@ class _Page:
     def __init__(self):
         self.blocks: list[Block] = []
         self._open = [("", Place())]
-        self._n_open = Counter()
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._container_depths = [0]
         self._pieces: list[str] = []
         self._link_chars = 0
         self._block_place = Place()
@@ -133,7 +137,7 @@ class _Page:
         place = self._open[-1][1]
         # An inline element that is furniture, such as an advert, drops out of its block.
         if raw and not place.hidden and place.in_furniture <= self._block_place.in_furniture:
-            self._pieces.append(unescape(raw))
+            self._pieces.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw)))
             self._link_chars += len(self._pieces[-1].strip()) * place.in_link
 
     def open(self, name: str, attributes: str, position: int) -> None:
@@ -142,17 +146,22 @@ class _Page:
         if name == "a":
             self.close(name)
         if name not in _VOID and not (name in _UNSEEN and attributes.endswith("/")):
+            self._depths[name].append(len(self._open))
+            if name in _CONTAINERS:
+                self._container_depths.append(len(self._open))
             self._open.append((name, _inside(self._open[-1][1], name, attributes, position)))
-            self._n_open[name] += 1
         if name in _BLOCKS:
             self.end_block()
 
     def close(self, name: str) -> None:
-        ends_block, remaining = name in _BLOCKS, self._n_open[name] - 1
-        while self._n_open[name] > remaining >= 0:
-            closed, _ = self._open.pop()
-            self._n_open[closed] -= 1
-            ends_block |= closed in _BLOCKS
+        ends_block, depths = name in _BLOCKS, self._depths[name]
+        if depths and (ends_block or name in _UNSEEN or depths[-1] > self._container_depths[-1]):
+            for _ in range(depths[-1], len(self._open)):
+                closed, _ = self._open.pop()
+                self._depths[closed].pop()
+                if closed in _CONTAINERS:
+                    self._container_depths.pop()
+                ends_block |= closed in _BLOCKS
         if ends_block:
             self.end_block()
 
@@ -188,6 +197,6 @@ def _inside(outer: Place, name: str, markup: str, position: int) -> Place:
         in_main=outer.in_main or is_main,
         in_furniture=not is_main and (outer.in_furniture or (bool(hints) and not heads_article)),
         in_header=outer.in_header or heads_article,
-        in_link=outer.in_link or (name == "a" and "href" in attributes),
+        in_link=(outer.in_link and not is_main) or (name == "a" and "href" in attributes),
         hidden=outer.hidden or name in _UNSEEN or (hides and name not in ("html", "body")),
     )

@@ -34,6 +34,8 @@ SINGLE_PAGES = {
     ),
     "<table><td><a href=x>menu</a><td><h1>Title</h1>the long text<td>aside": "Title the long text",
     "<li><a href=x>menu</a></li><p>text <a href=y>with a link</a><p>more": "text with a link more",
+    "<a name=top><span><article>one <a href=x>two</a></span> three": "one two three",
+    f"&#{'0' * 5000}65; &#{'9' * 5000};": "A \ufffd",
     "<nav>only a menu</nav>": "",
     "<div>" * 20_000 + "deep": "deep",
 }
