@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -22,16 +23,18 @@ from dailylake.operators.joins import fits_broadcast
 from dailylake.schemas import BIGINT, record
 
 _MATCHES = ArrayType(record(edits=BIGINT, item_id=BIGINT, end_word=BIGINT))
+_UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 
 
 @dataclass(frozen=True)
 class Search:
     """What counts as a match, and how hard to look for it.
 
-    Words are runs of letters and digits, compared without regard to case. An item matches where
-    a stretch of a document differs from it by at most ``max_edit_share`` of its words. Of an
-    item longer than 64 words, any one of its even parts is enough. Items of fewer than
-    ``min_item_words`` words, null ones included, would match by chance and are left out.
+    Words are runs of letters and digits, or single characters in scripts without spaces, and
+    are compared without regard to case. An item matches where a stretch of a document differs
+    from it by at most ``max_edit_share`` of its words. Of an item longer than 64 words, any one
+    of its even parts is enough. Items of fewer than ``min_item_words`` words, null ones included,
+    would match by chance and are left out.
 
     Every match reported is verified, and exact copies are always found. Of the matches with the
     most edits allowed, a share of ``target_recall`` is. ``block_bytes`` is about how much
@@ -95,7 +98,8 @@ def _blocks(benchmark: DataFrame, search: Search) -> Iterator[pa.RecordBatch]:
 
 
 def _words(texts: pa.Array) -> Words:
-    return Words.split(folded(texts), LOWER_ALPHANUMERIC)
+    spaced = pc.replace_substring_regex(folded(texts), _UNSPACED_SCRIPTS, r" \0 ")
+    return Words.split(spaced, LOWER_ALPHANUMERIC)
 
 
 def _count_words(texts: pa.Array) -> list:

@@ -84,6 +84,13 @@ def test_copies_are_found_whatever_their_case_and_punctuation(spark, block_bytes
     )
 
 
+def test_an_item_in_a_script_without_spaces_is_found_inside_a_sentence(spark):
+    item = "山川田木林森花草石竹"
+    docs = frame(spark, [(1, f"日月{item.replace('林', '火')}水金"), (2, item[:6])])
+    report = contamination_report(docs, items_frame(spark, [(7, item)]))
+    assert_rows(report.select("doc_id", "matches.edits"), [(1, [1]), (2, [])])
+
+
 def test_only_clean_rows_stay_and_are_unchanged(spark):
     item = prose(1, 20)
     clean = [(1, None), (2, prose(2, 40)), (2, prose(2, 40)), (None, "short")]
