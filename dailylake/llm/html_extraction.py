@@ -28,11 +28,10 @@ from dailylake.llm.suffix_array import sharing_streams
 from dailylake.llm.words import Words
 from dailylake.operators.joins import lookup_join
 from dailylake.schemas import BIGINT, STRING, record
+from dailylake.session import shuffle_partitions
 
 _EXTRACTED = record(page_id=BIGINT, url=STRING, text=STRING, n_shared_words=BIGINT)
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
-# What a page counts for beside its HTML, so that a shard of empty pages is bounded too.
-_PAGE_BYTES = 256
 _OUTPUT_ROWS = 64
 
 
@@ -65,15 +64,19 @@ class _Judged(NamedTuple):
 
 
 def extract_main_text(
-    pages: DataFrame, boilerplate: Boilerplate = Boilerplate(), shard_bytes: int = 4 * MIB
+    pages: DataFrame,
+    boilerplate: Boilerplate = Boilerplate(),
+    shard_pages: int = 400,
+    shard_bytes: int = 8 * MIB,
 ) -> DataFrame:
     """Per row ``page_id``, ``url``, the main ``text`` of its ``html``, and ``n_shared_words``.
 
     The text is the article's blocks in page order, with single spaces in and between them.
     ``n_shared_words`` counts the page's visible words that lie in repeated substrings.
 
-    A host with more than ``shard_bytes`` of HTML is dealt at random into shards of about that
-    size. Every page is compared with those of its shard, which show the same template.
+    A host with more than ``shard_pages`` pages or ``shard_bytes`` of HTML is dealt at random into
+    shards of about that size. Every page is compared with those of its shard, which show the
+    same template.
 
     Null or empty HTML gives an empty text, and a page without a host is judged alone. Null ids
     and repeated rows pass through, but identical HTML counts as one page. Other columns are
@@ -82,7 +85,8 @@ def extract_main_text(
     host = F.regexp_extract(F.lower(text_of("url")), _HOST, 1).alias("host")
     page = F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url")
     rows = pages.select(host, *page, text_of("html").alias("html"))
-    n_shards = F.ceil(F.sum(F.octet_length("html") + _PAGE_BYTES) / shard_bytes).alias("n_shards")
+    fill = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
+    n_shards = F.ceil(fill).alias("n_shards")
     large = stored(rows.groupBy("host").agg(n_shards).where("n_shards > 1"))
 
     lot = F.xxhash64("page_id", "url", "html")
@@ -92,7 +96,9 @@ def extract_main_text(
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _extract_shard(batches, boilerplate)
 
-    return sharded.groupBy("host", "shard").applyInArrow(extract, _EXTRACTED)
+    # The work follows the words, not the compressed bytes by which Spark would merge tasks.
+    dealt = sharded.repartition(shuffle_partitions(pages.sparkSession), "host", "shard")
+    return dealt.groupBy("host", "shard").applyInArrow(extract, _EXTRACTED)
 
 
 def main_texts(htmls: list[str], boilerplate: Boilerplate) -> list[tuple[str, int]]:
