@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from dailylake.filesystem import MIB
 from dailylake.llm.arrays import run_offsets
 from dailylake.scratch import materialize
-from dailylake.session import scoped_settings
+from dailylake.session import scoped_settings, shuffle_partitions
 
 # The columns that tell documents apart and order them, even if ids are null or repeated.
 KEY = ["doc_order", "text_hash"]
@@ -47,6 +47,12 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def task_count(spark: SparkSession, wanted: int) -> int:
+    """Tasks for a shuffle that is heavy for its bytes: one to four times the session's number."""
+    usual = shuffle_partitions(spark)
+    return min(max(wanted, usual), 4 * usual)
+
+
 def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = MIB) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each holds about ``chunk_bytes`` in its first column."""
     for batch in batches:

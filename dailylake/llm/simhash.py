@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailylake.llm.arrays import ranges
-from dailylake.llm.documents import KEY, key_columns, keyed_rows, map_texts, stored
+from dailylake.llm.documents import KEY, key_columns, keyed_rows, map_texts, stored, task_count
 from dailylake.llm.words import LOWER_CASE, Words
 from dailylake.operators.components import component_labels
 from dailylake.operators.joins import lookup_join
@@ -28,7 +28,7 @@ _SEED = 42
 _BITS = 64
 # At a distance of 6 a fingerprint would have 43,745 variants, and more than ten times that at 8.
 _MAX_DISTANCE = 5
-_VARIANTS_PER_TASK = 4_000_000
+_VARIANTS_PER_TASK = 800_000
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
 
 
@@ -73,10 +73,11 @@ def close_links(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:
     # At an odd distance, exactly one of two fingerprints has an even number of set bits.
     flips = F.when(F.bit_count(own) % 2 == 0, masks).otherwise(_mask_array(ball))
     n_variants = fingerprints.count() * (len(ball) + len(shell) // 2)
-    n_tasks = max(shuffle_partitions(fingerprints.sparkSession), n_variants // _VARIANTS_PER_TASK)
+    n_tasks = task_count(fingerprints.sparkSession, n_variants // _VARIANTS_PER_TASK)
+    spread = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), own)
 
     # A variant travels with the number of its mask, which is shorter than the fingerprint.
-    emitted = fingerprints.repartition(n_tasks, own).select(own, F.posexplode(flips))
+    emitted = spread.select(own, F.posexplode(flips))
     variants = emitted.select(own.bitwiseXOR(F.col("col")).alias("variant"), "pos")
     origin = F.col("variant").bitwiseXOR(masks[F.col("pos")])
     hub = F.min(F.when(F.col("pos") < len(ball), origin)).over(Window.partitionBy("variant"))
