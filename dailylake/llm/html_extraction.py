@@ -22,13 +22,12 @@ from pyspark.sql import functions as F
 
 from dailylake.filesystem import MIB
 from dailylake.llm.arrays import offsets_of, segment_sums
-from dailylake.llm.documents import stored, text_of
+from dailylake.llm.documents import stored, task_count, text_of
 from dailylake.llm.html_blocks import Place, text_blocks
 from dailylake.llm.suffix_array import sharing_streams
 from dailylake.llm.words import Words
 from dailylake.operators.joins import lookup_join
 from dailylake.schemas import BIGINT, STRING, record
-from dailylake.session import shuffle_partitions
 
 _EXTRACTED = record(page_id=BIGINT, url=STRING, text=STRING, n_shared_words=BIGINT)
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
@@ -97,7 +96,8 @@ def extract_main_text(
         return _extract_shard(batches, boilerplate)
 
     # The work follows the words, not the compressed bytes by which Spark would merge tasks.
-    dealt = sharded.repartition(shuffle_partitions(pages.sparkSession), "host", "shard")
+    n_tasks = task_count(pages.sparkSession, large.agg(F.sum("n_shards")).first()[0] or 0)
+    dealt = sharded.repartition(n_tasks, "host", "shard")
     return dealt.groupBy("host", "shard").applyInArrow(extract, _EXTRACTED)
 
 
