@@ -133,8 +133,9 @@ def _article(page: list[_Judged], boilerplate: Boilerplate) -> str:
     """The container with most of the page's own words, and the unique runs that continue it."""
     page = [block for block in page if not block.place.is_furniture]
     page = [block for block in page if block.place.in_main] or page
-    page = [block for block in page if block.place.in_article] or page
-    page = [block for block in page if not block.is_template]
+    marked = [block for block in page if block.place.in_article]
+    # A marked article that is all template is a copy of what most of the host's pages carry.
+    page = [block for block in marked or page if not block.is_template] or marked
     containers = defaultdict(list)
     for number, block in enumerate(page):
         if block.place.is_paragraph or not block.is_links:

@@ -94,9 +94,10 @@ def test_an_article_loses_repeated_inserts_but_no_paragraph_that_a_few_pages_sha
     assert [text for text, _ in main_texts(pages, Boilerplate())] == list(map(" ".join, texts))
 
 
-def test_an_article_at_many_addresses_stays():
-    pages = [f"<nav>{n}</nav><article><p>{prose(1, 30)}</article>" for n in range(9)]
-    assert main_texts(pages, Boilerplate()) == [(prose(1, 30), 30)] * 9
+@pytest.mark.parametrize(("tag", "others"), [("div", []), ("article", ["<article>another"])])
+def test_an_article_at_many_addresses_stays(tag, others):
+    pages = [f"<nav>{n}</nav><{tag}><p>{prose(1, 30)}</{tag}>" for n in range(19)]
+    assert main_texts(pages + others, Boilerplate())[:19] == [(prose(1, 30), 30)] * 19
 
 
 def test_odd_pages(spark):
