@@ -13,6 +13,7 @@ from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
+from weakref import WeakMethod
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from dailylake.schemas import INT, STRING, record
 
 _ENCODED = record(token_ids=ArrayType(INT))
 _REMEMBERED_WORDS = 300_000
+_LONGEST_REMEMBERED = 64
 _DECODED_ROWS = 256
 # A word with the white space before it. No supported vocabulary has a token across such words.
 _SPACED_WORD = re.compile(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
@@ -77,6 +79,9 @@ class Vocabulary:
         self._inner = [ids[char] for char in chars]
         self._final = [ids[char + suffix] for char in chars]
 
+    def __getstate__(self) -> dict:
+        return {name: kept for name, kept in vars(self).items() if not isinstance(kept, _Memo)}
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. The strings of special tokens give their ids."""
         ids_of = self._ids_of_word.__getitem__
@@ -217,16 +222,17 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class _Memo(dict):
-    """The results of a function by argument. It starts afresh when full, to bound its memory."""
+    """The results of a method by argument. It starts afresh when full, to bound its memory."""
 
-    def __init__(self, function: Callable):
-        self._function = function
+    def __init__(self, method: Callable):
+        # Held weakly, or a finished task's words would stay until the next collection of cycles.
+        self._method = WeakMethod(method)
 
     def __missing__(self, argument):
         if len(self) >= _REMEMBERED_WORDS:
             self.clear()
-        result = self._function(argument)
-        if len(argument) <= 64:
+        result = self._method()(argument)
+        if len(argument) <= _LONGEST_REMEMBERED:
             self[argument] = result
         return result
 
