@@ -1,6 +1,7 @@
 """What all operators share: a document's text and identity, and work on chunks of texts."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,12 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def stored_in_waves(part: Callable[[int], DataFrame], n_waves: int) -> DataFrame:
+    """All parts together, stored one after the other so that only one's shuffles take up disk."""
+    waves = [stored(part(wave)) for wave in range(n_waves)]
+    return reduce(lambda one, other: one.union(other), waves)
+
+
 def task_count(spark: SparkSession, wanted: int) -> int:
     """Tasks for a shuffle that is heavy for its bytes: one to four times the session's number."""
     usual = shuffle_partitions(spark)

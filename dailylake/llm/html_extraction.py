@@ -2,35 +2,36 @@
 
 The token streams of a host's pages are put end to end, and a suffix array tells for every word on
 how many pages a long substring around it stands. What many pages share is the site's template;
-the article is where a page's own words are.
+the article is where a page's own words are. A large host's array is built in shards, whose counts
+are then merged.
 
 Repetition alone cannot tell everything. Reader comments and changing adverts are unique, a host
 may have one page, and an article may stand at two addresses. So blocks that the markup declares
 to be furniture go as well, and an article loses a paragraph only if nearly all pages carry it.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dailylake.filesystem import MIB
 from dailylake.llm.arrays import offsets_of, segment_sums
-from dailylake.llm.documents import stored, task_count, text_of
-from dailylake.llm.html_blocks import Place, text_blocks
+from dailylake.llm.documents import task_count
+from dailylake.llm.html_blocks import Block, Place, text_blocks
+from dailylake.llm.interval_merge import SHARD, IntervalMerge, one_by_one
+from dailylake.llm.page_shards import Shard, counted_streams, parsed_shards, tokens_of
 from dailylake.llm.suffix_array import sharing_streams
 from dailylake.llm.words import Words
-from dailylake.operators.joins import lookup_join
 from dailylake.schemas import BIGINT, STRING, record
 
 _EXTRACTED = record(page_id=BIGINT, url=STRING, text=STRING, n_shared_words=BIGINT)
-_HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 _OUTPUT_ROWS = 64
 
 
@@ -67,61 +68,58 @@ def extract_main_text(
     boilerplate: Boilerplate = Boilerplate(),
     shard_pages: int = 400,
     shard_bytes: int = 8 * MIB,
+    n_waves: int = 4,
 ) -> DataFrame:
     """Per row ``page_id``, ``url``, the main ``text`` of its ``html``, and ``n_shared_words``.
 
     The text is the article's blocks in page order, with single spaces in and between them.
     ``n_shared_words`` counts the page's visible words that lie in repeated substrings.
 
-    A host with more than ``shard_pages`` pages or ``shard_bytes`` of HTML is dealt at random into
-    shards of about that size. Every page is compared with those of its shard, which show the
-    same template.
+    Repeats are counted over all pages of a host. A task holds about ``shard_pages`` pages or
+    ``shard_bytes`` of HTML at a time, and the large shuffles are made in ``n_waves`` parts, which
+    saves disk at the price of more scans. None of the three changes the result.
 
     Null or empty HTML gives an empty text, and a page without a host is judged alone. Null ids
     and repeated rows pass through, but identical HTML counts as one page. Other columns are
     ignored.
     """
-    host = F.regexp_extract(F.lower(text_of("url")), _HOST, 1).alias("host")
-    page = F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url")
-    rows = pages.select(host, *page, text_of("html").alias("html"))
-    fill = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
-    n_shards = F.ceil(fill).alias("n_shards")
-    large = stored(rows.groupBy("host").agg(n_shards).where("n_shards > 1"))
+    if min(shard_pages, shard_bytes, n_waves) < 1:
+        raise ValueError("shard sizes and the number of waves must be positive")
+    shards = parsed_shards(pages, shard_pages, shard_bytes, n_waves)
+    merge = IntervalMerge(boilerplate.min_tokens, n_waves)
+    of_large_hosts = shards.where("n_shards > 1")
+    if n_to_merge := of_large_hosts.count():
+        n_tasks = task_count(pages.sparkSession, n_to_merge // n_waves)
+        totals = merge.totals(of_large_hosts, counted_streams, n_tasks).hint("merge")
+        shards = shards.repartition(n_tasks, *SHARD.names).join(totals, SHARD.names, "left")
+    return shards.mapInArrow(partial(_extract, boilerplate=boilerplate, merge=merge), _EXTRACTED)
 
-    lot = F.xxhash64("page_id", "url", "html")
-    shard = F.when(F.col("host") == "", lot).otherwise(F.pmod(lot, "n_shards")).alias("shard")
-    sharded = lookup_join(rows, large, ["host"], "left").select(*rows.columns, shard)
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _extract_shard(batches, boilerplate)
-
-    # The work follows the words, not the compressed bytes by which Spark would merge tasks.
-    n_tasks = task_count(pages.sparkSession, large.agg(F.sum("n_shards")).first()[0] or 0)
-    dealt = sharded.repartition(n_tasks, "host", "shard")
-    return dealt.groupBy("host", "shard").applyInArrow(extract, _EXTRACTED)
+def main_texts(htmls: list[str], boilerplate: Boilerplate) -> list[tuple[str, int]]:
+    """The main text and the number of shared words of each distinct page of a host in memory."""
+    return _main_texts([text_blocks(html) for html in htmls], len(htmls), boilerplate)
 
 
-def main_texts(htmls: list[str], boilerplate: Boilerplate) -> list[tuple[str, int]]:
-    """The main text and the number of shared words of each of a host's distinct pages."""
-    pages = [text_blocks(html) for html in htmls]
+def _main_texts(
+    pages: list[list[Block]],
+    n_host_pages: int,
+    boilerplate: Boilerplate,
+    merged_counts: Callable[[Words], np.ndarray] | None = None,
+) -> list[tuple[str, int]]:
     blocks = [block for page in pages for block in page]
     first_blocks = offsets_of([len(page) for page in pages])
-    streams = [f"<{block.place.tag}> {block.text}" for block in blocks]
-    tokens = Words.split(pa.array(streams, pa.large_string()))
-    n_sharing = sharing_streams(
-        tokens.numbered()[0], tokens.offsets[first_blocks], boilerplate.min_tokens
-    )
+    tokens, streams = tokens_of(pages)
+    merged = merged_counts(streams) if merged_counts else None
+    symbols, _ = streams.numbered()
+    n_sharing = sharing_streams(symbols, streams.offsets, boilerplate.min_tokens, merged)
 
     n_sharing = np.delete(n_sharing, tokens.offsets[:-1])
     n_words = tokens.counts - 1
     offsets = offsets_of(n_words)
     is_prose = [block.place.in_article and block.place.is_paragraph for block in blocks]
     least = np.where(is_prose, boilerplate.min_article_pages, boilerplate.min_pages)
-    needed = np.maximum(least, boilerplate.template_share * len(pages)).repeat(n_words)
+    needed = np.maximum(least, boilerplate.template_share * n_host_pages).repeat(n_words)
     is_template = 2 * segment_sums(n_sharing >= needed, offsets) > n_words
-    # If nothing else is left on any page, this is one article at many addresses.
-    if all(same or block.place.is_furniture for block, same in zip(blocks, is_template)):
-        is_template[:] = False
 
     evidence = n_words.tolist(), segment_sums(1 / n_sharing, offsets).tolist(), is_template.tolist()
     judged = [_Judged(*block, *found) for block, *found in zip(blocks, *evidence)]
@@ -133,9 +131,9 @@ def _article(page: list[_Judged], boilerplate: Boilerplate) -> str:
     """The container with most of the page's own words, and the unique runs that continue it."""
     page = [block for block in page if not block.place.is_furniture]
     page = [block for block in page if block.place.in_main] or page
-    marked = [block for block in page if block.place.in_article]
-    # A marked article that is all template is a copy of what most of the host's pages carry.
-    page = [block for block in marked or page if not block.is_template] or marked
+    page = [block for block in page if block.place.in_article] or page
+    # A page that is all template is one of the many addresses of one article.
+    page = [block for block in page if not block.is_template] or page
     containers = defaultdict(list)
     for number, block in enumerate(page):
         if block.place.is_paragraph or not block.is_links:
@@ -163,19 +161,17 @@ def _article(page: list[_Judged], boilerplate: Boilerplate) -> str:
     return " ".join(block.text for number, block in enumerate(page) if belongs(number, block))
 
 
-def _extract_shard(
-    batches: Iterator[pa.RecordBatch], boilerplate: Boilerplate
+def _extract(
+    batches: Iterator[pa.RecordBatch], boilerplate: Boilerplate, merge: IntervalMerge
 ) -> Iterator[pa.RecordBatch]:
-    # Repeated rows all fall into one shard, so they are counted instead of held.
-    copies = Counter()
-    for batch in batches:
-        copies.update(zip(*(batch[name].to_pylist() for name in ("page_id", "url", "html"))))
-    htmls = list(dict.fromkeys(html for *_, html in copies))
-    results = dict(zip(htmls, main_texts(htmls, boilerplate)))
-    rows = [(*page, *results[html]) for *page, html in copies]
     types = pa.int64(), pa.string(), pa.string(), pa.int64()
-    distinct = pa.record_batch(list(map(pa.array, zip(*rows), types)), _EXTRACTED.names)
-    ends = np.cumsum(list(copies.values()))
-    for first in range(0, ends[-1], _OUTPUT_ROWS):
-        numbers = np.arange(first, min(first + _OUTPUT_ROWS, ends[-1]))
-        yield distinct.take(np.searchsorted(ends, numbers, "right"))
+    for row in one_by_one(batches):
+        shard, totals = Shard.unpack(row["data"]), row.get("totals")
+        merged_counts = partial(merge.pages_from, totals=dict(totals)) if totals else None
+        results = _main_texts(shard.pages, row["n_pages"], boilerplate, merged_counts)
+        rows = [(page_id, url, *results[place]) for page_id, url, place, _ in shard.rows]
+        distinct = pa.record_batch(list(map(pa.array, zip(*rows), types)), _EXTRACTED.names)
+        ends = np.cumsum([n_rows for *_, n_rows in shard.rows])
+        for first in range(0, ends[-1], _OUTPUT_ROWS):
+            numbers = np.arange(first, min(first + _OUTPUT_ROWS, ends[-1]))
+            yield distinct.take(np.searchsorted(ends, numbers, "right"))

@@ -24,10 +24,14 @@ def sort_suffixes(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarr
         ranks[suffixes] = owners_of(intervals) + 1
 
 
-def sharing_streams(symbols: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+def sharing_streams(
+    symbols: np.ndarray, offsets: np.ndarray, length: int, merged: np.ndarray | None = None
+) -> np.ndarray:
     """For each symbol, the most streams that share a substring of ``length`` or more around it.
 
     A longer shared substring consists of shared ones of that length, so those are all to count.
+    If the streams are part of a larger set, ``merged`` gives for each symbol that set's count of
+    the substring that begins there, or 0 if only these streams have it.
     """
     n_streams = len(offsets) - 1
     # A terminator of its own behind each stream keeps substrings from reaching into the next.
@@ -40,4 +44,7 @@ def sharing_streams(symbols: np.ndarray, offsets: np.ndarray, length: int) -> np
     n_sharing = np.bincount(pairs[run_offsets(pairs)[:-1]] // max(n_streams, 1))
     from_here = np.ones(length - 1 + len(text), np.int64)
     from_here[length - 1 + suffixes] = n_sharing[interval]
+    if merged is not None:
+        totals = np.insert(merged, offsets[1:], 0)
+        np.copyto(from_here[length - 1 :], totals, where=totals > 0)
     return sliding(np.maximum, from_here, length)[text >= n_streams]

@@ -84,6 +84,32 @@ def test_repeats_alone_tell_the_template_of_each_host(spark, shard_bytes):
     assert_rows(found.select("page_id", "text"), expected)
 
 
+@pytest.mark.parametrize(("shard_pages", "n_waves"), [(1000, 1), (40, 1), (6, 3)])
+def test_repeats_are_counted_over_the_whole_host_whatever_its_shards(spark, shard_pages, n_waves):
+    # Each advert stands on just two pages, which seldom fall into the same shard.
+    articles = [(prose(n, 30), prose(500 + n, 20)) for n in range(120)]
+    htmls = [
+        f"<article><p>{first}<div>{prose(-1 - n // 2, 10)}</div><p>{second}"
+        for n, (first, second) in enumerate(articles)
+    ]
+    rows = [(n, f"http://a.example/{n}", page) for n, page in enumerate([*htmls, None, "<p>few"])]
+    texts = [(" ".join(article), 10) for article in articles] + [("", 0), ("few", 0)]
+    # Neither copies of a page, however many, nor another host's pages make its words shared.
+    rows += [(200 + n, f"http://a.example/copy{n}", htmls[n < 3]) for n in range(100)]
+    texts += [texts[n < 3] for n in range(100)]
+    rows.append((300, "http://b.example", htmls[2]))
+    texts.append((f" {prose(-2, 10)} ".join(articles[2]), 0))
+    pages = small_frame(spark, rows, PAGE)
+    found = extract_main_text(pages, shard_pages=shard_pages, n_waves=n_waves)
+    assert_rows(found, [(*row[:2], *text) for row, text in zip(rows, texts)])
+
+
+def test_shards_without_a_single_long_substring(spark):
+    rows = [(n, "http://a.example", f"<p id={n}>{'word' * (n % 2)}") for n in range(12)]
+    found = extract_main_text(small_frame(spark, rows, PAGE), shard_pages=1, n_waves=1)
+    assert_rows(found, [(n, url, "word" * (n % 2), 0) for n, url, _ in rows])
+
+
 def test_an_article_loses_repeated_inserts_but_no_paragraph_that_a_few_pages_share():
     quote, plea, adverts = prose(-1, 20), prose(-2, 10), [prose(-3, 10), prose(-4, 10)]
     texts = [(prose(n, 30), quote if n < 3 else prose(n + 100, 20)) for n in range(6)]
