@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame
 from dailylake.filesystem import MIB
 from dailylake.llm.arrays import offsets_of, segment_sums
 from dailylake.llm.documents import task_count
-from dailylake.llm.html_blocks import Block, Place, text_blocks
+from dailylake.llm.html_blocks import Place
 from dailylake.llm.interval_merge import SHARD, IntervalMerge, one_by_one
-from dailylake.llm.page_shards import Shard, counted_streams, parsed_shards, tokens_of
+from dailylake.llm.page_shards import Pages, parsed_shards, read_shard
 from dailylake.llm.suffix_array import sharing_streams
 from dailylake.llm.words import Words
 from dailylake.schemas import BIGINT, STRING, record
@@ -55,7 +55,7 @@ class Boilerplate:
 class _Judged(NamedTuple):
     """A ``Block`` and what the suffix array says of it."""
 
-    text: str
+    text: bytes
     place: Place
     is_links: bool
     n_words: int
@@ -90,25 +90,23 @@ def extract_main_text(
     of_large_hosts = shards.where("n_shards > 1")
     if n_to_merge := of_large_hosts.count():
         n_tasks = task_count(pages.sparkSession, n_to_merge // n_waves)
-        totals = merge.totals(of_large_hosts, counted_streams, n_tasks).hint("merge")
+        totals = merge.totals(of_large_hosts, n_tasks).hint("merge")
         shards = shards.repartition(n_tasks, *SHARD.names).join(totals, SHARD.names, "left")
     return shards.mapInArrow(partial(_extract, boilerplate=boilerplate, merge=merge), _EXTRACTED)
 
 
 def main_texts(htmls: list[str], boilerplate: Boilerplate) -> list[tuple[str, int]]:
     """The main text and the number of shared words of each distinct page of a host in memory."""
-    return _main_texts([text_blocks(html) for html in htmls], len(htmls), boilerplate)
+    return _main_texts(Pages.parse(htmls), len(htmls), boilerplate)
 
 
 def _main_texts(
-    pages: list[list[Block]],
+    pages: Pages,
     n_host_pages: int,
     boilerplate: Boilerplate,
     merged_counts: Callable[[Words], np.ndarray] | None = None,
 ) -> list[tuple[str, int]]:
-    blocks = [block for page in pages for block in page]
-    first_blocks = offsets_of([len(page) for page in pages])
-    tokens, streams = tokens_of(pages)
+    tokens, streams, first_blocks = pages.tokens, pages.streams, pages.first_blocks
     merged = merged_counts(streams) if merged_counts else None
     symbols, _ = streams.numbered()
     n_sharing = sharing_streams(symbols, streams.offsets, boilerplate.min_tokens, merged)
@@ -116,13 +114,13 @@ def _main_texts(
     n_sharing = np.delete(n_sharing, tokens.offsets[:-1])
     n_words = tokens.counts - 1
     offsets = offsets_of(n_words)
-    is_prose = [block.place.in_article and block.place.is_paragraph for block in blocks]
+    is_prose = [place.in_article and place.is_paragraph for place in pages.places]
     least = np.where(is_prose, boilerplate.min_article_pages, boilerplate.min_pages)
     needed = np.maximum(least, boilerplate.template_share * n_host_pages).repeat(n_words)
     is_template = 2 * segment_sums(n_sharing >= needed, offsets) > n_words
 
     evidence = n_words.tolist(), segment_sums(1 / n_sharing, offsets).tolist(), is_template.tolist()
-    judged = [_Judged(*block, *found) for block, *found in zip(blocks, *evidence)]
+    judged = list(map(_Judged, pages.texts(), pages.places, pages.is_links, *evidence))
     texts = [_article(judged[first:end], boilerplate) for first, end in pairwise(first_blocks)]
     return list(zip(texts, segment_sums(n_sharing > 1, offsets[first_blocks]).tolist()))
 
@@ -158,20 +156,21 @@ def _article(page: list[_Judged], boilerplate: Boilerplate) -> str:
         is_near = is_amid or place.path == centre.path or place.around_table == centre.container
         return is_unique and not block.is_links and (is_near or place.tag == "h1")
 
-    return " ".join(block.text for number, block in enumerate(page) if belongs(number, block))
+    kept = (block.text for number, block in enumerate(page) if belongs(number, block))
+    return b" ".join(kept).decode()
 
 
 def _extract(
     batches: Iterator[pa.RecordBatch], boilerplate: Boilerplate, merge: IntervalMerge
 ) -> Iterator[pa.RecordBatch]:
     types = pa.int64(), pa.string(), pa.string(), pa.int64()
-    for row in one_by_one(batches):
-        shard, totals = Shard.unpack(row["data"]), row.get("totals")
+    for shard in one_by_one(batches):
+        (pages, addresses), totals = read_shard(shard), shard.get("totals")
         merged_counts = partial(merge.pages_from, totals=dict(totals)) if totals else None
-        results = _main_texts(shard.pages, row["n_pages"], boilerplate, merged_counts)
-        rows = [(page_id, url, *results[place]) for page_id, url, place, _ in shard.rows]
+        results = _main_texts(pages, shard["n_pages"], boilerplate, merged_counts)
+        rows = [(page_id, url, *results[number]) for page_id, url, number, _ in addresses]
         distinct = pa.record_batch(list(map(pa.array, zip(*rows), types)), _EXTRACTED.names)
-        ends = np.cumsum([n_rows for *_, n_rows in shard.rows])
+        ends = np.cumsum([n_rows for *_, n_rows in addresses])
         for first in range(0, ends[-1], _OUTPUT_ROWS):
             numbers = np.arange(first, min(first + _OUTPUT_ROWS, ends[-1]))
             yield distinct.take(np.searchsorted(ends, numbers, "right"))

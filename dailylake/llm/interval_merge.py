@@ -6,7 +6,7 @@ pages to a bucket of its host, where the numbers are added up. A substring thus
 once however often it occurs, and a bucket gets about as many intervals as one shard has.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,9 +21,16 @@ from pyspark.sql.types import ArrayType
 from dailylake.llm.arrays import mix, offsets_of, run_offsets, segment_sums, window_hashes
 from dailylake.llm.documents import stored_in_waves
 from dailylake.llm.words import Words
-from dailylake.schemas import BIGINT, BINARY, INT, STRING, record
+from dailylake.schemas import BIGINT, BINARY, BOOLEAN, INT, STRING, record
 
 SHARD = record(host=STRING, shard=BIGINT)
+STREAMS = record(
+    SHARD,
+    n_shards=BIGINT,  # of the host
+    tokens=BINARY,  # of all pages, each followed by a space, compressed with zstd
+    page_tokens=ArrayType(BIGINT),
+    is_counted=ArrayType(BOOLEAN),  # false for a copy of a page that another shard counts
+)
 
 _PARCEL = record(SHARD, bucket=BIGINT, fingerprints=ArrayType(BIGINT), n_pages=ArrayType(INT))
 # Answers follow the order of a shard's fingerprints, which therefore need not travel back.
@@ -39,17 +46,12 @@ class IntervalMerge:
     length: int
     n_waves: int
 
-    def totals(
-        self, shards: DataFrame, read: Callable[[bytes], tuple[Words, np.ndarray]], n_tasks: int
-    ) -> DataFrame:
-        """Per ``SHARD`` the ``totals`` that ``pages_from`` reads.
-
-        ``shards`` also has its host's ``n_shards`` and some ``data``, which ``read`` turns into
-        one token stream per page, and whether each page counts.
-        """
+    def totals(self, shards: DataFrame, n_tasks: int) -> DataFrame:
+        """From the ``STREAMS`` of shards, per ``SHARD`` the ``totals`` for ``pages_from``."""
+        streams = shards.select(*STREAMS.names)
 
         def wave_totals(wave: int) -> DataFrame:
-            parcels = shards.mapInArrow(partial(self._send, read=read, wave=wave), _PARCEL)
+            parcels = streams.mapInArrow(partial(self._send, wave=wave), _PARCEL)
             buckets = parcels.repartition(n_tasks, "host", "bucket").groupBy("host", "bucket")
             answers = buckets.applyInArrow(_add_up, _ANSWER).repartition(n_tasks, *SHARD.names)
             packed = answers.groupBy(*SHARD.names).applyInArrow(_pack, _PACKED)
@@ -67,9 +69,11 @@ class IntervalMerge:
         n_pages = np.zeros(len(streams), np.int64)
         starts, fingerprints, waves = self._suffixes(streams)
         for wave, packed in totals.items():
-            _, intervals = np.unique(fingerprints[waves == wave], return_inverse=True)
-            answers = np.frombuffer(zstandard.decompress(packed), np.int64)
-            n_pages[starts[waves == wave]] = answers[intervals]
+            own = np.flatnonzero(waves == wave)
+            distinct, intervals = np.unique(fingerprints[own], return_inverse=True)
+            answers = zstandard.decompress(packed)
+            width = len(answers) // len(distinct)
+            n_pages[starts[own]] = np.frombuffer(answers, f"u{width}")[intervals]
         return n_pages
 
     def _suffixes(self, streams: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,22 +82,20 @@ class IntervalMerge:
         fingerprints = mix(window_hashes(streams.hashes(), self.length)[starts])
         return starts, fingerprints, fingerprints % np.uint64(self.n_waves)
 
-    def _intervals(
-        self, streams: Words, is_counted: np.ndarray, wave: int
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def _intervals(self, shard: dict, wave: int) -> tuple[np.ndarray, np.ndarray]:
         """The sorted fingerprints of a wave's intervals, and on how many pages each stands."""
+        streams = Words.unpack(zstandard.decompress(shard["tokens"]), shard["page_tokens"])
         starts, fingerprints, waves = self._suffixes(streams)
-        pages, fingerprints = streams.text_of(starts[waves == wave]), fingerprints[waves == wave]
+        own, is_counted = np.flatnonzero(waves == wave), np.array(shard["is_counted"])
+        pages, fingerprints = streams.text_of(starts[own]), fingerprints[own]
         order = np.argsort(fingerprints, kind="stable")
         once = order[run_offsets(fingerprints[order], pages[order])[:-1]]
         intervals = run_offsets(fingerprints[once])
         return fingerprints[once[intervals[:-1]]], segment_sums(is_counted[pages[once]], intervals)
 
-    def _send(
-        self, batches: Iterator[pa.RecordBatch], read: Callable, wave: int
-    ) -> Iterator[pa.RecordBatch]:
+    def _send(self, batches: Iterator[pa.RecordBatch], wave: int) -> Iterator[pa.RecordBatch]:
         for shard in one_by_one(batches):
-            fingerprints, n_pages = self._intervals(*read(shard["data"]), wave)
+            fingerprints, n_pages = self._intervals(shard, wave)
             n_buckets = np.uint64(-(-shard["n_shards"] // self.n_waves))
             buckets = ((fingerprints >> _HALF) * n_buckets >> _HALF).view(np.int64)
             cuts = run_offsets(buckets)
@@ -118,7 +120,8 @@ def _add_up(parcels: pa.Table) -> pa.Table:
 
 
 def _pack(answers: pa.Table) -> pa.Table:
-    packed = zstandard.compress(_flat(answers.sort_by("bucket")["totals"]).tobytes())
+    totals = _flat(answers.sort_by("bucket")["totals"])
+    packed = zstandard.compress(totals.astype(np.min_scalar_type(totals.max())).tobytes())
     return answers.select(SHARD.names)[:1].append_column("totals", pa.array([packed]))
 
 

@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -11,42 +11,57 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from dailylake.llm.arrays import offsets_of
 from dailylake.llm.documents import stored, stored_in_waves, task_count, text_of
-from dailylake.llm.html_blocks import Block, Place, text_blocks
-from dailylake.llm.interval_merge import SHARD
+from dailylake.llm.html_blocks import Place, text_blocks
+from dailylake.llm.interval_merge import SHARD, STREAMS
 from dailylake.llm.words import Words
 from dailylake.operators.joins import lookup_join
 from dailylake.schemas import BIGINT, BINARY, record
 
-_PARSED = record(SHARD, n_shards=BIGINT, n_pages=BIGINT, data=BINARY)
+_PARSED = record(STREAMS, n_pages=BIGINT, layout=BINARY)
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 # Copies of one page that would take more of a shard than this are spread over all shards.
 _MAX_FILL_BY_COPIES = 0.25
+# Tokens are compressed once, then stored and shuffled, so more than the usual effort pays.
+_ZSTD_LEVEL = 5
 
 
-class Shard(NamedTuple):
-    """Distinct pages of one host, and the rows that carry them."""
+class Pages(NamedTuple):
+    """The blocks of some distinct pages of a host, end to end."""
 
-    pages: list[list[Block]]
-    is_counted: list[bool]  # false for a copy of a page that another shard counts
-    rows: list[tuple]  # id, URL, place in ``pages``, and how often the row is repeated
-
-    def pack(self) -> bytes:
-        """The shard as compressed JSON."""
-        return zstandard.compress(json.dumps(self, ensure_ascii=False).encode())
+    tokens: Words  # of each block: its tag, and then its words
+    places: list[Place]
+    is_links: list[bool]
+    first_blocks: np.ndarray
 
     @classmethod
-    def unpack(cls, data: bytes) -> "Shard":
-        """The reverse of ``pack``."""
-        pages, *rest = json.loads(zstandard.decompress(data))
-        typed = [[Block(text, Place(*at), links) for text, at, links in page] for page in pages]
-        return cls(typed, *rest)
+    def parse(cls, htmls: Iterable[str]) -> "Pages":
+        """Cut pages into blocks, and those into tokens."""
+        pages = [text_blocks(html) for html in htmls]
+        blocks = [block for page in pages for block in page]
+        data = b"".join(f"<{block.place.tag}> {block.text} ".encode() for block in blocks)
+        return cls(
+            Words.unpack(data, [block.text.count(" ") + 2 for block in blocks]),
+            [block.place for block in blocks],
+            [block.is_links for block in blocks],
+            offsets_of([len(page) for page in pages]),
+        )
+
+    @property
+    def streams(self) -> Words:
+        """The tokens of each page."""
+        return replace(self.tokens, offsets=self.tokens.offsets[self.first_blocks])
+
+    def texts(self) -> Iterator[bytes]:
+        """The text of each block, in UTF-8."""
+        return self.tokens.phrases(self.tokens.offsets[:-1] + 1, self.tokens.counts - 1)
 
 
 def parsed_shards(pages: DataFrame, shard_pages: int, shard_bytes: int, n_waves: int) -> DataFrame:
-    """Per ``SHARD`` its host's ``n_shards`` and ``n_pages``, and a packed ``Shard`` as ``data``.
+    """Per shard its ``STREAMS``, its host's ``n_pages``, and the ``layout`` for ``read_shard``.
 
     Identical HTML is one page, which counts in exactly one shard of its host. A page without a
     host is a shard of its own. The rows are stored, so reading them again parses nothing.
@@ -83,33 +98,40 @@ def parsed_shards(pages: DataFrame, shard_pages: int, shard_bytes: int, n_waves:
     return stored_in_waves(parse_wave, n_waves)
 
 
-def tokens_of(pages: list[list[Block]]) -> tuple[Words, Words]:
-    """Each block's tag and then its words, cut into one stream per block and into one per page."""
-    texts = [f"<{block.place.tag}> {block.text}" for page in pages for block in page]
-    by_block = Words.split(pa.array(texts, pa.large_string()))
-    first_blocks = offsets_of([len(page) for page in pages])
-    return by_block, replace(by_block, offsets=by_block.offsets[first_blocks])
-
-
-def counted_streams(data: bytes) -> tuple[Words, np.ndarray]:
-    """The token stream of each page of a packed shard, and whether the page counts there."""
-    shard = Shard.unpack(data)
-    return tokens_of(shard.pages)[1], np.array(shard.is_counted)
+def read_shard(shard: dict) -> tuple[Pages, list[list]]:
+    """A shard's pages, and of each distinct row its id, URL, page and number of repeats."""
+    layout = json.loads(zstandard.decompress(shard["layout"]))
+    tokens = Words.unpack(zstandard.decompress(shard["tokens"]), layout["block_tokens"])
+    distinct = list(map(Place._make, layout["places"]))
+    places = [distinct[number] for number in layout["block_places"]]
+    pages = Pages(tokens, places, layout["is_links"], offsets_of(layout["page_blocks"]))
+    return pages, layout["rows"]
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # Repeated rows all fall into one shard, so they are counted instead of held.
-    places, counted, repeats = {}, set(), Counter()
+    htmls, counted, repeats = {}, set(), Counter()
     for batch in batches:
         for row in batch.to_pylist():
-            place = places.setdefault(row["html"], len(places))
-            repeats[row["page_id"], row["url"], place] += 1
+            number = htmls.setdefault(row["html"], len(htmls))
+            repeats[row["page_id"], row["url"], number] += 1
             if row["is_counted"]:
-                counted.add(place)
-    shard = Shard(
-        pages=[text_blocks(html) for html in places],
-        is_counted=[place in counted for place in places.values()],
-        rows=[(*page, n_rows) for page, n_rows in repeats.items()],
-    )
-    cells = row["host"], row["shard"], row["n_shards"], row["n_pages"] or len(places), shard.pack()
-    yield pa.record_batch([[cell] for cell in cells], _PARSED.names)
+                counted.add(number)
+    pages = Pages.parse(htmls)
+    places = {place: number for number, place in enumerate(dict.fromkeys(pages.places))}
+    layout = {
+        "rows": [(*page, n_rows) for page, n_rows in repeats.items()],
+        "page_blocks": np.diff(pages.first_blocks).tolist(),
+        "block_tokens": pages.tokens.counts.tolist(),
+        "block_places": [places[place] for place in pages.places],
+        "is_links": pages.is_links,
+        "places": list(places),
+    }
+    shard = {name: row[name] for name in (*SHARD.names, "n_shards")} | {
+        "tokens": zstandard.compress(pages.tokens.data, _ZSTD_LEVEL),
+        "page_tokens": pages.streams.counts,
+        "is_counted": [number in counted for number in htmls.values()],
+        "n_pages": row["n_pages"] or len(htmls),
+        "layout": zstandard.compress(json.dumps(layout).encode()),
+    }
+    yield pa.RecordBatch.from_pylist([shard], to_arrow_schema(_PARSED))
