@@ -1,6 +1,6 @@
 """Find the documents that contain benchmark items, word for word or lightly edited.
 
-The benchmark is indexed in blocks of a bounded size, and each block is sent to the tasks that
+The benchmark is indexed in blocks of a bounded size, which are sent one at a time to the tasks that
 scan the corpus, so no text is shuffled for the search. ``edit_search`` describes the method.
 """
 
@@ -79,6 +79,9 @@ def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame
     walks = RandomWalks.for_recall(search.target_recall, search.max_edit_share)
     carry, scans = ["doc_id", *key_columns()], []
     for items in _blocks(benchmark, search):
+        if scans:
+            # A plan holds its index until it has run, and all indexes together have no bound.
+            scans[-1] = stored(scans[-1])
         index = PassageIndex(_words(items["text"]), walks, search.max_edit_share)
         look_up = partial(_look_up, index=index, item_ids=items["item_id"])
         scans.append(map_texts(docs, look_up, record(matches=_MATCHES), carry))

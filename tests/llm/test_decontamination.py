@@ -84,6 +84,15 @@ def test_copies_are_found_whatever_their_case_and_punctuation(spark, block_bytes
     )
 
 
+def test_a_plan_holds_one_index_however_many_blocks_the_benchmark_has(spark, capsys):
+    rows = [(n, prose(n, 20)) for n in range(12)]
+    search = Search(block_bytes=600)
+    report = contamination_report(frame(spark, rows), items_frame(spark, rows), search)
+    report.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert_rows(report.select("doc_id", "matches.item_id"), [(n, [n]) for n, _ in rows])
+
+
 def test_an_item_in_a_script_without_spaces_is_found_inside_a_sentence(spark):
     item = "山川田木林森花草石竹"
     docs = frame(spark, [(1, f"日月{item.replace('林', '火')}水金"), (2, item[:6])])
