@@ -9,12 +9,15 @@ bucket as one string, which ships every word about three times instead of once p
 Three things keep a frequent passage from flooding a bucket. Repeats within a chunk of input are
 settled before the shuffle. The windows of a very frequent minimiser are dealt out one by one.
 And a bucket is read in portions, of which only first occurrences are held on to.
+
+The larger the corpus, the less one chunk has for each bucket: in the end a single stretch, too
+short to compress on its own. So all tasks share a compression dictionary drawn from the corpus.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -53,6 +56,11 @@ _CHUNK_BYTES = 4 * MIB
 # most. Both steer only where windows go, never the result.
 _PROBE_FRACTION = 0.02
 _MAX_FREQUENT = 1_000_000
+# The compression dictionary, and the excerpts that it is made from; it changes no result either.
+_DICTIONARY_BYTES = 8192
+_N_EXCERPTS = 1024
+_EXCERPT_BYTES = 512
+_PARCELS_AT_ONCE = 64
 
 
 def cut_repeats(docs: DataFrame, window: int = 20, bucket_bytes: int = 6 * MIB) -> DataFrame:
@@ -139,9 +147,10 @@ class _Passages:
         runs = run_offsets(starts - np.arange(len(starts)), self.words.text_of(starts), *keys)
         return runs[:-1], self._spans_at(starts[runs[:-1]], np.diff(runs) + self.window - 1)
 
-    def pack(self, starts: np.ndarray, spans: np.ndarray) -> bytes:
-        """The words of the spans that begin at ``starts``, in the form that ``unpack`` reads."""
-        return b" ".join([*self.words.phrases(starts, spans["count"]), b""])
+    def pack(self, starts: np.ndarray, spans: np.ndarray, sizes: list[int]) -> Iterator[bytes]:
+        """The words of the spans at ``starts`` for ``unpack``, ``sizes[i]`` spans to a string."""
+        phrases = self.words.phrases(starts, spans["count"])
+        return (b" ".join([*islice(phrases, size), b""]) for size in sizes)
 
     def _spans_at(self, starts: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
         passages = self.words.text_of(starts)
@@ -159,6 +168,7 @@ class _Buckets:
     n_buckets: int
     bucket_bytes: int
     frequent: np.ndarray
+    dictionary: bytes
 
     def probe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The minimiser of every stretch that these documents would send."""
@@ -171,34 +181,28 @@ class _Buckets:
 
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn each chunk of documents into one parcel for every bucket that it has rows for."""
-        compressor = zstandard.ZstdCompressor(level=1)
+        dictionary = zstandard.ZstdCompressionDict(self.dictionary)
+        compressor = zstandard.ZstdCompressor(level=1, dict_data=dictionary, write_dict_id=False)
         for chunk in chunks(batches, _CHUNK_BYTES):
             passages = _Passages.of_documents(chunk, self.window)
             starts, repeats = passages.settle()
             keys = self._keys(passages.words)[starts]
             leaders, spans = passages.stretches(starts, keys)
-            parcels = []
-            for bucket, own in self._dealt(keys[leaders]):
-                words = compressor.compress(passages.pack(starts[leaders[own]], spans[own]))
-                parcels.append((bucket, spans[own].tobytes(), words, None))
-            for bucket, own in self._dealt(repeats["doc_order"] ^ repeats["text_hash"]):
-                parcels.append((bucket, None, None, repeats[own].tobytes()))
-            if parcels:
-                buckets, *contents = zip(*parcels)
-                columns = [pa.array(buckets), *(pa.array(part, pa.binary()) for part in contents)]
-                yield pa.record_batch(columns, _PARCEL.names)
+            order, cuts, buckets = self._dealt(keys[leaders])
+            strings = passages.pack(starts[leaders[order]], spans[order], np.diff(cuts).tolist())
+            words = pa.array(map(compressor.compress, strings), pa.binary())
+            yield _parcels(buckets, spans=_span_strings(spans[order], cuts), words=words)
+            order, cuts, buckets = self._dealt(repeats["doc_order"] ^ repeats["text_hash"])
+            yield _parcels(buckets, repeats=_span_strings(repeats[order], cuts))
 
     def receive(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The repeated spans in parcels that are sorted by bucket."""
-        parcels = (
-            [cell.as_py() for cell in row] for batch in batches for row in zip(*batch.columns)
-        )
-        for _, bucket in groupby(parcels, itemgetter(0)):
+        for _, bucket in groupby(_parcel_rows(batches), itemgetter(0)):
             for spans in self._repeats(bucket):
                 yield pa.record_batch([pa.array(spans[name]) for name in _SPAN.names], _SPANS.names)
 
-    def _repeats(self, parcels: Iterable[list]) -> Iterator[np.ndarray]:
-        decompressor = zstandard.ZstdDecompressor()
+    def _repeats(self, parcels: Iterable[tuple]) -> Iterator[np.ndarray]:
+        decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(self.dictionary))
         spans, words, settled, room = [], [], [], 2 * self.bucket_bytes
 
         def sort_portion() -> tuple[_Passages, np.ndarray, np.ndarray]:
@@ -211,7 +215,8 @@ class _Buckets:
                 passages, starts, repeats = sort_portion()
                 yield repeats
                 leaders, held = passages.stretches(starts)
-                spans, words, settled = [held.tobytes()], [passages.pack(starts[leaders], held)], []
+                words = list(passages.pack(starts[leaders], held, [len(held)]))
+                spans, settled = [held.tobytes()], []
                 room = max(self.bucket_bytes, len(words[0]))
             if new_repeats:
                 settled.append(new_repeats)
@@ -230,20 +235,41 @@ class _Buckets:
             return np.where(nearest == keys, window_hashes(hashes, self.window), keys)
         return keys
 
-    def _dealt(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        buckets = mix(keys) % np.uint64(self.n_buckets)
+    def _dealt(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The order of the keys by bucket, the buckets' offsets in that order, and the buckets."""
+        buckets = (mix(keys) % np.uint64(self.n_buckets)).view(np.int64)
         order = np.argsort(buckets, kind="stable")
         cuts = run_offsets(buckets[order])
-        return zip(buckets[order[cuts[:-1]]].tolist(), np.split(order, cuts[1:-1]))
+        return order, cuts, buckets[order[cuts[:-1]]]
+
+
+def _parcels(buckets: np.ndarray, **contents: pa.Array) -> pa.RecordBatch:
+    nothing = dict.fromkeys(_PARCEL.names, pa.nulls(len(buckets), pa.binary()))
+    return pa.record_batch(nothing | {"bucket": buckets} | contents)
+
+
+def _span_strings(spans: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes of the spans between each cut and the next."""
+    offsets = pa.py_buffer((cuts * _SPAN.itemsize).astype(np.int32))
+    buffers = [None, offsets, pa.py_buffer(spans.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+
+
+def _parcel_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for first in range(0, len(batch), _PARCELS_AT_ONCE):
+            columns = batch.slice(first, _PARCELS_AT_ONCE).columns
+            yield from zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns))
 
 
 def _plan_buckets(texts: DataFrame, window: int, bucket_bytes: int, n_tasks: int) -> _Buckets:
     """Size the buckets by the corpus, and list the minimisers that would fill half of one."""
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    text_bytes, excerpts = _size_and_excerpts(texts)
     windows_per_stretch = (max(window - _MINIMISER_WORDS, 0) + 2) / 2
     sent_bytes = text_bytes * (1 + (window - 1) / windows_per_stretch)
     n_buckets = n_tasks * max(1, math.ceil(sent_bytes / bucket_bytes / n_tasks))
-    buckets = _Buckets(window, n_buckets, bucket_bytes, frequent=np.zeros(0, np.uint64))
+    none_frequent = np.zeros(0, np.uint64)
+    buckets = _Buckets(window, n_buckets, bucket_bytes, none_frequent, _dictionary(excerpts))
 
     probed = texts.sample(_PROBE_FRACTION, seed=0).mapInArrow(buckets.probe, "minimiser long")
     counts = stored(probed.groupBy("minimiser").count())
@@ -253,6 +279,29 @@ def _plan_buckets(texts: DataFrame, window: int, bucket_bytes: int, n_tasks: int
     return replace(buckets, frequent=np.sort(listed["minimiser"].to_numpy().view(np.uint64)))
 
 
+def _size_and_excerpts(texts: DataFrame) -> tuple[int, list[bytes]]:
+    """In one scan, the bytes of all texts, and pieces of at most ``_N_EXCERPTS`` random ones."""
+    size = F.octet_length("text")
+    start = F.pmod("text_hash", F.greatest(size - _EXCERPT_BYTES, F.lit(1))).cast("int") + 1
+    excerpt = F.substring(F.col("text").cast("binary"), start, _EXCERPT_BYTES)
+    measured = texts.select("text_hash", size.alias("size"), excerpt.alias("excerpt"))
+    lots = measured.groupBy(F.pmod("text_hash", F.lit(_N_EXCERPTS)))
+    drawn = lots.agg(F.sum("size"), F.min_by("excerpt", "text_hash")).collect()
+    return sum(total for _, total, _ in drawn), [bytes(piece) for *_, piece in sorted(drawn)]
+
+
+def _dictionary(excerpts: list[bytes]) -> bytes:
+    """A compression dictionary, which is empty if there is too little text to make one from."""
+    # The trainer does not refuse every sample that is too small: some make it read out of bounds.
+    if sum(map(len, excerpts)) < 8 * _DICTIONARY_BYTES:
+        return b""
+    try:
+        trained = zstandard.train_dictionary(_DICTIONARY_BYTES, excerpts, k=64, d=6, level=1)
+    except zstandard.ZstdError:
+        return b""
+    return trained.as_bytes()
+
+
 def _cut(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     spans = stored(repeated_spans(docs, window, bucket_bytes)).repartition(*KEY)
     # A document has no more distinct spans than words, which bounds each set.

@@ -1,6 +1,7 @@
 """Substring deduplication against a brute-force version."""
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,6 +68,25 @@ def test_a_bucket_that_is_read_in_portions_gives_the_same_result(spark):
     assert_matches_brute_force(frame(spark, rows).repartition(24), rows, 20, bucket_bytes=100)
 
 
+def test_stretches_that_travel_alone_are_compressed_and_give_the_same_result(spark):
+    rows = [(n, f"{prose(n, 60)} {prose(-1 - n % 50, 30)}") for n in range(1, 600)]
+    docs = frame(spark, rows).repartition(4)
+    texts = docs.select("text", *key_columns())
+    buckets = substring_dedup._plan_buckets(texts, window=20, bucket_bytes=1, n_tasks=8)
+    batches = texts.toArrow().to_batches()
+    shared, alone = (
+        sum(parcels["words"].nbytes for parcels in sender.send(batches))
+        for sender in (buckets, replace(buckets, dictionary=b""))
+    )
+    assert shared < 0.9 * alone
+    assert_matches_brute_force(docs, rows, 20, bucket_bytes=1)
+
+
+@pytest.mark.parametrize("excerpts", [[], [b"", b"a", b"b", b"c", b"d", b"e", b"x" * 512, b"y"]])
+def test_next_to_no_text_gives_no_dictionary(excerpts):
+    assert substring_dedup._dictionary(excerpts) == b""
+
+
 def test_removal_keeps_layout_and_other_columns_and_orders_odd_ids(spark):
     passage, other = prose(1, 20), prose(2, 20)
     rows = [
