@@ -5,6 +5,9 @@ and the rest in the other gives the same variant. So each distinct fingerprint e
 within half the radius, and a shuffle on the variant brings every close pair together. A variant
 can be reached by only as many distinct fingerprints as one fingerprint has variants, so no group
 grows with the corpus, however many copies it holds.
+
+The variants of a short document weigh more than its text. A large corpus therefore shuffles them
+in waves, each of which takes its own share of the variants and frees its disk before the next.
 """
 
 from functools import partial
@@ -17,7 +20,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailylake.llm.arrays import ranges
-from dailylake.llm.documents import KEY, key_columns, keyed_rows, map_texts, stored, task_count
+from dailylake.llm.documents import (
+    KEY,
+    key_columns,
+    keyed_rows,
+    map_texts,
+    stored,
+    stored_in_waves,
+    task_count,
+)
 from dailylake.llm.words import LOWER_CASE, Words
 from dailylake.operators.components import component_labels
 from dailylake.operators.joins import lookup_join
@@ -29,6 +40,8 @@ _BITS = 64
 # At a distance of 6 a fingerprint would have 43,745 variants, and more than ten times that at 8.
 _MAX_DISTANCE = 5
 _VARIANTS_PER_TASK = 800_000
+# Every wave makes all variants anew to pick its own, which is cheap only beside a large share.
+_MAX_WAVES = 6
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
 
 
@@ -73,17 +86,24 @@ def close_links(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:
     # At an odd distance, exactly one of two fingerprints has an even number of set bits.
     flips = F.when(F.bit_count(own) % 2 == 0, masks).otherwise(_mask_array(ball))
     n_variants = fingerprints.count() * (len(ball) + len(shell) // 2)
-    n_tasks = task_count(fingerprints.sparkSession, n_variants // _VARIANTS_PER_TASK)
-    spread = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), own)
+    spark, tasks_wanted = fingerprints.sparkSession, n_variants // _VARIANTS_PER_TASK
+    n_waves = min(max(tasks_wanted // shuffle_partitions(spark), 1), _MAX_WAVES)
+    n_tasks = task_count(spark, tasks_wanted // n_waves)
+    spread = fingerprints.repartition(shuffle_partitions(spark), own)
 
     # A variant travels with the number of its mask, which is shorter than the fingerprint.
     emitted = spread.select(own, F.posexplode(flips))
     variants = emitted.select(own.bitwiseXOR(F.col("col")).alias("variant"), "pos")
     origin = F.col("variant").bitwiseXOR(masks[F.col("pos")])
     hub = F.min(F.when(F.col("pos") < len(ball), origin)).over(Window.partitionBy("variant"))
-    met = variants.repartition(n_tasks, "variant").select(origin.alias("one"), hub.alias("other"))
-    pairs = met.where(F.col("one") != F.col("other")).distinct()
-    return pairs.where(F.bit_count(F.col("one").bitwiseXOR(F.col("other"))) <= max_distance)
+    is_close = F.bit_count(F.col("one").bitwiseXOR(F.col("other"))).between(1, max_distance)
+
+    def links_of(wave: int) -> DataFrame:
+        chosen = variants.where(F.pmod(F.xxhash64("variant"), F.lit(n_waves)) == wave)
+        met = chosen.repartition(n_tasks, "variant").select(origin.alias("one"), hub.alias("other"))
+        return met.where(is_close).distinct()
+
+    return stored_in_waves(links_of, n_waves).distinct()
 
 
 def flip_masks(max_distance: int) -> tuple[list[int], list[int]]:
@@ -121,7 +141,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     first_and_count = F.min(_identity()).alias("leader"), F.count("*").alias("n_rows")
     distinct = stored(prints.groupBy("fingerprint").agg(*first_and_count))
 
-    links = stored(close_links(distinct.select("fingerprint"), max_distance))
+    links = close_links(distinct.select("fingerprint"), max_distance)
     labels = component_labels(links).toDF("fingerprint", "label")
     labelled = distinct.join(labels, "fingerprint", "left")
     shared = labelled.where(F.col("label").isNotNull() | (F.col("n_rows") > 1))

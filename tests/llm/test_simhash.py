@@ -75,6 +75,18 @@ def test_links_are_close_and_connect_all_close_fingerprints(spark, max_distance)
     assert least_reachable(prints, links) == least_reachable(prints, close)
 
 
+def test_waves_give_the_links_of_a_single_shuffle(spark, monkeypatch):
+    chance = random.Random(0)
+    centres = [chance.getrandbits(64) for _ in range(20)]
+    prints = {signed(centre ^ chance.getrandbits(7) << 29) for centre in centres for _ in range(9)}
+    rows = small_frame(spark, [(one,) for one in prints], record(fingerprint=BIGINT))
+    at_once = simhash.close_links(rows)
+    monkeypatch.setattr(simhash, "_VARIANTS_PER_TASK", 3000)
+    in_waves = simhash.close_links(rows)
+    assert len(in_waves.inputFiles()) > len(at_once.inputFiles())
+    assert sorted(in_waves.collect()) == sorted(at_once.collect()) != []
+
+
 def test_any_three_bits_are_flipped_by_one_mask_from_each_side():
     ball, shell = simhash.flip_masks(3)
     reached = {one ^ other for one in ball for other in shell}
