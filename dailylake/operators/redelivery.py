@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from dailylake.operators.components import MAX_TASK_EDGES, component_labels
 from dailylake.operators.joins import lookup_join
 from dailylake.scratch import materialize
+from dailylake.task_sizing import MAX_TASK_KEYS, in_bounded_tasks
 
 _DATE_LENGTH = len("YYYY-MM-DD")
 
 
 def file_groups(
-    events: DataFrame, placeholder_above: int = 20, max_task_edges: int = MAX_TASK_EDGES
+    events: DataFrame,
+    placeholder_above: int = 20,
+    max_task_edges: int = MAX_TASK_EDGES,
+    max_task_keys: int = MAX_TASK_KEYS,
 ) -> DataFrame:
     """Each file with the least file of its group, and the group's numbers of files and dates.
 
@@ -20,7 +24,11 @@ def file_groups(
     """
     # A name that sorts like (dt, file_name).
     node = F.concat(F.col("dt").cast("string"), "file_name").alias("node")
-    links = shared_id_links(events.select("event_id", node), placeholder_above)
+    links = in_bounded_tasks(
+        events.select("event_id", node),
+        lambda rows: shared_id_links(rows, placeholder_above).distinct(),
+        max_task_keys,
+    )
     labels = component_labels(links, max_task_edges)
     files = events.select("dt", "file_name").distinct().select(node).join(labels, "node", "left")
     files = materialize(files.select("node", F.coalesce("label", "node").alias("label")))

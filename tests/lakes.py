@@ -58,14 +58,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many rows the tasks of an action write to shuffles, by Spark's own count."""
+def task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
+    """What Spark logs about each task of an action."""
     with recorded_events(spark) as recording:
         action()
     files = Path(recording.removeprefix("file:")).rglob("events_*")
     lines = (line for file in files for line in file.read_text().split("\n"))
     ends = (json.loads(line) for line in lines if line.startswith(f'{{"Event":"{TASK_END}"'))
-    writes = (end["Task Metrics"]["Shuffle Write Metrics"] for end in ends if "Task Metrics" in end)
+    return [end["Task Metrics"] for end in ends if "Task Metrics" in end]
+
+
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of an action write to shuffles, by Spark's own count."""
+    writes = (task["Shuffle Write Metrics"] for task in task_metrics(spark, action))
     return sum(write["Shuffle Records Written"] for write in writes)
 
 
