@@ -1,4 +1,4 @@
-"""The quality gate and other checks. Each reads its input once, however many dates it covers."""
+"""The quality gate and other checks. Each reads its values once, however many dates it covers."""
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dailylake.schemas import TOTALS
+from dailylake.task_sizing import MAX_TASK_KEYS, in_bounded_tasks
 
 PASSED = "passed"
 MISSING_COLUMNS = "missing columns"
@@ -105,7 +106,9 @@ def evaluate_rules(rows: DataFrame, days: DataFrame, rules: Sequence[Rule]) -> D
     return days.join(measured, "run_date", "left").select("run_date", F.inline(F.array(*results)))
 
 
-def column_profile(rows: DataFrame, columns: Sequence[str], by: str = "dt") -> DataFrame:
+def column_profile(
+    rows: DataFrame, columns: Sequence[str], by: str = "dt", max_task_keys: int = MAX_TASK_KEYS
+) -> DataFrame:
     """Rows, nulls and exact distinct values of each column, per value of ``by``."""
     profiles = [
         F.struct(
@@ -117,7 +120,12 @@ def column_profile(rows: DataFrame, columns: Sequence[str], by: str = "dt") -> D
         )
         for name in columns
     ]
-    return _one_row_each(rows, by, profiles)
+    return in_bounded_tasks(
+        rows.select(*dict.fromkeys([by, *columns])),
+        lambda part: _one_row_each(part, by, profiles),
+        max_task_keys,
+        len(columns),
+    )
 
 
 def condition_counts(rows: DataFrame, conditions: Sequence[str], by: str = "dt") -> DataFrame:

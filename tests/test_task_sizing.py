@@ -5,8 +5,11 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import DataFrame
 
+from dailylake.operators.quality import column_profile
 from dailylake.operators.redelivery import file_groups
 from dailylake.queries import duplicates
+from dailylake.queries.quality import RAW_QUALITY_PROFILE_SQL
+from dailylake.schemas import EVENT
 from dailylake.sources.tables import load, table_path
 from dailylake.task_sizing import in_bounded_tasks
 from tests.comparing import assert_matches_sql
@@ -62,3 +65,10 @@ def test_files_are_linked_in_small_tasks(spark, events_dir):
         return file_groups(events, max_task_keys=TASK_KEYS)
 
     assert_right_in_small_tasks(spark, groups, duplicates.REDELIVERED_FILE_GROUPS_SQL, events_dir)
+
+
+def test_columns_are_profiled_in_small_tasks(spark, events_dir):
+    def profile(events: DataFrame) -> DataFrame:
+        return column_profile(events, EVENT.names, max_task_keys=TASK_KEYS)
+
+    assert_right_in_small_tasks(spark, profile, RAW_QUALITY_PROFILE_SQL, events_dir)
