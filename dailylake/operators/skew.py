@@ -7,13 +7,22 @@ from pyspark.sql import functions as F
 
 from dailylake.functions.numbers import divide_up
 from dailylake.functions.ordering import nulls_last
+from dailylake.task_sizing import MAX_TASK_KEYS, in_bounded_tasks
 
 SALT_CHOICES = [2**power for power in range(1, 11)]
 
 
-def key_profile(rows: DataFrame, key_columns: Sequence[str], by: str = "dt") -> DataFrame:
+def key_profile(
+    rows: DataFrame, key_columns: Sequence[str], by: str = "dt", max_task_keys: int = MAX_TASK_KEYS
+) -> DataFrame:
     """How unevenly the rows spread over each key column: the top key against the median key."""
     as_text = rows.select(by, *(F.col(name).cast("string") for name in key_columns))
+    return in_bounded_tasks(
+        as_text, lambda part: _key_sizes(part, key_columns, by), max_task_keys, len(key_columns)
+    )
+
+
+def _key_sizes(as_text: DataFrame, key_columns: Sequence[str], by: str) -> DataFrame:
     keys = (
         as_text.unpivot(by, list(key_columns), "key_column", "key")
         .groupBy(by, "key_column", "key")

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 
 from dailylake.operators.quality import column_profile
 from dailylake.operators.redelivery import file_groups
+from dailylake.operators.skew import key_profile
 from dailylake.queries import duplicates
 from dailylake.queries.quality import RAW_QUALITY_PROFILE_SQL
+from dailylake.queries.skew import KEY_SKEW_PROFILE_SQL
 from dailylake.schemas import EVENT
 from dailylake.sources.tables import load, table_path
 from dailylake.task_sizing import in_bounded_tasks
@@ -72,3 +74,10 @@ def test_columns_are_profiled_in_small_tasks(spark, events_dir):
         return column_profile(events, EVENT.names, max_task_keys=TASK_KEYS)
 
     assert_right_in_small_tasks(spark, profile, RAW_QUALITY_PROFILE_SQL, events_dir)
+
+
+def test_keys_are_profiled_in_small_tasks(spark, events_dir):
+    def profile(events: DataFrame) -> DataFrame:
+        return key_profile(events, ["category", "event_id"], max_task_keys=TASK_KEYS)
+
+    assert_right_in_small_tasks(spark, profile, KEY_SKEW_PROFILE_SQL, events_dir)
