@@ -15,6 +15,7 @@ from dailylake.operators.aggregate import salt_of
 from dailylake.session import shuffle_partitions, small_frame
 
 BROADCAST_LIMIT_BYTES = 32 * MIB
+HASH_LIMIT_BYTES = 64 * MIB
 # The share of rows looked at to find hot keys. It steers the plan only, never the result.
 _PROBE_FRACTION = 0.02
 
@@ -41,8 +42,20 @@ def fits_broadcast(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Whether the rows take at most ``limit`` bytes uncompressed, and broadcasts are allowed."""
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    row_bytes = sum((_value_bytes(field) for field in rows.schema), F.lit(8).cast("long"))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0) <= limit
+
+
+def shuffled_join_method(
+    lookup: DataFrame, keys: Sequence[str], limit: int = HASH_LIMIT_BYTES
+) -> str:
+    """The hint for a shuffled join: 'shuffle_hash' if that is safe, else 'merge'.
+
+    A hash join neither sorts the facts nor keeps them, but it cannot spill. So it is chosen only
+    if no shuffle partition of ``lookup`` measures over ``limit`` bytes uncompressed.
+    """
+    partition = F.pmod(F.hash(*keys), F.lit(shuffle_partitions(lookup.sparkSession)))
+    sizes = lookup.groupBy(partition).agg(F.sum(_row_bytes(lookup)).alias("size"))
+    return "shuffle_hash" if (sizes.agg(F.max("size")).first()[0] or 0) <= limit else "merge"
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,10 +78,12 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     like: DataFrame | None = None,
+    method: str = "merge",
 ) -> DataFrame:
     """A shuffled join that splits each hot key and copies only its lookup rows to the parts.
 
     Null keys match nothing, but a left join carries them along, so they are split as well.
+    ``method`` is one of the hints that :func:`shuffled_join_method` gives.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
@@ -83,7 +98,11 @@ def salted_join(
     split = salted(facts, salt_of(facts, salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     # Spark's estimate of the lookup's size does not count the copies, so it gets no choice.
-    return split.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return split.join(copied.hint(method), [*keys, "_salt"], how).drop("_salt")
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    return sum((_value_bytes(field) for field in rows.schema), F.lit(8).cast("long"))
 
 
 def _value_bytes(field: T.StructField) -> Column:

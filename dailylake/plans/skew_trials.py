@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dailylake.operators.aggregate import count_and_sum
-from dailylake.operators.joins import fits_broadcast, salted_join
+from dailylake.operators.joins import fits_broadcast, salted_join, shuffled_join_method
 from dailylake.plans import daily
 from dailylake.reports.stages import labelled_stages
 from dailylake.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, record
@@ -116,12 +116,13 @@ def benchmark_remedies(
     shrinks that task, else 'none'.
 
     The baseline join is left skewed on purpose. A remedy that cannot work is not run; its row
-    has no figures and says why it was ``skipped``.
+    has no figures and says why it was ``skipped``. All shuffled joins use the same method, so
+    that only the remedy differs: a hash join where the dimension allows it, else a merge join.
     """
-    spark = events.sparkSession
+    spark, events = events.sparkSession, events.select(*dict.fromkeys([key, measure]))
     workloads = [
         list(_aggregate_remedies(events, key, measure, salt)),
-        list(_join_remedies(events.select(key, measure), dimension, key)),
+        list(_join_remedies(events, dimension, key)),
     ]
     tried = [remedy for remedies in workloads for remedy in remedies if not remedy.skipped]
     for remedy in tried:
@@ -171,8 +172,13 @@ def _aggregate_remedies(events: DataFrame, key: str, measure: str, salt: int) ->
 
 
 def _join_remedies(events: DataFrame, dimension: DataFrame, key: str) -> Iterator[_Remedy]:
-    def joined(lookup: DataFrame = dimension) -> DataFrame:
-        return events.join(lookup, key, "left")
+    method = shuffled_join_method(dimension, [key])
+
+    def joined(hint: str = method) -> DataFrame:
+        return events.join(dimension.hint(hint), key, "left")
+
+    def salted() -> DataFrame:
+        return salted_join(events, dimension, [key], "left", method=method)
 
     sizes = events.groupBy(key).count()
     share = sizes.agg(F.zeroifnull(F.max("count") / F.sum("count"))).first()[0]
@@ -182,5 +188,5 @@ def _join_remedies(events: DataFrame, dimension: DataFrame, key: str) -> Iterato
     yield _Remedy("join", "none", {}, joined)
     yield _Remedy("join", "adaptive execution", _ADAPTIVE, joined)
     yield _Remedy("join", "more partitions", _doubled_partitions(events), joined, too_hot)
-    yield _Remedy("join", "salting", {}, lambda: salted_join(events, dimension, [key], "left"))
-    yield _Remedy("join", "broadcast", {}, lambda: joined(F.broadcast(dimension)), too_large)
+    yield _Remedy("join", "salting", {}, salted)
+    yield _Remedy("join", "broadcast", {}, lambda: joined("broadcast"), too_large)

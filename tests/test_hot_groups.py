@@ -23,7 +23,7 @@ from dailylake.schemas import STRING, record
 from dailylake.session import scoped_settings, small_frame
 from dailylake.sources.tables import load
 from tests.comparing import assert_matches_sql, assert_rows, fetch
-from tests.lakes import MONDAY, event, event_frame, physical_plan
+from tests.lakes import MONDAY, event, event_frame, physical_plan, task_metrics
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 ALL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -170,3 +170,28 @@ def test_the_benchmark_measures_the_timed_job_and_reports_what_it_skips(spark):
     assert "100.0% of the rows" in found["join", "more partitions"].skipped
     assert "broadcast limit" in found["join", "broadcast"].skipped
     assert found["join", "broadcast"].seconds is None
+
+
+def test_the_benchmark_joins_all_rows_of_a_hot_key_without_holding_them(spark):
+    n_rows, dimension = 1_000_000, spark.range(1).toDF("key")
+    events = spark.range(n_rows).selectExpr(f"id div {n_rows} AS key", "double(id) AS amount")
+    tasks = task_metrics(
+        spark, lambda: benchmark_remedies(events, dimension, "key", "amount", repeats=1)
+    )
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) == n_rows + 1
+    assert max(task["Peak Execution Memory"] for task in tasks) < 8 * n_rows
+
+
+def test_only_a_lookup_whose_largest_partition_is_small_is_hashed(spark):
+    even = spark.range(1000).withColumn("text", F.lit("x" * 100))
+    skewed = even.withColumn("id", F.lit(0).cast("long"))
+    assert joins.shuffled_join_method(even, ["id"], limit=50_000) == "shuffle_hash"
+    assert joins.shuffled_join_method(skewed, ["id"], limit=50_000) == "merge"
+
+
+def test_a_salted_join_gives_the_same_rows_by_hashing(spark):
+    facts = spark.range(6000).selectExpr("nullif(if(id % 2 = 0, 1, id % 50), 3) AS key")
+    lookup = spark.range(40).selectExpr("id % 20 AS key", "id")
+    hashed = joins.salted_join(facts, lookup, ["key"], "left", method="shuffle_hash")
+    assert "ShuffledHashJoin" in physical_plan(hashed)
+    assert_rows(hashed, facts.join(lookup, "key", "left").collect())
