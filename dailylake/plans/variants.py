@@ -9,8 +9,10 @@ from dailylake.operators.cleansing import cleansed, rejected
 from dailylake.operators.compare import side_by_side
 from dailylake.operators.dedup import unique_rows
 from dailylake.plans import daily
+from dailylake.schemas import DATED_EVENT
 from dailylake.scratch import materialize
 from dailylake.sources.lake import Lake
+from dailylake.task_sizing import MAX_TASK_KEYS, in_bounded_tasks
 
 
 def restate_late_dates(lake: Lake, events: DataFrame) -> DataFrame:
@@ -35,9 +37,20 @@ def stage_cleansed(lake: Lake, events: DataFrame, dates: list[str], salt: int =
     daily.stage(lake, cleansed(events), dates, salt)
 
 
-def stage_without_key(lake: Lake, events: DataFrame, dates: list[str], salt: int = 1) -> None:
+def stage_without_key(
+    lake: Lake,
+    events: DataFrame,
+    dates: list[str],
+    salt: int = 1,
+    max_task_keys: int = MAX_TASK_KEYS,
+) -> None:
     """Stage totals of a feed whose ids cannot be trusted, dropping only full repeats."""
-    lake.staging.replace(category_totals(unique_rows(events.where(on_dates(dates))), salt), dates)
+    totals = in_bounded_tasks(
+        events.where(on_dates(dates)).select(*DATED_EVENT.names),
+        lambda rows: category_totals(unique_rows(rows), salt),
+        max_task_keys,
+    )
+    lake.staging.replace(totals, dates)
 
 
 def run_dataset(

@@ -5,9 +5,11 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import DataFrame
 
+from dailylake.functions.dates import distinct_dates
 from dailylake.operators.quality import column_profile
 from dailylake.operators.redelivery import file_groups
 from dailylake.operators.skew import key_profile
+from dailylake.plans.variants import stage_without_key
 from dailylake.queries import duplicates
 from dailylake.queries.quality import RAW_QUALITY_PROFILE_SQL
 from dailylake.queries.skew import KEY_SKEW_PROFILE_SQL
@@ -81,3 +83,11 @@ def test_keys_are_profiled_in_small_tasks(spark, events_dir):
         return key_profile(events, ["category", "event_id"], max_task_keys=TASK_KEYS)
 
     assert_right_in_small_tasks(spark, profile, KEY_SKEW_PROFILE_SQL, events_dir)
+
+
+def test_whole_rows_are_deduplicated_in_small_tasks(spark, lake, events_dir):
+    def staged(events: DataFrame) -> DataFrame:
+        stage_without_key(lake, events, distinct_dates(events), max_task_keys=TASK_KEYS)
+        return lake.staging.read()
+
+    assert_right_in_small_tasks(spark, staged, duplicates.DEDUP_WHOLE_ROWS_TOTALS_SQL, events_dir)
